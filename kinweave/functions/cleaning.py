@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from functools import cache
+from string import ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kinweave.functions.dates import ISO_FORMAT, parse_first_format
-from kinweave.functions.text import fold, is_null_token, keep_only, null_if_empty, null_if_token, upper_initial
+from kinweave.functions.text import is_null_token, keep_only, null_if_empty, null_if_token, upper_initial
 
 # Surname particles and generational endings that relatives write inconsistently, and the surnames that stand in
 # for an unnamed person.
@@ -18,7 +19,7 @@ PLACEHOLDER_SURNAMES = ("BABY", "INFANT", "VOID", "UNKNOWN")
 
 def clean_letters(text: Column) -> Column:
     """The letters of the folded text: ``O'Brién`` gives ``OBRIEN``."""
-    return keep_only(fold(text), "A-Z")
+    return keep_only(text, ascii_uppercase, folded=True)
 
 
 def strip_affixes(letters: Column) -> Column:
@@ -33,17 +34,17 @@ def clean_last_name(text: Column) -> Column:
 
 def clean_middle_name(text: Column) -> Column:
     """The initial of a middle name."""
-    return F.regexp_extract(fold(text), "[A-Z]", 0)
+    return F.substring(clean_letters(text), 1, 1)
 
 
 def clean_alphanumeric(text: Column) -> Column:
     """The letters and digits of the folded text: ``12 Élan St. #4`` gives ``12ELANST4``."""
-    return keep_only(fold(text), "A-Z0-9")
+    return keep_only(text, ascii_uppercase + digits, folded=True)
 
 
 def clean_digits(text: Column) -> Column:
     """The ASCII digits of a number as entered."""
-    return keep_only(text, "0-9")
+    return keep_only(text, digits)
 
 
 def is_placeholder(last_name: Column) -> Column:

@@ -81,8 +81,12 @@ def sex_code(sex: Column) -> Column:
 
 def age_category(dob: Column, as_of: date) -> Column:
     """0 under 18, 1 from 18 to 50, 2 above, and -1 without a birth date."""
-    milestones = has_turned(dob, ADULT_AGE, as_of).cast("int") + has_turned(dob, SENIOR_AGE, as_of).cast("int")
-    return F.coalesce(milestones, F.lit(UNKNOWN))
+    return (
+        F.when(dob.isNull(), UNKNOWN)
+        .when(has_turned(dob, SENIOR_AGE, as_of), 2)
+        .when(has_turned(dob, ADULT_AGE, as_of), 1)
+        .otherwise(0)
+    )
 
 
 @cache

@@ -1,0 +1,13 @@
+"""Control over where Spark evaluates a costly expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(value: Column) -> Column:
+    """The value as the single output of a generator.
+
+    Spark copies an ordinary column's expression into every filter on it and moves those filters towards the scan. It
+    does neither with a generated column. One ``select`` should hold only one of these.
+    """
+    return F.explode(F.array(value))

@@ -17,6 +17,6 @@ def sound_code(name: Column) -> Column:
     W end a run as vowels do. PFISTER gives P123 and ASHCRAFT gives A226.
     """
     digit_of = {letter: digit for letters, digit in SOUND_GROUPS.items() for letter in letters}
-    consonants = F.regexp_replace(F.substr(name, F.lit(2)), f"[^{''.join(digit_of)}]+", "0")
-    digits = F.regexp_replace(translate(consonants, digit_of), r"0|(.)(?=\1)", "")
+    coded = translate(F.substr(name, F.lit(2)), digit_of | dict.fromkeys(SOUND_GROUPS.values(), "0"))
+    digits = F.array_join(F.regexp_extract_all(coded, F.lit(r"([1-6])\1*+"), 1), "")
     return F.when(name != "", F.rpad(F.concat(F.substring(name, 1, 1), digits), CODE_LENGTH, "0"))

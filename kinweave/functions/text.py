@@ -5,6 +5,7 @@ therefore derived from the Unicode database as a character table and applied wit
 """
 
 import re
+import string
 import unicodedata
 from functools import cache
 
@@ -59,7 +60,7 @@ def _folding_table() -> dict[str, str]:
 
 
 def translate(text: Column, table: dict[str, str]) -> Column:
-    """Replace characters one for one by a table."""
+    """Replace characters one for one by a table. Those at its end may map to empty text, which removes them."""
     return F.translate(text, "".join(table), "".join(table.values()))
 
 
@@ -83,22 +84,24 @@ def upper_initial(text: Column) -> Column:
     return translate(F.substring(text, 1, 1), _upper_case_table())
 
 
-def keep_only(text: Column, characters: str) -> Column:
-    """Drop everything outside a regular-expression character class such as ``A-Z0-9``."""
-    return F.regexp_replace(text, f"[^{characters}]+", "")
+def keep_only(text: Column, alphabet: str, folded: bool = False) -> Column:
+    """Drop every character outside an alphabet of ASCII letters and digits, optionally after folding the text.
 
+    Folding spells lower-case, accented, full-width and ligature characters in upper-case ASCII. Nearly all texts are
+    ASCII to begin with and need only one table look-up per character, several times faster than a regular expression.
+    """
+    raised = {char: char.upper() for char in string.ascii_lowercase if folded and char.upper() in alphabet}
+    dropped = {char: "" for char in map(chr, range(128)) if char not in alphabet and char not in raised}
+    in_general = F.regexp_replace(_fold(text) if folded else text, f"[^{alphabet}]+", "")
+    return F.when(F.octet_length(text) == F.length(text), translate(text, raised | dropped)).otherwise(in_general)
 
-def fold(text: Column) -> Column:
-    """Spell lower-case, accented, full-width and ligature characters as upper-case ASCII letters and digits.
 
-    Characters without such a spelling stay as they are. Only the rare texts with a character that unfolds into
-    several, such as a sharp s, are taken apart character by character.
-    """
+def _fold(text: Column) -> Column:
     single = {char: folded for char, folded in _folding_table().items() if len(folded) == 1}
     several = {char: folded for char, folded in _folding_table().items() if len(folded) > 1}
     spellings = F.str_to_map(F.lit(",".join(f"{char}:{folded}" for char, folded in several.items())))
-    unfolded = F.array_join(
+    spelled_out = F.array_join(
         F.transform(F.split(text, ""), lambda char: F.coalesce(F.try_element_at(spellings, char), char)), ""
     )
-    needs_unfolding = (F.octet_length(text) > F.length(text)) & text.rlike(f"[{''.join(several)}]")
-    return translate(F.when(needs_unfolding, unfolded).otherwise(text), single)
+    has_several = translate(text, dict.fromkeys(several, "")) != text
+    return translate(F.when(has_several, spelled_out).otherwise(text), single)

@@ -66,7 +66,7 @@ def class_balance(records: DataFrame, labels: DataFrame, settings: ComparisonSet
     directions = "count(*) OVER (PARTITION BY relationship, least(from_id, to_id), greatest(from_id, to_id))"
     positives = (
         labelled_records(placed, labels)
-        .withColumns({"forward": is_candidate(settings), "backward": is_candidate(settings, reverse=True)})
+        .withColumns({"forward": is_candidate(settings), "backward": is_candidate(settings, "reverse")})
         .selectExpr(
             "relationship",
             "1L AS positives",

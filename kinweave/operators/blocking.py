@@ -28,7 +28,7 @@ SORT_KEYS = {
 }
 KEY_KINDS = tuple(BLOCK_KEYS)
 KEY_COLUMNS = tuple(f"key_{kind}" for kind in KEY_KINDS)
-RANK_COLUMNS = tuple(f"rank_{kind}" for kind in KEY_KINDS)
+PLACE_COLUMNS = tuple(f"{part}_{kind}" for kind in KEY_KINDS for part in ("key", "rank", "reach"))
 
 
 @cache
@@ -89,24 +89,32 @@ def rank_all_entries(entries: DataFrame, settings: ComparisonSettings) -> DataFr
     )
 
 
-def with_ranks(records: DataFrame, ranked: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add to every record its three block keys and its ranks in them; a rank is null where the block is not compared.
+def with_places(
+    records: DataFrame, ranked: DataFrame, settings: ComparisonSettings, scope: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``PLACE_COLUMNS``: for each kind of block, the record's key, its rank and the last rank that it can reach.
 
-    Two such *placed* records are all that is needed to tell in which blocks and directions they are compared.
+    Rank and reach are null where the block is not compared. Two such *placed* records are all that is needed to tell
+    in which blocks and directions they are compared.
     """
-    record = [*scope, "id"]
+    record, step = [*scope, "id"], settings.window_step
     ranks = ranked.groupBy(*record).agg(
         *[F.expr(f"max(if(startswith(block_key, '{kind}'), rank, NULL)) AS rank_{kind}") for kind in KEY_KINDS]
     )
-    return with_block_keys(records).join(ranks, record, "left")
+    reaches = [f"(rank_{kind} - 1) DIV {step} * {step} + {settings.window_size} AS reach_{kind}" for kind in KEY_KINDS]
+    return with_block_keys(records.join(ranks.selectExpr("*", *reaches), record, "left"))
 
 
-def place_records(records: DataFrame, settings: ComparisonSettings, scope: Sequence[str] = ()) -> DataFrame:
-    """The records placed in their eligible blocks; see ``with_ranks``."""
-    return with_ranks(records, rank_eligible_entries(block_entries(records, [*scope, "id"]), settings, scope), scope)
+def place_records(
+    records: DataFrame, settings: ComparisonSettings, scope: Sequence[str] = (), entries: DataFrame | None = None
+) -> DataFrame:
+    """The records placed in their eligible blocks, or only in those of ``entries``, which must hold whole blocks."""
+    entries = block_entries(records, [*scope, "id"]) if entries is None else entries
+    return with_places(records, rank_eligible_entries(entries, settings, scope), settings, scope)
 
 
 def occupied_blocks(placed: DataFrame) -> DataFrame:
     """Each placed record once for every block in which it has a rank, with that ``block_key`` and ``rank``."""
     places = ", ".join(f"struct(key_{kind} AS block_key, rank_{kind} AS rank)" for kind in KEY_KINDS)
-    return placed.selectExpr("*", f"inline(array({places}))").where("rank IS NOT NULL")
+    ranked_anywhere = " OR ".join(f"rank_{kind} IS NOT NULL" for kind in KEY_KINDS)
+    return placed.where(ranked_anywhere).selectExpr("*", f"inline(array({places}))").where("rank IS NOT NULL")

@@ -106,7 +106,7 @@ def block_yields(placed: DataFrame, settings: ComparisonSettings) -> DataFrame:
 
 
 def _key_kinds(settings: ComparisonSettings) -> Column:
-    return F.concat_ws("", *[F.when(shares_window(kind, settings), kind) for kind in KEY_KINDS]).alias("key_kinds")
+    return F.concat_ws("", *[F.when(shares_window(kind), kind) for kind in KEY_KINDS]).alias("key_kinds")
 
 
 def key_kind_overlap(records: DataFrame, labels: DataFrame, settings: ComparisonSettings) -> DataFrame:
@@ -131,7 +131,7 @@ def key_kind_overlap(records: DataFrame, labels: DataFrame, settings: Comparison
 
 def blocking_recall(records: DataFrame, labels: DataFrame, settings: ComparisonSettings) -> DataFrame:
     """For each relationship, how many known pairs survive each stage of candidate generation."""
-    in_window = first_shared_kind(settings).isNotNull()
+    in_window = first_shared_kind("either").isNotNull()
     same_key = {kind: f"from_key_{kind} = to_key_{kind}" for kind in KEY_KINDS}
     stages = {
         "known_pairs": F.lit(True),
@@ -156,7 +156,7 @@ def blocking_loss(records: DataFrame, settings: ComparisonSettings, scope: Seque
     placed = materialize(place_records(records, settings, scope))
     counts = (
         join_all_pairs(placed, scope)
-        .select(similarity_score().cast("int").alias("score"), first_shared_kind(settings).alias("key_kind"))
+        .select(similarity_score().cast("int").alias("score"), first_shared_kind("either").alias("key_kind"))
         .groupBy("score")
         .agg(
             F.expr("count(*) AS all_pairs"),

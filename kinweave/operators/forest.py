@@ -10,7 +10,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +34,29 @@ GROVE_SEED_GAP = 1_000_003
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class Grove(RandomForestClassificationModel):
+    """A Spark ML forest whose trees get Python wrappers only on request.
+
+    PySpark 4.1 wraps every tree whenever it lists a model's parameters, which takes longer than growing a small tree.
+    It skips plain properties.
+    """
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        """The trees of the grove."""
+        return super().trees
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> Grove:
+        return Grove(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A random forest whose trees are held in several Spark ML models."""
 
-    groves: tuple[RandomForestClassificationModel, ...]
+    groves: tuple[Grove, ...]
 
     @property
     def tree_count(self) -> int:
@@ -58,8 +80,8 @@ def train_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
     vectors = _as_vectors(counts, pattern_count, "label").withMetadata("label", TWO_CLASSES).persist()
     grove_count = math.ceil(settings.trees / MAX_GROVE_TREES)
 
-    def grow(grove: int) -> RandomForestClassificationModel:
-        return RandomForestClassifier(
+    def grow(grove: int) -> Grove:
+        return _GroveClassifier(
             numTrees=len(range(grove, settings.trees, grove_count)),
             featureSubsetStrategy=str(settings.max_features),
             maxDepth=settings.max_depth,
@@ -88,7 +110,7 @@ def with_probabilities(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataF
     patterns = materialize(keyed.select("pattern").distinct())
     vectors = _as_vectors(patterns, patterns.count())
 
-    def vote(entry: tuple[int, RandomForestClassificationModel]) -> DataFrame:
+    def vote(entry: tuple[int, Grove]) -> DataFrame:
         forest_no, grove = entry
         # Decimals add up to the same total in any order, so equal features always give equal probabilities.
         votes = vector_to_array("rawPrediction")[1].cast("decimal(18, 14)")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinweave.functions.cleaning import cleaned, is_placeholder
 from kinweave.functions.dates import ISO_FORMAT
+from kinweave.functions.evaluation import computed_once
 from kinweave.functions.text import null_if_token
 from kinweave.schemas import PERSON_ATTRIBUTES, PERSON_COLUMNS
 
@@ -24,7 +25,8 @@ def null_tokens_to_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def clean_columns(raw: DataFrame, dob_formats: Sequence[str] = (ISO_FORMAT,)) -> DataFrame:
     """Clean the person columns that are present, keeping every row and every other column."""
     raw = rename_formatted_ssn(raw)
-    return raw.withColumns({name: cleaned(name, tuple(dob_formats)) for name in PERSON_COLUMNS if name in raw.columns})
+    rows = raw.withColumns({name: cleaned(name, tuple(dob_formats)) for name in PERSON_COLUMNS if name in raw.columns})
+    return rows.withColumn("last_name", computed_once(F.col("last_name"))) if "last_name" in raw.columns else rows
 
 
 def drop_placeholders(records: DataFrame) -> DataFrame:

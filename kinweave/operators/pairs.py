@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from kinweave.distributed.skew import PAIRING_TILE_ROWS, grid_join, tiled_join
 from kinweave.functions.comparison import SCORED_ATTRIBUTES, missing_codes, pair_features, similarity_score
-from kinweave.operators.blocking import block_entries, place_records, rank_eligible_entries, with_ranks
-from kinweave.operators.windows import distinct_window_pairs, first_shared_kind
+from kinweave.operators.blocking import block_entries, place_records
+from kinweave.operators.windows import Direction, distinct_window_pairs, first_shared_kind
 from kinweave.schemas import PAIR_KEY, PERSON_ATTRIBUTES
 from kinweave.session import task_count
 from kinweave.settings import BLOCKED, EVERYTHING, ComparisonSettings, TextRange
@@ -59,9 +59,9 @@ def is_similar(settings: ComparisonSettings) -> Column:
     return similarity_score() >= settings.similarity_threshold
 
 
-def is_candidate(settings: ComparisonSettings, reverse: bool = False) -> Column:
-    """Whether blocking gives two placed records as a pair in their own direction, or in the reverse one."""
-    return first_shared_kind(settings, ">" if reverse else "<").isNotNull() & is_similar(settings)
+def is_candidate(settings: ComparisonSettings, direction: Direction = "forward") -> Column:
+    """Whether blocking gives two placed records as a pair in the given direction."""
+    return first_shared_kind(direction).isNotNull() & is_similar(settings)
 
 
 def keep_similar(joined: DataFrame, settings: ComparisonSettings) -> DataFrame:
@@ -94,13 +94,13 @@ def compare_blocked(
     ``from_id`` is the record ranked first, so different blocks may give a pair in both directions.
     """
     entries = block_entries(records, [*scope, "id"]).where(block_keys.contains("block_key"))
-    return candidate_pairs(with_ranks(records, rank_eligible_entries(entries, settings, scope), scope), settings, scope)
+    return candidate_pairs(place_records(records, settings, scope, entries), settings, scope)
 
 
 def compare_canonical(records: DataFrame, settings: ComparisonSettings) -> DataFrame:
     """The blocked pairs once for each two persons, lower id first; ``directions`` says in how many they were found."""
     joined = distinct_window_pairs(place_records(records, settings), settings, PERSON_ATTRIBUTES, directed=False)
-    directions = F.when(first_shared_kind(settings, ">").isNull(), 1).otherwise(2)
+    directions = F.when(first_shared_kind("reverse").isNull(), 1).otherwise(2)
     counted = keep_similar(joined, settings).withColumn("directions", directions)
     return reverse_pairs(describe_pairs(counted, settings, [*PAIR_KEY, "directions"]), "from_id > to_id")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinweave.functions.cleaning import PLACEHOLDER_SURNAMES, clean_letters, cleaned
 from kinweave.functions.dates import COMMON_FORMATS, parse_date
+from kinweave.functions.evaluation import computed_once
 from kinweave.functions.literals import sql_list, with_row_for_each
 from kinweave.functions.text import NULL_TOKENS
 from kinweave.operators.normalize import drop_placeholders
@@ -16,12 +17,9 @@ CLEANING_OUTCOMES = ("null", "token", "lost", "changed", "unchanged")
 
 
 def _cleaned_spellings(raw: DataFrame) -> DataFrame:
-    """Each raw surname ``spelling`` with its ``row_count`` and cleaned ``last_name``.
-
-    Cleaning inside a generator keeps later filters behind the count, so a spelling is cleaned once, not once per row.
-    """
+    """Each raw surname ``spelling`` with its ``row_count`` and its ``last_name``, cleaned after counting."""
     spellings = raw.groupBy("last_name").agg(F.expr("count(*) AS row_count"))
-    return spellings.select("*", F.explode(F.array(cleaned("last_name")))).toDF("spelling", "row_count", "last_name")
+    return spellings.select("*", computed_once(cleaned("last_name"))).toDF("spelling", "row_count", "last_name")
 
 
 def surname_variants(raw: DataFrame) -> DataFrame:

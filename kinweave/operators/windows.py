@@ -9,14 +9,17 @@ far outnumber the records, are never shuffled.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinweave.operators.blocking import KEY_COLUMNS, KEY_KINDS, RANK_COLUMNS, occupied_blocks
+from kinweave.operators.blocking import KEY_KINDS, PLACE_COLUMNS, occupied_blocks
 from kinweave.session import task_count
 from kinweave.settings import ComparisonSettings
 
+Direction = Literal["forward", "reverse", "either"]
+
 
 def pair_within_windows(
     ranked: DataFrame, settings: ComparisonSettings, columns: Sequence[str], scope: Sequence[str] = ()
@@ -55,29 +58,21 @@ def pair_within_windows(
     )
 
 
-def _window_is_shared(kind: str, settings: ComparisonSettings) -> str:
-    ranks = f"from_rank_{kind}, to_rank_{kind}"
-    step = settings.window_step
-    last_rank = f"(least({ranks}) - 1) DIV {step} * {step} + {settings.window_size}"
-    return f"from_key_{kind} = to_key_{kind} AND greatest({ranks}) <= {last_rank}"
-
+def _meet(kind: str, direction: Direction) -> str:
+    a, b = ("to", "from") if direction == "reverse" else ("from", "to")
+    bound = f"<= {b}_reach_{kind}" if direction == "either" else f"< {b}_rank_{kind}"
+    return f"{a}_rank_{kind} {bound} AND {b}_rank_{kind} <= {a}_reach_{kind} AND from_key_{kind} = to_key_{kind}"
 
-def shares_window(kind: str, settings: ComparisonSettings) -> Column:
-    """Whether two different placed records share a window in their block of one kind, in either order."""
-    return F.expr(f"({_window_is_shared(kind, settings)}) IS TRUE")
 
+def shares_window(kind: str) -> Column:
+    """Whether two different placed records share a window in their block of one kind; null counts as no."""
+    return F.expr(_meet(kind, "either"))
 
-def first_shared_kind(settings: ComparisonSettings, rank_order: str = "<>") -> Column:
-    """The first kind of block in which two placed records share a window, or null.
 
-    ``rank_order`` is the SQL comparison that the ``from`` rank must have to the ``to`` rank: ``<`` finds the pair in
-    its own direction, ``>`` in reverse, and ``<>`` in either.
-    """
-    cases = [
-        f"WHEN from_rank_{kind} {rank_order} to_rank_{kind} AND {_window_is_shared(kind, settings)} THEN '{kind}'"
-        for kind in KEY_KINDS
-    ]
-    return F.expr(f"CASE {' '.join(cases)} END")
+def first_shared_kind(direction: Direction) -> Column:
+    """The first kind of block that pairs two placed records in the given direction, or null."""
+    cases = " ".join(f"WHEN {_meet(kind, direction)} THEN '{kind}'" for kind in KEY_KINDS)
+    return F.expr(f"CASE {cases} END")
 
 
 def distinct_window_pairs(
@@ -88,9 +83,8 @@ def distinct_window_pairs(
     directed: bool = True,
 ) -> DataFrame:
     """Every pair of placed records that share a window, once for each direction found or, if not ``directed``, once."""
-    columns = ["id", *attributes, *KEY_COLUMNS, *RANK_COLUMNS]
-    pairs = pair_within_windows(occupied_blocks(placed), settings, columns, scope)
-    return pairs.where(F.col("block_key").startswith(first_shared_kind(settings, "<" if directed else "<>")))
+    pairs = pair_within_windows(occupied_blocks(placed), settings, ["id", *attributes, *PLACE_COLUMNS], scope)
+    return pairs.where(F.col("block_key").startswith(first_shared_kind("forward" if directed else "either")))
 
 
 def window_pair_count(block_size: Column, window_size: Column, overlap: Column) -> Column:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
-from kinweave.operators.blocking import KEY_KINDS, block_entries, rank_eligible_entries, with_ranks
+from kinweave.operators.blocking import KEY_KINDS, block_entries, place_records
 from kinweave.operators.pairs import candidate_pairs
 from kinweave.plans import tables
 from kinweave.schemas import PAIR_KEY
@@ -43,7 +43,7 @@ def compare_in_batches(
     reports = []
     for number, prefix in open_batches[:max_batches]:
         entries = block_entries(records).where(F.col("block_key").startswith(prefix))
-        placed = with_ranks(records, rank_eligible_entries(entries, settings))
+        placed = place_records(records, settings, entries=entries)
         new = offered = namespace.append(offered_table, number, candidate_pairs(placed, settings))
         if namespace.exists(merged_table):
             new = offered.join(namespace.read_batches(merged_table), list(PAIR_KEY), "left_anti")

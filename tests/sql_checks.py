@@ -17,6 +17,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
+    """The result of a statement over the tables in the folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
 def _ordered(table: pa.Table) -> pd.DataFrame:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pandas()
