@@ -1,11 +1,17 @@
 """Intermediate tables in the cluster's shared folder, which outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinweave.sources.files import FileSystem
+
+_tables_to_discard: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("tables_to_discard")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -33,5 +39,22 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
+    _tables_to_discard.get([]).append((spark, path))
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_scratch() -> Iterator[None]:
+    """Remove, at the end of a block or a decorated job, the tables that ``materialize`` made within it.
+
+    Nothing that is used afterwards may depend on them. Tables made outside such a block stay, as checkpoints do.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _tables_to_discard.set(made)
+    try:
+        yield
+    finally:
+        _tables_to_discard.reset(token)
+        for spark, path in made:
+            FileSystem(spark, path).remove(path)

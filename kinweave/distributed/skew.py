@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from kinweave.session import task_count
 
-MAX_HOT_KEYS = 100_000
+MAX_HOT_KEYS = 20_000
+MAX_RANKING_TASKS = 64
 HOT_GROUP_ROWS = 2_000
 PAIRING_TILE_ROWS = 128
 SLICES_PER_TASK = 4
@@ -25,7 +26,14 @@ def largest_groups(
     """The keys of the largest groups with more than ``above`` rows, with any SQL ``totals``, as a broadcast."""
     aggregates = [F.expr(f"{total} AS {name}") for name, total in (totals or {}).items()]
     groups = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"), *aggregates).where(f"_rows > {above}")
-    return F.broadcast(groups.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS).drop("_rows"))
+    return F.broadcast(_heaviest(groups, keys, "_rows").drop("_rows"))
+
+
+def _heaviest(groups: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    # Every task hands in its own top list, so on a large cluster the groups are first gathered into a few tasks.
+    if task_count(groups.sparkSession) > MAX_RANKING_TASKS:
+        groups = groups.repartition(MAX_RANKING_TASKS, *keys)
+    return groups.orderBy(F.expr(weight).desc(), *keys).limit(MAX_HOT_KEYS)
 
 
 def with_group_totals(
@@ -81,10 +89,6 @@ def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int, max_slices: int) -> DataFrame:
     sides = left.selectExpr(*keys, "true AS _is_left").unionAll(right.selectExpr(*keys, "false"))
     counts = sides.groupBy(*keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
-    heaviest = (
-        counts.where(f"greatest(_left, _right) > {tile_rows}")
-        .orderBy(F.expr("(_left + 1D) * (_right + 1D)").desc(), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
+    heaviest = _heaviest(counts.where(f"greatest(_left, _right) > {tile_rows}"), keys, "(_left + 1D) * (_right + 1D)")
     slices = [f"least(_{side} DIV {tile_rows} + 1, {max_slices}) AS _{side}_slices" for side in ("left", "right")]
     return F.broadcast(heaviest.selectExpr(*keys, *slices))

@@ -29,6 +29,7 @@ from kinweave.settings import ForestSettings
 DECISION_THRESHOLD = 0.5
 MAX_GROVE_TREES = 64
 PATTERNS_PER_TASK = 100_000
+MAX_BROADCAST_PROBABILITIES = 5_000_000
 # Spark seeds each partition with the model's seed plus the partition number, so the seeds of groves lie far apart.
 GROVE_SEED_GAP = 1_000_003
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -102,13 +103,15 @@ def train_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
 def with_probabilities(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
     """Add each forest's estimate for label 1, in the column that it is listed under.
 
-    Only the distinct patterns pass through the trees; the pairs then look theirs up in a stored table, where adaptive
-    execution broadcasts or splits by the true sizes. The pairs are read twice and should be a stored table.
+    Only the distinct patterns pass through the trees, and the pairs then look theirs up. That table is broadcast if
+    it is small; otherwise adaptive execution splits the partitions of common patterns. The pairs are read twice and
+    should be a stored table.
     """
     require_columns(pairs.columns, FEATURES, "the pair table")
     keyed = pairs.select("*", comparison_pattern())
     patterns = materialize(keyed.select("pattern").distinct())
-    vectors = _as_vectors(patterns, patterns.count())
+    pattern_count = patterns.count()
+    vectors = _as_vectors(patterns, pattern_count)
 
     def vote(entry: tuple[int, Grove]) -> DataFrame:
         forest_no, grove = entry
@@ -122,7 +125,10 @@ def with_probabilities(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataF
         for number, (name, forest) in enumerate(forests.items())
     ]
     votes = reduce(DataFrame.unionAll, run_concurrently(pairs.sparkSession, vote, groves))
-    return keyed.join(materialize(votes.groupBy("pattern").agg(*shares)), "pattern", "left").drop("pattern")
+    probabilities = materialize(votes.groupBy("pattern").agg(*shares))
+    if pattern_count * len(forests) <= MAX_BROADCAST_PROBABILITIES:
+        probabilities = F.broadcast(probabilities)
+    return keyed.join(probabilities, "pattern", "left").drop("pattern")
 
 
 def feature_importances(spark: SparkSession, forest: Forest) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kinweave.distributed.concurrency import run_concurrently
-from kinweave.distributed.scratch import materialize
+from kinweave.distributed.scratch import discarding_scratch, materialize
 from kinweave.functions.dates import ISO_FORMAT
 from kinweave.operators import extracts
 from kinweave.operators.normalize import normalize, null_tokens_to_null
@@ -30,6 +30,7 @@ class NormalizeReport:
     location: str
 
 
+@discarding_scratch()
 def normalize_path(
     path: str,
     output: Namespace,
@@ -56,12 +57,14 @@ def normalize_multiline_csv(
     return NormalizeReport(rows_read, rows_read - rows_written, rows_written, 0, 0, output.location(tables.NORMALIZED_CSV))
 
 
+@discarding_scratch()
 def validate_files(files: DataFrame, lines: DataFrame, output: Namespace) -> DataFrame:
     """Store the refused files, the malformed lines and each file's line counts; return the counts."""
     headers, classified = _screen(files, lines, output)
     return output.replace(tables.FILE_LINE_COUNTS, extracts.count_lines(headers, lines, classified))
 
 
+@discarding_scratch()
 def normalize_files(
     files: DataFrame, lines: DataFrame, output: Namespace, dob_formats: Sequence[str] = (ISO_FORMAT,)
 ) -> NormalizeReport:

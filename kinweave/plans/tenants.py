@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinweave.distributed.scratch import discarding_scratch
 from kinweave.operators.tenants import compare_tenants, summarize_tenants
 from kinweave.plans import tables
 from kinweave.schemas import PAIR_COLUMNS
@@ -20,6 +21,7 @@ from kinweave.sources.namespace import Namespace
 TENANT_BUCKETS = 8
 
 
+@discarding_scratch()
 def compare_tenant_records(
     records: DataFrame, namespace: Namespace, settings: ComparisonSettings, tenants: Sequence[str] | None = None
 ) -> DataFrame:

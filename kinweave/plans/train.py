@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.concurrency import run_concurrently
-from kinweave.distributed.scratch import materialize
+from kinweave.distributed.scratch import discarding_scratch, materialize
 from kinweave.functions.dates import ISO_FORMAT
 from kinweave.functions.literals import literal_table
 from kinweave.operators import metrics
@@ -47,6 +47,7 @@ class TrainReport:
     models: list[ModelReport]
 
 
+@discarding_scratch()
 def train(
     raw: DataFrame,
     labels: DataFrame,

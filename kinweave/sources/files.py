@@ -40,6 +40,10 @@ class FileSystem:
         if not self._fs.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder that this run made, with its content."""
+        self._fs.delete(self._path(folder), True)
+
 
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless the path or pattern matches something."""

@@ -8,6 +8,7 @@ number is a batch and the table is all of them; writing a batch again adds no ro
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 from uuid import uuid4
@@ -22,6 +23,8 @@ from kinweave.sources.files import FileSystem, escape_glob
 MANIFEST = "_manifest.json"
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
+logger = logging.getLogger(__name__)
+
 
 def fingerprint(*inputs: object) -> str:
     """A short name for the inputs of a run, under which its progress can be stored and found again."""
@@ -104,6 +107,7 @@ class Namespace:
         folder = f"{self.root}/{name}/{number:08d}-{uuid4().hex[:12]}"
         write(folder)
         self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(manifest))
+        logger.info("stored %s in %s", name, folder)
         return folder
 
     def manifest(self, folder: str) -> dict[str, Any]:

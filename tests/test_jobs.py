@@ -165,6 +165,14 @@ def test_updated_pairs_equal_a_full_comparison_even_after_a_stop(spark, loaded,
     assert bag(loaded.read(tables.PAIRS)) == Counter(expected)
 
 
+def test_pairs_are_updated_when_changes_switch_the_strategy(spark, loaded):
+    settings = replace(NARROW_WINDOWS, size_threshold=119)
+    compare.compare_records(loaded, settings)
+    update.update_pairs(changes_frame(spark, CHANGES), loaded, settings)
+    records = [row.asDict() for row in loaded.read(tables.RECORDS).collect()]
+    assert bag(loaded.read(tables.PAIRS)) == Counter(brute_force.all_pairs(records, settings))
+
+
 def test_training_stores_its_tables_and_evaluation(trained):
     namespace, report = trained
     (model,) = report.models

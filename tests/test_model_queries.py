@@ -28,7 +28,7 @@ def share_forests():
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(train, "train_on_subset", train_once)
-        patch.setattr(training, "train_on_subset", train_once)
+        patch.setattr("kinweave.queries.forests.train_on_subset", train_once)
         yield
 
 
