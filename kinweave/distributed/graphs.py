@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
-from kinweave.distributed.skew import PAIRING_TILE_ROWS, tiled_join, with_group_totals
+from kinweave.distributed.skew import tiled_join, with_group_totals
 
 LEADER_HOPS = 3
 
@@ -71,9 +71,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths = materialize(edges.where("from_id <> to_id").selectExpr("from_id", "to_id", "1 AS steps").distinct())
     reach = 1
     while not (longest := paths.where(f"steps = {reach}")).isEmpty():
-        joined = tiled_join(
-            longest.selectExpr("from_id", "to_id AS via"), paths.toDF("via", "to_id", "steps"), ["via"], PAIRING_TILE_ROWS
-        )
+        joined = tiled_join(longest.selectExpr("from_id", "to_id AS via"), paths.toDF("via", "to_id", "steps"), ["via"])
         longer = joined.where("from_id <> to_id").selectExpr("from_id", "to_id", f"steps + {reach}")
         paths = materialize(paths.unionAll(longer).groupBy("from_id", "to_id").agg(F.expr("min(steps) AS steps")))
         reach *= 2

@@ -16,7 +16,7 @@ from kinweave.session import task_count
 MAX_HOT_KEYS = 20_000
 MAX_RANKING_TASKS = 64
 HOT_GROUP_ROWS = 2_000
-PAIRING_TILE_ROWS = 128
+TILE_ROWS = 128
 SLICES_PER_TASK = 4
 
 
@@ -53,7 +53,7 @@ def with_group_totals(
     )
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner equi-join that spreads the matches of a hot key over many tasks.
 
     Each side of a hot key is cut into slices of about ``tile_rows`` rows, and each combination of a left and a right

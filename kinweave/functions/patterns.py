@@ -51,5 +51,6 @@ def comparison_pattern() -> Column:
 
 def pattern_levels() -> Column:
     """The 14 levels of a row's ``pattern``, as an array in the order of ``FEATURES``."""
-    levels = (f"double(shiftright(pattern, {shift}) & {2**bits - 1})" for shift, bits in zip(_SHIFTS, _BITS, strict=True))
+    fields = zip(_SHIFTS, _BITS, strict=True)
+    levels = (f"double(shiftright(pattern, {shift}) & {2**bits - 1})" for shift, bits in fields)
     return F.expr(f"array({', '.join(levels)})")

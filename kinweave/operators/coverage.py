@@ -105,7 +105,7 @@ def block_yields(placed: DataFrame, settings: ComparisonSettings) -> DataFrame:
     return sizes.join(kept, "block_key", "left").fillna(0)
 
 
-def _key_kinds(settings: ComparisonSettings) -> Column:
+def _key_kinds() -> Column:
     return F.concat_ws("", *[F.when(shares_window(kind), kind) for kind in KEY_KINDS]).alias("key_kinds")
 
 
@@ -113,10 +113,10 @@ def key_kind_overlap(records: DataFrame, labels: DataFrame, settings: Comparison
     """For each combination of key kinds, the pairs that exactly these give, the similar ones and the related ones."""
     placed = materialize(place_records(records, settings))
     found = distinct_window_pairs(placed, settings, SCORED_ATTRIBUTES, directed=False).select(
-        _key_kinds(settings), F.lit(False).alias("is_label"), is_similar(settings).alias("kept")
+        _key_kinds(), F.lit(False).alias("is_label"), is_similar(settings).alias("kept")
     )
     related = attach_records(without_direction(filter_labels(labels)), placed).select(
-        _key_kinds(settings), F.lit(True), F.lit(False)
+        _key_kinds(), F.lit(True), F.lit(False)
     )
     return (
         found.unionAll(related.where("key_kinds <> ''"))
@@ -151,6 +151,36 @@ def blocking_recall(records: DataFrame, labels: DataFrame, settings: ComparisonS
     )
 
 
+def extra_key_gain(
+    records: DataFrame, labels: DataFrame, settings: ComparisonSettings, columns: Sequence[str]
+) -> DataFrame:
+    """What it would cost and gain to block on the exact value of each of some further text columns as well.
+
+    ``pair_count`` is the window pairs of the column's eligible blocks. ``shared_relatives`` counts the known pairs of
+    relatives within such a block, and ``new_relatives`` those of them that share no window so far.
+    """
+    cells = ", ".join(f"'{name}', {name}" for name in columns)
+    entries = records.selectExpr("id", f"stack({len(columns)}, {cells}) AS (column_name, cell)").where("cell <> ''")
+    sized = with_group_totals(entries, ["column_name", "cell"], {"block_size": "count(*)"})
+    eligible = materialize(sized.where(is_eligible(settings)))
+    pair_count = window_pair_count(F.col("block_size"), F.lit(settings.window_size), F.lit(settings.overlap))
+    costs = (
+        eligible.drop("id")
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.expr("count(*) AS eligible_blocks"), F.sum(pair_count).alias("pair_count"))
+    )
+    relatives = attach_records(without_direction(filter_labels(labels)), materialize(place_records(records, settings)))
+    gains = (
+        attach_records(relatives.withColumn("is_new", first_shared_kind("either").isNull()), eligible)
+        .where("from_column_name = to_column_name AND from_cell = to_cell")
+        .groupBy(F.col("from_column_name").alias("column_name"))
+        .agg(F.expr("count(*) AS shared_relatives"), F.expr("count_if(is_new) AS new_relatives"))
+    )
+    report = costs.join(gains, "column_name", "left")
+    return with_row_for_each(report, "column_name", columns, report.columns[1:])
+
+
 def blocking_loss(records: DataFrame, settings: ComparisonSettings, scope: Sequence[str] = ()) -> DataFrame:
     """For each score, all pairs of small data sets and the share of them that blocking would have found."""
     placed = materialize(place_records(records, settings, scope))

@@ -6,7 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinweave.functions.comparison import CONTINUOUS_FEATURES, MAX_SCORE, SCORED_ATTRIBUTES, missing_codes, similarity_score
+from kinweave.functions.comparison import (
+    CONTINUOUS_FEATURES,
+    MAX_SCORE,
+    SCORED_ATTRIBUTES,
+    missing_codes,
+    similarity_score,
+)
 from kinweave.functions.literals import sql_list, with_row_for_each
 from kinweave.operators.blocking import block_entries
 from kinweave.operators.pairs import join_all_pairs

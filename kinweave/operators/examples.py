@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.ordering import with_row_number
+from kinweave.distributed.scratch import materialize
 from kinweave.functions.literals import sql_list
+from kinweave.operators.pairs import attach_records
 from kinweave.schemas import FEATURES, PAIR_KEY
 
 TEST_SHARE = 0.3
 SPLIT_SEED = 42
 LOT_BUCKET_BITS = 16
+FAMILY_LOTS = 1_000_000
 
 
 def training_examples(candidates: DataFrame, positives: DataFrame, relationships: Sequence[str]) -> DataFrame:
@@ -48,7 +51,11 @@ def assign_parts(examples: DataFrame, cuts: Sequence[float], seed: int = SPLIT_S
     cut_buckets = (
         bucketed.groupBy(*strata, "bucket")
         .agg(F.expr("count(*) AS lots"))
-        .selectExpr("*", f"sum(lots) OVER ({stratum} ORDER BY bucket) - lots AS before", f"sum(lots) OVER ({stratum}) AS total")
+        .selectExpr(
+            "*",
+            f"sum(lots) OVER ({stratum} ORDER BY bucket) - lots AS before",
+            f"sum(lots) OVER ({stratum}) AS total",
+        )
         .selectExpr("*", f"explode(array({sql_list(cuts)})) AS share")
         .selectExpr(*strata, "bucket", "lots", "share", "floor(total * share + 0.5D) - before AS wanted")
         .where("wanted BETWEEN 1 AND lots")
@@ -78,6 +85,21 @@ def stratified_folds(examples: DataFrame, folds: int, seed: int = SPLIT_SEED) ->
     return parts.selectExpr("* EXCEPT (part)", "part + 1 AS fold")
 
 
+def split_by_family(
+    examples: DataFrame, families: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
+) -> DataFrame:
+    """Add ``subset`` so that no person and no family has pairs on both sides.
+
+    A split by pairs puts (a, b) into one subset and (b, a) or (a, c) into the other, which flatters a model. Here
+    each ``family_id`` is drawn whole for ``test`` or ``train``; pairs between the two sides are marked ``between``.
+    """
+    lot = f"pmod(xxhash64({seed}, family_id), {FAMILY_LOTS}) / {FAMILY_LOTS}"
+    sides = materialize(families.selectExpr("id", f"if({lot} < {test_share}, 'test', 'train') AS side"))
+    return attach_records(examples, sides).selectExpr(
+        *examples.columns, "if(from_side = to_side, from_side, 'between') AS subset"
+    )
+
+
 def dense_ids(pairs: DataFrame) -> DataFrame:
     """Number the distinct ids at either end of the pairs from 1, in id order."""
     ids = pairs.selectExpr("explode(array(from_id, to_id)) AS id").distinct()

@@ -103,21 +103,32 @@ def train_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
 def with_probabilities(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
     """Add each forest's estimate for label 1, in the column that it is listed under.
 
-    Only the distinct patterns pass through the trees, and the pairs then look theirs up. That table is broadcast if
-    it is small; otherwise adaptive execution splits the partitions of common patterns. The pairs are read twice and
-    should be a stored table.
+    The pairs are read twice and should be a stored table.
+    """
+    return look_up_probabilities(pairs, score_patterns(pairs, forests))
+
+
+def look_up_probabilities(pairs: DataFrame, scored_patterns: DataFrame) -> DataFrame:
+    """Add to each pair the columns that ``score_patterns`` gave its pattern."""
+    return pairs.select("*", comparison_pattern()).join(scored_patterns, "pattern", "left").drop("pattern")
+
+
+def score_patterns(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
+    """Pass each distinct pattern of the pairs through the forests, once.
+
+    The result is marked for broadcast if it is small. Otherwise a join relies on adaptive execution to split the
+    partitions of common patterns.
     """
     require_columns(pairs.columns, FEATURES, "the pair table")
-    keyed = pairs.select("*", comparison_pattern())
-    patterns = materialize(keyed.select("pattern").distinct())
+    patterns = materialize(pairs.select(comparison_pattern()).distinct())
     pattern_count = patterns.count()
     vectors = _as_vectors(patterns, pattern_count)
 
     def vote(entry: tuple[int, Grove]) -> DataFrame:
         forest_no, grove = entry
         # Decimals add up to the same total in any order, so equal features always give equal probabilities.
-        votes = vector_to_array("rawPrediction")[1].cast("decimal(18, 14)")
-        return materialize(grove.transform(vectors).select("pattern", F.lit(forest_no).alias("forest_no"), votes.alias("votes")))
+        votes = vector_to_array("rawPrediction")[1].cast("decimal(18, 14)").alias("votes")
+        return materialize(grove.transform(vectors).select("pattern", F.lit(forest_no).alias("forest_no"), votes))
 
     groves = [(number, grove) for number, forest in enumerate(forests.values()) for grove in forest.groves]
     shares = [
@@ -126,9 +137,8 @@ def with_probabilities(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataF
     ]
     votes = reduce(DataFrame.unionAll, run_concurrently(pairs.sparkSession, vote, groves))
     probabilities = materialize(votes.groupBy("pattern").agg(*shares))
-    if pattern_count * len(forests) <= MAX_BROADCAST_PROBABILITIES:
-        probabilities = F.broadcast(probabilities)
-    return keyed.join(probabilities, "pattern", "left").drop("pattern")
+    is_small = pattern_count * len(forests) <= MAX_BROADCAST_PROBABILITIES
+    return F.broadcast(probabilities) if is_small else probabilities
 
 
 def feature_importances(spark: SparkSession, forest: Forest) -> DataFrame:

@@ -12,7 +12,9 @@ from kinweave.functions.comparison import ADULT_AGE, similarity_score
 from kinweave.functions.dates import has_turned
 from kinweave.operators.labels import filter_labels, without_direction
 from kinweave.operators.pairs import attach_records
+from kinweave.schemas import PERSON_ATTRIBUTES, PERSON_COLUMNS
 
+IDENTITY = ("ssn", "dob", "sex")
 # Nine ASCII digits that are not all the same.
 USABLE_SSN = r"\A(?!([0-9])\1{8})[0-9]{9}\z"
 
@@ -43,23 +45,48 @@ def cluster_pairs(pairs: DataFrame) -> DataFrame:
     return connected_components(links).toDF("id", "cluster_id", "cluster_size").join(degrees, "id")
 
 
-def duplicate_persons(records: DataFrame) -> DataFrame:
-    """The records that share a usable ssn, birth date and sex with another, each scored against the first of them."""
+def _duplicate_ids(records: DataFrame) -> DataFrame:
     identified = records.where(F.col("ssn").rlike(USABLE_SSN)).where("dob IS NOT NULL AND sex IS NOT NULL")
     totals = {"person_id": "min(id)", "record_count": "count(*)"}
-    duplicates = (
-        with_group_totals(identified.select("id", "ssn", "dob", "sex"), ["ssn", "dob", "sex"], totals)
-        .where("record_count > 1")
-        .selectExpr("id AS from_id", "person_id AS to_id", "record_count")
-    )
+    grouped = with_group_totals(identified.select("id", *IDENTITY), IDENTITY, totals)
+    return grouped.where("record_count > 1").select("id", *totals)
+
+
+def duplicate_persons(records: DataFrame) -> DataFrame:
+    """The records that share a usable ssn, birth date and sex with another, each scored against the first of them."""
     score = F.when(F.expr("from_id <> to_id"), similarity_score())
     return (
-        attach_records(duplicates, records)
+        attach_records(_duplicate_ids(records).toDF("from_id", "to_id", "record_count"), records)
         .select("from_id", "to_id", "record_count", score)
         .toDF("id", "person_id", "record_count", "similarity_score")
     )
 
 
+def merge_duplicates(records: DataFrame) -> DataFrame:
+    """One record for each person, under their first id, with the ``record_count`` that went into it.
+
+    Of the values in a person's records, each column keeps the commonest that is not empty, ties going to the least.
+    """
+    duplicates = materialize(_duplicate_ids(records))
+    voted = [name for name in PERSON_ATTRIBUTES if name not in IDENTITY]
+    person = ["person_id", "record_count", *IDENTITY]
+    winners = [
+        F.expr(f"(min(struct(-votes, cell)) FILTER (WHERE position = {position} AND cell <> '')).cell AS {name}")
+        for position, name in enumerate(voted)
+    ]
+    merged = (
+        records.join(duplicates, "id")
+        .selectExpr(*person, f"posexplode(array({', '.join(voted)})) AS (position, cell)")
+        .groupBy(*person, "position", "cell")
+        .agg(F.expr("count(*) AS votes"))
+        .groupBy(*person)
+        .agg(*winners)
+        .withColumnRenamed("person_id", "id")
+    )
+    single = records.join(duplicates, "id", "left_anti").selectExpr(*PERSON_COLUMNS, "1L AS record_count")
+    return single.unionByName(merged)
+
+
 def household_profile(records: DataFrame, labels: DataFrame, as_of: date) -> DataFrame:
     """For each shared zip and address, its residents, surnames, minors and residents with a relative there."""
     residents = records.where("zip <> '' AND address <> ''")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinweave.distributed.skew import PAIRING_TILE_ROWS, grid_join, tiled_join
+from kinweave.distributed.skew import grid_join, tiled_join
 from kinweave.functions.comparison import SCORED_ATTRIBUTES, missing_codes, pair_features, similarity_score
 from kinweave.operators.blocking import block_entries, place_records
 from kinweave.operators.windows import Direction, distinct_window_pairs, first_shared_kind
@@ -113,7 +113,7 @@ def join_all_pairs(records: DataFrame, scope: Sequence[str] = (), from_ids: Text
     """
     left, right = as_end(records.where(from_ids.contains("id")), "from", scope), as_end(records, "to", scope)
     if scope:
-        joined = tiled_join(left, right, scope, PAIRING_TILE_ROWS)
+        joined = tiled_join(left, right, scope)
     else:
         slices = math.isqrt(TILES_PER_TASK * task_count(records.sparkSession))
         joined = grid_join(left, right, slices, slices)

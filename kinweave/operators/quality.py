@@ -91,11 +91,12 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 def birth_date_formats(raw: DataFrame, formats: Sequence[str] = COMMON_FORMATS) -> DataFrame:
     """Each distinct birth-date text with its rows, the number of the first format that fits and the date it gives."""
     readings = {f"reading_{number}": parse_date(F.col("dob_text"), text) for number, text in enumerate(formats, 1)}
+    dates = ", ".join(readings)
     fitting = ", ".join(f"nvl2({name}, {number}, NULL)" for number, name in enumerate(readings, 1))
     return (
         raw.where("dob IS NOT NULL")
         .groupBy(F.col("dob").alias("dob_text"))
         .agg(F.expr("count(*) AS row_count"))
         .withColumns(readings)
-        .selectExpr("dob_text", "row_count", f"coalesce({fitting}) AS format_no", f"coalesce({', '.join(readings)}) AS dob")
+        .selectExpr("dob_text", "row_count", f"coalesce({fitting}) AS format_no", f"coalesce({dates}) AS dob")
     )

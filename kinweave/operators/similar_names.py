@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
-from kinweave.distributed.skew import PAIRING_TILE_ROWS, tiled_join
+from kinweave.distributed.skew import tiled_join
 from kinweave.functions.phonetic import sound_code
 from kinweave.session import task_count
 
@@ -59,27 +59,24 @@ def _sharing_a_deletion(keyed: DataFrame) -> DataFrame:
             "key", "size", "name", f"explode(sequence(0, {last_position})) AS position"
         ).withColumn("name", F.expr("left(name, position - 1) || substr(name, position + 1)"))
     signatures = variants.selectExpr("xxhash64(name) AS signature", "key")
-    matches = tiled_join(signatures, signatures.toDF("signature", "other_key"), ["signature"], PAIRING_TILE_ROWS)
+    matches = tiled_join(signatures, signatures.toDF("signature", "other_key"), ["signature"])
     return matches.where("key <= other_key").select("key", "other_key")
 
 
 def _sharing_a_chunk(keyed: DataFrame) -> DataFrame:
-    def pieces(min_length: int, step: int) -> DataFrame:
+    # Both names are padded alike, which leaves their distance as it is.
+    def pieces(min_size: int, positions: str) -> DataFrame:
         piece = f"rpad(substr(name, position, {CHUNK_LENGTH}), {CHUNK_LENGTH}, ' ') AS signature"
-        return (
-            keyed.where(f"size >= {min_length}")
-            .selectExpr("*", f"explode(sequence(1, size + 1, {step})) AS position")
-            .where(f"position <= size OR {step} = 1")
-            .selectExpr(piece, "key", "size", "position")
-        )
+        placed = keyed.where(f"size >= {min_size}").selectExpr("*", f"explode({positions}) AS position")
+        return placed.selectExpr(piece, "key", "size", "position")
 
-    chunks = pieces(MIN_CHUNKED_LENGTH, CHUNK_LENGTH)
-    grams = pieces(MIN_CHUNKED_LENGTH - MAX_DELETIONS - 1, 1).toDF("signature", "other_key", "other_size", "other_position")
-    edits = f"size DIV {CHARACTERS_PER_EDIT}"
-    needed = chunks.where(f"position DIV {CHUNK_LENGTH} <= {edits}")
+    edits = f"(size DIV {CHARACTERS_PER_EDIT})"
+    chunks = pieces(MIN_CHUNKED_LENGTH, f"sequence(1, {edits} * {CHUNK_LENGTH} + 1, {CHUNK_LENGTH})")
+    shortest_partner = MIN_CHUNKED_LENGTH - MIN_CHUNKED_LENGTH // CHARACTERS_PER_EDIT
+    substrings = pieces(shortest_partner, "sequence(1, size + 1)")
     shift = "(position - other_position)"
     return (
-        tiled_join(needed, grams, ["signature"], PAIRING_TILE_ROWS)
+        tiled_join(chunks, substrings.toDF("signature", "other_key", "other_size", "other_position"), ["signature"])
         .where(f"other_size <= size AND abs({shift}) + abs(size - other_size - {shift}) <= {edits}")
         .select("key", "other_key")
     )

@@ -22,12 +22,12 @@ from kinweave.sources.text_files import scan_delimited_files
 class NormalizeReport:
     """What a cleaning run read and wrote, and where the CSV output is."""
 
+    location: str
     rows_read: int
     placeholders_removed: int
     rows_written: int
-    refused_files: int
-    malformed_lines: int
-    location: str
+    refused_files: int = 0
+    malformed_lines: int = 0
 
 
 @discarding_scratch()
@@ -42,6 +42,7 @@ def normalize_path(
     return normalize_files(*scan_delimited_files(output.spark, path, columns, delimiter), output, dob_formats)
 
 
+@discarding_scratch()
 def normalize_multiline_csv(
     path: str,
     output: Namespace,
@@ -54,7 +55,7 @@ def normalize_multiline_csv(
     others = [name for name in columns if name not in PERSON_COLUMNS]
     written = output.replace(tables.NORMALIZED_CSV, normalize(null_tokens_to_null(raw, others), dob_formats), "csv")
     rows_read, rows_written = raw.count(), written.count()
-    return NormalizeReport(rows_read, rows_read - rows_written, rows_written, 0, 0, output.location(tables.NORMALIZED_CSV))
+    return NormalizeReport(output.location(tables.NORMALIZED_CSV), rows_read, rows_read - rows_written, rows_written)
 
 
 @discarding_scratch()
@@ -83,14 +84,15 @@ def normalize_files(
         lambda rows: rows.count(),
         [values, records, output.read(tables.REFUSED_FILES), output.read(tables.MALFORMED_LINES)],
     )
-    return NormalizeReport(rows_read, rows_read - rows_written, rows_written, refused, malformed, location)
+    return NormalizeReport(location, rows_read, rows_read - rows_written, rows_written, refused, malformed)
 
 
 def _screen(files: DataFrame, lines: DataFrame, output: Namespace) -> tuple[DataFrame, DataFrame]:
     headers = materialize(extracts.inspect_headers(files))
     classified = materialize(extracts.classify_lines(headers, lines))
-    output.replace(tables.REFUSED_FILES, headers.where("NOT accepted").select("file_id", "file_name", "missing_columns"))
-    output.replace(tables.MALFORMED_LINES, classified.where("status = 'malformed'").select(*extracts.LINE_KEY, "line_text"))
+    refused = headers.where("NOT accepted").select("file_id", "file_name", "missing_columns")
+    malformed = classified.where("status = 'malformed'").select(*extracts.LINE_KEY, "line_text")
+    output.replace_all({tables.REFUSED_FILES: refused, tables.MALFORMED_LINES: malformed})
     return headers, classified
 
 

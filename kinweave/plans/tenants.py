@@ -5,7 +5,6 @@ Replacing that summary is the one step that switches tenants over, so a rerun is
 pairs. A batch is laid out by a hash of the tenant: a folder for every small tenant would flood the file system.
 """
 
-import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,18 +22,23 @@ TENANT_BUCKETS = 8
 
 @discarding_scratch()
 def compare_tenant_records(
-    records: DataFrame, namespace: Namespace, settings: ComparisonSettings, tenants: Sequence[str] | None = None
+    records: DataFrame,
+    namespace: Namespace,
+    settings: ComparisonSettings,
+    tenants: Sequence[str] | None = None,
+    buckets: int = TENANT_BUCKETS,
 ) -> DataFrame:
     """Replace the stored pairs of all tenants, or of the named ones only, and return the summary of all tenants."""
     if tenants is not None:
         records = records.where(F.col("tenant").isin(*tenants))
     run = namespace.next_number(tables.TENANT_PAIRS)
-    bucketed = compare_tenants(records, settings).selectExpr("*", f"crc32(tenant) % {TENANT_BUCKETS} AS bucket")
+    bucket = f"pmod(hash(tenant), {buckets}) AS bucket"
+    bucketed = compare_tenants(records, settings).selectExpr("*", bucket)
     pairs = namespace.append(tables.TENANT_PAIRS, run, bucketed, partition_by=["bucket"])
-    summary = summarize_tenants(records, pairs, settings).withColumn("run", F.lit(run))
+    summary = summarize_tenants(records, pairs, settings).selectExpr("*", f"{run} AS run", bucket)
     if tenants is not None and namespace.exists(tables.TENANT_SUMMARY):
         summary = summary.unionAll(namespace.read(tables.TENANT_SUMMARY).where(~F.col("tenant").isin(*tenants)))
-    return namespace.replace(tables.TENANT_SUMMARY, summary).drop("run")
+    return namespace.replace(tables.TENANT_SUMMARY, summary).drop("run", "bucket")
 
 
 def read_tenant_pairs(namespace: Namespace, tenant: str) -> DataFrame:
@@ -43,5 +47,5 @@ def read_tenant_pairs(namespace: Namespace, tenant: str) -> DataFrame:
     entry = namespace.read(tables.TENANT_SUMMARY).where(is_tenant).first()
     if entry is None:
         raise LookupError(f"tenant {tenant!r} has not been compared")
-    in_bucket = F.col("bucket") == zlib.crc32(tenant.encode()) % TENANT_BUCKETS
-    return namespace.read_batches(tables.TENANT_PAIRS, [entry.run]).where(in_bucket & is_tenant).selectExpr(*PAIR_COLUMNS)
+    pairs = namespace.read_batches(tables.TENANT_PAIRS, [entry.run])
+    return pairs.where(is_tenant & (F.col("bucket") == entry.bucket)).selectExpr(*PAIR_COLUMNS)

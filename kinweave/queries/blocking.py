@@ -14,6 +14,7 @@ from kinweave.settings import TextRange
 
 SWEPT_BLOCK_LIMITS = (100, 500, 2_000, 10_000)
 SWEPT_WINDOWS = ((20, 10), (100, 50), (200, 50))
+EXTRA_KEY_COLUMNS = ("phone", "ssn", "zip")
 
 
 def surname_sound_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,11 @@ def blocking_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.blocking_recall(*read_labelled_registry(spark, data_dir), SETTINGS)
 
 
+def extra_key_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What blocking on phone, ssn or the whole zip would cost in pairs and add in known relatives."""
+    return coverage.extra_key_gain(*read_labelled_registry(spark, data_dir), SETTINGS, EXTRA_KEY_COLUMNS)
+
+
 def blocking_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """By score, what blocking would miss in the tenants that are small enough to compare exhaustively."""
     small, _ = split_by_strategy(read_table(spark, data_dir, "tenant_records"), SETTINGS)

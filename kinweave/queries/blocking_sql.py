@@ -19,7 +19,8 @@ BLOCK_ENTRIES_OF_ID_RANGE = f"{BLOCK_ENTRIES} WHERE id BETWEEN '2' AND '5'"
 
 BLOCK_SIZES = f"""{WITH_REGISTRY}
     SELECT block_key, block_size,
-           CASE WHEN block_size <= 3 THEN 'too_small' WHEN block_size <= 500 THEN 'eligible' ELSE 'too_large' END AS status
+           CASE WHEN block_size <= 3 THEN 'too_small' WHEN block_size <= 500 THEN 'eligible'
+                ELSE 'too_large' END AS status
     FROM sizes"""
 
 BLOCK_STATS = f"""{WITH_REGISTRY}
@@ -65,7 +66,8 @@ KEY_KIND_OVERLAP = f"""{WITH_REGISTRY},
         SELECT least(from_id, to_id) AS from_id, greatest(from_id, to_id) AS to_id,
                string_agg(block_key[1], '' ORDER BY block_key) AS key_kinds
         FROM window_pairs GROUP BY 1, 2),
-    related AS (SELECT DISTINCT least(from_id, to_id) AS from_id, greatest(from_id, to_id) AS to_id, 1 AS hit FROM known)
+    related AS (
+        SELECT DISTINCT least(from_id, to_id) AS from_id, greatest(from_id, to_id) AS to_id, 1 AS hit FROM known)
     SELECT key_kinds, count(*) AS pair_count, count(directions) AS kept_pairs, count(hit) AS related_pairs
     FROM kinds LEFT JOIN undirected USING (from_id, to_id) LEFT JOIN related USING (from_id, to_id)
     GROUP BY key_kinds"""
@@ -86,12 +88,29 @@ BLOCKING_RECALL = f"""{WITH_REGISTRY},
         JOIN sizes ON sizes.block_key = a.block_key GROUP BY x, y),
     windowed AS (SELECT DISTINCT least(from_id, to_id) AS x, greatest(from_id, to_id) AS y, 1 AS hit FROM window_pairs)
     SELECT relationship, count(x) AS known_pairs, count(eligible) AS sharing_key,
-           count(*) FILTER (eligible) AS sharing_eligible, count(hit) AS sharing_window, count(directions) AS kept_pairs,
-           kept_pairs / nullif(known_pairs, 0) AS pair_recall
+           count(*) FILTER (eligible) AS sharing_eligible, count(hit) AS sharing_window,
+           count(directions) AS kept_pairs, kept_pairs / nullif(known_pairs, 0) AS pair_recall
     FROM {EACH_RELATIONSHIP} LEFT JOIN pairs USING (relationship) LEFT JOIN shared USING (x, y)
     LEFT JOIN windowed USING (x, y) LEFT JOIN undirected ON from_id = x AND to_id = y
     GROUP BY relationship"""
 
+EXTRA_KEY_GAIN = f"""{WITH_REGISTRY},
+    members AS (
+        SELECT *, row_number() OVER block AS rank, count(*) OVER block AS block_size
+        FROM (SELECT id, unnest(['phone', 'ssn', 'zip']) AS column_name, unnest([phone, ssn, zip]) AS cell
+              FROM registry)
+        WHERE cell <> '' WINDOW block AS (PARTITION BY column_name, cell) QUALIFY block_size BETWEEN 4 AND 500),
+    together AS (
+        SELECT column_name, cell, [a.id, b.id] AS pair, abs((a.rank - 1) // 50 - (b.rank - 1) // 50) <= 1 AS in_window
+        FROM members a JOIN members b USING (column_name, cell) WHERE a.id < b.id),
+    related AS (SELECT list_sort([from_id, to_id]) FROM known),
+    missed AS (FROM related EXCEPT SELECT list_sort([from_id, to_id]) FROM window_pairs)
+    SELECT column_name, count(DISTINCT cell) AS eligible_blocks, count(*) FILTER (in_window) AS pair_count,
+           count(*) FILTER (pair IN (FROM related)) AS shared_relatives,
+           count(*) FILTER (pair IN (FROM missed)) AS new_relatives
+    FROM unnest(['phone', 'ssn', 'zip']) AS c(column_name) LEFT JOIN together USING (column_name)
+    GROUP BY column_name"""
+
 BLOCKING_LOSS = f"""{WITH_TENANTS}
     SELECT score::INT AS score, count(e.from_id) AS all_pairs, count(directions) AS found_pairs,
            found_pairs / nullif(all_pairs, 0) AS found_share

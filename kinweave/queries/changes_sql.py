@@ -19,7 +19,8 @@ _WITH_UPDATED_RECORDS = with_comparison(f"SELECT '' AS tenant, * FROM ({UPDATED_
 
 PAIR_DIFFERENCES = f"""
     SELECT from_id, to_id,
-           CASE WHEN o.from_id IS NULL THEN 'added' WHEN n.from_id IS NULL THEN 'removed' ELSE 'changed' END AS difference,
+           CASE WHEN o.from_id IS NULL THEN 'added' WHEN n.from_id IS NULL THEN 'removed'
+                ELSE 'changed' END AS difference,
            o.similarity_score AS old_score, n.similarity_score AS new_score
     FROM ({BLOCKED_PAIRS}) o
     FULL JOIN ({_WITH_UPDATED_RECORDS} SELECT * EXCLUDE (tenant) FROM blocked) n USING (from_id, to_id)

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinweave.distributed.scratch import materialize
 from kinweave.operators import quality
 from kinweave.operators.extracts import parse_extracts
-from kinweave.operators.normalize import normalize, unique_records
+from kinweave.operators.normalize import normalize
 from kinweave.plans import tables
 from kinweave.plans.load import check_label_file, load_records
 from kinweave.plans.normalize_files import normalize_files, validate_files
-from kinweave.queries.inputs import export_csv, new_namespace, read_deliveries, read_table
+from kinweave.queries.inputs import export_csv, load_training_records, new_namespace, read_deliveries, read_table
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +67,5 @@ def parse_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the training labels from CSV and give each distinct one a verdict."""
-    known = materialize(unique_records(normalize(read_table(spark, data_dir, "train_records"))).select("id"))
+    known = load_training_records(spark, data_dir)
     return check_label_file(export_csv(spark, data_dir, "train_labels"), known, new_namespace(spark))

@@ -130,7 +130,8 @@ LABEL_VERDICTS = f"""
 # Lines are split character by character: a delimiter counts where an even number of quotes precedes it.
 _SPLIT_FILES = """
     texts AS (
-        SELECT file_id, line_no, line_text AS line, field_delimiter FROM extract_lines JOIN extract_files USING (file_id)
+        SELECT file_id, line_no, line_text AS line, field_delimiter
+        FROM extract_lines JOIN extract_files USING (file_id)
         UNION ALL SELECT file_id, NULL, header_line, field_delimiter FROM extract_files),
     characters AS (
         SELECT file_id, line_no, place, symbol,

@@ -10,8 +10,9 @@ from kinweave.operators import grouping, pairs
 from kinweave.operators.blocking import place_records
 from kinweave.operators.extracts import LINE_KEY, parse_extracts
 from kinweave.operators.labels import score_breakdown
-from kinweave.operators.linking import build_block_index, link_records, search_registry
+from kinweave.operators.linking import build_block_index, link_records
 from kinweave.operators.normalize import normalize
+from kinweave.operators.search import search_registry
 from kinweave.operators.tenants import TENANT_SCOPE, split_by_strategy
 from kinweave.plans import tables
 from kinweave.plans.compare import compare_records, export_pages, store_positive_pairs

@@ -23,7 +23,8 @@ SCORE_COUNTS = f"""
     SELECT {SCORE}::INT AS score, count(*) AS pairs FROM registry a JOIN registry b ON a.id < b.id GROUP BY 1"""
 
 CLOSE_SURNAMES = f"""
-    WITH names AS (SELECT DISTINCT last_name AS name, {sound_code("last_name")} AS code FROM registry WHERE last_name <> ''),
+    WITH names AS (
+        SELECT DISTINCT last_name AS name, {sound_code("last_name")} AS code FROM registry WHERE last_name <> ''),
     measured AS (
         SELECT a.name AS name_a, b.name AS name_b, {levenshtein("a.name", "b.name")} AS edits,
                greatest(length(a.name), length(b.name)) AS longer

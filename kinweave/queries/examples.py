@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kinweave.distributed.scratch import materialize
-from kinweave.operators import baselines, examples, metrics
+from kinweave.operators import baselines, drift, examples, metrics
+from kinweave.operators.kinship import assign_families, known_links
 from kinweave.operators.labels import positive_pairs
 from kinweave.operators.pairs import compare_blocked
 from kinweave.plans import tables
-from kinweave.queries.inputs import SETTINGS, SIBLING, new_namespace, read_labelled_registry
+from kinweave.queries.inputs import (
+    SETTINGS,
+    SIBLING,
+    load_training_records,
+    new_namespace,
+    read_labelled_registry,
+    read_registry,
+)
 
 SCORE_THRESHOLDS = (2, 3, 4, 5)
 REPORTED_THRESHOLD = 3
@@ -36,6 +44,13 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.stratified_split(labelled).drop("relationship")
 
 
+def family_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sibling training set split by whole families, so that the test pairs are about persons never trained on."""
+    records, labels = read_labelled_registry(spark, data_dir)
+    labelled = _sibling_examples(spark, data_dir).select("from_id", "to_id", "label")
+    return examples.split_by_family(labelled, assign_families(records, known_links(records, labels)))
+
+
 def dense_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the sibling training set mapped onto consecutive integers."""
     return examples.dense_ids(_sibling_examples(spark, data_dir))
@@ -46,6 +61,12 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.feature_profile(_sibling_examples(spark, data_dir))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the registry's candidate pairs has moved from that of the training records' pairs."""
+    training, registry = load_training_records(spark, data_dir), read_registry(spark, data_dir)
+    return drift.feature_drift(compare_blocked(training, SETTINGS), compare_blocked(registry, SETTINGS))
+
+
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance of every relationship's training set."""
     return baselines.class_balance(*read_labelled_registry(spark, data_dir), SETTINGS)

@@ -1,6 +1,15 @@
 """DuckDB SQL that states the results of the queries on training sets and baselines."""
 
-from kinweave.queries.pair_rules_sql import EACH_RELATIONSHIP, FEATURE_COLUMNS, JOIN_BOTH_RECORDS, SCORE, WITH_REGISTRY
+from kinweave.functions.patterns import LEVEL_BOUNDS
+from kinweave.queries.cleaning_sql import loaded_rows
+from kinweave.queries.pair_rules_sql import (
+    EACH_RELATIONSHIP,
+    FEATURE_COLUMNS,
+    JOIN_BOTH_RECORDS,
+    SCORE,
+    WITH_REGISTRY,
+    with_comparison,
+)
 from kinweave.schemas import FEATURES
 
 _MEASURES = ["similarity_score", *FEATURES]
@@ -94,3 +103,23 @@ FEATURE_AUC = f"""{_WITH_EXAMPLES},
            (avg(mean_rank) FILTER (label = 1) - (sum(label) + 1) / 2) / nullif(sum(1 - label), 0) AS auc
     FROM (FROM {EACH_RELATIONSHIP}, {_EACH_MEASURE}) LEFT JOIN mean_ranks USING (relationship, measure)
     GROUP BY relationship, measure"""
+
+_LEVELS = ", ".join(
+    f"len([bound FOR bound IN {list(bounds)}::DOUBLE[] IF bound < {name}])" for name, bounds in LEVEL_BOUNDS.items()
+)
+_LEVEL_COUNTS = f"""
+    SELECT feature, level, count(*) AS pairs
+    FROM (SELECT unnest({list(FEATURES)}) AS feature, unnest([{_LEVELS}]) AS level FROM blocked) GROUP BY ALL"""
+_WITH_TRAINING_RECORDS = with_comparison(f"SELECT '' AS tenant, * FROM ({loaded_rows('train_records')})")
+
+FEATURE_DRIFT = f"""
+    WITH counts AS (
+        SELECT feature, coalesce(o.pairs, 0) + 0.5 AS old_count, coalesce(n.pairs, 0) + 0.5 AS new_count
+        FROM ({_WITH_TRAINING_RECORDS} {_LEVEL_COUNTS}) o
+        FULL JOIN ({WITH_REGISTRY} {_LEVEL_COUNTS}) n USING (feature, level)),
+    shares AS (
+        SELECT feature, old_count / sum(old_count) OVER (PARTITION BY feature) AS p,
+               new_count / sum(new_count) OVER (PARTITION BY feature) AS q
+        FROM counts)
+    SELECT feature, sum((q - p) * ln(q / p)) AS stability_index, stability_index > 0.2 AS drifted
+    FROM shares GROUP BY feature"""

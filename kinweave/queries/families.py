@@ -29,6 +29,11 @@ def duplicate_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouping.duplicate_persons(read_registry(spark, data_dir))
 
 
+def merged_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry with each person's duplicate records merged into one."""
+    return grouping.merge_duplicates(read_registry(spark, data_dir))
+
+
 def ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's known ancestors with the generations between them."""
     return kinship.ancestors(*read_labelled_registry(spark, data_dir))

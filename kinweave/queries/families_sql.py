@@ -31,7 +31,8 @@ CANDIDATE_CLUSTERS = f"""{WITH_REGISTRY},
         SELECT unnest([from_id, to_id]) AS from_id, unnest([to_id, from_id]) AS to_id
         FROM undirected WHERE similarity_score >= 4)
     SELECT id, root AS cluster_id, count(*) OVER (PARTITION BY root) AS cluster_size, link_count
-    FROM ({_components("edges")}) JOIN (SELECT from_id AS id, count(*) AS link_count FROM edges GROUP BY 1) USING (id)"""
+    FROM ({_components("edges")})
+    JOIN (SELECT from_id AS id, count(*) AS link_count FROM edges GROUP BY 1) USING (id)"""
 
 DUPLICATE_PERSONS = f"""
     WITH persons AS (
@@ -43,6 +44,16 @@ DUPLICATE_PERSONS = f"""
            CASE WHEN from_id <> to_id THEN {SCORE} END AS similarity_score
     FROM persons {JOIN_BOTH_RECORDS} WHERE record_count > 1"""
 
+_COMMONEST = {
+    name: f"""(SELECT {name} FROM members m WHERE m.person_id = persons.id AND {name} <> ''
+               GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1) AS {name}"""
+    for name in ("last_name", "middle_name", "phone", "zip", "city", "state", "address")
+}
+MERGED_PERSONS = f"""
+    WITH members AS (SELECT * EXCLUDE (similarity_score) FROM registry JOIN ({DUPLICATE_PERSONS}) USING (id))
+    SELECT * EXCLUDE (person_id) REPLACE ({", ".join(_COMMONEST.values())}) FROM members persons WHERE id = person_id
+    UNION ALL SELECT *, 1 FROM registry ANTI JOIN members USING (id)"""
+
 ANCESTORS = f"""{_WITH_LINKS},
     paths(id, ancestor_id, visited) AS (
         SELECT child, parent, [child] FROM parents

@@ -9,10 +9,9 @@ from kinweave.distributed.scratch import materialize
 from kinweave.operators.examples import training_examples
 from kinweave.operators.forest import Forest
 from kinweave.operators.labels import positive_pairs
-from kinweave.operators.normalize import normalize, unique_records
 from kinweave.operators.pairs import compare
 from kinweave.plans.train import split_examples, train_on_subset
-from kinweave.queries.inputs import ALWAYS_BLOCKED, new_namespace, read_table
+from kinweave.queries.inputs import ALWAYS_BLOCKED, load_training_records, new_namespace, read_table
 from kinweave.settings import FORESTS, ComparisonSettings
 from kinweave.sources.models import save_forest
 from kinweave.sources.namespace import Namespace
@@ -22,7 +21,7 @@ def labelled_examples(
     spark: SparkSession, data_dir: str, relationships: Sequence[str], settings: ComparisonSettings = ALWAYS_BLOCKED
 ) -> DataFrame:
     """The examples of each relationship from the loaded and compared training records."""
-    records = materialize(unique_records(normalize(read_table(spark, data_dir, "train_records"))))
+    records = load_training_records(spark, data_dir)
     positives = positive_pairs(records, read_table(spark, data_dir, "train_labels"), settings, relationships)
     return training_examples(compare(records, settings), materialize(positives), relationships)
 

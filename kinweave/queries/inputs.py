@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinweave.distributed.scratch import scratch_path
+from kinweave.distributed.scratch import materialize, scratch_path
+from kinweave.operators.normalize import normalize, unique_records
 from kinweave.settings import ComparisonSettings
 from kinweave.sources.csv_files import write_csv
 from kinweave.sources.namespace import Namespace
@@ -31,6 +32,11 @@ def read_labelled_registry(spark: SparkSession, data_dir: str) -> tuple[DataFram
     return read_registry(spark, data_dir), read_table(spark, data_dir, "registry_labels")
 
 
+def load_training_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persons to learn from, cleaned and with one row for each id."""
+    return materialize(unique_records(normalize(read_table(spark, data_dir, "train_records"))))
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The delivered person files and their lines."""
     return read_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "extract_lines")

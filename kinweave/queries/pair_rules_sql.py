@@ -104,7 +104,8 @@ def with_comparison(records: str, max_block_size: str = "500") -> str:
     compared AS (
         SELECT p.*, {SCORE} AS similarity_score, {FEATURE_COLUMNS}
         FROM (SELECT DISTINCT tenant, from_id, to_id FROM window_pairs) p
-        JOIN records a ON a.tenant = p.tenant AND a.id = from_id JOIN records b ON b.tenant = p.tenant AND b.id = to_id),
+        JOIN records a ON a.tenant = p.tenant AND a.id = from_id
+        JOIN records b ON b.tenant = p.tenant AND b.id = to_id),
     blocked AS (SELECT * FROM compared WHERE similarity_score >= 2),
     undirected AS (
         SELECT tenant, least(from_id, to_id) AS from_id, greatest(from_id, to_id) AS to_id, similarity_score,

@@ -3,10 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinweave.operators.normalize import null_tokens_to_null, rename_formatted_ssn
 from kinweave.schemas import LABEL_COLUMNS, PERSON_COLUMNS, require_columns
 from kinweave.sources.files import require_path
+from kinweave.sources.text_files import csv_record_texts
+
+MAX_UNSPLIT_FILE_BYTES = 1 << 30
 
 # Standard CSV: a header, doubled quotes instead of backslash escapes, and spaces that belong to the value.
 CSV_OPTIONS = {
@@ -23,18 +27,27 @@ def read_csv(
 ) -> DataFrame:
     """The named columns of a CSV file or a folder of like files. A missing file or column is an error.
 
-    Quoted values may hold line breaks, so each file is read by one task. Where they cannot, ``multiline=False`` lets
-    Spark split large files.
+    Quoted values may hold line breaks. Spark reads such a file in one task, so if one is many splits long, its records
+    are found in parallel first. ``multiline=False`` promises one record on each line and skips that work.
     """
     require_path(spark, path)
-    reader = spark.read.options(**CSV_OPTIONS).options(sep=delimiter, multiLine=multiline, enforceSchema=False)
-    rows = reader.csv(path)
+    options = {**CSV_OPTIONS, "sep": delimiter}
+    rows = spark.read.options(**options).options(multiLine=multiline, enforceSchema=False).csv(path)
+    records = csv_record_texts(spark, path, delimiter) if multiline and _has_large_file(spark, path) else None
+    if records is not None:
+        positional = ", ".join(f"field_{number} string" for number in range(len(rows.columns)))
+        rows = records.select(F.inline(F.array(F.from_csv("text", positional, options)))).toDF(*rows.columns)
     if "ssn" in columns:
         rows = rename_formatted_ssn(rows)
     require_columns(rows.columns, columns, path)
     return rows.select(*[f"`{name}`" for name in columns])
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    return not sizes.where(f"length > {MAX_UNSPLIT_FILE_BYTES}").isEmpty()
+
+
 def read_persons(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The eleven raw person columns of a CSV input; other columns are ignored."""
     return read_csv(spark, path, PERSON_COLUMNS, multiline=multiline)

@@ -55,7 +55,8 @@ def track_block_sizes(feed: Feed, registry: DataFrame, namespace: Namespace) ->
         winners = versions.merge(batch, winning_versions(changes))
         before = materialize(versions.look_up(winners, before=batch))
         after = latest_rows(before.unionByName(winners), "id", VERSION_ORDER)
-        moves = materialize(block_size_moves(before.where("NOT removed"), after.where("NOT removed")).where("growth <> 0"))
+        growth = block_size_moves(before.where("NOT removed"), after.where("NOT removed"))
+        moves = materialize(growth.where("growth <> 0"))
         resized = moves.join(sizes.look_up(moves, before=batch), "block_key", "left").selectExpr(
             "block_key", "nvl(old_size, 0) AS old_size", "nvl(new_size, 0) + growth AS new_size", f"{batch}L AS batch"
         )

@@ -29,7 +29,7 @@ def _ordered(table: pa.Table) -> pd.DataFrame:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:

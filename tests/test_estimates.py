@@ -32,7 +32,8 @@ def test_feature_quantiles(spark, small_dir):
         values = exact[row.feature]
         assert row.value_count == len(values)
         assert row.estimate in values
-        assert 100 * np.mean(values < row.estimate) - 1 <= row.percentile_no <= 100 * np.mean(values <= row.estimate) + 1
+        assert 100 * np.mean(values < row.estimate) <= row.percentile_no + 1
+        assert 100 * np.mean(values <= row.estimate) >= row.percentile_no - 1
 
 
 def test_score_shares(spark, small_dir):
@@ -40,7 +41,8 @@ def test_score_shares(spark, small_dir):
     shares = estimates.approx_score_shares(spark, small_dir).toPandas().set_index("score").sort_index()
     assert set(shares.total_pairs) == {exact.sum()}
     assert shares.share_estimate.sum() == pytest.approx(1)
-    assert np.allclose(shares.share_estimate, exact.reindex(range(6), fill_value=0) / exact.sum(), rtol=0.02, atol=0.0005)
+    true_shares = exact.reindex(range(6), fill_value=0) / exact.sum()
+    assert np.allclose(shares.share_estimate, true_shares, rtol=0.02, atol=0.0005)
 
 
 @pytest.mark.parametrize("count", [0, 1])

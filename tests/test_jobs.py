@@ -25,6 +25,7 @@ from tests.builders import (
     frame,
     households,
     labels_frame,
+    person,
     records_frame,
 )
 
@@ -59,6 +60,10 @@ def trained(spark, tmp_path_factory):
     return namespace, train_households(spark, namespace, ["sibling"])
 
 
+def stored_records(namespace) -> list[dict]:
+    return [row.asDict() for row in namespace.read(tables.RECORDS).collect()]
+
+
 def train_households(spark, namespace, relationships, **options):
     persons, labels = households(40)
     inputs = frame(spark, persons, RAW_RECORD_SCHEMA), labels_frame(spark, labels)
@@ -94,7 +99,8 @@ def test_rekeying_replaces_only_its_range(spark, namespace):
 
 def test_blocks_of_any_size_are_compared_when_the_limit_is_lifted(spark, namespace, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    compare.compare_without_block_limit(records_frame(spark, CROWD), namespace, replace(NARROW_WINDOWS, max_block_size=5))
+    ignored_limit = replace(NARROW_WINDOWS, max_block_size=5)
+    compare.compare_without_block_limit(records_frame(spark, CROWD), namespace, ignored_limit)
     expected = brute_force.blocked_pairs(CROWD, replace(NARROW_WINDOWS, max_block_size=len(CROWD)))
     assert bag(namespace.read(tables.UNCAPPED_PAIRS)) == Counter(row[:3] for row in expected)
 
@@ -142,7 +148,7 @@ def test_upsert_applies_the_latest_valid_change_once(spark, loaded):
     assert update.upsert_records(changes, loaded) == update.UpsertReport(1, 1, 2, 2)
     stored = {row.id: row.asDict() for row in loaded.read(tables.RECORDS).collect()}
     assert stored.keys() == {*IDS, "new"} - {IDS[1], IDS[2]}
-    assert (stored[IDS[0]]["last_name"], stored[IDS[0]]["dob"], stored[IDS[0]]["zip"]) == ("QUIB", date(1973, 1, 1), None)
+    assert stored[IDS[0]] == person(IDS[0], last_name="QUIB", dob=date(1973, 1, 1), state="QB")
     assert stored[IDS[3]] == CROWD[3]
     assert update.upsert_records(changes, loaded) == update.UpsertReport(0, 0, 0, 2)
 
@@ -158,7 +164,7 @@ def test_updated_pairs_equal_a_full_comparison_even_after_a_stop(spark, loaded,
         update.update_pairs(changes, loaded, NARROW_WINDOWS)
     differences = update.update_pairs(changes, loaded, NARROW_WINDOWS)
 
-    expected = brute_force.blocked_pairs([row.asDict() for row in loaded.read(tables.RECORDS).collect()], NARROW_WINDOWS)
+    expected = brute_force.blocked_pairs(stored_records(loaded), NARROW_WINDOWS)
     assert bag(loaded.read(tables.PAIRS)) == Counter(expected)
     assert bag(differences.select("from_id", "to_id")) == Counter({row[:2] for row in expected ^ set(BLOCKED_PAIRS)})
     assert update.update_pairs(changes, loaded, NARROW_WINDOWS).count() == 0
@@ -169,7 +175,7 @@ def test_pairs_are_updated_when_changes_switch_the_strategy(spark, loaded):
     settings = replace(NARROW_WINDOWS, size_threshold=119)
     compare.compare_records(loaded, settings)
     update.update_pairs(changes_frame(spark, CHANGES), loaded, settings)
-    records = [row.asDict() for row in loaded.read(tables.RECORDS).collect()]
+    records = stored_records(loaded)
     assert bag(loaded.read(tables.PAIRS)) == Counter(brute_force.all_pairs(records, settings))
 
 
@@ -205,7 +211,8 @@ def test_bad_requests_fail_before_any_work(spark, namespace):
 def test_predictions_for_new_persons_in_one_go_and_in_chunks(spark, trained, namespace):
     models, _ = trained
     persons, labels = households(15, seed=2)
-    report = predict.predict(frame(spark, persons, RAW_RECORD_SCHEMA), namespace, models, namespace, ["sibling"], SETTINGS)
+    raw = frame(spark, persons, RAW_RECORD_SCHEMA)
+    report = predict.predict(raw, namespace, models, namespace, ["sibling"], SETTINGS)
     written = bag(namespace.read("predictions_sibling"))
     assert (report.scores[0].pairs_scored, report.scores[0].pairs_predicted) == (45 * 44 // 2, 15)
     assert {row[:2] for row in written if row[2]} == {(a, b) for a, b, kind in labels if kind == "sibling" and a < b}

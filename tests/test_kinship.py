@@ -6,9 +6,10 @@ from datetime import date
 from kinweave.operators import grouping, kinship
 from kinweave.operators.labels import label_conflicts, validate_labels
 from kinweave.operators.pedigree import reconstruct_pedigree
+from kinweave.schemas import LABEL_SCHEMA
 from tests.builders import AS_OF, bag, frame, labels_frame, person, records_frame
 
-DECISION_SCHEMA = "from_id string, to_id string, relationship string, subject_id string, probability double, related boolean"
+DECISION_SCHEMA = f"{LABEL_SCHEMA}, subject_id string, probability double, related boolean"
 MEMBERS = ["gran", "mum", "aunt", "dad", "uncle", "kid", "sis", "cousin", "loner"]
 LABELS = [
     ("gran", "mum", "mother"),
@@ -98,7 +99,7 @@ def test_label_conflicts(spark):
 
 def test_duplicates_need_a_usable_ssn(spark):
     # The identity numbers are made up for the test.
-    numbers = {"10": "900000001", "9": "900000001", "3": "999999999", "4": "999999999", "5": "90000001", "6": "90000001"}
+    numbers = {"10": "900000001", "9": "900000001", "3": "999999999", "4": "999999999", "5": "9001", "6": "9001"}
     persons = [person(name, ssn=ssn, sex="F", dob=date(1990, 1, 1)) for name, ssn in numbers.items()]
     persons.append(person("child", ssn="900000001", sex="F", dob=date(2015, 1, 1)))
     assert bag(grouping.duplicate_persons(records_frame(spark, persons))) == Counter(
@@ -106,6 +107,21 @@ def test_duplicates_need_a_usable_ssn(spark):
     )
 
 
+def test_duplicates_merge_by_majority(spark):
+    same = {"ssn": "900000001", "sex": "F", "dob": date(1990, 1, 1)}
+    persons = [
+        person("3", last_name="PFELL", city="", zip="2", **same),
+        person("2", last_name="PFELL", city="", zip="1", state="", **same),
+        person("1", last_name="PFEL", city="VELM", **same),
+        person("other", city=""),
+    ]
+    merged = grouping.merge_duplicates(records_frame(spark, persons)).orderBy("id").collect()
+    assert [row.asDict() for row in merged] == [
+        person("1", last_name="PFELL", city="VELM", zip="1", record_count=3, **same),
+        person("other", city="", record_count=1),
+    ]
+
+
 def test_household_profile(spark):
     home = {"zip": "00417", "address": "1ELMROW"}
     persons = [
@@ -122,7 +138,8 @@ def test_household_profile(spark):
 
 def test_pedigree_weighs_siblings_and_rejects_implausible_parents(spark):
     born = {"mum": 1960, "rival": 1961, "dad": 1958, "teen": 1985, "a": 1990, "b": 1992, "c": 1994}
-    persons = [person(name, sex="M" if name in ("dad", "teen") else "F", dob=date(year, 1, 1)) for name, year in born.items()]
+    sexes = {"dad": "M", "teen": "M"}
+    persons = [person(name, sex=sexes.get(name, "F"), dob=date(year, 1, 1)) for name, year in born.items()]
     trees = pedigree(
         spark,
         persons,
@@ -148,7 +165,8 @@ def test_pedigree_weighs_siblings_and_rejects_implausible_parents(spark):
 
 
 def test_pedigree_breaks_cycles_and_double_roles(spark):
-    persons = [person("old", dob=date(1950, 1, 1)), person("young", dob=date(1980, 1, 1)), person("undated"), person("x")]
+    persons = [person("old", dob=date(1950, 1, 1)), person("young", dob=date(1980, 1, 1))]
+    persons += [person("undated"), person("x")]
     links = [
         ("old", "mother", "young", 0.9),
         ("young", "mother", "undated", 0.9),

@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 
 from kinweave.functions.comparison import similarity_score
-from kinweave.operators.linking import build_block_index, link_records, search_registry
+from kinweave.operators import search
+from kinweave.operators.linking import build_block_index, link_records
 from kinweave.operators.similar_names import close_names
 from tests import brute_force
 from tests.builders import NARROW_WINDOWS, bag, crowd, frame, person, records_frame
@@ -25,23 +26,25 @@ def test_incoming_records_meet_whole_eligible_blocks(spark):
         for b in eligible.get(key, [])
     )
     index = build_block_index(records_frame(spark, REGISTRY), NARROW_WINDOWS)
-    linked = link_records(records_frame(spark, OUTSIDERS).selectExpr("*", "id AS line"), index, NARROW_WINDOWS, ["line"])
+    incoming = records_frame(spark, OUTSIDERS).selectExpr("*", "id AS line")
+    linked = link_records(incoming, index, NARROW_WINDOWS, ["line"])
     assert bag(linked.select("line", "to_id", similarity_score(), "shared_blocks")) == Counter(
         (*link, count) for link, count in shared.items() if link[2] >= 2
     )
 
 
-@pytest.mark.parametrize(("size", "limit"), [(160, 3), (160, 10), (4, 10)])
-def test_search_equals_comparing_with_everyone(spark, size, limit):
+@pytest.mark.parametrize(("size", "limit", "broadcast"), [(160, 3, 99), (160, 10, 99), (160, 10, 0), (4, 10, 99)])
+def test_search_equals_comparing_with_everyone(spark, monkeypatch, size, limit, broadcast):
+    monkeypatch.setattr(search, "MAX_BROADCAST_PERSONS", broadcast)
     expected = []
     for sought in OUTSIDERS:
         matches = [
-            (record["id"], brute_force.score(sought, record), brute_force.edit_distance(sought["address"], record["address"]))
-            for record in REGISTRY[:size]
+            (b["id"], brute_force.score(sought, b), brute_force.edit_distance(sought["address"], b["address"]))
+            for b in REGISTRY[:size]
         ]
         matches.sort(key=lambda match: (-match[1], 100 if match[2] == -1 else match[2], match[0]))
         expected += [(sought["id"], rank, *match) for rank, match in enumerate(matches[:limit], 1)]
-    found = search_registry(records_frame(spark, OUTSIDERS), records_frame(spark, REGISTRY[:size]), limit)
+    found = search.search_registry(records_frame(spark, OUTSIDERS), records_frame(spark, REGISTRY[:size]), limit)
     assert bag(found) == Counter(expected)
 
 

@@ -5,7 +5,16 @@ import pandas as pd
 import pytest
 
 from kinweave.plans import train
-from kinweave.queries import changes, changes_sql, comparison_sql, examples, examples_sql, families_sql, prediction, training
+from kinweave.queries import (
+    changes,
+    changes_sql,
+    comparison_sql,
+    examples,
+    examples_sql,
+    families_sql,
+    prediction,
+    training,
+)
 from kinweave.queries.pair_rules_sql import KNOWN_LABELS
 from kinweave.schemas import RELATIONSHIPS
 from tests import brute_force
@@ -63,7 +72,7 @@ def assert_predictions(rows: pd.DataFrame, pairs: pd.DataFrame, relationship: st
     return probability
 
 
-def assert_finds_known_relatives(rows: pd.DataFrame, pairs: pd.DataFrame, known: pd.DataFrame, relationship: str) -> None:
+def assert_finds_relatives(rows: pd.DataFrame, pairs: pd.DataFrame, known: pd.DataFrame, relationship: str) -> None:
     listed = set(keys(known[known.relationship == relationship]))
     assert rank_auc([pair in listed for pair in keys(rows)], assert_predictions(rows, pairs, relationship)) >= 0.82
 
@@ -95,6 +104,17 @@ def test_stratified_split(spark, small_dir):
     assert set(keys(rows, columns)) == set(keys(run_sql(examples_sql.SIBLING_TRAINING_SET, small_dir), columns))
 
 
+def test_family_split(spark, small_dir):
+    rows = examples.family_split(spark, small_dir).toPandas()
+    family_of = run_sql(families_sql.FAMILIES, small_dir).set_index("id").family_id
+    families = {subset: set(family_of[pairs[PAIR].stack()]) for subset, pairs in rows.groupby("subset")}
+    assert sorted(keys(rows)) == sorted(keys(run_sql(examples_sql.SIBLING_TRAINING_SET, small_dir)))
+    assert not families["train"] & families["test"]
+    assert dict(rows[rows.label == 1].subset.value_counts(normalize=True)) == pytest.approx(
+        {"train": 0.7, "test": 0.3}, abs=0.1
+    )
+
+
 def test_train_job(spark, small_dir):
     assert_trained_well(training.train_job(spark, small_dir).toArrow().to_pandas())
 
@@ -115,12 +135,19 @@ def test_forest_class_report_and_roc_curve(spark, small_dir):
     report = training.forest_class_report(spark, small_dir).toPandas().sort_values("label")
     curve = training.forest_roc_curve(spark, small_dir).toPandas().sort_values("point_no")
     assert report.f1_value.min() >= 0.55
-    assert list(report.support) == list(curve[["false_positives", "true_positives"]].iloc[-1])
-    assert list(report.predicted_1) == list(curve[curve.threshold > 0.5][["false_positives", "true_positives"]].iloc[-1])
+    counts = curve[["false_positives", "true_positives"]]
+    assert list(report.support) == list(counts.iloc[-1])
+    assert list(report.predicted_1) == list(counts[curve.threshold > 0.5].iloc[-1])
     assert np.allclose(curve.auc, np.trapezoid(curve.tpr, curve.fpr))
     assert curve.auc.min() >= 0.9
 
 
+def test_forest_calibration(spark, small_dir):
+    bands = training.forest_calibration(spark, small_dir).toPandas().sort_values("lower_bound")
+    assert np.average(abs(bands.mean_probability - bands.positive_share), weights=bands.pair_count) < 0.05
+    assert bands.recall_value.is_monotonic_decreasing and bands.recall_value.iloc[0] == 1
+
+
 def test_forest_tuning(spark, small_dir):
     trials = training.forest_tuning(spark, small_dir).toPandas()
     choice = ["max_features", "min_leaf_rows"]
@@ -137,17 +164,18 @@ def test_predict_job(spark, small_dir):
 
 def test_stream_score_arrivals(spark, small_dir):
     pairs = run_sql(changes_sql.ARRIVAL_PAIRS, small_dir)
-    assert_favours_obvious_siblings(changes.stream_score_arrivals(spark, small_dir).toPandas(), pairs, ["change_id", *PAIR])
+    rows = changes.stream_score_arrivals(spark, small_dir).toPandas()
+    assert_favours_obvious_siblings(rows, pairs, ["change_id", *PAIR])
 
 
 def test_predict_all_relationships(spark, small_dir, candidates, known):
     rows = prediction.predict_all_relationships(spark, small_dir).toPandas()
     for relationship in RELATIONSHIPS:
-        assert_finds_known_relatives(rows, candidates, known, relationship)
+        assert_finds_relatives(rows, candidates, known, relationship)
 
 
 def test_score_stored_pairs(spark, small_dir, candidates, known):
-    assert_finds_known_relatives(prediction.score_stored_pairs(spark, small_dir).toPandas(), candidates, known, "sibling")
+    assert_finds_relatives(prediction.score_stored_pairs(spark, small_dir).toPandas(), candidates, known, "sibling")
 
 
 def test_prediction_summary(spark, small_dir, candidates):

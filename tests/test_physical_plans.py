@@ -71,7 +71,7 @@ def test_search_cuts_its_lists_before_the_shuffle(spark, tiny_dir):
 
 def test_a_much_labelled_person_is_split_over_tasks(spark, configure):
     records = materialize(spark.range(30_000).selectExpr("string(id) AS id"))
-    labels = materialize(spark.range(30_000).selectExpr("string(if(id % 3 = 0, 0, id)) AS from_id", "string(id) AS to_id"))
+    labels = materialize(records.selectExpr("if(int(id) % 3 = 0, '0', id) AS from_id", "id AS to_id"))
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

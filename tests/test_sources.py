@@ -10,9 +10,10 @@ import pytest
 from kinweave.operators.extracts import parse_extracts
 from kinweave.plans import tables
 from kinweave.plans.normalize_files import normalize_multiline_csv, normalize_path, validate_files
+from kinweave.sources import csv_files
 from kinweave.sources.csv_files import read_csv, read_labels, read_persons, write_csv
 from kinweave.sources.namespace import Namespace
-from kinweave.sources.text_files import scan_delimited_files
+from kinweave.sources.text_files import csv_record_texts, scan_delimited_files
 from tests.builders import bag, frame
 
 FILE_SCHEMA = "file_id bigint, file_name string, field_delimiter string, header_line string, source_columns string"
@@ -61,11 +62,31 @@ def test_an_empty_partitioned_table_under_an_awkward_path(spark, tmp_path):
     assert namespace.read("parts").count() == 0
 
 
-def test_csv_round_trip_keeps_every_character(spark, tmp_path):
-    texts = [" padded ", 'say "hi"', '"', "a,b", "a\nb", "a\r\nb", "a\rb", "\\", 'x\\"', "#note", "\t", "😀", "\0", None]
-    rows = frame(spark, [(a, b) for a in texts for b in texts], "a string, b string")
-    write_csv(rows, str(tmp_path / "out"))
-    assert bag(read_csv(spark, str(tmp_path / "out"), ["a", "b"])) == bag(rows)
+@pytest.mark.parametrize("unsplit_bytes", [1 << 30, 0], ids=["small files", "large files"])
+def test_csv_round_trip_keeps_every_character(spark, tmp_path, monkeypatch, configure, unsplit_bytes):
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_FILE_BYTES", unsplit_bytes)
+    texts = [" padded ", 'say "hi"', '"', "a,b", 'a\n\n"\nb', "a\r\nb", "a\rb", "\\", 'x\\"']
+    texts += ["#note", "\t", "😀", "\0", None]
+    rows, path = frame(spark, [(a, b) for a in texts for b in texts], "a string, b string"), str(tmp_path / "out")
+    write_csv(rows.coalesce(2), path)
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    assert csv_record_texts(spark, path, ",") is not None
+    assert bag(read_csv(spark, path, ["a", "b"])) == bag(rows)
+
+
+@pytest.mark.parametrize(
+    "content",
+    ['a,b\r\n1,"x\r\ny"\r\n\r\n2,z\r\n3', 'a,b\n1,5" tall\n2,z\n', 'a,b\n1,5" tall\n2,z\n3,6" tall\n'],
+    ids=["windows line ends", "one stray quote", "two stray quotes"],
+)
+def test_large_files_are_read_like_small_ones(spark, tmp_path, monkeypatch, content):
+    def read() -> Counter:
+        return bag(read_csv(spark, str(tmp_path), ["a", "b"]).selectExpr("a", "replace(b, '\\r')"))
+
+    (tmp_path / "in.csv").write_bytes(content.encode())
+    sequential = read()
+    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_FILE_BYTES", 0)
+    assert read() == sequential
 
 
 def test_labels_are_read_by_name_as_text(spark, tmp_path):
