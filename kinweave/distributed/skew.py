@@ -1,6 +1,6 @@
 """Grouping and joining on keys of which one may hold a large share of all rows.
 
-Every function here first counts the keys, which combines before the shuffle, and broadcasts the heaviest ones. At
+The keys are counted first, which combines before the shuffle, and the heaviest ones get a treatment of their own. At
 most ``MAX_HOT_KEYS`` are broadcast. The other keys take the ordinary path with the same result, and none of them can
 hold more than one part in ``MAX_HOT_KEYS`` of the work. Rows are spread by a hash of their values, so a task that is
 run again sends each row to the same place; rows should therefore be distinct.
@@ -15,21 +15,14 @@ from kinweave.session import task_count
 
 MAX_HOT_KEYS = 20_000
 MAX_RANKING_TASKS = 64
+MAX_BROADCAST_ROWS = 100_000
 HOT_GROUP_ROWS = 2_000
 TILE_ROWS = 128
 SLICES_PER_TASK = 4
 
 
-def largest_groups(
-    rows: DataFrame, keys: Sequence[str], above: int, totals: Mapping[str, str] | None = None
-) -> DataFrame:
-    """The keys of the largest groups with more than ``above`` rows, with any SQL ``totals``, as a broadcast."""
-    aggregates = [F.expr(f"{total} AS {name}") for name, total in (totals or {}).items()]
-    groups = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"), *aggregates).where(f"_rows > {above}")
-    return F.broadcast(_heaviest(groups, keys, "_rows").drop("_rows"))
-
-
-def _heaviest(groups: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+def heaviest_groups(groups: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """The ``MAX_HOT_KEYS`` rows with the greatest SQL ``weight``, few enough to broadcast."""
     # Every task hands in its own top list, so on a large cluster the groups are first gathered into a few tasks.
     if task_count(groups.sparkSession) > MAX_RANKING_TASKS:
         groups = groups.repartition(MAX_RANKING_TASKS, *keys)
@@ -43,9 +36,10 @@ def with_group_totals(
 
     The keys must not be null.
     """
-    hot_totals = {"_hot": "true", **{f"_hot_{name}": total for name, total in totals.items()}}
-    salted = rows.join(largest_groups(rows, keys, hot_rows, hot_totals), list(keys), "left").selectExpr(
-        "*", f"if(_hot, xxhash64({', '.join(rows.columns)}), 0) AS _salt"
+    hot_totals = [F.expr(f"{total} AS _hot_{name}") for name, total in totals.items()]
+    large = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"), *hot_totals).where(f"_rows > {hot_rows}")
+    salted = rows.join(F.broadcast(heaviest_groups(large, keys, "_rows")), list(keys), "left").selectExpr(
+        "*", "_rows IS NOT NULL AS _hot", f"if(_hot, xxhash64({', '.join(rows.columns)}), 0) AS _salt"
     )
     group = f"(PARTITION BY {', '.join(keys)}, _salt)"
     return salted.selectExpr(
@@ -64,6 +58,13 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     return _join_tiles(left.join(grids, list(keys), "left"), right.join(grids, list(keys), "left"), keys)
 
 
+def join_with_small(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner equi-join that spares ``rows`` a shuffle if the other side proves small, and is tiled if it does not."""
+    if small.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(small), list(keys))
+    return tiled_join(rows, small, keys)
+
+
 def grid_join(left: DataFrame, right: DataFrame, left_slices: int, right_slices: int) -> DataFrame:
     """Every left row with every right row, as ``left_slices`` times ``right_slices`` tiles of even size."""
     grid = ["*", f"{left_slices} AS _left_slices", f"{right_slices} AS _right_slices"]
@@ -89,6 +90,7 @@ def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int, max_slices: int) -> DataFrame:
     sides = left.selectExpr(*keys, "true AS _is_left").unionAll(right.selectExpr(*keys, "false"))
     counts = sides.groupBy(*keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
-    heaviest = _heaviest(counts.where(f"greatest(_left, _right) > {tile_rows}"), keys, "(_left + 1D) * (_right + 1D)")
+    large = counts.where(f"greatest(_left, _right) > {tile_rows}")
+    heaviest = heaviest_groups(large, keys, "(_left + 1D) * (_right + 1D)")
     slices = [f"least(_{side} DIV {tile_rows} + 1, {max_slices}) AS _{side}_slices" for side in ("left", "right")]
     return F.broadcast(heaviest.selectExpr(*keys, *slices))

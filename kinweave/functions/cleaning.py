@@ -1,13 +1,13 @@
 """Cleaning rules for the columns of a person record."""
 
 from collections.abc import Callable
-from functools import cache
 from string import ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kinweave.functions.dates import ISO_FORMAT, parse_first_format
+from kinweave.functions.reuse import built_once
 from kinweave.functions.text import is_null_token, keep_only, null_if_empty, null_if_token, upper_initial
 
 # Surname particles and generational endings that relatives write inconsistently, and the surnames that stand in
@@ -65,7 +65,7 @@ _TEXT_RULES: dict[str, Callable[[Column], Column]] = {
 }
 
 
-@cache
+@built_once
 def cleaned(name: str, dob_formats: tuple[str, ...] = (ISO_FORMAT,)) -> Column:
     """The cleaned value of the raw person column ``name``. Null tokens and empty results become null."""
     raw = F.col(name)

@@ -5,13 +5,14 @@ null: a missing value is reported by a code outside the feature's range, so that
 """
 
 from datetime import date
-from functools import cache, reduce
+from functools import reduce
 from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kinweave.functions.dates import has_turned
+from kinweave.functions.reuse import built_once
 from kinweave.schemas import FEATURES
 
 # Missing-value codes.
@@ -89,7 +90,7 @@ def age_category(dob: Column, as_of: date) -> Column:
     )
 
 
-@cache
+@built_once
 def ends(name: str) -> tuple[Column, Column]:
     """A person column at the two ends of a pair."""
     return F.col(f"from_{name}"), F.col(f"to_{name}")
@@ -100,7 +101,7 @@ def _same(name: str) -> Column:
     return a == b
 
 
-@cache
+@built_once
 def score_points() -> dict[str, Column]:
     """The five points of the similarity score, each 1 or 0. Two missing names agree; other missing values do not."""
     agreements = {
@@ -113,13 +114,13 @@ def score_points() -> dict[str, Column]:
     return {name: F.when(agrees, 1).otherwise(0) for name, agrees in agreements.items()}
 
 
-@cache
+@built_once
 def similarity_score() -> Column:
     """The sum of the five points. It is the same in both directions of a pair."""
     return reduce(add, score_points().values()).cast("double").alias("similarity_score")
 
 
-@cache
+@built_once
 def pair_features(as_of: date) -> tuple[Column, ...]:
     """The 14 features in the order of ``FEATURES``, with ages taken on ``as_of``."""
     features = {name: edit_distance(*ends(source)) for name, source in EDIT_DISTANCE_SOURCES.items()}

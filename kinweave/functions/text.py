@@ -12,6 +12,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kinweave.functions.reuse import built_once
+
 # Texts that spreadsheets and export tools write for a missing value. They match exactly, without trimming.
 NULL_TOKENS = (
     "",
@@ -39,7 +41,7 @@ NULL_TOKENS = (
 FOLDED_CODE_POINTS = range(0x20000)
 
 
-@cache
+@built_once
 def _null_token_literals() -> list[Column]:
     return [F.lit(token) for token in NULL_TOKENS]
 

@@ -5,14 +5,14 @@ Every record has an address block (A) and a name block (N), and one with a birth
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.ordering import with_running_sums
-from kinweave.distributed.skew import largest_groups
+from kinweave.distributed.skew import heaviest_groups
 from kinweave.functions.phonetic import sound_code
+from kinweave.functions.reuse import built_once
 from kinweave.settings import ComparisonSettings
 
 # The block key and the order within the block, for each kind of key. `sound` is the surname's sound code.
@@ -31,7 +31,7 @@ KEY_COLUMNS = tuple(f"key_{kind}" for kind in KEY_KINDS)
 PLACE_COLUMNS = tuple(f"{part}_{kind}" for kind in KEY_KINDS for part in ("key", "rank", "reach"))
 
 
-@cache
+@built_once
 def _surname_sound() -> Column:
     return F.coalesce(sound_code(F.col("last_name")), F.lit("NULL"))
 
@@ -53,9 +53,9 @@ def block_entries(records: DataFrame, carry: Sequence[str] = ("id",)) -> DataFra
     return with_block_keys(records).selectExpr(*carry, f"inline(array({entries}))").where("block_key IS NOT NULL")
 
 
-def count_blocks(entries: DataFrame) -> DataFrame:
+def count_blocks(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The number of records in every block."""
-    return entries.groupBy("block_key").agg(F.expr("count(*) AS block_size"))
+    return entries.groupBy(*scope, "block_key").agg(F.expr("count(*) AS block_size"))
 
 
 def with_block_status(sizes: DataFrame, settings: ComparisonSettings) -> DataFrame:
@@ -64,16 +64,19 @@ def with_block_status(sizes: DataFrame, settings: ComparisonSettings) -> DataFra
     return sizes.withColumn("status", F.when(is_eligible(settings), "eligible").otherwise(outside))
 
 
-def rank_eligible_entries(entries: DataFrame, settings: ComparisonSettings, scope: Sequence[str] = ()) -> DataFrame:
+def rank_eligible_entries(
+    entries: DataFrame, settings: ComparisonSettings, scope: Sequence[str] = (), sizes: DataFrame | None = None
+) -> DataFrame:
     """The entries of the eligible blocks, with their ``rank`` by sort key and id and their ``block_size``.
 
     The largest oversized blocks are dropped before the shuffle, so that a default address never lands in one task.
-    Any others are dropped after it, where the size comes free with the ranking.
+    Any others are dropped after it, where the size comes free with the ranking. Stored ``sizes`` save counting.
     """
     block = [*scope, "block_key"]
-    oversized = largest_groups(entries, block, above=settings.max_block_size)
+    sizes = count_blocks(entries, scope) if sizes is None else sizes
+    oversized = heaviest_groups(sizes.where(f"block_size > {settings.max_block_size}"), block, "block_size")
     in_order = f"PARTITION BY {', '.join(block)} ORDER BY sort_key, id"
-    ranked = entries.join(oversized, block, "left_anti").selectExpr(
+    ranked = entries.join(F.broadcast(oversized), block, "left_anti").selectExpr(
         "* EXCEPT (sort_key)",
         f"row_number() OVER ({in_order}) AS rank",
         f"count(*) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS block_size",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinweave.distributed.ordering import with_row_number
 from kinweave.distributed.scratch import materialize
 from kinweave.functions.literals import sql_list
+from kinweave.operators.forest import with_pattern
 from kinweave.operators.pairs import attach_records
 from kinweave.schemas import FEATURES, PAIR_KEY
 
@@ -17,7 +18,9 @@ LOT_BUCKET_BITS = 16
 FAMILY_LOTS = 1_000_000
 
 
-def training_examples(candidates: DataFrame, positives: DataFrame, relationships: Sequence[str]) -> DataFrame:
+def training_examples(
+    candidates: DataFrame, positives: DataFrame, relationships: Sequence[str], columns: Sequence[str] = FEATURES
+) -> DataFrame:
     """For each relationship, its positive pairs with ``label`` 1 and all other candidate pairs with ``label`` 0.
 
     Direction matters: the reverse of a positive is a negative unless it is labelled too. The candidates are joined
@@ -30,9 +33,14 @@ def training_examples(candidates: DataFrame, positives: DataFrame, relationships
         f"explode(nvl(array_except(array({wanted}), labelled_as), array({wanted}))) AS relationship",
         *PAIR_KEY,
         "0 AS label",
-        *FEATURES,
+        *columns,
     )
-    return negatives.unionAll(positives.selectExpr("relationship", *PAIR_KEY, "1", *FEATURES))
+    return negatives.unionAll(positives.selectExpr("relationship", *PAIR_KEY, "1", *columns))
+
+
+def pattern_examples(candidates: DataFrame, positives: DataFrame, relationships: Sequence[str]) -> DataFrame:
+    """Like ``training_examples``, but with one ``pattern`` in place of the 14 features, which is all a forest needs."""
+    return training_examples(with_pattern(candidates), with_pattern(positives), relationships, ["pattern"])
 
 
 def assign_parts(examples: DataFrame, cuts: Sequence[float], seed: int = SPLIT_SEED) -> DataFrame:

@@ -65,6 +65,14 @@ class Forest:
         return sum(grove.getNumTrees for grove in self.groves)
 
 
+def with_pattern(pairs: DataFrame) -> DataFrame:
+    """The pairs with their ``pattern``. Pairs that already have one no longer need their features."""
+    if "pattern" in pairs.columns:
+        return pairs
+    require_columns(pairs.columns, FEATURES, "the pair table")
+    return pairs.select("*", comparison_pattern())
+
+
 def _as_vectors(patterns: DataFrame, pattern_count: int, *order: str) -> DataFrame:
     """Feature vectors in a layout that depends only on the data. Sorted patterns take like paths through a tree."""
     tasks = max(1, math.ceil(pattern_count / PATTERNS_PER_TASK))
@@ -73,8 +81,11 @@ def _as_vectors(patterns: DataFrame, pattern_count: int, *order: str) -> DataFra
 
 
 def train_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
-    """Learn ``label`` from the 14 features. Every example counts, as the weight of its pattern and label."""
-    counts = materialize(examples.groupBy(comparison_pattern(), "label").agg(F.expr("count(*) AS weight")))
+    """Learn ``label`` from the 14 features. Every example counts, as the weight of its pattern and label.
+
+    Each tree draws its bootstrap sample from the weighted patterns, and the least size of a leaf is a weight.
+    """
+    counts = materialize(with_pattern(examples).groupBy("pattern", "label").agg(F.expr("count(*) AS weight")))
     pattern_count, example_count = counts.selectExpr("count(*)", "sum(weight)").first()
     if not pattern_count:
         raise ValueError("there are no examples to learn from")
@@ -110,7 +121,7 @@ def with_probabilities(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataF
 
 def look_up_probabilities(pairs: DataFrame, scored_patterns: DataFrame) -> DataFrame:
     """Add to each pair the columns that ``score_patterns`` gave its pattern."""
-    return pairs.select("*", comparison_pattern()).join(scored_patterns, "pattern", "left").drop("pattern")
+    return with_pattern(pairs).join(scored_patterns, "pattern", "left").drop("pattern")
 
 
 def score_patterns(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
@@ -119,8 +130,7 @@ def score_patterns(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataFrame
     The result is marked for broadcast if it is small. Otherwise a join relies on adaptive execution to split the
     partitions of common patterns.
     """
-    require_columns(pairs.columns, FEATURES, "the pair table")
-    patterns = materialize(pairs.select(comparison_pattern()).distinct())
+    patterns = materialize(with_pattern(pairs).select("pattern").distinct())
     pattern_count = patterns.count()
     vectors = _as_vectors(patterns, pattern_count)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinweave.functions.cleaning import cleaned, is_placeholder
 from kinweave.functions.dates import ISO_FORMAT
-from kinweave.functions.evaluation import computed_once
+from kinweave.functions.reuse import computed_once
 from kinweave.functions.text import null_if_token
 from kinweave.schemas import PERSON_ATTRIBUTES, PERSON_COLUMNS
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kinweave.functions.cleaning import PLACEHOLDER_SURNAMES, clean_letters, cleaned
 from kinweave.functions.dates import COMMON_FORMATS, parse_date
-from kinweave.functions.evaluation import computed_once
 from kinweave.functions.literals import sql_list, with_row_for_each
+from kinweave.functions.reuse import computed_once
 from kinweave.functions.text import NULL_TOKENS
 from kinweave.operators.normalize import drop_placeholders
 from kinweave.schemas import PERSON_COLUMNS

@@ -6,54 +6,44 @@ higher scores. The others then meet the remaining records that could still enter
 a fitting length or, for a person whose list is weak, all of them.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
-from kinweave.distributed.skew import tiled_join
+from kinweave.distributed.skew import join_with_small
 from kinweave.functions.comparison import BOTH_TEXTS_MISSING, ONE_MISSING, edit_distance, ends, similarity_score
 from kinweave.operators.pairs import as_end
 
-MAX_BROADCAST_PERSONS = 2_000
 MAX_SCORE_ELSEWHERE = 3
 LONG_SURNAME = 32
 
-Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-
 
 def search_registry(sought: DataFrame, registry: DataFrame, limit: int = 10) -> DataFrame:
     """Each sought person's ``limit`` best records by score, then address distance, then id."""
-    join = _join_broadcast if sought.count() <= MAX_BROADCAST_PERSONS else tiled_join
     persons, records = as_end(sought, "from"), as_end(registry, "to")
-    nearby = materialize(_best_matches(_nearby_matches(persons, records, join), limit))
+    nearby = materialize(_best_matches(_nearby_matches(persons, records), limit))
     last_places = nearby.where(f"match_rank = {limit}").selectExpr("from_id", "similarity_score AS score_to_reach")
     unsettled = (
         persons.join(last_places, "from_id", "left")
         .fillna({"score_to_reach": 0.0})
         .where(f"score_to_reach <= {MAX_SCORE_ELSEWHERE}")
     )
-    matches = nearby.drop("match_rank").unionAll(_matches_elsewhere(unsettled, records, join))
+    matches = nearby.drop("match_rank").unionAll(_matches_elsewhere(unsettled, records))
     return _best_matches(matches, limit).selectExpr(
         "from_id AS search_id", "match_rank", "to_id AS registry_id", "similarity_score", "edit_dist_mail_address"
     )
 
 
-def _join_broadcast(persons: DataFrame, records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return F.broadcast(persons).join(records, list(keys))
-
-
-def _nearby_matches(persons: DataFrame, records: DataFrame, join: Join) -> DataFrame:
+def _nearby_matches(persons: DataFrame, records: DataFrame) -> DataFrame:
     def by_place(rows: DataFrame, end: str) -> DataFrame:
         places = f"explode(array('state:' || {end}_state, 'city:' || {end}_city)) AS place"
         return rows.selectExpr("*", places).where("place IS NOT NULL")
 
-    joined = join(by_place(persons, "from"), by_place(records, "to"), ["place"])
+    joined = join_with_small(by_place(records, "to"), by_place(persons, "from"), ["place"])
     return _describe(joined.where("startswith(place, 'state:') OR (from_state = to_state) IS NOT TRUE"))
 
 
-def _matches_elsewhere(persons: DataFrame, records: DataFrame, join: Join) -> DataFrame:
+def _matches_elsewhere(persons: DataFrame, records: DataFrame) -> DataFrame:
     def length_class(length: str) -> str:
         return f"int(least(nvl({length}, -1), {LONG_SURNAME}))"
 
@@ -61,9 +51,9 @@ def _matches_elsewhere(persons: DataFrame, records: DataFrame, join: Join) -> Da
     own = "length(from_last_name)"
     fitting = f"sequence({length_class(f'{own} DIV 2')}, {length_class(f'{own} * 2')})"
     lengths = f"if(score_to_reach = {MAX_SCORE_ELSEWHERE}, {fitting}, sequence(-1, {LONG_SURNAME}))"
-    joined = join(
-        persons.selectExpr("*", f"explode({lengths}) AS surname_length"),
+    joined = join_with_small(
         records.selectExpr("*", f"{length_class('length(to_last_name)')} AS surname_length"),
+        persons.selectExpr("*", f"explode({lengths}) AS surname_length"),
         ["surname_length"],
     )
     elsewhere = joined.where("(from_state = to_state OR from_city = to_city) IS NOT TRUE")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinweave.operators.blocking import KEY_KINDS, block_entries, place_records
 from kinweave.operators.pairs import candidate_pairs
 from kinweave.plans import tables
+from kinweave.plans.compare import store_pairs
 from kinweave.schemas import PAIR_KEY
 from kinweave.settings import ComparisonSettings
 from kinweave.sources.namespace import Namespace, fingerprint
@@ -51,5 +52,5 @@ def compare_in_batches(
         reports.append(BatchReport(prefix, offered.count(), inserted.count()))
 
     if len(reports) == len(open_batches):
-        namespace.replace(tables.PAIRS, namespace.read_batches(merged_table))
+        store_pairs(namespace.read_batches(merged_table), namespace, settings)
     return reports

@@ -53,7 +53,8 @@ def normalize_multiline_csv(
     """Clean CSV files whose quoted values may span lines. They must share a header, and no line is quarantined."""
     raw = read_csv(output.spark, path, columns, delimiter)
     others = [name for name in columns if name not in PERSON_COLUMNS]
-    written = output.replace(tables.NORMALIZED_CSV, normalize(null_tokens_to_null(raw, others), dob_formats), "csv")
+    cleaned = normalize(null_tokens_to_null(raw, others), dob_formats)
+    written = output.replace(tables.NORMALIZED_CSV, cleaned, file_format="csv")
     rows_read, rows_written = raw.count(), written.count()
     return NormalizeReport(output.location(tables.NORMALIZED_CSV), rows_read, rows_read - rows_written, rows_written)
 

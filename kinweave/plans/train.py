@@ -11,7 +11,7 @@ from kinweave.distributed.scratch import discarding_scratch, materialize
 from kinweave.functions.dates import ISO_FORMAT
 from kinweave.functions.literals import literal_table
 from kinweave.operators import metrics
-from kinweave.operators.examples import stratified_split, training_examples
+from kinweave.operators.examples import pattern_examples, stratified_split
 from kinweave.operators.forest import DECISION_THRESHOLD, Forest, feature_importances, train_forest, with_probabilities
 from kinweave.operators.labels import filter_labels
 from kinweave.plans import tables
@@ -68,7 +68,7 @@ def train(
     labels = namespace.replace(tables.LABELS, filter_labels(labels, relationships))
     compared = compare_records(namespace, settings)
     positives = store_positive_pairs(namespace.read(tables.RECORDS), labels, namespace, settings)
-    examples = split_examples(training_examples(namespace.read(tables.PAIRS), positives, relationships))
+    examples = split_examples(pattern_examples(namespace.read(tables.PAIRS), positives, relationships))
 
     def obtain_forest(relationship: str) -> Forest:
         if resume and models.exists(model_name(relationship)):

@@ -1,5 +1,7 @@
 """Queries that compare person records."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from kinweave.queries.inputs import (
     read_table,
 )
 from kinweave.schemas import PAIR_KEY
-from kinweave.settings import TextRange
+from kinweave.settings import EVERYTHING, TextRange
 
 
 def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,10 +55,13 @@ def compare_block_range(
     return pairs.compare_blocked(read_registry(spark, data_dir), SETTINGS, block_keys=TextRange(lower, upper))
 
 
-def compare_exhaustive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair within each tenant that is small enough, with score and features."""
-    small, _ = split_by_strategy(read_table(spark, data_dir, "tenant_records"), SETTINGS)
-    return pairs.compare_exhaustive(small, SETTINGS, TENANT_SCOPE)
+def compare_exhaustive(
+    spark: SparkSession, data_dir: str, size_threshold: int = SETTINGS.size_threshold, from_ids: TextRange = EVERYTHING
+) -> DataFrame:
+    """Every pair within each tenant that is small enough, with score and features; ``from_ids`` is for reruns."""
+    settings = replace(SETTINGS, size_threshold=size_threshold)
+    small, _ = split_by_strategy(read_table(spark, data_dir, "tenant_records"), settings)
+    return pairs.compare_exhaustive(small, settings, TENANT_SCOPE, from_ids)
 
 
 def canonical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinweave.distributed.concurrency import run_concurrently
 from kinweave.distributed.scratch import materialize
-from kinweave.operators.examples import training_examples
+from kinweave.operators.examples import pattern_examples
 from kinweave.operators.forest import Forest
 from kinweave.operators.labels import positive_pairs
 from kinweave.operators.pairs import compare
@@ -23,7 +23,7 @@ def labelled_examples(
     """The examples of each relationship from the loaded and compared training records."""
     records = load_training_records(spark, data_dir)
     positives = positive_pairs(records, read_table(spark, data_dir, "train_labels"), settings, relationships)
-    return training_examples(compare(records, settings), materialize(positives), relationships)
+    return pattern_examples(compare(records, settings), materialize(positives), relationships)
 
 
 def train_each(examples: DataFrame, relationships: Sequence[str]) -> dict[str, Forest]:

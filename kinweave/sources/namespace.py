@@ -39,27 +39,32 @@ class Namespace:
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
 
-    def replace(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Make the rows the table's current version and return them as stored."""
-        return self.append(name, self.next_number(name), rows, file_format, partition_by)
+    def replace(self, name: str, rows: DataFrame, **options: Any) -> DataFrame:
+        """Make the rows the table's current version and return them as stored. The options are those of ``append``."""
+        return self.append(name, self.next_number(name), rows, **options)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several independent tables at the same time, each on its own, and return them as stored."""
         return run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
     def append(
-        self, name: str, batch: int, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        batch: int,
+        rows: DataFrame,
+        *,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        notes: Mapping[str, Any] | None = None,
     ) -> DataFrame:
-        """Store the rows as one numbered batch of the table and return them as stored."""
-        manifest = {"format": file_format, "schema": rows.schema.jsonValue()}
+        """Store the rows as one numbered batch of the table and return them as stored. ``notes`` go in the manifest."""
+        manifest = {"format": file_format, "schema": rows.schema.jsonValue(), "notes": notes}
         writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
         return self._load([self.publish(name, batch, writer.save, manifest)], manifest)
 
-    def read(self, name: str) -> DataFrame:
-        """The current version of a table."""
-        folder = self.location(name)
+    def read(self, name: str, version: int | None = None) -> DataFrame:
+        """A version of a table, by default the current one."""
+        folder = self.location(name, version)
         return self._load([folder], self.manifest(folder))
 
     def read_in_parts(self, name: str, parts: int) -> list[DataFrame]:
@@ -86,10 +91,12 @@ class Namespace:
         """The number that follows the last finished version or batch."""
         return max(self.finished(name), default=-1) + 1
 
-    def location(self, name: str) -> str:
-        """The folder of a table's current version."""
+    def location(self, name: str, version: int | None = None) -> str:
+        """The folder of a version of a table, by default the current one."""
         finished = self._require(name)
-        return finished[max(finished)]
+        if version is not None and version not in finished:
+            raise FileNotFoundError(f"version {version} of {name} is not in {self.root}")
+        return finished[max(finished) if version is None else version]
 
     def finished(self, name: str) -> dict[int, str]:
         """The folder of every finished version or batch, by number."""

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinweave.distributed.scratch import materialize
 from kinweave.operators.blocking import block_entries, count_blocks, is_eligible
-from kinweave.operators.changes import VERSION_ORDER, block_size_moves, initial_versions, latest_rows, winning_versions
+from kinweave.operators.changes import VERSION_ORDER, initial_versions, latest_rows, winning_versions
+from kinweave.operators.incremental import block_growth, record_moves
 from kinweave.schemas import PERSON_COLUMNS
 from kinweave.settings import ComparisonSettings
 from kinweave.sources.namespace import Namespace
@@ -55,9 +56,9 @@ def track_block_sizes(feed: Feed, registry: DataFrame, namespace: Namespace) ->
         winners = versions.merge(batch, winning_versions(changes))
         before = materialize(versions.look_up(winners, before=batch))
         after = latest_rows(before.unionByName(winners), "id", VERSION_ORDER)
-        growth = block_size_moves(before.where("NOT removed"), after.where("NOT removed"))
-        moves = materialize(growth.where("growth <> 0"))
-        resized = moves.join(sizes.look_up(moves, before=batch), "block_key", "left").selectExpr(
+        moves = record_moves(before.where("NOT removed"), after.where("NOT removed"))
+        growth = materialize(block_growth(moves).where("growth <> 0"))
+        resized = growth.join(sizes.look_up(growth, before=batch), "block_key", "left").selectExpr(
             "block_key", "nvl(old_size, 0) AS old_size", "nvl(new_size, 0) + growth AS new_size", f"{batch}L AS batch"
         )
         sizes.merge(batch, resized)

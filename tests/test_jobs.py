@@ -157,24 +157,26 @@ def test_updated_pairs_equal_a_full_comparison_even_after_a_stop(spark, loaded,
     def stop(*_):
         raise InterruptedError
 
-    changes = changes_frame(spark, CHANGES)
     compare.compare_records(loaded, NARROW_WINDOWS)
+    for changes in (CHANGES[:1], CHANGES):
+        update.upsert_records(changes_frame(spark, changes), loaded)
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
-        stopped.setattr(update, "invalid_changes", stop)
-        update.update_pairs(changes, loaded, NARROW_WINDOWS)
-    differences = update.update_pairs(changes, loaded, NARROW_WINDOWS)
+        stopped.setattr(update, "store_pairs", stop)
+        update.refresh_pairs(loaded)
+    differences = update.refresh_pairs(loaded)
 
     expected = brute_force.blocked_pairs(stored_records(loaded), NARROW_WINDOWS)
     assert bag(loaded.read(tables.PAIRS)) == Counter(expected)
     assert bag(differences.select("from_id", "to_id")) == Counter({row[:2] for row in expected ^ set(BLOCKED_PAIRS)})
-    assert update.update_pairs(changes, loaded, NARROW_WINDOWS).count() == 0
+    assert update.refresh_pairs(loaded).count() == 0
     assert bag(loaded.read(tables.PAIRS)) == Counter(expected)
 
 
 def test_pairs_are_updated_when_changes_switch_the_strategy(spark, loaded):
     settings = replace(NARROW_WINDOWS, size_threshold=119)
     compare.compare_records(loaded, settings)
-    update.update_pairs(changes_frame(spark, CHANGES), loaded, settings)
+    update.upsert_records(changes_frame(spark, CHANGES), loaded)
+    update.refresh_pairs(loaded)
     records = stored_records(loaded)
     assert bag(loaded.read(tables.PAIRS)) == Counter(brute_force.all_pairs(records, settings))
 

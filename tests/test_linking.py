@@ -6,9 +6,10 @@ from itertools import combinations
 
 import pytest
 
+from kinweave.distributed import skew
 from kinweave.functions.comparison import similarity_score
-from kinweave.operators import search
 from kinweave.operators.linking import build_block_index, link_records
+from kinweave.operators.search import search_registry
 from kinweave.operators.similar_names import close_names
 from tests import brute_force
 from tests.builders import NARROW_WINDOWS, bag, crowd, frame, person, records_frame
@@ -33,9 +34,9 @@ def test_incoming_records_meet_whole_eligible_blocks(spark):
     )
 
 
-@pytest.mark.parametrize(("size", "limit", "broadcast"), [(160, 3, 99), (160, 10, 99), (160, 10, 0), (4, 10, 99)])
+@pytest.mark.parametrize(("size", "limit", "broadcast"), [(160, 3, 9999), (160, 10, 9999), (160, 10, 0), (4, 10, 9999)])
 def test_search_equals_comparing_with_everyone(spark, monkeypatch, size, limit, broadcast):
-    monkeypatch.setattr(search, "MAX_BROADCAST_PERSONS", broadcast)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast)
     expected = []
     for sought in OUTSIDERS:
         matches = [
@@ -44,7 +45,7 @@ def test_search_equals_comparing_with_everyone(spark, monkeypatch, size, limit,
         ]
         matches.sort(key=lambda match: (-match[1], 100 if match[2] == -1 else match[2], match[0]))
         expected += [(sought["id"], rank, *match) for rank, match in enumerate(matches[:limit], 1)]
-    found = search.search_registry(records_frame(spark, OUTSIDERS), records_frame(spark, REGISTRY[:size]), limit)
+    found = search_registry(records_frame(spark, OUTSIDERS), records_frame(spark, REGISTRY[:size]), limit)
     assert bag(found) == Counter(expected)
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from kinweave.distributed import skew
 from kinweave.operators.extracts import parse_extracts
 from kinweave.plans import tables
 from kinweave.plans.normalize_files import normalize_multiline_csv, normalize_path, validate_files
@@ -104,7 +105,9 @@ def test_missing_files_and_columns_are_errors(spark, tmp_path):
         read_persons(spark, str(path))
 
 
-def test_lines_split_alike_under_any_delimiter(spark):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_lines_split_alike_under_any_delimiter(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     delimiters = [",", "\t", "|", "\\", "^", "]", ".", "😀"]
     long_value = 'a"' * 5000
     templates = {
