@@ -47,5 +47,5 @@ def read_tenant_pairs(namespace: Namespace, tenant: str) -> DataFrame:
     entry = namespace.read(tables.TENANT_SUMMARY).where(is_tenant).first()
     if entry is None:
         raise LookupError(f"tenant {tenant!r} has not been compared")
-    pairs = namespace.read_batches(tables.TENANT_PAIRS, [entry.run])
+    pairs = namespace.read(tables.TENANT_PAIRS, entry.run)
     return pairs.where(is_tenant & (F.col("bucket") == entry.bucket)).selectExpr(*PAIR_COLUMNS)

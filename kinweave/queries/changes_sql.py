@@ -33,7 +33,7 @@ RESIZED_BLOCKS = f"""
     WHERE old_size <> new_size"""
 
 ARRIVALS = f"""
-    SELECT change_id, changed_at, {PERSON} FROM ({_CLEANED_CHANGES})
+    SELECT change_id, make_timestamp(epoch_us(changed_at)) AS changed_at, {PERSON} FROM ({_CLEANED_CHANGES})
     WHERE change_kind = 'upsert' AND id IS NOT NULL AND NOT {IS_PLACEHOLDER}"""
 
 ARRIVAL_PAIRS = f"""{WITH_REGISTRY},

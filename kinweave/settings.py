@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 EXHAUSTIVE = "exhaustive"
 BLOCKED = "blocked"
+MAX_TREE_DEPTH = 30
+
+
+def _require_positive(settings: object, *names: str) -> None:
+    for name in names:
+        if getattr(settings, name) < 1:
+            raise ValueError(f"{name} must be positive, got {getattr(settings, name)}")
 
 
 @dataclass(frozen=True)
@@ -32,9 +39,7 @@ class ComparisonSettings:
     def __post_init__(self) -> None:
         if self.size_threshold < 0:
             raise ValueError(f"size_threshold must not be negative, got {self.size_threshold}")
-        for name in ("min_block_size", "max_block_size", "window_size"):
-            if getattr(self, name) < 1:
-                raise ValueError(f"{name} must be positive, got {getattr(self, name)}")
+        _require_positive(self, "min_block_size", "max_block_size", "window_size")
         if self.overlap >= self.window_size:
             raise ValueError(f"overlap ({self.overlap}) must be below window_size ({self.window_size})")
 
@@ -78,6 +83,11 @@ class ForestSettings:
     max_depth: int = 15
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        _require_positive(self, "trees", "max_features", "min_leaf_rows", "max_depth")
+        if self.max_depth > MAX_TREE_DEPTH:
+            raise ValueError(f"Spark grows trees to a max_depth of {MAX_TREE_DEPTH}, got {self.max_depth}")
+
 
 # The tuned forest of each relationship.
 FORESTS = {

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system a path names, through the session's Hadoop settings."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -17,9 +18,14 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern, sorted."""
-        return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ())
+    def glob_descending(self, pattern: str) -> Iterator[str]:
+        """The paths that match a pattern, last name first. Only those that are asked for are fetched from the JVM."""
+        for status in reversed(self._fs.globStatus(self._path(pattern)) or ()):
+            yield status.getPath().toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._fs.exists(self._path(path))
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -47,5 +53,5 @@ class FileSystem:
 
 def require_path(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless the path or pattern matches something."""
-    if not FileSystem(spark, path).glob(path):
+    if not any(FileSystem(spark, path).glob_descending(path)):
         raise FileNotFoundError(f"no such file or folder: {path}")

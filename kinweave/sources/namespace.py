@@ -9,7 +9,8 @@ number is a batch and the table is all of them; writing a batch again adds no ro
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import takewhile
 from typing import Any
 from uuid import uuid4
 
@@ -63,51 +64,49 @@ class Namespace:
         return self._load([self.publish(name, batch, writer.save, manifest)], manifest)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        """A version of a table, by default the current one."""
+        """One version or batch of a table, by default the last."""
         folder = self.location(name, version)
         return self._load([folder], self.manifest(folder))
 
     def read_in_parts(self, name: str, parts: int) -> list[DataFrame]:
         """The current version of an unpartitioned table as at most ``parts`` groups of files, the same every time."""
         folder = self.location(name)
-        files, manifest = self._files.glob(f"{escape_glob(folder)}/part-*"), self.manifest(folder)
+        files, manifest = list(self._files.glob_descending(f"{escape_glob(folder)}/part-*")), self.manifest(folder)
         return [self._load(files[part::parts], manifest) for part in range(min(parts, len(files)))]
 
     def read_batches(self, name: str, batches: Sequence[int] | None = None) -> DataFrame:
         """The given finished batches of a table, by default all of them."""
-        finished = self._require(name)
-        folders = [finished[batch] for batch in (finished if batches is None else batches)]
-        return self._load(folders, self.manifest(folders[-1]))
+        manifest = self.manifest(self.location(name))
+        finished = self.finished(name, since=min(batches or [0]))
+        return self._load([finished[batch] for batch in (finished if batches is None else batches)], manifest)
 
     def exists(self, name: str) -> bool:
         """Whether any write of the table has finished."""
-        return bool(self.finished(name))
+        return any(self._newest_first(name))
 
-    def version(self, name: str) -> int:
-        """The number of a table's current version."""
-        return max(self._require(name))
+    def version(self, name: str, at_most: int | None = None) -> int:
+        """The number of a table's current version, or of its last one up to some number."""
+        return self._last(name, at_most)[0]
 
     def next_number(self, name: str) -> int:
         """The number that follows the last finished version or batch."""
-        return max(self.finished(name), default=-1) + 1
+        return next((number + 1 for number, _ in self._newest_first(name)), 0)
 
     def location(self, name: str, version: int | None = None) -> str:
         """The folder of a version of a table, by default the current one."""
-        finished = self._require(name)
-        if version is not None and version not in finished:
+        number, folder = self._last(name, version)
+        if version not in (None, number):
             raise FileNotFoundError(f"version {version} of {name} is not in {self.root}")
-        return finished[max(finished) if version is None else version]
+        return folder
 
-    def finished(self, name: str) -> dict[int, str]:
-        """The folder of every finished version or batch, by number."""
-        manifests = self._files.glob(f"{escape_glob(f'{self.root}/{name}')}/*/{MANIFEST}")
-        folders = (manifest.removesuffix(f"/{MANIFEST}") for manifest in manifests)
-        return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+    def finished(self, name: str, since: int = 0) -> dict[int, str]:
+        """The folder of every finished version or batch from some number on, by number."""
+        return dict(sorted(takewhile(lambda entry: entry[0] >= since, self._newest_first(name))))
 
     def superseded(self, name: str) -> list[str]:
         """The folders of a replaced table that are not current, for a retention policy to clear between runs."""
         current = self.location(name)
-        return [folder for folder in self._files.glob(f"{escape_glob(f'{self.root}/{name}')}/*") if folder != current]
+        return [folder for folder in self._folders(name) if folder != current]
 
     def publish(self, name: str, number: int, write: Callable[[str], object], manifest: dict[str, Any]) -> str:
         """Let ``write`` fill a new folder, then mark the folder as finished and return it."""
@@ -121,11 +120,20 @@ class Namespace:
         """What was recorded when a folder was published."""
         return json.loads(self._files.read_text(f"{folder}/{MANIFEST}"))
 
-    def _require(self, name: str) -> dict[int, str]:
-        finished = self.finished(name)
-        if not finished:
-            raise FileNotFoundError(f"{name} has not been stored in {self.root}")
-        return finished
+    def _folders(self, name: str) -> Iterator[str]:
+        return self._files.glob_descending(f"{escape_glob(f'{self.root}/{name}')}/*")
+
+    def _newest_first(self, name: str) -> Iterator[tuple[int, str]]:
+        """Lazy, so that finding the recent batches of a long-running stream does not visit the old ones."""
+        for folder in self._folders(name):
+            if self._files.exists(f"{folder}/{MANIFEST}"):
+                yield int(folder.rpartition("/")[2].partition("-")[0]), folder
+
+    def _last(self, name: str, at_most: int | None) -> tuple[int, str]:
+        for number, folder in self._newest_first(name):
+            if at_most is None or number <= at_most:
+                return number, folder
+        raise FileNotFoundError(f"{name} has not been stored in {self.root}")
 
     def _load(self, folders: Sequence[str], manifest: dict[str, Any]) -> DataFrame:
         reader = self.spark.read.format(manifest["format"]).options(**FORMAT_OPTIONS[manifest["format"]])

@@ -1,5 +1,6 @@
 """Compare Spark results with DuckDB SQL over the same Parquet tables."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -29,7 +30,8 @@ def _ordered(table: pa.Table) -> pd.DataFrame:
 
 
 def _types(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
+    """Timestamps are UTC on both sides, but only Spark names a zone."""
+    return [(field.name, re.sub(r", tz=[^]]*", "", str(field.type))) for field in table.schema]
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:

@@ -176,3 +176,10 @@ def test_pedigree_breaks_cycles_and_double_roles(spark):
     trees = pedigree(spark, persons, links)
     assert {name: row.mother_id for name, row in trees.items() if row.mother_id} == {"young": "old", "old": "undated"}
     assert not any(row.father_id for row in trees.values())
+
+
+def test_siblings_without_known_parents_form_a_sibship(spark):
+    links = [("b", "sibling", "c", 0.8), ("c", "twins", "d", 0.8), ("a", "sibling", "b", 0.4)]
+    trees = pedigree(spark, map(person, "abcd"), [*links, ("b", "partner", "d", 0.9)])
+    assert [(trees[name].sibship_id, trees[name].family_id) for name in "abcd"] == [("a", "a"), *[("b", "b")] * 3]
+    assert not any(row.partner_id for row in trees.values())
