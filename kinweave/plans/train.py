@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from kinweave.plans.compare import CompareReport, compare_records, store_positiv
 from kinweave.plans.load import LoadReport, store_records
 from kinweave.schemas import PAIR_KEY
 from kinweave.settings import FORESTS, ComparisonSettings, ForestSettings, check_relationships
+from kinweave.sources.csv_files import read_labels, read_persons
 from kinweave.sources.models import load_forest, model_name, save_forest
 from kinweave.sources.namespace import Namespace
 
@@ -47,6 +49,24 @@ class TrainReport:
     models: list[ModelReport]
 
 
+@discarding_scratch()
+def train_from_csv(
+    persons_path: str,
+    labels_path: str,
+    namespace: Namespace,
+    models: Namespace,
+    relationships: Sequence[str],
+    settings: ComparisonSettings,
+    multiline: bool = True,
+    **options: Any,
+) -> TrainReport:
+    """Run ``train`` with its ``options`` on a person CSV and a label CSV. An unknown relationship fails at once."""
+    check_relationships(relationships)
+    labels = read_labels(namespace.spark, labels_path, multiline)
+    raw = read_persons(namespace.spark, persons_path, multiline)
+    return train(raw, labels, namespace, models, relationships, settings, **options)
+
+
 @discarding_scratch()
 def train(
     raw: DataFrame,

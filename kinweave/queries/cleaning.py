@@ -8,7 +8,14 @@ from kinweave.operators.normalize import normalize
 from kinweave.plans import tables
 from kinweave.plans.load import check_label_file, load_records
 from kinweave.plans.normalize_files import normalize_files, validate_files
-from kinweave.queries.inputs import export_csv, load_training_records, new_namespace, read_deliveries, read_table
+from kinweave.queries.inputs import (
+    export_csv,
+    load_training_records,
+    new_namespace,
+    read_deliveries,
+    read_raw_records,
+    read_table,
+)
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +37,7 @@ def normalize_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records cleaned, without placeholder persons."""
-    return normalize(read_table(spark, data_dir, "raw_records"))
+    return normalize(read_raw_records(spark, data_dir))
 
 
 def load_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +64,7 @@ def record_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalization_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column, how much is missing on arrival and how much cleaning changes or loses."""
-    return quality.cleaning_audit(read_table(spark, data_dir, "raw_records"))
+    return quality.cleaning_audit(read_raw_records(spark, data_dir))
 
 
 def parse_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:

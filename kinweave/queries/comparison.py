@@ -26,11 +26,13 @@ from kinweave.queries.inputs import (
     new_namespace,
     read_deliveries,
     read_labelled_registry,
+    read_raw_records,
     read_registry,
     read_table,
 )
 from kinweave.schemas import PAIR_KEY
 from kinweave.settings import EVERYTHING, TextRange
+from kinweave.sources.files import spread_scan
 
 
 def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def canonical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw records, compare them by the strategy that fits their number and return the stored pairs."""
     namespace = new_namespace(spark)
-    store_records(read_table(spark, data_dir, "raw_records"), namespace)
+    store_records(read_raw_records(spark, data_dir), namespace)
     compare_records(namespace, SETTINGS)
     return namespace.read(tables.PAIRS)
 
@@ -116,4 +118,4 @@ def top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sought person, the ten most similar records of the whole registry."""
-    return search_registry(read_table(spark, data_dir, "search_records"), read_registry(spark, data_dir))
+    return search_registry(read_table(spark, data_dir, "search_records"), spread_scan(read_registry(spark, data_dir)))

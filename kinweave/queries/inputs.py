@@ -9,6 +9,7 @@ from kinweave.distributed.scratch import materialize, scratch_path
 from kinweave.operators.normalize import normalize, unique_records
 from kinweave.settings import ComparisonSettings
 from kinweave.sources.csv_files import write_csv
+from kinweave.sources.files import spread_scan
 from kinweave.sources.namespace import Namespace
 
 # Ages are taken on a fixed day, so that a query's result does not depend on when it runs.
@@ -22,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw person records, ready to be cleaned on all cores."""
+    return spread_scan(read_table(spark, data_dir, "raw_records"))
+
+
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored person records."""
     return read_table(spark, data_dir, "registry")
@@ -39,7 +45,7 @@ def load_training_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The delivered person files and their lines."""
-    return read_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "extract_lines")
+    return read_table(spark, data_dir, "extract_files"), spread_scan(read_table(spark, data_dir, "extract_lines"))
 
 
 def export_csv(spark: SparkSession, data_dir: str, name: str) -> str:

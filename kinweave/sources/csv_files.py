@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinweave.operators.normalize import null_tokens_to_null, rename_formatted_ssn
 from kinweave.schemas import LABEL_COLUMNS, PERSON_COLUMNS, require_columns
-from kinweave.sources.files import require_path
+from kinweave.sources.files import require_path, spread_scan
 from kinweave.sources.text_files import csv_record_texts
 
 MAX_UNSPLIT_FILE_BYTES = 1 << 30
@@ -50,7 +50,7 @@ def _has_large_file(spark: SparkSession, path: str) -> bool:
 
 def read_persons(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The eleven raw person columns of a CSV input; other columns are ignored."""
-    return read_csv(spark, path, PERSON_COLUMNS, multiline=multiline)
+    return spread_scan(read_csv(spark, path, PERSON_COLUMNS, multiline=multiline))
 
 
 def read_labels(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

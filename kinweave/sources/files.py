@@ -1,9 +1,9 @@
-"""Small file operations on whatever file system a path names, through the session's Hadoop settings."""
+"""Helpers for files on whatever file system a path names, through the session's Hadoop settings."""
 
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def escape_glob(path: str) -> str:
@@ -55,3 +55,12 @@ def require_path(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless the path or pattern matches something."""
     if not any(FileSystem(spark, path).glob_descending(path)):
         raise FileNotFoundError(f"no such file or folder: {path}")
+
+
+def spread_scan(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a file scan that would leave most cores idle, ahead of costly work on each row.
+
+    An input of many splits is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows

@@ -22,7 +22,9 @@ from kinweave.sources.csv_files import CSV_OPTIONS
 from kinweave.sources.files import FileSystem, escape_glob
 
 MANIFEST = "_manifest.json"
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+# Spark reads a quoted empty text back as null unless null has another spelling.
+READ_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "nullValue": "<no value>"}}
 
 logger = logging.getLogger(__name__)
 
@@ -60,7 +62,7 @@ class Namespace:
     ) -> DataFrame:
         """Store the rows as one numbered batch of the table and return them as stored. ``notes`` go in the manifest."""
         manifest = {"format": file_format, "schema": rows.schema.jsonValue(), "notes": notes}
-        writer = rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
+        writer = rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).partitionBy(*partition_by)
         return self._load([self.publish(name, batch, writer.save, manifest)], manifest)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
@@ -136,5 +138,5 @@ class Namespace:
         raise FileNotFoundError(f"{name} has not been stored in {self.root}")
 
     def _load(self, folders: Sequence[str], manifest: dict[str, Any]) -> DataFrame:
-        reader = self.spark.read.format(manifest["format"]).options(**FORMAT_OPTIONS[manifest["format"]])
+        reader = self.spark.read.format(manifest["format"]).options(**READ_OPTIONS[manifest["format"]])
         return reader.schema(StructType.fromJson(manifest["schema"])).load([escape_glob(path) for path in folders])

@@ -12,6 +12,7 @@ from kinweave.plans.load import LoadReport, load_records
 from kinweave.plans.tenants import compare_tenant_records, read_tenant_pairs
 from kinweave.schemas import PAIR_COLUMNS, PERSON_COLUMNS, RAW_RECORD_SCHEMA, RECORD_SCHEMA
 from kinweave.settings import ForestSettings, TextRange
+from kinweave.sources.csv_files import write_csv
 from kinweave.sources.models import model_name
 from kinweave.sources.namespace import Namespace
 from tests import brute_force
@@ -206,15 +207,15 @@ def test_bad_requests_fail_before_any_work(spark, namespace):
     with pytest.raises(ValueError, match="unknown relationship 'cousin'"):
         train_households(spark, namespace, ["cousin"])
     with pytest.raises(FileNotFoundError, match="model_twins"):
-        predict.predict(frame(spark, [], RAW_RECORD_SCHEMA), namespace, namespace, namespace, ["twins"], SETTINGS)
+        predict.predict("never-read.csv", namespace, namespace, namespace, ["twins"], SETTINGS)
     assert not namespace.exists(tables.RECORDS)
 
 
-def test_predictions_for_new_persons_in_one_go_and_in_chunks(spark, trained, namespace):
+def test_predictions_for_new_persons_in_one_go_and_in_chunks(spark, trained, namespace, tmp_path):
     models, _ = trained
     persons, labels = households(15, seed=2)
-    raw = frame(spark, persons, RAW_RECORD_SCHEMA)
-    report = predict.predict(raw, namespace, models, namespace, ["sibling"], SETTINGS)
+    write_csv(frame(spark, persons, RAW_RECORD_SCHEMA), str(tmp_path / "persons"))
+    report = predict.predict(str(tmp_path / "persons"), namespace, models, namespace, ["sibling"], SETTINGS)
     written = bag(namespace.read("predictions_sibling"))
     assert (report.scores[0].pairs_scored, report.scores[0].pairs_predicted) == (45 * 44 // 2, 15)
     assert {row[:2] for row in written if row[2]} == {(a, b) for a, b, kind in labels if kind == "sibling" and a < b}

@@ -51,6 +51,11 @@ def test_a_repeated_batch_counts_once(spark, namespace):
     assert bag(namespace.read_batches("log")) == Counter([(0,), (1,)])
 
 
+def test_a_csv_table_keeps_empty_text_apart_from_null(spark, namespace):
+    rows = frame(spark, [("", None, 0.1 + 0.2), (None, " a\n", None)], "a string, b string, chance double")
+    assert bag(namespace.replace("texts", rows, file_format="csv")) == bag(rows)
+
+
 def test_a_missing_table_is_an_error(namespace):
     with pytest.raises(FileNotFoundError, match="absent"):
         namespace.read("absent")
