@@ -203,11 +203,13 @@ def test_a_resumed_training_keeps_finished_models(spark, trained):
     assert report.models[1] == trained[1].models[0]
 
 
-def test_bad_requests_fail_before_any_work(spark, namespace):
+def test_bad_requests_fail_before_any_work(spark, namespace, tmp_path):
+    persons = str(tmp_path / "persons")
+    write_csv(frame(spark, [person("1")], RAW_RECORD_SCHEMA), persons)
     with pytest.raises(ValueError, match="unknown relationship 'cousin'"):
         train_households(spark, namespace, ["cousin"])
     with pytest.raises(FileNotFoundError, match="model_twins"):
-        predict.predict("never-read.csv", namespace, namespace, namespace, ["twins"], SETTINGS)
+        predict.predict(persons, namespace, namespace, namespace, ["twins"], SETTINGS)
     assert not namespace.exists(tables.RECORDS)
 
 
