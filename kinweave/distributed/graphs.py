@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
-from kinweave.distributed.skew import tiled_join, with_group_totals
+from kinweave.distributed.skew import lookup_join, tiled_join
 
 LEADER_HOPS = 3
 
 
 def both_directions(edges: DataFrame, *carry: str) -> DataFrame:
     """Each edge (``from_id``, ``to_id``) seen from both ends as (``id``, ``other_id``), from a single scan."""
-    return edges.selectExpr(
-        "inline(array(struct(from_id AS id, to_id AS other_id), struct(to_id AS id, from_id AS other_id)))", *carry
-    )
+    ends = [
+        F.struct(F.col(own).alias("id"), F.col(other).alias("other_id"))
+        for own, other in (("from_id", "to_id"), ("to_id", "from_id"))
+    ]
+    return edges.select(F.inline(F.array(*ends)), *carry)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,45 +23,42 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every vertex follows its
     neighbours to a leader, and vertices with the same leader merge. A fresh random order in each pass removes a
-    constant share of the vertices whatever the shape of the graph. No list of neighbours or members is ever built.
+    constant share of the vertices whatever the shape of the graph. No list of neighbours or members is ever built, and
+    the edges of a hub and the followers of a leader are spread over many tasks.
     """
-    edges = materialize(edges.where("from_id <> to_id").select("from_id", "to_id"))
+    edges = materialize(edges.where(F.col("from_id") != F.col("to_id")).select("from_id", "to_id"))
     passes = []
     while not passes or not edges.isEmpty():
         leaders = _choose_leaders(edges, seed=len(passes))
         passes.append(leaders)
-        edges = materialize(_contract(edges, leaders))
+        from_leaders = lookup_join(edges, leaders.toDF("from_id", "a"), ["from_id"])
+        edges = materialize(
+            lookup_join(from_leaders, leaders.toDF("to_id", "b"), ["to_id"])
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("from_id"), F.greatest("a", "b").alias("to_id"))
+            .distinct()
+        )
     members = passes.pop()
     for earlier in reversed(passes):
-        members = earlier.join(members.toDF("leader", "final"), "leader", "left").selectExpr(
-            "id", "nvl(final, leader) AS leader"
-        )
-    totals = {"component_id": "min(id)", "component_size": "count(*)"}
-    return with_group_totals(materialize(members), ["leader"], totals).drop("leader")
+        followed = lookup_join(earlier, members.toDF("leader", "final"), ["leader"], "left")
+        members = materialize(followed.select("id", F.coalesce("final", "leader").alias("leader")))
+    totals = members.groupBy("leader").agg(F.min("id").alias("component_id"), F.count("*").alias("component_size"))
+    return lookup_join(members, totals, ["leader"]).drop("leader")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    first_neighbour = f"min_by(other_id, xxhash64({seed}, other_id)) AS neighbour"
+    own_rank, neighbour_rank = F.xxhash64(F.lit(seed), "id"), F.xxhash64(F.lit(seed), "neighbour")
     choices = materialize(
         both_directions(edges)
         .groupBy("id")
-        .agg(F.expr(first_neighbour))
-        .selectExpr("id", f"if(xxhash64({seed}, id) < xxhash64({seed}, neighbour), id, neighbour) AS leader")
+        .agg(F.min_by("other_id", F.xxhash64(F.lit(seed), "other_id")).alias("neighbour"))
+        .select("id", F.when(own_rank < neighbour_rank, F.col("id")).otherwise(F.col("neighbour")).alias("leader"))
     )
     leaders = choices
     for _ in range(LEADER_HOPS - 1):
-        leaders = leaders.join(choices.toDF("leader", "next"), "leader").selectExpr("id", "next AS leader")
-    return leaders
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders.toDF("from_id", "a"), "from_id")
-        .join(leaders.toDF("to_id", "b"), "to_id")
-        .where("a <> b")
-        .selectExpr("least(a, b) AS from_id", "greatest(a, b) AS to_id")
-        .distinct()
-    )
+        followed = lookup_join(leaders, choices.toDF("leader", "next"), ["leader"])
+        leaders = followed.select("id", F.col("next").alias("leader"))
+    return materialize(leaders)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -68,11 +67,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Each pass doubles the reach: a shortest path of more than ``reach`` steps is one of exactly ``reach`` steps
     followed by another shortest path.
     """
-    paths = materialize(edges.where("from_id <> to_id").selectExpr("from_id", "to_id", "1 AS steps").distinct())
+    is_loop = F.col("from_id") == F.col("to_id")
+    paths = materialize(edges.where(~is_loop).select("from_id", "to_id", F.lit(1).alias("steps")).distinct())
     reach = 1
-    while not (longest := paths.where(f"steps = {reach}")).isEmpty():
-        joined = tiled_join(longest.selectExpr("from_id", "to_id AS via"), paths.toDF("via", "to_id", "steps"), ["via"])
-        longer = joined.where("from_id <> to_id").selectExpr("from_id", "to_id", f"steps + {reach}")
-        paths = materialize(paths.unionAll(longer).groupBy("from_id", "to_id").agg(F.expr("min(steps) AS steps")))
+    while not (longest := paths.where(F.col("steps") == reach)).isEmpty():
+        first_legs = longest.select("from_id", F.col("to_id").alias("via"))
+        joined = tiled_join(first_legs, paths.toDF("via", "to_id", "steps"), ["via"])
+        longer = joined.where(~is_loop).select("from_id", "to_id", F.col("steps") + reach)
+        paths = materialize(paths.unionAll(longer).groupBy("from_id", "to_id").agg(F.min("steps").alias("steps")))
         reach *= 2
     return paths

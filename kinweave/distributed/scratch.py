@@ -4,13 +4,18 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinweave.sources.files import FileSystem
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _tables_to_discard: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("tables_to_discard")
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_writers_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,15 +40,35 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a Parquet table and read them from there.
 
-    Besides cutting the lineage, this lets later steps prune columns and plan their joins by the true size.
+    Besides cutting the lineage, this lets later steps prune columns and plan their joins by the true size. The
+    shuffle files behind the table are freed at once, so a job of many steps needs disk for one of them at a time.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     _tables_to_discard.get([]).append((spark, path))
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with _freeing_shuffles(spark):
+        rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Switch shuffle cleanup on until the last of the session's concurrent writers is done."""
+    with _writers_lock:
+        writers, setting = _writers.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP))
+        _writers[spark] = (writers + 1, setting)
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            writers, setting = _writers.pop(spark)
+            if writers > 1:
+                _writers[spark] = (writers - 1, setting)
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP, setting)
+
+
 @contextmanager
 def discarding_scratch() -> Iterator[None]:
     """Remove, at the end of a block or a decorated job, the tables that ``materialize`` made within it.

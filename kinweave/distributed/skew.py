@@ -8,7 +8,7 @@ run again sends each row to the same place; rows should therefore be distinct.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinweave.session import task_count
@@ -21,41 +21,65 @@ TILE_ROWS = 128
 SLICES_PER_TASK = 4
 
 
-def heaviest_groups(groups: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    """The ``MAX_HOT_KEYS`` rows with the greatest SQL ``weight``, few enough to broadcast."""
+def heaviest_groups(groups: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
+    """The ``MAX_HOT_KEYS`` rows with the greatest ``weight``, few enough to broadcast."""
     # Every task hands in its own top list, so on a large cluster the groups are first gathered into a few tasks.
     if task_count(groups.sparkSession) > MAX_RANKING_TASKS:
         groups = groups.repartition(MAX_RANKING_TASKS, *keys)
-    return groups.orderBy(F.expr(weight).desc(), *keys).limit(MAX_HOT_KEYS)
+    return groups.orderBy(weight.desc(), *keys).limit(MAX_HOT_KEYS)
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], hot_rows: int = HOT_GROUP_ROWS
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:
-    """Give every row SQL aggregates over its group, as a window would, without moving a hot group into one task.
+    """Give every row aggregates over its group, as a window would, without moving a hot group into one task.
 
     The keys must not be null.
     """
-    hot_totals = [F.expr(f"{total} AS _hot_{name}") for name, total in totals.items()]
-    large = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"), *hot_totals).where(f"_rows > {hot_rows}")
-    salted = rows.join(F.broadcast(heaviest_groups(large, keys, "_rows")), list(keys), "left").selectExpr(
-        "*", "_rows IS NOT NULL AS _hot", f"if(_hot, xxhash64({', '.join(rows.columns)}), 0) AS _salt"
+    hot_totals = [total.alias(f"_hot_{name}") for name, total in totals.items()]
+    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *hot_totals).where(F.col("_rows") > hot_rows)
+    is_hot = F.col("_rows").isNotNull()
+    salted = rows.join(F.broadcast(heaviest_groups(large, keys, F.col("_rows"))), list(keys), "left").withColumn(
+        "_salt", F.when(is_hot, F.xxhash64(*rows.columns)).otherwise(0)
     )
-    group = f"(PARTITION BY {', '.join(keys)}, _salt)"
-    return salted.selectExpr(
-        *rows.columns, *[f"if(_hot, _hot_{name}, {total} OVER {group}) AS {name}" for name, total in totals.items()]
+    group = Window.partitionBy(*keys, "_salt")
+    return salted.select(
+        *rows.columns,
+        *[F.when(is_hot, F.col(f"_hot_{name}")).otherwise(t.over(group)).alias(name) for name, t in totals.items()],
     )
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which many may share a key, to a narrow table that has one row for each key.
+
+    A table that proves small is broadcast. Otherwise the rows of a hot key are salted and its table row is repeated
+    for every salt, which needs no help from adaptive execution. Both sides are read more than once, so they should be
+    stored tables or cheap views of them. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_GROUP_ROWS)
+    salts = F.least(F.ceil(F.col("_rows") / TILE_ROWS), F.lit(SLICES_PER_TASK * task_count(rows.sparkSession)))
+    hot = F.broadcast(heaviest_groups(large, keys, F.col("_rows")).select(*keys, salts.alias("_salts")))
+    salt_count = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salt_count))
+    repeated = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS, exists: Column | None = None
+) -> DataFrame:
     """An inner equi-join that spreads the matches of a hot key over many tasks.
 
     Each side of a hot key is cut into slices of about ``tile_rows`` rows, and each combination of a left and a right
     slice is joined as a tile of its own. Adaptive execution cannot do this for a join whose output, rather than its
     input, is large.
+
+    With ``exists`` no pairs are made: a left row is returned once for each tile in which a match meets that condition.
     """
     grids = _tile_grids(left, right, keys, tile_rows, SLICES_PER_TASK * task_count(left.sparkSession))
-    return _join_tiles(left.join(grids, list(keys), "left"), right.join(grids, list(keys), "left"), keys)
+    return _join_tiles(left.join(grids, list(keys), "left"), right.join(grids, list(keys), "left"), keys, exists)
 
 
 def join_with_small(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,30 +91,39 @@ def join_with_small(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> D
 
 def grid_join(left: DataFrame, right: DataFrame, left_slices: int, right_slices: int) -> DataFrame:
     """Every left row with every right row, as ``left_slices`` times ``right_slices`` tiles of even size."""
-    grid = ["*", f"{left_slices} AS _left_slices", f"{right_slices} AS _right_slices"]
-    return _join_tiles(left.selectExpr(*grid), right.selectExpr(*grid), ())
+    grid = {"_left_slices": F.lit(left_slices), "_right_slices": F.lit(right_slices)}
+    return _join_tiles(left.withColumns(grid), right.withColumns(grid), ())
 
 
-def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], exists: Column | None = None) -> DataFrame:
     tile = [*keys, "_tile"]
 
     def into_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         columns = [name for name in rows.columns if name not in ("_left_slices", "_right_slices")]
-        sliced = rows.selectExpr(
+        own_slices, other_slices = (F.coalesce(f"_{side}_slices", F.lit(1)) for side in (own, other))
+        sliced = rows.select(
             "*",
-            f"pmod(xxhash64({', '.join(columns)}), nvl(_{own}_slices, 1)) AS _{own}_slice",
-            f"explode(sequence(0, nvl(_{other}_slices, 1) - 1)) AS _{other}_slice",
+            F.pmod(F.xxhash64(*columns), own_slices).alias(f"_{own}_slice"),
+            F.explode(F.sequence(F.lit(0), other_slices - 1)).alias(f"_{other}_slice"),
         )
-        tiled = sliced.selectExpr(*columns, "nvl(_left_slice * _right_slices + _right_slice, 0) AS _tile")
-        return tiled.repartition(task_count(rows.sparkSession), *tile)
+        number = F.coalesce(F.col("_left_slice") * F.col("_right_slices") + F.col("_right_slice"), F.lit(0))
+        return sliced.select(*columns, number.alias("_tile")).repartition(task_count(rows.sparkSession), *tile)
 
-    return into_tiles(left, "left", "right").join(into_tiles(right, "right", "left").hint("merge"), tile).drop("_tile")
+    left_tiles, right_tiles = into_tiles(left, "left", "right"), into_tiles(right, "right", "left").hint("merge")
+    if exists is None:
+        return left_tiles.join(right_tiles, tile).drop("_tile")
+    same_tile = [F.col(f"left.{name}") == F.col(f"right.{name}") for name in tile]
+    return left_tiles.alias("left").join(right_tiles.alias("right"), [*same_tile, exists], "left_semi").drop("_tile")
 
 
 def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int, max_slices: int) -> DataFrame:
-    sides = left.selectExpr(*keys, "true AS _is_left").unionAll(right.selectExpr(*keys, "false"))
-    counts = sides.groupBy(*keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
-    large = counts.where(f"greatest(_left, _right) > {tile_rows}")
-    heaviest = heaviest_groups(large, keys, "(_left + 1D) * (_right + 1D)")
-    slices = [f"least(_{side} DIV {tile_rows} + 1, {max_slices}) AS _{side}_slices" for side in ("left", "right")]
-    return F.broadcast(heaviest.selectExpr(*keys, *slices))
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).unionAll(right.select(*keys, F.lit(False)))
+    is_left = F.col("_is_left")
+    counts = sides.groupBy(*keys).agg(F.count_if(is_left).alias("_left"), F.count_if(~is_left).alias("_right"))
+    large = counts.where(F.greatest("_left", "_right") > tile_rows)
+    heaviest = heaviest_groups(large, keys, (F.col("_left") + 1.0) * (F.col("_right") + 1.0))
+    slices = [
+        F.least(F.floor(F.col(f"_{side}") / tile_rows) + 1, F.lit(max_slices)).alias(f"_{side}_slices")
+        for side in ("left", "right")
+    ]
+    return F.broadcast(heaviest.select(*keys, *slices))

@@ -74,7 +74,7 @@ def rank_eligible_entries(
     """
     block = [*scope, "block_key"]
     sizes = count_blocks(entries, scope) if sizes is None else sizes
-    oversized = heaviest_groups(sizes.where(f"block_size > {settings.max_block_size}"), block, "block_size")
+    oversized = heaviest_groups(sizes.where(F.col("block_size") > settings.max_block_size), block, F.col("block_size"))
     in_order = f"PARTITION BY {', '.join(block)} ORDER BY sort_key, id"
     ranked = entries.join(F.broadcast(oversized), block, "left_anti").selectExpr(
         "* EXCEPT (sort_key)",

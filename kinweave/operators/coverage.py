@@ -84,7 +84,7 @@ def pair_budget(sizes: DataFrame, choices: Sequence[ComparisonSettings]) -> Data
 
 def uncovered_records(records: DataFrame, settings: ComparisonSettings) -> DataFrame:
     """The records none of whose blocks is eligible, with the sizes of those blocks."""
-    sized = with_group_totals(block_entries(records).drop("sort_key"), ["block_key"], {"block_size": "count(*)"})
+    sized = with_group_totals(block_entries(records).drop("sort_key"), ["block_key"], {"block_size": F.count("*")})
     sizes = [
         F.expr(f"max(if(startswith(block_key, '{kind}'), block_size, NULL)) AS {name}_block_size")
         for kind, name in (("N", "name"), ("A", "address"), ("D", "demographic"))
@@ -161,7 +161,7 @@ def extra_key_gain(
     """
     cells = ", ".join(f"'{name}', {name}" for name in columns)
     entries = records.selectExpr("id", f"stack({len(columns)}, {cells}) AS (column_name, cell)").where("cell <> ''")
-    sized = with_group_totals(entries, ["column_name", "cell"], {"block_size": "count(*)"})
+    sized = with_group_totals(entries, ["column_name", "cell"], {"block_size": F.count("*")})
     eligible = materialize(sized.where(is_eligible(settings)))
     pair_count = window_pair_count(F.col("block_size"), F.lit(settings.window_size), F.lit(settings.overlap))
     costs = (

@@ -47,7 +47,7 @@ def cluster_pairs(pairs: DataFrame) -> DataFrame:
 
 def _duplicate_ids(records: DataFrame) -> DataFrame:
     identified = records.where(F.col("ssn").rlike(USABLE_SSN)).where("dob IS NOT NULL AND sex IS NOT NULL")
-    totals = {"person_id": "min(id)", "record_count": "count(*)"}
+    totals = {"person_id": F.min("id"), "record_count": F.count("*")}
     grouped = with_group_totals(identified.select("id", *IDENTITY), IDENTITY, totals)
     return grouped.where("record_count > 1").select("id", *totals)
 

@@ -72,7 +72,8 @@ def validate_labels(records: DataFrame, labels: DataFrame) -> DataFrame:
 def label_conflicts(records: DataFrame, labels: DataFrame) -> DataFrame:
     """One row for each label and each of ``LABEL_PROBLEMS`` that it has; a label of one person is a ``self_pair``."""
     known = materialize(labelled_records(records.select("id", "sex", "dob"), labels))
-    counted = with_group_totals(known, ["to_id", "relationship"], {"labels_on_to_id": "count_if(from_id <> to_id)"})
+    other_labels = F.count_if(F.col("from_id") != F.col("to_id"))
+    counted = with_group_totals(known, ["to_id", "relationship"], {"labels_on_to_id": other_labels})
     # Two persons carry at most ten distinct labels.
     same_persons = "OVER (PARTITION BY least(from_id, to_id), greatest(from_id, to_id))"
     problems = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in LABEL_PROBLEMS.items())
