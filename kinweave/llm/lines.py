@@ -223,7 +223,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 32) -> Da
         .withField("text", F.coalesce(rewritten, "doc.text"))
         .withField("removed_lines", F.coalesce(F.array_size("removed"), F.lit(0)))
     )
-    return joined.select(F.inline(F.array(document)))
+    return joined.select(document.alias("doc")).select("doc.*")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
