@@ -1,8 +1,6 @@
 """Comparison patterns: the 14 features of a pair, each reduced to a level and packed into one number.
 
-A tree learner bins its inputs in any case. Fixing the bins by what matters between relatives, rather than by the
-quantiles of mostly unrelated pairs, lets all pairs with the same levels be counted once for training and scored
-once for prediction. The number of patterns levels off as the number of pairs grows.
+The levels are fixed by what matters between relatives, so the distributions of two pair tables can be compared.
 """
 
 from itertools import accumulate

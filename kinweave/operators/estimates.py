@@ -72,13 +72,15 @@ def estimate_score_shares(records: DataFrame, sampled_pairs: int = SAMPLED_PAIRS
     """The share of all possible pairs that has each similarity score, from a uniform sample of pairs.
 
     The records are dealt into random groups and paired within them, so every pair is equally likely to be drawn. The
-    groups are sized to give about ``sampled_pairs`` pairs, but hold no fewer than one record on average. A table
-    with fewer pairs than that is compared in full.
+    groups are sized to give about ``sampled_pairs`` pairs, but hold no fewer than one record on average; of a larger
+    table only enough groups are drawn, before the join. A table with fewer pairs than that is compared in full.
     """
     record_count = records.count()
     total_pairs = math.comb(record_count, 2)
     groups = max(1, min(total_pairs // sampled_pairs, record_count))
-    dealt = records.selectExpr("id", *SCORED_ATTRIBUTES, f"pmod(xxhash64({seed}, id), {groups}) AS sample_group")
+    sample_group = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(groups)).alias("sample_group")
+    # A group of one record on average gives half a pair.
+    dealt = records.select("id", *SCORED_ATTRIBUTES, sample_group).where(F.col("sample_group") < 2 * sampled_pairs)
     drawn = (
         join_all_pairs(dealt, ["sample_group"])
         .groupBy(similarity_score().cast("int").alias("score"))

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinweave.distributed.ordering import with_row_number
 from kinweave.distributed.scratch import materialize
 from kinweave.functions.literals import sql_list
-from kinweave.operators.forest import with_pattern
 from kinweave.operators.pairs import attach_records
 from kinweave.schemas import FEATURES, PAIR_KEY
 
@@ -38,11 +37,6 @@ def training_examples(
     return negatives.unionAll(positives.selectExpr("relationship", *PAIR_KEY, "1", *columns))
 
 
-def pattern_examples(candidates: DataFrame, positives: DataFrame, relationships: Sequence[str]) -> DataFrame:
-    """Like ``training_examples``, but with one ``pattern`` in place of the 14 features, which is all a forest needs."""
-    return training_examples(with_pattern(candidates), with_pattern(positives), relationships, ["pattern"])
-
-
 def assign_parts(examples: DataFrame, cuts: Sequence[float], seed: int = SPLIT_SEED) -> DataFrame:
     """Shuffle the examples of each relationship and label, cut them at the given shares and number the ``part`` from 0.
 
@@ -96,16 +90,28 @@ def stratified_folds(examples: DataFrame, folds: int, seed: int = SPLIT_SEED) ->
 def split_by_family(
     examples: DataFrame, families: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Add ``subset`` so that no person and no family has pairs on both sides.
+    """Add ``subset`` so that no person and no family has pairs on both sides, and a ``weight`` for evaluation.
 
     A split by pairs puts (a, b) into one subset and (b, a) or (a, c) into the other, which flatters a model. Here
-    each ``family_id`` is drawn whole for ``test`` or ``train``; pairs between the two sides are marked ``between``.
+    each ``family_id`` is drawn whole for ``test`` or ``train``; pairs between the two sides are marked ``between`` and
+    weigh nothing. Those are nearly all negatives, so the weights give each side the class ratio of all examples again.
     """
-    lot = f"pmod(xxhash64({seed}, family_id), {FAMILY_LOTS}) / {FAMILY_LOTS}"
-    sides = materialize(families.selectExpr("id", f"if({lot} < {test_share}, 'test', 'train') AS side"))
-    return attach_records(examples, sides).selectExpr(
-        *examples.columns, "if(from_side = to_side, from_side, 'between') AS subset"
-    )
+    lot = F.pmod(F.xxhash64(F.lit(seed), "family_id"), F.lit(FAMILY_LOTS)) / FAMILY_LOTS
+    sides = materialize(families.select("id", F.when(lot < test_share, "test").otherwise("train").alias("side")))
+    subset = F.when(F.col("from_side") == F.col("to_side"), F.col("from_side")).otherwise("between")
+    split = materialize(attach_records(examples, sides).select(*examples.columns, subset.alias("subset")))
+
+    # At most six rows for each relationship.
+    cell = [name for name in ("relationship", "label", "subset") if name in split.columns]
+    group = cell[:-2]
+
+    def total(*columns: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*group, *columns))
+
+    fair_count = total("label") / total() * total("subset")
+    weight = F.when(F.col("subset") == "between", 0.0).otherwise(fair_count / F.col("count"))
+    weights = split.groupBy(*cell).count().select(*cell, weight.alias("weight"))
+    return split.join(F.broadcast(weights), cell).select(*split.columns, "weight")
 
 
 def dense_ids(pairs: DataFrame) -> DataFrame:

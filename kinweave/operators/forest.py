@@ -1,35 +1,33 @@
-"""Train and apply Spark ML random forests on comparison patterns.
+"""Train and apply Spark ML random forests on the 14 features of pairs.
 
-The trees of a forest are independent, so they are grown and applied in *groves* of a few dozen, as concurrent Spark
-jobs. A task then carries one grove rather than hundreds of deep trees, and the bookkeeping between two tree levels of
-one grove overlaps with the work on the others.
+The trees of a forest are independent, so they are grown in *groves* of a few dozen, as concurrent Spark jobs. The
+bookkeeping between two tree levels of one grove then overlaps with the work on the others.
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinweave.distributed.concurrency import run_concurrently
+from kinweave.distributed.concurrency import MAX_CONCURRENT_JOBS, run_concurrently
 from kinweave.distributed.scratch import materialize
 from kinweave.functions.literals import literal_table
-from kinweave.functions.patterns import LEVEL_BOUNDS, comparison_pattern, pattern_levels
-from kinweave.schemas import FEATURES, require_columns
+from kinweave.schemas import FEATURES, PAIR_KEY, require_columns
 from kinweave.settings import ForestSettings
 
 DECISION_THRESHOLD = 0.5
 MAX_GROVE_TREES = 64
-PATTERNS_PER_TASK = 100_000
-MAX_BROADCAST_PROBABILITIES = 5_000_000
+# Every task hands in a histogram for every open node, so a task should hold many rows, but no more than this.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 500_000
 # Spark seeds each partition with the model's seed plus the partition number, so the seeds of groves lie far apart.
 GROVE_SEED_GAP = 1_000_003
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -65,90 +63,57 @@ class Forest:
         return sum(grove.getNumTrees for grove in self.groves)
 
 
-def with_pattern(pairs: DataFrame) -> DataFrame:
-    """The pairs with their ``pattern``. Pairs that already have one no longer need their features."""
-    if "pattern" in pairs.columns:
-        return pairs
-    require_columns(pairs.columns, FEATURES, "the pair table")
-    return pairs.select("*", comparison_pattern())
-
-
-def _as_vectors(patterns: DataFrame, pattern_count: int, *order: str) -> DataFrame:
-    """Feature vectors in a layout that depends only on the data. Sorted patterns take like paths through a tree."""
-    tasks = max(1, math.ceil(pattern_count / PATTERNS_PER_TASK))
-    ordered = patterns.repartition(tasks, "pattern").sortWithinPartitions("pattern", *order)
-    return ordered.withColumn("features", array_to_vector(pattern_levels()))
-
-
 def train_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
-    """Learn ``label`` from the 14 features. Every example counts, as the weight of its pattern and label.
+    """Learn ``label`` from the 14 features of all examples. Each tree draws its own rows, with replacement.
 
-    Each tree draws its bootstrap sample from the weighted patterns, and the least size of a leaf is a weight.
+    The examples are read twice and should be a stored table. They are laid out by their key, so that the same
+    examples give the same forest on the same cluster.
     """
-    counts = materialize(with_pattern(examples).groupBy("pattern", "label").agg(F.expr("count(*) AS weight")))
-    pattern_count, example_count = counts.selectExpr("count(*)", "sum(weight)").first()
-    if not pattern_count:
+    spark, example_count = examples.sparkSession, examples.count()
+    if not example_count:
         raise ValueError("there are no examples to learn from")
-    vectors = _as_vectors(counts, pattern_count, "label").withMetadata("label", TWO_CLASSES).persist()
     grove_count = math.ceil(settings.trees / MAX_GROVE_TREES)
+    cores_per_grove = math.ceil(spark.sparkContext.defaultParallelism / min(grove_count, MAX_CONCURRENT_JOBS))
+    tasks = max(math.ceil(example_count / MAX_TASK_ROWS), min(cores_per_grove, example_count // MIN_TASK_ROWS))
+    ordered = examples.repartition(tasks, *PAIR_KEY).sortWithinPartitions(*PAIR_KEY, "label")
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
+    vectors = vectors.select("features", "label").withMetadata("label", TWO_CLASSES).persist()
 
     def grow(grove: int) -> Grove:
         return _GroveClassifier(
             numTrees=len(range(grove, settings.trees, grove_count)),
             featureSubsetStrategy=str(settings.max_features),
+            minInstancesPerNode=settings.min_leaf_rows,
             maxDepth=settings.max_depth,
-            maxBins=max(map(len, LEVEL_BOUNDS.values())) + 1,
-            weightCol="weight",
-            minWeightFractionPerNode=min((settings.min_leaf_rows - 0.5) / example_count, 0.499),
+            maxBins=settings.max_bins,
             seed=settings.seed + grove * GROVE_SEED_GAP,
             cacheNodeIds=True,
             checkpointInterval=-1,
         ).fit(vectors)
 
     try:
-        return Forest(tuple(run_concurrently(examples.sparkSession, grow, range(grove_count))))
+        return Forest(tuple(run_concurrently(spark, grow, range(grove_count))))
     finally:
         vectors.unpersist()
 
 
 def with_probabilities(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
-    """Add each forest's estimate for label 1, in the column that it is listed under.
-
-    The pairs are read twice and should be a stored table.
-    """
-    return look_up_probabilities(pairs, score_patterns(pairs, forests))
-
-
-def look_up_probabilities(pairs: DataFrame, scored_patterns: DataFrame) -> DataFrame:
-    """Add to each pair the columns that ``score_patterns`` gave its pattern."""
-    return with_pattern(pairs).join(scored_patterns, "pattern", "left").drop("pattern")
+    """Add each forest's estimate for label 1, in the column that it is listed under. Nothing is shuffled.
 
-
-def score_patterns(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
-    """Pass each distinct pattern of the pairs through the forests, once.
-
-    The result is marked for broadcast if it is small. Otherwise a join relies on adaptive execution to split the
-    partitions of common patterns.
+    Every forest makes a pass of its own, so that a task holds the trees of one forest only.
     """
-    patterns = materialize(with_pattern(pairs).select("pattern").distinct())
-    pattern_count = patterns.count()
-    vectors = _as_vectors(patterns, pattern_count)
-
-    def vote(entry: tuple[int, Grove]) -> DataFrame:
-        forest_no, grove = entry
-        # Decimals add up to the same total in any order, so equal features always give equal probabilities.
-        votes = vector_to_array("rawPrediction")[1].cast("decimal(18, 14)").alias("votes")
-        return materialize(grove.transform(vectors).select("pattern", F.lit(forest_no).alias("forest_no"), votes))
-
-    groves = [(number, grove) for number, forest in enumerate(forests.values()) for grove in forest.groves]
-    shares = [
-        F.expr(f"double(sum(if(forest_no = {number}, votes, NULL))) / {forest.tree_count} AS {name}")
-        for number, (name, forest) in enumerate(forests.items())
-    ]
-    votes = reduce(DataFrame.unionAll, run_concurrently(pairs.sparkSession, vote, groves))
-    probabilities = materialize(votes.groupBy("pattern").agg(*shares))
-    is_small = pattern_count * len(forests) <= MAX_BROADCAST_PROBABILITIES
-    return F.broadcast(probabilities) if is_small else probabilities
+    require_columns(pairs.columns, FEATURES, "the pair table")
+    for name, forest in forests.items():
+        voted = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pairs)
+        voted = voted.withColumn(name, F.lit(0.0))
+        for grove in forest.groves:
+            outputs = {grove.rawPredictionCol: "grove_votes", grove.probabilityCol: "", grove.predictionCol: ""}
+            for output, column in outputs.items():
+                grove.set(output, column)
+            votes = F.col(name) + vector_to_array("grove_votes")[1]
+            voted = grove.transform(voted).withColumn(name, votes).drop("grove_votes")
+        pairs = materialize(voted.select(*pairs.columns, (F.col(name) / forest.tree_count).alias(name)))
+    return pairs
 
 
 def feature_importances(spark: SparkSession, forest: Forest) -> DataFrame:

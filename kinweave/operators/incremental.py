@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
+from kinweave.distributed.skew import lookup_join
 from kinweave.operators.blocking import block_entries, count_blocks, is_eligible, place_records
 from kinweave.operators.pairs import candidate_pairs, compare
 from kinweave.schemas import FEATURES, PAIR_COLUMNS, PAIR_KEY, PERSON_COLUMNS
@@ -21,35 +22,32 @@ def block_growth(moves: DataFrame) -> DataFrame:
     return block_entries(moves, ["sign"]).groupBy("block_key").agg(F.expr("sum(sign) AS growth"))
 
 
-def pair_differences(
-    old_records: DataFrame, new_records: DataFrame, pairs: DataFrame, settings: ComparisonSettings
-) -> DataFrame:
-    """How the ``pairs`` of stored old records differ from those of stored new ones; see ``differences_between``.
+def pair_differences(moves: DataFrame, records: DataFrame, pairs: DataFrame, settings: ComparisonSettings) -> DataFrame:
+    """How the ``pairs`` of earlier records differ from those of the stored ``records``, to which ``moves`` led.
 
     A blocked pair can differ only if both its records lie in a block that a changed record leaves or joins and that
     is eligible before or after. Only such records are paired again. A data set that is compared exhaustively before
-    or after is compared again in full.
+    or after is compared again in full. See ``differences_between`` for the result.
     """
-    if settings.strategy(min(old_records.count(), new_records.count())) == EXHAUSTIVE:
-        return differences_between(pairs, compare(new_records, settings))
+    record_count, growth = records.count(), moves.agg(F.sum("sign")).first()[0] or 0
+    if settings.strategy(min(record_count, record_count - growth)) == EXHAUSTIVE:
+        return differences_between(pairs, compare(records, settings))
 
-    entries = materialize(block_entries(new_records))
-    affected = materialize(_affected_ids(materialize(record_moves(old_records, new_records)), entries, settings))
-    for end in PAIR_KEY:
-        pairs = pairs.join(affected.toDF(end), end, "left_semi")
-    placed = place_records(new_records.join(affected, "id", "left_semi"), settings, entries=entries)
-    return differences_between(pairs, candidate_pairs(placed, settings))
-
-
-def _affected_ids(moves: DataFrame, new_entries: DataFrame, settings: ComparisonSettings) -> DataFrame:
-    touched = (
+    entries = materialize(block_entries(records))
+    new_size = F.coalesce("block_size", F.lit(0))
+    touched = materialize(
         block_growth(moves)
-        .join(count_blocks(new_entries), "block_key", "left")
-        .selectExpr("block_key", "nvl(block_size, 0) AS new_size", "nvl(block_size, 0) - growth AS old_size")
+        .join(count_blocks(entries), "block_key", "left")
+        .select("block_key", new_size.alias("new_size"), (new_size - F.col("growth")).alias("old_size"))
         .where(is_eligible(settings, "old_size") | is_eligible(settings, "new_size"))
+        .select("block_key")
     )
-    members = new_entries.join(materialize(touched.select("block_key")), "block_key", "left_semi")
-    return members.select("id").unionAll(moves.select("id")).distinct()
+    members = lookup_join(entries, touched, ["block_key"], "left_semi")
+    affected = materialize(members.select("id").unionAll(moves.select("id")).distinct())
+    for end in PAIR_KEY:
+        pairs = pairs.join(affected.toDF(end), end, "left_semi")
+    placed = place_records(records.join(affected, "id", "left_semi"), settings, entries=entries)
+    return differences_between(pairs, candidate_pairs(placed, settings))
 
 
 def differences_between(old: DataFrame, new: DataFrame) -> DataFrame:

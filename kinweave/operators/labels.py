@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
-from kinweave.distributed.skew import with_group_totals
+from kinweave.distributed.skew import lookup_join, with_group_totals
 from kinweave.functions.comparison import pair_features, score_points, similarity_score
 from kinweave.functions.literals import sql_list
 from kinweave.operators.pairs import attach_records
@@ -60,7 +60,8 @@ def validate_labels(records: DataFrame, labels: DataFrame) -> DataFrame:
     """Each distinct label with its ``copies`` and a ``verdict``: ``ok`` or the first fault it has."""
     checked = labels.groupBy(*LABEL_COLUMNS).agg(F.expr("count(*) AS copies"))
     for end in PAIR_KEY:
-        checked = checked.join(records.selectExpr(f"id AS {end}", f"true AS {end}_known"), end, "left")
+        known = records.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_known"))
+        checked = lookup_join(checked, known, [end], "left")
     verdict = f"""CASE WHEN from_id IS NULL OR to_id IS NULL OR relationship IS NULL THEN 'missing_field'
                        WHEN relationship NOT IN ({sql_list(RELATIONSHIPS)}) THEN 'unknown_relationship'
                        WHEN from_id_known IS NULL OR to_id_known IS NULL THEN 'unknown_person'

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinweave.distributed.skew import lookup_join
 from kinweave.functions.cleaning import cleaned, is_placeholder
 from kinweave.functions.dates import ISO_FORMAT
 from kinweave.functions.reuse import computed_once
@@ -59,8 +60,10 @@ def rejected_records(records: DataFrame, accepted: DataFrame) -> DataFrame:
     """The distinct rows that ``unique_records`` left out, with the reason ``missing_id`` or ``conflicting_id``."""
     missing = records.where("id IS NULL").selectExpr(*PERSON_COLUMNS, "'missing_id' AS reason")
     conflicting = (
-        records.where("id IS NOT NULL")
-        .join(accepted.select("id"), "id", "left_anti")
+        records.where(F.col("id").isNotNull())
+        .select(*PERSON_COLUMNS)
+        .distinct()
+        .transform(lambda rows: lookup_join(rows, accepted.select("id"), ["id"], "left_anti"))
         .selectExpr(*PERSON_COLUMNS, "'conflicting_id' AS reason")
     )
     return missing.unionAll(conflicting).distinct()

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinweave.distributed.skew import grid_join, tiled_join
+from kinweave.distributed.skew import grid_join, lookup_join, tiled_join
 from kinweave.functions.comparison import SCORED_ATTRIBUTES, missing_codes, pair_features, similarity_score
 from kinweave.operators.blocking import block_entries, place_records
 from kinweave.operators.windows import Direction, distinct_window_pairs, first_shared_kind
@@ -39,9 +39,11 @@ def as_end(records: DataFrame, end: str, shared: Sequence[str] = ()) -> DataFram
 def attach_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Join both ends of id pairs to their records. Pairs with an unknown end vanish.
 
-    Each pair matches at most one record, so adaptive execution splits the partition of a much-used id by its size.
+    The pairs of a much-used id, such as a filler for unknown persons, are spread over many tasks.
     """
-    return pairs.join(as_end(records, "from"), "from_id").join(as_end(records, "to"), "to_id")
+    for end in ("from", "to"):
+        pairs = lookup_join(pairs, as_end(records, end), [f"{end}_id"])
+    return pairs
 
 
 def reverse_pairs(pairs: DataFrame, condition: str = "true") -> DataFrame:

@@ -1,7 +1,8 @@
 """Run a long blocked comparison in batches of block keys, so that a stopped run can go on where it was."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -28,15 +29,25 @@ def compare_in_batches(
     settings: ComparisonSettings,
     key_prefixes: Sequence[str] = KEY_KINDS,
     max_batches: int | None = None,
+    keep_first_date: bool = False,
 ) -> list[BatchReport]:
     """Compare the blocks under each key prefix in turn and merge the pairs; the first batch to give a pair wins.
 
     A call works on at most ``max_batches`` unfinished batches. Once all are finished, the merged pairs, each with its
-    ``first_batch``, replace the pair table. Progress belongs to one version of the records and one choice of
-    settings, so a run on other input never builds on it.
+    ``first_batch``, replace the pair table. Progress belongs to one revision of the records and one choice of
+    settings, so a run on other input never builds on it. With ``keep_first_date``, a restart takes ages on the day
+    that the unfinished run used, whatever ``settings.as_of`` says.
     """
-    records = namespace.read(tables.RECORDS)
-    run = fingerprint(namespace.location(tables.RECORDS), settings, tuple(key_prefixes))
+    records, revision = namespace.read(tables.RECORDS), namespace.revision(tables.RECORDS)
+    undated = fingerprint(revision, replace(settings, as_of=date.min), tuple(key_prefixes))
+    started = namespace.read(tables.BATCH_RUN).first() if namespace.exists(tables.BATCH_RUN) else None
+    if keep_first_date and started and started.run == undated:
+        settings = replace(settings, as_of=started.as_of)
+    marker = namespace.spark.range(1, numPartitions=1).select(
+        F.lit(undated).alias("run"), F.lit(settings.as_of).alias("as_of")
+    )
+    namespace.replace(tables.BATCH_RUN, marker)
+    run = fingerprint(undated, settings.as_of)
     offered_table, merged_table = f"offered_pairs_{run}", f"merged_pairs_{run}"
     finished = namespace.finished(merged_table)
     open_batches = [(number, prefix) for number, prefix in enumerate(key_prefixes) if number not in finished]
@@ -53,4 +64,5 @@ def compare_in_batches(
 
     if len(reports) == len(open_batches):
         store_pairs(namespace.read_batches(merged_table), namespace, settings)
+        namespace.replace(tables.BATCH_RUN, marker.limit(0))
     return reports

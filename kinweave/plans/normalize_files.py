@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.concurrency import run_concurrently
@@ -13,10 +13,12 @@ from kinweave.operators import extracts
 from kinweave.operators.normalize import normalize, null_tokens_to_null
 from kinweave.plans import tables
 from kinweave.schemas import PERSON_COLUMNS
-from kinweave.sources.csv_files import read_csv, write_csv
+from kinweave.sources.csv_files import read_csv
 from kinweave.sources.namespace import Namespace
 from kinweave.sources.text_files import scan_delimited_files
 
+ROWS_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class NormalizeReport:
@@ -50,11 +52,11 @@ def normalize_multiline_csv(
     delimiter: str = ",",
     dob_formats: Sequence[str] = (ISO_FORMAT,),
 ) -> NormalizeReport:
-    """Clean CSV files whose quoted values may span lines. They must share a header, and no line is quarantined."""
+    """Clean CSV files whose quoted values may span lines. Broken quoting is an error, and no line is quarantined."""
     raw = read_csv(output.spark, path, columns, delimiter)
     others = [name for name in columns if name not in PERSON_COLUMNS]
     cleaned = normalize(null_tokens_to_null(raw, others), dob_formats)
-    written = output.replace(tables.NORMALIZED_CSV, cleaned, file_format="csv")
+    written = output.replace(tables.NORMALIZED_CSV, cleaned, file_format="csv", staged=False)
     rows_read, rows_written = raw.count(), written.count()
     return NormalizeReport(output.location(tables.NORMALIZED_CSV), rows_read, rows_read - rows_written, rows_written)
 
@@ -77,9 +79,10 @@ def normalize_files(
     _, classified = _screen(files, lines, output)
     values = extracts.requested_values(classified)
     cleaned = normalize(extracts.with_person_columns(values), dob_formats)
-    staged = materialize(cleaned.selectExpr("*", "md5(array_join(requested, ',')) AS layout"), partition_by=["layout"])
-    records = output.replace(tables.NORMALIZED_RECORDS, staged.selectExpr(*extracts.LINE_KEY, *PERSON_COLUMNS))
-    location = _publish_layouts(staged, output)
+    staged = materialize(cleaned)
+    persons = staged.select(*extracts.LINE_KEY, *PERSON_COLUMNS)
+    records = output.replace(tables.NORMALIZED_RECORDS, persons, staged=False)
+    location = _write_layouts(staged, output)
     rows_read, rows_written, refused, malformed = run_concurrently(
         output.spark,
         lambda rows: rows.count(),
@@ -91,24 +94,36 @@ def normalize_files(
 def _screen(files: DataFrame, lines: DataFrame, output: Namespace) -> tuple[DataFrame, DataFrame]:
     headers = materialize(extracts.inspect_headers(files))
     classified = materialize(extracts.classify_lines(headers, lines))
-    refused = headers.where("NOT accepted").select("file_id", "file_name", "missing_columns")
-    malformed = classified.where("status = 'malformed'").select(*extracts.LINE_KEY, "line_text")
+    refused = headers.where(~F.col("accepted")).select("file_id", "file_name", "missing_columns")
+    malformed = classified.where(F.col("status") == "malformed").select(*extracts.LINE_KEY, "line_text")
     output.replace_all({tables.REFUSED_FILES: refused, tables.MALFORMED_LINES: malformed})
     return headers, classified
 
 
-def _publish_layouts(staged: DataFrame, output: Namespace) -> str:
-    """A CSV folder has one header, so each distinct list of requested columns is written by a job of its own."""
+def _write_layouts(staged: DataFrame, output: Namespace) -> str:
+    """Write all lists of requested columns in one job. Each gets a folder, and every file begins with its header."""
 
-    def write_layout(folder: str, layout: Row) -> None:
-        columns = [
-            F.col(name) if name in PERSON_COLUMNS else F.col("line_values")[position].alias(name)
-            for position, name in enumerate(layout.requested)
-        ]
-        write_csv(staged.where(F.col("layout") == layout.layout).select(*columns), f"{folder}/columns-{layout.layout}")
+    def csv_line(values: Column) -> Column:
+        def field(value: Column) -> Column:
+            quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+            return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(value, F.lit("")))
 
-    def write(folder: str) -> None:
-        layouts = staged.select("layout", "requested").distinct().toLocalIterator()
-        run_concurrently(output.spark, lambda layout: write_layout(folder, layout), layouts)
+        # A lone empty field is quoted, or its record would be taken for a blank line.
+        return F.coalesce(F.nullif(F.array_join(F.transform(values, field), ","), F.lit("")), F.lit('""'))
 
-    return output.publish(tables.NORMALIZED_CSV, output.next_number(tables.NORMALIZED_CSV), write, {})
+    cleaned = F.create_map(*[part for name in PERSON_COLUMNS for part in (F.lit(name), F.col(name).cast("string"))])
+    values = F.zip_with(
+        "requested", "line_values", lambda name, raw: F.when(name.isin(*PERSON_COLUMNS), cleaned[name]).otherwise(raw)
+    )
+    placed = staged.withColumns(
+        {
+            "columns": F.md5(F.array_join("requested", ",")),
+            "file": F.pmod(F.xxhash64(*extracts.LINE_KEY), F.lit(staged.count() // ROWS_PER_FILE + 1)),
+        }
+    )
+    file = ["columns", "file"]
+    headers = placed.select(*file, "requested").distinct().select(*file, F.lit(0), csv_line(F.col("requested")))
+    lines = placed.select(*file, F.lit(1).alias("order"), csv_line(values).alias("line")).unionAll(headers)
+    in_order = lines.repartition(*file).sortWithinPartitions(*file, "order").drop("order")
+    output.replace(tables.NORMALIZED_CSV, in_order, file_format="text", partition_by=file, staged=False)
+    return output.location(tables.NORMALIZED_CSV)

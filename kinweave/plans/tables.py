@@ -11,6 +11,7 @@ MALFORMED_LINES = "malformed_lines"
 FILE_LINE_COUNTS = "file_line_counts"
 NORMALIZED_RECORDS = "normalized_records"
 NORMALIZED_CSV = "normalized_csv"
+IMPORTED_RECORDS = "imported_records"
 
 RECORD_BLOCKS = "record_blocks"
 BLOCK_SIZES = "block_sizes"
@@ -18,15 +19,19 @@ PAIRS = "processed_records"
 POSITIVE_PAIRS = "processed_positive_records"
 UNCAPPED_PAIRS = "uncapped_pairs"
 BLOCK_YIELDS = "block_yields"
+BATCH_RUN = "batch_run"
 PAIR_PAGES = "pair_pages"
 TENANT_PAIRS = "tenant_pairs"
 TENANT_SUMMARY = "tenant_summary"
 
 SCORED_EXAMPLES = "scored_examples"
 PREDICTIONS = "predictions"
+FOREST_NODES = "forest_nodes"
 
 REJECTED_CHANGES = "rejected_changes"
+COMPARED_RECORDS = "compared_records"
 PAIR_DIFFERENCES = "pair_differences"
+ERASED_PERSONS = "erased_persons"
 
 
 def of_relationship(table: str, relationship: str) -> str:

@@ -17,7 +17,7 @@ from kinweave.schemas import PAIR_COLUMNS
 from kinweave.settings import ComparisonSettings
 from kinweave.sources.namespace import Namespace
 
-TENANT_BUCKETS = 8
+BUCKET_RECORDS = 200_000
 
 
 @discarding_scratch()
@@ -26,16 +26,20 @@ def compare_tenant_records(
     namespace: Namespace,
     settings: ComparisonSettings,
     tenants: Sequence[str] | None = None,
-    buckets: int = TENANT_BUCKETS,
+    bucket_records: int = BUCKET_RECORDS,
 ) -> DataFrame:
-    """Replace the stored pairs of all tenants, or of the named ones only, and return the summary of all tenants."""
+    """Replace the stored pairs of all tenants, or of the named ones only, and return the summary of all tenants.
+
+    There is a bucket for every ``bucket_records`` records, so reading a small tenant costs the same at any scale.
+    """
     if tenants is not None:
         records = records.where(F.col("tenant").isin(*tenants))
     run = namespace.next_number(tables.TENANT_PAIRS)
-    bucket = f"pmod(hash(tenant), {buckets}) AS bucket"
-    bucketed = compare_tenants(records, settings).selectExpr("*", bucket)
-    pairs = namespace.append(tables.TENANT_PAIRS, run, bucketed, partition_by=["bucket"])
-    summary = summarize_tenants(records, pairs, settings).selectExpr("*", f"{run} AS run", bucket)
+    bucket = F.pmod(F.hash("tenant"), F.lit(records.count() // bucket_records + 1))
+    # Rebalancing gathers each bucket into few files but still splits that of a large tenant.
+    bucketed = compare_tenants(records, settings).withColumn("bucket", bucket).hint("rebalance", "bucket")
+    pairs = namespace.append(tables.TENANT_PAIRS, run, bucketed.sortWithinPartitions("bucket", "tenant"), ["bucket"])
+    summary = summarize_tenants(records, pairs, settings).withColumns({"run": F.lit(run), "bucket": bucket})
     if tenants is not None and namespace.exists(tables.TENANT_SUMMARY):
         summary = summary.unionAll(namespace.read(tables.TENANT_SUMMARY).where(~F.col("tenant").isin(*tenants)))
     return namespace.replace(tables.TENANT_SUMMARY, summary).drop("run", "bucket")
@@ -48,4 +52,4 @@ def read_tenant_pairs(namespace: Namespace, tenant: str) -> DataFrame:
     if entry is None:
         raise LookupError(f"tenant {tenant!r} has not been compared")
     pairs = namespace.read(tables.TENANT_PAIRS, entry.run)
-    return pairs.where(is_tenant & (F.col("bucket") == entry.bucket)).selectExpr(*PAIR_COLUMNS)
+    return pairs.where(is_tenant & (F.col("bucket") == entry.bucket)).select(*PAIR_COLUMNS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,18 @@ from kinweave.distributed.scratch import discarding_scratch, materialize
 from kinweave.functions.dates import ISO_FORMAT
 from kinweave.functions.literals import literal_table
 from kinweave.operators import metrics
-from kinweave.operators.examples import pattern_examples, stratified_split
+from kinweave.operators.examples import split_by_family, stratified_split, training_examples
 from kinweave.operators.forest import DECISION_THRESHOLD, Forest, feature_importances, train_forest, with_probabilities
+from kinweave.operators.kinship import assign_families
 from kinweave.operators.labels import filter_labels
 from kinweave.plans import tables
 from kinweave.plans.compare import CompareReport, compare_records, store_positive_pairs
 from kinweave.plans.load import LoadReport, store_records
-from kinweave.schemas import PAIR_KEY
+from kinweave.schemas import FEATURES, PAIR_KEY
 from kinweave.settings import FORESTS, ComparisonSettings, ForestSettings, check_relationships
 from kinweave.sources.csv_files import read_labels, read_persons
 from kinweave.sources.models import load_forest, model_name, save_forest
-from kinweave.sources.namespace import Namespace
+from kinweave.sources.namespace import Namespace, fingerprint
 
 BY_RELATIONSHIP = ("relationship",)
 
@@ -57,13 +59,12 @@ def train_from_csv(
     models: Namespace,
     relationships: Sequence[str],
     settings: ComparisonSettings,
-    multiline: bool = True,
     **options: Any,
 ) -> TrainReport:
     """Run ``train`` with its ``options`` on a person CSV and a label CSV. An unknown relationship fails at once."""
     check_relationships(relationships)
-    labels = read_labels(namespace.spark, labels_path, multiline)
-    raw = read_persons(namespace.spark, persons_path, multiline)
+    labels = read_labels(namespace.spark, labels_path)
+    raw = read_persons(namespace.spark, persons_path)
     return train(raw, labels, namespace, models, relationships, settings, **options)
 
 
@@ -78,27 +79,39 @@ def train(
     forests: Mapping[str, ForestSettings] = FORESTS,
     resume: bool = False,
     dob_formats: Sequence[str] = (ISO_FORMAT,),
+    by_family: bool = False,
 ) -> TrainReport:
     """Load and compare raw records, then train, save and evaluate a forest for each relationship.
 
-    With ``resume``, the forests that an earlier run on the same input finished are kept, and only the rest are trained.
+    With ``resume``, a saved forest is kept if it was learned from the same examples with the same settings; any other
+    is trained again. With ``by_family``, whole families are held out instead of single pairs, and the evaluation is
+    weighted to the class ratio of all examples.
     """
     check_relationships(relationships)
     loaded = store_records(raw, namespace, dob_formats)
     labels = namespace.replace(tables.LABELS, filter_labels(labels, relationships))
     compared = compare_records(namespace, settings)
     positives = store_positive_pairs(namespace.read(tables.RECORDS), labels, namespace, settings)
-    examples = split_examples(pattern_examples(namespace.read(tables.PAIRS), positives, relationships))
+    examples = training_examples(namespace.read(tables.PAIRS), positives, relationships)
+    if by_family:
+        families = assign_families(namespace.read(tables.RECORDS), positives)
+        examples = materialize(split_by_family(materialize(examples), families))
+    else:
+        examples = split_examples(examples)
+    row_hash = F.xxhash64(*PAIR_KEY, "label", "subset", *FEATURES)
+    checksums = examples.groupBy("relationship").agg(F.bit_xor(row_hash), F.count("*")).head(len(relationships))
+    contents = {name: content for name, *content in checksums}
 
     def obtain_forest(relationship: str) -> Forest:
-        if resume and models.exists(model_name(relationship)):
+        origin = fingerprint(contents.get(relationship), forests[relationship])
+        if resume and models.notes(model_name(relationship)).get("origin") == origin:
             return load_forest(models, relationship)
         forest = train_on_subset(examples, relationship, forests[relationship])
-        save_forest(models, relationship, forest)
+        save_forest(models, relationship, forest, origin)
         return forest
 
     trained = dict(zip(relationships, run_concurrently(namespace.spark, obtain_forest, relationships), strict=True))
-    scored = namespace.replace(tables.SCORED_EXAMPLES, score_examples(examples, trained))
+    scored = namespace.replace(tables.SCORED_EXAMPLES, score_examples(examples, trained), staged=False)
     return TrainReport(loaded, compared, _store_evaluation(scored, trained, namespace))
 
 
@@ -109,23 +122,27 @@ def split_examples(examples: DataFrame) -> DataFrame:
 
 def train_on_subset(examples: DataFrame, relationship: str, settings: ForestSettings) -> Forest:
     """A forest that has seen only the relationship's ``train`` examples."""
-    return train_forest(examples.where(F.col("relationship") == relationship).where("subset = 'train'"), settings)
+    is_train = (F.col("relationship") == relationship) & (F.col("subset") == "train")
+    return train_forest(examples.where(is_train), settings)
 
 
 def score_examples(examples: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
     """Every stored example with the class and probability that its own relationship's forest gives it."""
-    own_forest = " ".join(f"WHEN '{name}' THEN {name}" for name in forests)
-    return (
-        with_probabilities(examples, forests)
-        .selectExpr("relationship", *PAIR_KEY, "label", "subset", f"CASE relationship {own_forest} END AS probability")
-        .selectExpr("* EXCEPT (probability)", f"int(probability > {DECISION_THRESHOLD}) AS predicted", "probability")
+    scored = [
+        with_probabilities(examples.where(F.col("relationship") == name), {"probability": forest})
+        for name, forest in forests.items()
+    ]
+    predicted = (F.col("probability") > DECISION_THRESHOLD).cast("int").alias("predicted")
+    weight = ["weight"] if "weight" in examples.columns else []
+    return reduce(DataFrame.unionAll, scored).select(
+        "relationship", *PAIR_KEY, "label", "subset", predicted, "probability", *weight
     )
 
 
 def held_out_tallies(scored: DataFrame, relationships: Sequence[str]) -> DataFrame:
     """The tallies of each relationship's scored ``test`` examples."""
     groups = literal_table(scored.sparkSession, [(name,) for name in relationships], BY_RELATIONSHIP)
-    return metrics.tally_predictions(scored.where("subset = 'test'"), groups)
+    return metrics.tally_predictions(scored.where(F.col("subset") == "test"), groups)
 
 
 def _store_evaluation(scored: DataFrame, forests: Mapping[str, Forest], namespace: Namespace) -> list[ModelReport]:
@@ -133,10 +150,10 @@ def _store_evaluation(scored: DataFrame, forests: Mapping[str, Forest], namespac
     matrix = materialize(metrics.confusion_matrix(tallies, BY_RELATIONSHIP, f"score > {DECISION_THRESHOLD}"))
     curve = materialize(metrics.roc_curve(tallies, BY_RELATIONSHIP))
     sizes = scored.groupBy("relationship").agg(
-        F.expr("count_if(label = 1) AS positives"),
-        F.expr("count_if(label = 0) AS negatives"),
-        F.expr("count_if(subset = 'train') AS train_rows"),
-        F.expr("count_if(subset = 'test') AS test_rows"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.count_if(F.col("label") == 0).alias("negatives"),
+        F.count_if(F.col("subset") == "train").alias("train_rows"),
+        F.count_if(F.col("subset") == "test").alias("test_rows"),
     )
     summary = materialize(
         sizes.join(matrix.select("relationship", "accuracy"), "relationship").join(

@@ -39,6 +39,12 @@ def ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return kinship.ancestors(*read_labelled_registry(spark, data_dir))
 
 
+def kinship_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinship coefficient of every two blood relatives, from the known fathers and mothers."""
+    registry = spark.read.parquet(f"{data_dir}/registry.parquet")
+    return kinship.kinship_coefficients(registry, spark.read.parquet(f"{data_dir}/registry_labels.parquet"))
+
+
 def inferred_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The siblings that shared parents imply, and whether the labels know them."""
     return kinship.inferred_siblings(*read_labelled_registry(spark, data_dir))

@@ -75,16 +75,20 @@ EVERYTHING = TextRange()
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Shape of a random forest: trees, features tried per split, least rows per leaf and greatest depth."""
+    """Shape of a random forest: trees, features tried per split, least rows per leaf and greatest depth.
+
+    A feature is split at up to ``max_bins`` - 1 of its quantiles.
+    """
 
     trees: int
     max_features: int
     min_leaf_rows: int
     max_depth: int = 15
     seed: int = 42
+    max_bins: int = 64
 
     def __post_init__(self) -> None:
-        _require_positive(self, "trees", "max_features", "min_leaf_rows", "max_depth")
+        _require_positive(self, "trees", "max_features", "min_leaf_rows", "max_depth", "max_bins")
         if self.max_depth > MAX_TREE_DEPTH:
             raise ValueError(f"Spark grows trees to a max_depth of {MAX_TREE_DEPTH}, got {self.max_depth}")
 

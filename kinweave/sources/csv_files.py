@@ -1,16 +1,23 @@
-"""Person and label CSV files. Every field is read as text, exactly as it was written."""
+"""CSV files of any size. Every field is read as text, exactly as it was written.
+
+A record ends at any LF, CRLF or CR outside double quotes; inside them these are text. A field has no double quote, or
+lies wholly within double quotes, where two quotes mean one. Spark's own reader gives a file with such line breaks to
+one task and repairs broken quoting by swallowing records. Here a file is read in splits, and the number of quotes
+before a line tells whether it begins inside a value.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinweave.operators.normalize import null_tokens_to_null, rename_formatted_ssn
-from kinweave.schemas import LABEL_COLUMNS, PERSON_COLUMNS, require_columns
-from kinweave.sources.files import require_path, spread_scan
-from kinweave.sources.text_files import csv_record_texts
-
-MAX_UNSPLIT_FILE_BYTES = 1 << 30
+from kinweave.distributed.scratch import materialize
+from kinweave.distributed.skew import lookup_join
+from kinweave.functions.delimited import covers_line, field_pattern, split_fields, unquote
+from kinweave.operators.extracts import inspect_headers
+from kinweave.operators.normalize import null_tokens_to_null
+from kinweave.schemas import LABEL_COLUMNS, PERSON_COLUMNS
+from kinweave.sources.files import FileSystem, require_path, spread_scan
 
 # Standard CSV: a header, doubled quotes instead of backslash escapes, and spaces that belong to the value.
 CSV_OPTIONS = {
@@ -20,42 +27,158 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The text between two line ends, in a line whose quotes are balanced.
+RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+")++'
+PEEK_BYTES = 1 << 16
 
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], delimiter: str = ",", multiline: bool = True
-) -> DataFrame:
-    """The named columns of a CSV file or a folder of like files. A missing file or column is an error.
+def record_parts(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the files under ``path``, of which those that span lines are in several parts.
 
-    Quoted values may hold line breaks. Spark reads such a file in one task, so if one is many splits long, its records
-    are found in parallel first. ``multiline=False`` promises one record on each line and skips that work.
+    Returns ``file_name``, ``record_no`` (0 for the header), the part's ``order`` and ``text``, whether it ``continues``
+    a value or leaves one ``open``, and whether the file ``ends_open``. A quote is added to the text for each of the
+    first two, so that every part can be checked on its own. Records without any character are skipped.
     """
     require_path(spark, path)
-    options = {**CSV_OPTIONS, "sep": delimiter}
-    rows = spark.read.options(**options).options(multiLine=multiline, enforceSchema=False).csv(path)
-    records = csv_record_texts(spark, path, delimiter) if multiline and _has_large_file(spark, path) else None
-    if records is not None:
-        positional = ", ".join(f"field_{number} string" for number in range(len(rows.columns)))
-        rows = records.select(F.inline(F.array(F.from_csv("text", positional, options)))).toDF(*rows.columns)
-    if "ssn" in columns:
-        rows = rename_formatted_ssn(rows)
-    require_columns(rows.columns, columns, path)
-    return rows.select(*[f"`{name}`" for name in columns])
-
-
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    return not sizes.where(f"length > {MAX_UNSPLIT_FILE_BYTES}").isEmpty()
-
-
-def read_persons(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    # Lines are only the unit of work: any line end that is left in one is found below.
+    first_files = spark.read.text(path).inputFiles()[:1]
+    start = b"".join(FileSystem(spark, path).read_start(file, PEEK_BYTES) for file in first_files)
+    line_end = "\r" if b"\r" in start and b"\n" not in start else "\n"
+    lines = materialize(
+        spark.read.text(path, lineSep=line_end).select(
+            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            "value",
+            (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+        )
+    )
+
+    split, whole_file = ["file_name", "split"], Window.partitionBy("file_name")
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    splits_so_far = whole_file.orderBy("split").rowsBetween(*so_far)
+    lines_so_far = Window.partitionBy(*split).orderBy("position").rowsBetween(*so_far)
+    split_quotes = lines.groupBy(*split).agg(F.sum("quotes").alias("own")).select(
+        *split,
+        (F.sum("own").over(splits_so_far) - F.col("own")).alias("earlier_quotes"),
+        (F.sum("own").over(whole_file) % 2 == 1).alias("ends_open"),
+    )
+    quotes_seen = F.col("earlier_quotes") + F.sum("quotes").over(lines_so_far)
+    states = lines.join(split_quotes, split).withColumns(
+        {"open_before": (quotes_seen - F.col("quotes")) % 2 == 1, "open_after": quotes_seen % 2 == 1}
+    )
+    balanced = F.concat(
+        F.when(F.col("open_before"), '"').otherwise(""),
+        "value",
+        F.when(F.col("open_after"), line_end + '"').otherwise(""),
+    )
+    starts_so_far = Window.partitionBy(*split).orderBy("position", "part").rowsBetween(*so_far)
+    parts = materialize(
+        states.withColumn("texts", F.regexp_extract_all(balanced, F.lit(RECORD_PATTERN), 0))
+        .select("*", F.posexplode("texts").alias("part", "text"))
+        .withColumns(
+            {
+                "continues": F.col("open_before") & (F.col("part") == 0),
+                "open": F.col("open_after") & (F.col("part") == F.size("texts") - 1),
+            }
+        )
+        .withColumn("started", F.count_if(~F.col("continues")).over(starts_so_far))
+        .select(*split, "position", "started", "text", "continues", "open", "ends_open")
+    )
+    split_records = parts.groupBy(*split).agg(F.max("started").alias("own"))
+    earlier = split_records.select(*split, (F.sum("own").over(splits_so_far) - F.col("own")).alias("earlier_records"))
+    return parts.join(materialize(earlier), split).select(
+        "file_name",
+        (F.col("earlier_records") + F.col("started") - 1).alias("record_no"),
+        F.struct("split", "position").alias("order"),
+        "text",
+        "continues",
+        "open",
+        "ends_open",
+    )
+
+
+def parse_files(parts: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judge files, each wholly, and read the sound ones by their own headers.
+
+    ``files`` has ``file_name``, ``field_delimiter`` and comma-separated ``source_columns``. The first result adds
+    ``missing_columns``, the ``problem`` (``header``, ``quoting`` or null) and the ``record_no`` of the first fault. The
+    second has ``file_name``, ``record_no``, ``requested`` and ``line_values``, in the order of the requested columns.
+    Short records are filled with nulls, and fields beyond the header's are ignored.
+    """
+    text, delimiter = F.col("text"), F.col("field_delimiter")
+    fields = split_fields(text, delimiter, F.col("field_pattern"))
+    delimiters = materialize(files.select("file_name", delimiter, field_pattern(delimiter).alias("field_pattern")))
+    is_broken = text.contains('"') & ~covers_line(fields, text, delimiter)
+    faults = materialize(
+        lookup_join(parts, delimiters, ["file_name"])
+        .groupBy("file_name")
+        .agg(
+            F.least(
+                F.min(F.when(is_broken, F.col("record_no"))), F.max(F.when(F.col("ends_open"), F.col("record_no")))
+            ).alias("fault")
+        )
+    )
+
+    # Parts are put together only up to the first fault, so an unclosed quote never gathers the rest of its file.
+    before_fault = F.col("fault").isNull() | (F.col("record_no") < F.col("fault"))
+    sound = lookup_join(parts, faults, ["file_name"]).where(before_fault)
+    is_whole, added = ~F.col("continues") & ~F.col("open"), [F.col(name).cast("int") for name in ("continues", "open")]
+    piece = F.struct("order", F.substring(text, added[0] + 1, F.length(text) - added[0] - added[1]).alias("text"))
+    joined = (
+        sound.where(~is_whole)
+        .groupBy("file_name", "record_no")
+        .agg(F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("text"))
+    )
+    records = sound.where(is_whole).select("file_name", "record_no", "text").unionAll(joined)
+
+    header_lines = records.where(F.col("record_no") == 0).select("file_name", text.alias("header_line"))
+    problem = F.when(~F.coalesce("accepted", F.lit(False)), "header").when(F.col("fault").isNotNull(), "quoting")
+    verdicts = materialize(
+        inspect_headers(files.join(header_lines, "file_name", "left"))
+        .join(faults, "file_name", "left")
+        .withColumns({"problem": problem, "record_no": F.when(problem == "header", 0).otherwise(F.col("fault"))})
+    )
+    layouts = verdicts.where(F.col("problem").isNull()).select(
+        "file_name", delimiter, "field_pattern", "requested", "positions"
+    )
+    picked = F.transform("positions", lambda position: F.get("fields", position))
+    values = (
+        lookup_join(records.where(F.col("record_no") > 0), layouts, ["file_name"])
+        .withColumn("fields", F.explode(F.array(fields)))
+        .select("file_name", "record_no", "requested", F.transform(picked, unquote).alias("line_values"))
+    )
+    return verdicts.select(*files.columns, "missing_columns", "problem", "record_no"), values
+
+
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str], delimiter: str = ",") -> DataFrame:
+    """The named columns of a CSV file or a folder of them; empty fields are null.
+
+    A missing file or column is an error, and so is broken quoting, which is reported with its file and record.
+    """
+    columns, parts = list(dict.fromkeys(columns)), record_parts(spark, path)
+    names = parts.select("file_name").distinct()
+    files = names.withColumns({"field_delimiter": F.lit(delimiter), "source_columns": F.lit(",".join(columns))})
+    verdicts, values = parse_files(parts, materialize(files))
+    worst = verdicts.orderBy(F.col("problem").asc_nulls_last(), "file_name").first()
+    if worst is None or worst.problem == "header":
+        name, missing = (path, columns) if worst is None else (worst.file_name, worst.missing_columns)
+        raise ValueError(f"{name} lacks the columns: {', '.join(sorted(missing))}")
+    if worst.problem:
+        raise ValueError(f"record {worst.record_no} of {worst.file_name} has broken quoting")
+    return values.select(F.explode(F.array("line_values")).alias("line_values")).select(
+        *[F.nullif(F.get("line_values", at), F.lit("")).alias(name) for at, name in enumerate(columns)]
+    )
+
+
+def read_persons(spark: SparkSession, path: str) -> DataFrame:
     """The eleven raw person columns of a CSV input; other columns are ignored."""
-    return spread_scan(read_csv(spark, path, PERSON_COLUMNS, multiline=multiline))
+    return spread_scan(materialize(read_csv(spark, path, PERSON_COLUMNS)))
 
 
-def read_labels(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_labels(spark: SparkSession, path: str) -> DataFrame:
     """The labelled pairs of a CSV input, with null tokens turned into nulls."""
-    return null_tokens_to_null(read_csv(spark, path, LABEL_COLUMNS, multiline=multiline), LABEL_COLUMNS)
+    return null_tokens_to_null(read_csv(spark, path, LABEL_COLUMNS), LABEL_COLUMNS)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

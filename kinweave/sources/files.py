@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,14 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_start(self, uri: str, count: int) -> bytes:
+        """Up to ``count`` bytes from the start of a file."""
+        stream = self._fs.open(self._path(unquote(uri)))
+        try:
+            return bytes(stream.readNBytes(count))
+        finally:
+            stream.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
         draft = self._path(f"{path}.draft")
@@ -46,9 +55,9 @@ class FileSystem:
         if not self._fs.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 
-    def remove(self, folder: str) -> None:
-        """Remove a scratch folder that this run made, with its content."""
-        self._fs.delete(self._path(folder), True)
+    def remove(self, path: str) -> None:
+        """Remove a scratch or staging file or folder that this run made."""
+        self._fs.delete(self._path(path), True)
 
 
 def require_path(spark: SparkSession, path: str) -> None:

@@ -1,9 +1,8 @@
-"""A folder of named tables that are replaced atomically.
+"""A folder of named tables.
 
-Every write goes to a new folder ``<root>/<table>/<number>-<id>`` and counts once its manifest, which is written last,
-is there. A stopped write is therefore never seen, a table can be rewritten from itself, and nothing is overwritten
-or removed. For a replaced table the number is its version and the highest one is current. For an appended table the
-number is a batch and the table is all of them; writing a batch again adds no rows.
+A *replaced* table lies at ``<root>/<table>`` and holds only its current rows, so any tool can read it there. It is
+written with Spark's overwrite mode and counts once its manifest, which is written last, is there. An *appended* table
+has a numbered subfolder with a manifest for each batch; writing a batch again adds no rows.
 """
 
 import hashlib
@@ -18,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kinweave.distributed.concurrency import run_concurrently
+from kinweave.distributed.scratch import materialize
 from kinweave.sources.csv_files import CSV_OPTIONS
 from kinweave.sources.files import FileSystem, escape_glob
 
 MANIFEST = "_manifest.json"
-WRITE_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+STAGING = "_staging"
+WRITE_OPTIONS = {"csv": CSV_OPTIONS}
 # Spark reads a quoted empty text back as null unless null has another spelling.
-READ_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "nullValue": "<no value>"}}
+READ_OPTIONS = {"csv": {**CSV_OPTIONS, "nullValue": "<no value>"}}
 
 logger = logging.getLogger(__name__)
 
@@ -42,36 +43,61 @@ class Namespace:
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
 
-    def replace(self, name: str, rows: DataFrame, **options: Any) -> DataFrame:
-        """Make the rows the table's current version and return them as stored. The options are those of ``append``."""
-        return self.append(name, self.next_number(name), rows, **options)
-
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """Replace several independent tables at the same time, each on its own, and return them as stored."""
-        return run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
-
-    def append(
+    def replace(
         self,
         name: str,
-        batch: int,
         rows: DataFrame,
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
+        staged: bool = True,
     ) -> DataFrame:
-        """Store the rows as one numbered batch of the table and return them as stored. ``notes`` go in the manifest."""
-        manifest = {"format": file_format, "schema": rows.schema.jsonValue(), "notes": notes}
-        writer = rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).partitionBy(*partition_by)
-        return self._load([self.publish(name, batch, writer.save, manifest)], manifest)
-
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """One version or batch of a table, by default the last."""
-        folder = self.location(name, version)
+        """Make the rows the table's only content and return them as stored. ``notes`` go in the manifest.
+
+        An existing table is replaced by way of a staged copy, which readers use until the table is whole again. So it
+        stays readable if the job stops, and the rows may come from the table itself. Results that can be made again
+        save that second write with ``staged=False``. A folder that holds files of another origin is refused.
+        """
+        folder, staging = f"{self.root}/{name}", f"{self.root}/{STAGING}/{name}"
+        manifest = {
+            "format": file_format,
+            "schema": rows.schema.jsonValue(),
+            "partition_by": list(partition_by),
+            "notes": notes,
+            "revision": uuid4().hex,
+        }
+        if self._is_finished(staging):
+            rows = materialize(rows)
+            self._overwrite(folder, self._load([staging], self.manifest(staging)), self.manifest(staging))
+        if self._files.exists(staging) or (staged and self._is_finished(folder)):
+            self._refuse_foreign_files(folder)
+            self._overwrite(staging, rows, manifest)
+            self._overwrite(folder, self._load([staging], manifest), manifest)
+            self._files.remove(f"{staging}/{MANIFEST}")
+            self._files.remove(staging)
+        else:
+            self._overwrite(folder, rows, manifest)
+        logger.info("stored %s in %s", name, folder)
+        return self._load([folder], manifest)
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Replace several independent results at the same time, each on its own, and return them as stored."""
+        return run_concurrently(self.spark, lambda name: self.replace(name, tables[name], staged=False), tables)
+
+    def append(self, name: str, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store the rows as one numbered batch of the table and return them as stored."""
+        manifest = {"format": "parquet", "schema": rows.schema.jsonValue()}
+        writer = rows.write.partitionBy(*partition_by)
+        return self._load([self.publish(name, batch, writer.parquet, manifest)], manifest)
+
+    def read(self, name: str, batch: int | None = None) -> DataFrame:
+        """A replaced table, or one batch of an appended table, by default the last."""
+        folder = self.location(name, batch)
         return self._load([folder], self.manifest(folder))
 
     def read_in_parts(self, name: str, parts: int) -> list[DataFrame]:
-        """The current version of an unpartitioned table as at most ``parts`` groups of files, the same every time."""
+        """An unpartitioned table as at most ``parts`` groups of files, the same every time."""
         folder = self.location(name)
         files, manifest = list(self._files.glob_descending(f"{escape_glob(folder)}/part-*")), self.manifest(folder)
         return [self._load(files[part::parts], manifest) for part in range(min(parts, len(files)))]
@@ -83,35 +109,40 @@ class Namespace:
         return self._load([finished[batch] for batch in (finished if batches is None else batches)], manifest)
 
     def exists(self, name: str) -> bool:
-        """Whether any write of the table has finished."""
-        return any(self._newest_first(name))
+        """Whether the table is there whole, or any batch of it."""
+        return self._replaced_folder(name) is not None or any(self._newest_first(name))
+
+    def revision(self, name: str) -> str:
+        """A name for the content of a replaced table that changes whenever it is replaced."""
+        return self.manifest(self.location(name))["revision"]
 
-    def version(self, name: str, at_most: int | None = None) -> int:
-        """The number of a table's current version, or of its last one up to some number."""
+    def notes(self, name: str) -> dict[str, Any]:
+        """What was noted when a table was last replaced; nothing if it is not there."""
+        return (self.exists(name) and self.manifest(self.location(name)).get("notes")) or {}
+
+    def last_batch(self, name: str, at_most: int | None = None) -> int:
+        """The number of a table's last finished batch, or of its last one up to some number."""
         return self._last(name, at_most)[0]
 
     def next_number(self, name: str) -> int:
-        """The number that follows the last finished version or batch."""
+        """The number that follows the last finished batch."""
         return next((number + 1 for number, _ in self._newest_first(name)), 0)
 
-    def location(self, name: str, version: int | None = None) -> str:
-        """The folder of a version of a table, by default the current one."""
-        number, folder = self._last(name, version)
-        if version not in (None, number):
-            raise FileNotFoundError(f"version {version} of {name} is not in {self.root}")
+    def location(self, name: str, batch: int | None = None) -> str:
+        """The folder of a replaced table, or of one batch of an appended table, by default the last."""
+        if batch is None and (folder := self._replaced_folder(name)):
+            return folder
+        number, folder = self._last(name, batch)
+        if batch not in (None, number):
+            raise FileNotFoundError(f"batch {batch} of {name} is not in {self.root}")
         return folder
 
     def finished(self, name: str, since: int = 0) -> dict[int, str]:
-        """The folder of every finished version or batch from some number on, by number."""
+        """The folder of every finished batch from some number on, by number."""
         return dict(sorted(takewhile(lambda entry: entry[0] >= since, self._newest_first(name))))
 
-    def superseded(self, name: str) -> list[str]:
-        """The folders of a replaced table that are not current, for a retention policy to clear between runs."""
-        current = self.location(name)
-        return [folder for folder in self._folders(name) if folder != current]
-
     def publish(self, name: str, number: int, write: Callable[[str], object], manifest: dict[str, Any]) -> str:
-        """Let ``write`` fill a new folder, then mark the folder as finished and return it."""
+        """Let ``write`` fill the folder of a new batch, then mark the folder as finished and return it."""
         folder = f"{self.root}/{name}/{number:08d}-{uuid4().hex[:12]}"
         write(folder)
         self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(manifest))
@@ -119,16 +150,31 @@ class Namespace:
         return folder
 
     def manifest(self, folder: str) -> dict[str, Any]:
-        """What was recorded when a folder was published."""
+        """What was recorded when a folder was finished."""
         return json.loads(self._files.read_text(f"{folder}/{MANIFEST}"))
 
-    def _folders(self, name: str) -> Iterator[str]:
-        return self._files.glob_descending(f"{escape_glob(f'{self.root}/{name}')}/*")
+    def _is_finished(self, folder: str) -> bool:
+        return self._files.exists(f"{folder}/{MANIFEST}")
+
+    def _replaced_folder(self, name: str) -> str | None:
+        return next(filter(self._is_finished, (f"{self.root}/{STAGING}/{name}", f"{self.root}/{name}")), None)
+
+    def _overwrite(self, folder: str, rows: DataFrame, manifest: dict[str, Any]) -> None:
+        self._refuse_foreign_files(folder)
+        writer = rows.write.format(manifest["format"]).options(**WRITE_OPTIONS.get(manifest["format"], {}))
+        writer.partitionBy(*manifest["partition_by"]).save(folder, mode="overwrite", partitionOverwriteMode="static")
+        self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(manifest))
+
+    def _refuse_foreign_files(self, folder: str) -> None:
+        for path in self._files.glob_descending(f"{escape_glob(folder)}/*"):
+            entry = path.rpartition("/")[2]
+            if not (entry.startswith(("part-", "_SUCCESS", "_temporary", MANIFEST, ".")) or "=" in entry):
+                raise FileExistsError(f"{path} is not part of a stored table and would be lost")
 
     def _newest_first(self, name: str) -> Iterator[tuple[int, str]]:
         """Lazy, so that finding the recent batches of a long-running stream does not visit the old ones."""
-        for folder in self._folders(name):
-            if self._files.exists(f"{folder}/{MANIFEST}"):
+        for folder in self._files.glob_descending(f"{escape_glob(f'{self.root}/{name}')}/[0-9]*"):
+            if self._is_finished(folder):
                 yield int(folder.rpartition("/")[2].partition("-")[0]), folder
 
     def _last(self, name: str, at_most: int | None) -> tuple[int, str]:
@@ -138,5 +184,5 @@ class Namespace:
         raise FileNotFoundError(f"{name} has not been stored in {self.root}")
 
     def _load(self, folders: Sequence[str], manifest: dict[str, Any]) -> DataFrame:
-        reader = self.spark.read.format(manifest["format"]).options(**READ_OPTIONS[manifest["format"]])
+        reader = self.spark.read.format(manifest["format"]).options(**READ_OPTIONS.get(manifest["format"], {}))
         return reader.schema(StructType.fromJson(manifest["schema"])).load([escape_glob(path) for path in folders])

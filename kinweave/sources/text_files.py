@@ -5,15 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinweave.distributed.ordering import with_row_number, with_running_sums
+from kinweave.distributed.ordering import with_row_number
 from kinweave.distributed.scratch import materialize
-from kinweave.functions.delimited import covers_line, field_pattern, split_fields
 from kinweave.sources.files import require_path
 
-MAX_RECORD_LINES = 1_000
 
-
-def numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_id``, ``file_name``, ``line_no`` (from 1) and ``line_text`` of every line under ``path``.
 
     Large files are read in splits. A line's number is its place in its split plus the lines of the file's earlier
@@ -21,7 +18,7 @@ def numbered_lines(spark: SparkSession, path: str, line_end: str | None = None)
     """
     require_path(spark, path)
     text = materialize(
-        spark.read.text(path, lineSep=line_end).selectExpr(
+        spark.read.text(path).selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS split",
             "monotonically_increasing_id() AS position",
@@ -53,36 +50,3 @@ def scan_delimited_files(
         F.lit(",".join(columns)).alias("source_columns"),
     )
     return materialize(files), lines.where("line_no > 1").drop("file_name")
-
-
-def csv_record_texts(spark: SparkSession, path: str, delimiter: str) -> DataFrame | None:
-    """The ``text`` of every record after the header in CSV files whose quoted values may span lines.
-
-    A line with an odd number of quotes opens or closes such a record, so these rare lines are ranked and paired, and
-    only the lines between them are put together. The result is ``None`` where that cannot be trusted: the files have
-    different headers, or a stray quote leaves a span unpaired, overlong or badly quoted.
-    """
-    lines = numbered_lines(spark, path, line_end="\n")
-    odd_lines = lines.where("""(length(line_text) - length(replace(line_text, '"'))) % 2 = 1""")
-    marks = odd_lines.selectExpr("file_id", "line_no", "1 AS odd")
-    ranked = with_running_sums(marks, ["file_id"], ["line_no"], ["odd"])
-    spans = materialize(
-        ranked.groupBy("file_id", F.expr("(running_odd + 1) DIV 2 AS span")).agg(
-            F.expr("min(line_no) AS first_line"), F.expr("max(line_no) AS last_line")
-        )
-    )
-    unusable = spans.where(f"first_line = 1 OR last_line - first_line NOT BETWEEN 1 AND {MAX_RECORD_LINES}")
-    if not unusable.isEmpty() or lines.where("line_no = 1").select("line_text").distinct().count() > 1:
-        return None
-
-    line = ["file_id", "line_no"]
-    spanned = spans.selectExpr("file_id", "span", "explode(sequence(first_line, last_line)) AS line_no")
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    without_line_end = F.regexp_replace("line_text", r"\r\z", "").alias("text")
-    joined = lines.join(spanned, line).groupBy("file_id", "span").agg(F.array_join(pieces, "\n").alias("line_text"))
-    long_records = materialize(joined.select(without_line_end))
-    text, mark = F.col("text"), F.lit(delimiter)
-    if not long_records.where(~covers_line(split_fields(text, mark, field_pattern(mark)), text, mark)).isEmpty():
-        return None
-    single_lines = lines.where("line_no > 1").join(spanned, line, "left_anti").select(without_line_end)
-    return single_lines.where("text <> ''").unionAll(long_records)

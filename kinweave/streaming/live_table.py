@@ -57,7 +57,7 @@ class LiveTable:
         return latest_rows(wanted, self.key, self.order_by)
 
     def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame]:
-        start = self.namespace.version(self._snapshots, at_most=before)
+        start = self.namespace.last_batch(self._snapshots, at_most=before)
         snapshot = self.namespace.read(self._snapshots, start)
         batches = [batch for batch in self.namespace.finished(self._updates, start) if before is None or batch < before]
         return snapshot, self.namespace.read_batches(self._updates, batches) if batches else snapshot.limit(0)

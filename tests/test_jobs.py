@@ -3,11 +3,13 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from kinweave.plans import compare, predict, tables, train, update
 from kinweave.plans.compare_batches import compare_in_batches
+from kinweave.plans.exchange import export_tables
 from kinweave.plans.load import LoadReport, load_records
 from kinweave.plans.tenants import compare_tenant_records, read_tenant_pairs
 from kinweave.schemas import PAIR_COLUMNS, PERSON_COLUMNS, RAW_RECORD_SCHEMA, RECORD_SCHEMA
@@ -65,10 +67,15 @@ def stored_records(namespace) -> list[dict]:
     return [row.asDict() for row in namespace.read(tables.RECORDS).collect()]
 
 
-def train_households(spark, namespace, relationships, **options):
-    persons, labels = households(40)
+def rows_on_disk(namespace, table: str):
+    """All that any file of a table holds, current or not."""
+    return namespace.spark.read.parquet(*map(str, Path(namespace.root).rglob(f"{table}/**/*.parquet")))
+
+
+def train_households(spark, namespace, relationships, forests=SMALL_FORESTS, count=40, **options):
+    persons, labels = households(count)
     inputs = frame(spark, persons, RAW_RECORD_SCHEMA), labels_frame(spark, labels)
-    return train.train(*inputs, namespace, namespace, relationships, SETTINGS, SMALL_FORESTS, **options)
+    return train.train(*inputs, namespace, namespace, relationships, SETTINGS, forests, **options)
 
 
 def test_load_reports_every_row(tmp_path, namespace):
@@ -86,6 +93,7 @@ def test_a_comparison_replaces_everything_of_the_one_before(loaded):
 
     assert compare.compare_records(loaded, SETTINGS) == compare.CompareReport(120, "exhaustive", 120 * 119 // 2)
     assert loaded.read(tables.RECORD_BLOCKS).count() == loaded.read(tables.BLOCK_SIZES).count() == 0
+    assert rows_on_disk(loaded, tables.PAIRS).count() == 120 * 119 // 2
 
 
 def test_rekeying_replaces_only_its_range(spark, namespace):
@@ -121,6 +129,39 @@ def test_batches_resume_and_pages_follow_the_key_order(loaded):
     assert list(map(tuple, page.collect())) == sorted(BLOCKED_PAIRS)[100:200]
 
 
+def test_a_restart_on_a_later_day_skips_finished_batches(loaded):
+    compare_in_batches(loaded, NARROW_WINDOWS, max_batches=2, keep_first_date=True)
+    later = replace(NARROW_WINDOWS, as_of=date(2060, 1, 1))
+    assert [report.batch for report in compare_in_batches(loaded, later, keep_first_date=True)] == ["N"]
+    assert bag(loaded.read(tables.PAIRS).select(*PAIR_COLUMNS)) == BLOCKED_PAIRS
+
+
+def test_erased_persons_are_in_no_file(spark, loaded):
+    compare.compare_records(loaded, NARROW_WINDOWS)
+    loaded.replace(tables.LABELS, labels_frame(spark, [(IDS[0], IDS[0], "twins"), (None, IDS[5], "mother")]))
+    ids = frame(spark, [(IDS[0],), (IDS[0],), ("absent",), (None,)], "id string")
+    naming = sum(IDS[0] in pair[:2] for pair in BLOCKED_PAIRS)
+    removed = {report.table: report.rows_removed for report in update.erase_persons(loaded, ids)}
+    entries = len(brute_force.block_entries(CROWD[0]))
+    assert removed == {tables.RECORDS: 1, tables.LABELS: 1, tables.RECORD_BLOCKS: entries, tables.PAIRS: naming}
+    assert bag(loaded.read(tables.ERASED_PERSONS)) == Counter([(IDS[0], 1, 1, entries, naming), ("absent", 0, 0, 0, 0)])
+    assert bag(rows_on_disk(loaded, tables.PAIRS)) == Counter(pair for pair in BLOCKED_PAIRS if IDS[0] not in pair[:2])
+    assert {row.id for row in rows_on_disk(loaded, tables.RECORDS).collect()} == set(IDS[1:])
+    assert not any(report.rows_removed for report in update.erase_persons(loaded, ids))
+    update.refresh_pairs(loaded)
+    assert bag(loaded.read(tables.PAIRS)) == Counter(brute_force.blocked_pairs(CROWD[1:], NARROW_WINDOWS))
+
+
+def test_an_export_replaces_the_one_before_and_nothing_else(spark, loaded, tmp_path):
+    note = tmp_path / "export" / "note.txt"
+    export_tables(loaded, [tables.RECORDS], str(note.parent))
+    note.write_text("keep")
+    loaded.replace(tables.RECORDS, records_frame(spark, CROWD[:3]))
+    assert export_tables(loaded, [tables.RECORDS], str(note.parent)) == {tables.RECORDS: 3}
+    assert bag(spark.read.parquet(f"{note.parent}/records")) == bag(records_frame(spark, CROWD[:3]))
+    assert note.read_text() == "keep"
+
+
 def test_tenants_are_compared_and_rerun_on_their_own(spark, namespace):
     def run(data_sets, tenants=None):
         rows = [{"tenant": name, **record} for name, records in data_sets.items() for record in records]
@@ -155,7 +196,7 @@ def test_upsert_applies_the_latest_valid_change_once(spark, loaded):
 
 
 def test_updated_pairs_equal_a_full_comparison_even_after_a_stop(spark, loaded, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     compare.compare_records(loaded, NARROW_WINDOWS)
@@ -203,6 +244,31 @@ def test_a_resumed_training_keeps_finished_models(spark, trained):
     assert report.models[1] == trained[1].models[0]
 
 
+def test_a_resumed_training_learns_again_from_other_data_or_settings(spark, namespace):
+    more_trees = {"sibling": replace(SMALL_FORESTS["sibling"], trees=13)}
+    locations = set()
+    for options in ({"count": 8}, {"count": 9}, {"count": 9, "forests": more_trees}):
+        train_households(spark, namespace, ["sibling"], resume=True, **options)
+        locations.add(namespace.location(model_name("sibling")))
+    assert len(locations) == 3
+
+
+def test_training_learns_from_exactly_the_labelled_pairs_and_can_hold_out_families(spark, namespace):
+    train_households(spark, namespace, ["sibling"], by_family=True)
+    persons, labels = households(40)
+    siblings = {(a, b) for a, b, kind in labels if kind == "sibling"}
+    pairs = {(a["id"], b["id"]) for a in persons for b in persons if a["id"] < b["id"]} | siblings
+    examples = namespace.read(tables.SCORED_EXAMPLES).collect()
+    assert Counter((row.from_id, row.to_id, row.label) for row in examples) == Counter(
+        (*pair, int(pair in siblings)) for pair in pairs
+    )
+    sides = {side: [row for row in examples if row.subset == side] for side in ("train", "test")}
+    assert not {row.from_id for row in sides["train"]} & {row.from_id for row in sides["test"]}
+    for rows in sides.values():
+        share = sum(row.weight * row.label for row in rows) / sum(row.weight for row in rows)
+        assert share == pytest.approx(len(siblings) / len(pairs))
+
+
 def test_bad_requests_fail_before_any_work(spark, namespace, tmp_path):
     persons = str(tmp_path / "persons")
     write_csv(frame(spark, [person("1")], RAW_RECORD_SCHEMA), persons)
@@ -222,8 +288,11 @@ def test_predictions_for_new_persons_in_one_go_and_in_chunks(spark, trained, nam
     assert (report.scores[0].pairs_scored, report.scores[0].pairs_predicted) == (45 * 44 // 2, 15)
     assert {row[:2] for row in written if row[2]} == {(a, b) for a, b, kind in labels if kind == "sibling" and a < b}
 
+    revision = namespace.revision("predictions_sibling")
     assert predict.score_in_chunks(namespace, models, namespace, "sibling", chunks=3, max_chunks=2) is None
-    assert namespace.location("predictions_sibling") == report.scores[0].location
+    assert namespace.revision("predictions_sibling") == revision
     resumed = predict.score_in_chunks(namespace, models, namespace, "sibling", chunks=3, max_chunks=1)
-    assert resumed.location != report.scores[0].location
+    assert namespace.revision("predictions_sibling") != revision
+    assert resumed.location == report.scores[0].location == f"{namespace.root}/predictions_sibling"
     assert bag(namespace.read("predictions_sibling")) == written
+    assert spark.read.options(header=True, recursiveFileLookup=True).csv(resumed.location).count() == written.total()

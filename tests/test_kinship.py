@@ -1,7 +1,11 @@
 """Label checks, derived kin, duplicates, households and family trees on small made-up families."""
 
+import random
 from collections import Counter
 from datetime import date
+from functools import cache
+
+import pytest
 
 from kinweave.operators import grouping, kinship
 from kinweave.operators.labels import label_conflicts, validate_labels
@@ -183,3 +187,33 @@ def test_siblings_without_known_parents_form_a_sibship(spark):
     trees = pedigree(spark, map(person, "abcd"), [*links, ("b", "partner", "d", 0.9)])
     assert [(trees[name].sibship_id, trees[name].family_id) for name in "abcd"] == [("a", "a"), *[("b", "b")] * 3]
     assert not any(row.partner_id for row in trees.values())
+
+
+def test_kinship_coefficients_follow_their_recursive_definition(spark):
+    # Six generations of a made-up population so small that nearly everybody is inbred.
+    chance = random.Random(1)
+    names = [f"{generation}{sex}{number}" for generation in range(6) for sex in "fm" for number in range(2)]
+    parents = {
+        (name, kind): f"{chance.randrange(max(int(name[0]) - 2, 0), int(name[0]))}{sex}{chance.randrange(2)}"
+        for name in names[4:]
+        for kind, sex in (("mother", "f"), ("father", "m"))
+        if chance.random() < 0.9
+    }
+    labels = [(parent, child, kind) for (child, kind), parent in parents.items()] * 2
+    labels += [("5f0", "0f0", "mother"), ("0f0", "rival", "mother"), ("0f1", "rival", "mother")]
+    labels += [("0m0", "both", "mother"), ("0m0", "both", "father"), ("0m0", "undated", "father")]
+    records = [person(name, dob=date(1900 + 20 * int(name[0]), 1, 1)) for name in names]
+    records += [person(name, dob=date(2000, 1, 1)) for name in ("rival", "both")] + [person("undated", dob=None)]
+
+    @cache
+    def coefficient(a: str | None, b: str | None) -> float:
+        if a is None or b is None:
+            return 0.0
+        mother, father = (parents.get((max(a, b), kind)) for kind in ("mother", "father"))
+        if a == b:
+            return (1 + coefficient(mother, father)) / 2
+        return (coefficient(mother, min(a, b)) + coefficient(father, min(a, b))) / 2
+
+    found = kinship.kinship_coefficients(records_frame(spark, records), labels_frame(spark, labels)).collect()
+    expected = {(a, b): coefficient(a, b) for a in names for b in names if a < b and coefficient(a, b)}
+    assert {(row.first_id, row.second_id): row.coefficient for row in found} == pytest.approx(expected)

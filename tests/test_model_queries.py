@@ -113,6 +113,8 @@ def test_family_split(spark, small_dir):
     assert dict(rows[rows.label == 1].subset.value_counts(normalize=True)) == pytest.approx(
         {"train": 0.7, "test": 0.3}, abs=0.1
     )
+    for side in (rows[rows.subset == "train"], rows[rows.subset == "test"]):
+        assert (side.label * side.weight).sum() / side.weight.sum() == pytest.approx(rows.label.mean())
 
 
 def test_train_job(spark, small_dir):

@@ -6,15 +6,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinweave.distributed import skew
 from kinweave.operators.extracts import parse_extracts
 from kinweave.plans import tables
+from kinweave.plans.load import ImportReport, import_files
 from kinweave.plans.normalize_files import normalize_multiline_csv, normalize_path, validate_files
-from kinweave.sources import csv_files
 from kinweave.sources.csv_files import read_csv, read_labels, read_persons, write_csv
 from kinweave.sources.namespace import Namespace
-from kinweave.sources.text_files import csv_record_texts, scan_delimited_files
+from kinweave.sources.text_files import scan_delimited_files
 from tests.builders import bag, frame
 
 FILE_SCHEMA = "file_id bigint, file_name string, field_delimiter string, header_line string, source_columns string"
@@ -22,27 +23,52 @@ LINE_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
 
 def csv_rows(location: str) -> list[dict]:
-    paths = sorted(Path(location.removeprefix("file:")).rglob("*.csv"))
+    paths = sorted(Path(location.removeprefix("file:")).rglob("part-*"))
     return [row for path in paths for row in csv.DictReader(path.read_text().splitlines(keepends=True))]
 
 
-def test_a_table_can_be_replaced_from_itself(spark, namespace):
+def test_a_table_can_be_replaced_from_itself_and_leaves_no_old_rows(spark, namespace):
     namespace.replace("numbers", spark.range(3))
-    first = namespace.location("numbers")
     namespace.replace("numbers", namespace.read("numbers").where("id > 0"))
     assert bag(namespace.read("numbers")) == Counter([(1,), (2,)])
-    assert namespace.superseded("numbers") == [first]
+    assert bag(spark.read.parquet(*map(str, Path(namespace.root).rglob("*.parquet")))) == Counter([(1,), (2,)])
 
 
 def test_a_stopped_write_is_never_seen(spark, namespace):
-    def stop_after_writing(folder: str) -> None:
-        spark.range(9).write.parquet(folder)
-        raise InterruptedError
-
     namespace.replace("numbers", spark.range(2))
-    with pytest.raises(InterruptedError):
-        namespace.publish("numbers", namespace.next_number("numbers"), stop_after_writing, {})
+    with pytest.raises(Exception, match="is not true"):
+        namespace.replace("numbers", spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
     assert namespace.read("numbers").count() == 2
+    namespace.replace("numbers", spark.range(4), staged=False)
+    assert spark.read.parquet(*map(str, Path(namespace.root).rglob("*.parquet"))).count() == 4
+
+
+def test_a_table_stays_readable_if_its_replacement_stops_half_way(spark, namespace, monkeypatch):
+    overwrite = Namespace._overwrite
+
+    def stop_in_the_table(self, folder, rows, manifest):
+        if folder == f"{namespace.root}/numbers":
+            rows = rows.where(F.assert_true(F.col("id") < 0).isNull())
+        overwrite(self, folder, rows, manifest)
+
+    namespace.replace("numbers", spark.range(2))
+    with monkeypatch.context() as stopped, pytest.raises(Exception, match="is not true"):
+        stopped.setattr(Namespace, "_overwrite", stop_in_the_table)
+        namespace.replace("numbers", spark.range(5))
+    namespace.replace("numbers", namespace.read("numbers").where("id > 1"))
+    assert bag(spark.read.parquet(*map(str, Path(namespace.root).rglob("*.parquet")))) == Counter([(2,), (3,), (4,)])
+
+
+def test_files_of_another_origin_are_never_replaced(spark, namespace):
+    beside, inside = Path(namespace.root, "readme.txt"), Path(namespace.root, "other", "readme.txt")
+    inside.parent.mkdir(parents=True)
+    for path in (beside, inside):
+        path.write_text("keep")
+    for count in (1, 2):
+        namespace.replace("numbers", spark.range(count))
+    with pytest.raises(FileExistsError, match="readme.txt"):
+        namespace.replace("other", spark.range(1))
+    assert beside.read_text() == inside.read_text() == "keep"
 
 
 def test_a_repeated_batch_counts_once(spark, namespace):
@@ -68,31 +94,61 @@ def test_an_empty_partitioned_table_under_an_awkward_path(spark, tmp_path):
     assert namespace.read("parts").count() == 0
 
 
-@pytest.mark.parametrize("unsplit_bytes", [1 << 30, 0], ids=["small files", "large files"])
-def test_csv_round_trip_keeps_every_character(spark, tmp_path, monkeypatch, configure, unsplit_bytes):
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_FILE_BYTES", unsplit_bytes)
+def test_csv_round_trip_keeps_every_character(spark, tmp_path, configure):
     texts = [" padded ", 'say "hi"', '"', "a,b", 'a\n\n"\nb', "a\r\nb", "a\rb", "\\", 'x\\"']
     texts += ["#note", "\t", "😀", "\0", None]
     rows, path = frame(spark, [(a, b) for a in texts for b in texts], "a string, b string"), str(tmp_path / "out")
     write_csv(rows.coalesce(2), path)
     configure({"spark.sql.files.maxPartitionBytes": "300"})
-    assert csv_record_texts(spark, path, ",") is not None
     assert bag(read_csv(spark, path, ["a", "b"])) == bag(rows)
 
 
-@pytest.mark.parametrize(
-    "content",
-    ['a,b\r\n1,"x\r\ny"\r\n\r\n2,z\r\n3', 'a,b\n1,5" tall\n2,z\n', 'a,b\n1,5" tall\n2,z\n3,6" tall\n'],
-    ids=["windows line ends", "one stray quote", "two stray quotes"],
-)
-def test_large_files_are_read_like_small_ones(spark, tmp_path, monkeypatch, content):
-    def read() -> Counter:
-        return bag(read_csv(spark, str(tmp_path), ["a", "b"]).selectExpr("a", "replace(b, '\\r')"))
-
-    (tmp_path / "in.csv").write_bytes(content.encode())
-    sequential = read()
-    monkeypatch.setattr(csv_files, "MAX_UNSPLIT_FILE_BYTES", 0)
-    assert read() == sequential
+LINE_END_CASES = {
+    "id,a\r1,x\r2,y\r": [("1", "x"), ("2", "y")],
+    "id,a\r\n1,x\n2,y\r\n3,z\n": [("1", "x"), ("2", "y"), ("3", "z")],
+    "id,a\n1,x\r\n2,y\r\n": [("1", "x"), ("2", "y")],
+    '\r\nid,a\r\n1,"x\r\ny"\r\n\r\n2,z\r3': [("1", "x\r\ny"), ("2", "z"), ("3", None)],
+    'a,id\r"\r\r""",1\r"",2,beyond the header': [("1", '\r\r"'), ("2", None)],
+}
+
+
+def test_any_line_end_ends_a_record_outside_quotes_and_is_kept_inside(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8", "spark.sql.files.openCostInBytes": "0"})
+    for number, content in enumerate(LINE_END_CASES):
+        (tmp_path / f"in +{number}.csv").write_bytes(content.encode())
+    expected = list(LINE_END_CASES.values())
+    assert bag(read_csv(spark, str(tmp_path), ["id", "a"])) == Counter(row for rows in expected for row in rows)
+    for number in (1, 4):
+        assert bag(read_csv(spark, str(tmp_path / f"in +{number}.csv"), ["id", "a"])) == Counter(expected[number])
+
+
+@pytest.mark.parametrize("broken", ['3,"never closed', '3,5" tall\n3,6" tall'])
+def test_broken_quoting_is_an_error_that_names_the_record(spark, tmp_path, broken):
+    lines = ["id,a", "1,x", '2,"y\nz"', broken, *(f"{number},x" for number in range(4, 100))]
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    with pytest.raises(ValueError, match="record 3 of .*in.csv has broken quoting"):
+        read_csv(spark, str(tmp_path), ["id", "a"])
+
+
+def test_one_value_may_span_many_lines_and_splits(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    (tmp_path / "in.csv").write_text('id,a\n1,"' + "line\n" * 3000 + '"\n2,x\n')
+    assert bag(read_csv(spark, str(tmp_path), ["id", "a"])) == Counter([("1", "line\n" * 3000), ("2", "x")])
+
+
+def test_delivered_files_are_imported_wholly_or_not_at_all(spark, tmp_path, namespace):
+    contents = ['city;id\r\n"a;\nb";1\rNA;2\n3', 'id;city\n1;a\n2;"b"c\n3;d', "id\n1", '"id;city\n1;a', ""]
+    (tmp_path / "in").mkdir()
+    for number, content in enumerate(contents):
+        (tmp_path / "in" / f"{number}.csv").write_bytes(content.encode())
+    deliveries = frame(spark, [(number, f"{number}.csv", ";", None, "id,city") for number in range(5)], FILE_SCHEMA)
+    assert import_files(str(tmp_path / "in"), deliveries, namespace) == ImportReport(5, 4, 3)
+    assert bag(namespace.read(tables.IMPORTED_RECORDS).select("file_id", "record_no", "id", "city")) == Counter(
+        [(0, 1, "1", "a;\nb"), (0, 2, "2", None), (0, 3, None, "3")]
+    )
+    assert bag(namespace.read(tables.REFUSED_FILES).select("file_id", "problem", "record_no")) == Counter(
+        [(1, "quoting", 2), (2, "header", 0), (3, "header", 0), (4, "header", 0)]
+    )
 
 
 def test_labels_are_read_by_name_as_text(spark, tmp_path):
