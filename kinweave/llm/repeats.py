@@ -10,10 +10,11 @@ windows (strings of the least length that counts) always fall into the same grou
 3. Identical passages collapse. Each home gets a suffix array, in which equal windows are neighbours and are compared
    byte by byte. A home that is too large is dealt again by longer anchors, at last by whole windows.
 
-Fingerprints only decide where a window goes, so their collisions cost time and never change the result. The suffix
-array is built by the linear grouping algorithm of Baier (2016).
+Fingerprints only decide which windows are sorted together, so their collisions cost time and never change the result.
+The suffix array is built by the linear grouping algorithm of Baier (2016).
 """
 
+import gc
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -111,20 +112,25 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
 
+def _fingerprints(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit fingerprint of the ``length`` bytes at every position."""
+    words = _eight_bytes(data) * _ODD_MULTIPLIER
+    words ^= words >> np.uint64(32)
+    prints = np.zeros(len(data) - length + 1, np.uint64)
+    for offset in (*range(0, length - 8, 8), length - 8):
+        prints += words[offset : offset + len(prints)]
+        prints *= _ODD_MULTIPLIER
+    return prints
+
+
 def _anchor_runs(texts: pa.Array, window: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """The text, first byte, end and anchor of runs of windows with one anchor. Each window lies in exactly one run."""
     data, offsets = _flatten(texts)
     choices, step = window - anchor_bytes + 1, (1 << POSITION_BITS) - window
     positions, starts, anchors = np.arange(1 << POSITION_BITS, dtype=np.uint64), [], []
     for first in range(0, len(data) - window + 1, step):
-        words = _eight_bytes(data[first : first + step + window - 1]) * _ODD_MULTIPLIER
-        words ^= words >> np.uint64(32)
-        count = len(words) + 8 - anchor_bytes
-        prints = np.zeros(count, np.uint64)
-        for offset in (*range(0, anchor_bytes - 8, 8), anchor_bytes - 8):
-            prints += words[offset : offset + count]
-            prints *= _ODD_MULTIPLIER
-        least, covered = prints >> np.uint64(POSITION_BITS) << np.uint64(POSITION_BITS) | positions[:count], 1
+        prints, covered = _fingerprints(data[first : first + step + window - 1], anchor_bytes), 1
+        least = prints >> np.uint64(POSITION_BITS) << np.uint64(POSITION_BITS) | positions[: len(prints)]
         while covered < choices:
             shift = min(covered, choices - covered)
             least, covered = np.minimum(least[:-shift], least[shift:]), covered + shift
@@ -218,8 +224,22 @@ def _search_passages(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The stretches of each passage that are covered by windows which a passage of an earlier document holds too."""
     data, offsets = _flatten(passages["passage"])
     passage_of = np.repeat(np.arange(len(passages)), np.diff(offsets))
-    suffixes = np.array(suffix_array(data.tobytes()))
-    suffixes = suffixes[suffixes + window <= offsets[passage_of[suffixes] + 1]]
+    # Most windows around a shared anchor have no equal. Bytes that lie only in such windows need not be sorted.
+    prints = _fingerprints(data, window)
+    starts = np.flatnonzero(np.arange(len(prints)) + window <= offsets[passage_of[: len(prints)] + 1])
+    _, kind, counts = np.unique(prints[starts], return_inverse=True, return_counts=True)
+    may_repeat = np.zeros(len(data), bool)
+    may_repeat[starts[counts[kind] > 1]] = True
+    opened = may_repeat.cumsum()
+    covered = np.flatnonzero(opened > np.append(np.zeros(window, int), opened[:-window]))
+
+    # The construction makes many small lists and no cycles, so the collector would only slow it down.
+    gc.disable()
+    try:
+        suffixes = covered[suffix_array(data[covered].tobytes())]
+    finally:
+        gc.enable()
+    suffixes = suffixes[may_repeat[suffixes]]
     opens, words = np.arange(len(suffixes)) == 0, _eight_bytes(data)
     for offset in (*range(0, window - 8, 8), window - 8):
         opens[1:] |= np.diff(words[suffixes + offset]) != 0
