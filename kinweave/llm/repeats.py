@@ -30,7 +30,7 @@ from kinweave.session import task_count
 
 POSITION_BITS = 16
 BLOCK_BYTES = 8 << 20
-BUCKET_TEXT_BYTES = 16 << 20
+BUCKET_TEXT_BYTES = 8 << 20
 SUFFIX_ARRAY_BYTES = 1 << 14
 # An anchor with so many runs in one block of text is frequent, and its runs are not sent to one place.
 FREQUENT_RUNS = 8
