@@ -183,7 +183,7 @@ def write_archives(
         .agg(F.max(F.struct("page_id", "record_id")).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    revisits = (
+    revisits = materialize(
         lookup_join(outlines, originals, ["digest"])
         .where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
         .select("record_id", F.col("original.record_id").alias("original"))
@@ -192,7 +192,12 @@ def write_archives(
     total_bytes = outlines.agg(F.sum(F.col("size").cast("long") + RECORD_OVERHEAD_BYTES)).first()[0] or 0
     packages = max(spark.sparkContext.defaultParallelism, -(-total_bytes // package_bytes))
     # The join keeps this partitioning, so pages are shuffled once and a task's pages are the same on every attempt.
-    dealt = records.repartition(packages, "record_id").join(revisits.hint("shuffle_hash"), "record_id", "left")
+    # Were it left to adaptive execution to drop a join with no revisits, the pages would be shuffled a second time.
+    dealt = records.repartition(packages, "record_id")
+    if revisits.isEmpty():
+        dealt = dealt.withColumn("original", F.lit(None).cast("string"))
+    else:
+        dealt = dealt.join(revisits.repartition(packages, "record_id").hint("shuffle_hash"), "record_id", "left")
     write = partial(_write_package, folder=folder.rstrip("/"), captured=(captured or datetime.now(UTC)).astimezone(UTC))
     return materialize(dealt.mapInArrow(write, "path string, records long"))
 
