@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(leaders)
         from_leaders = lookup_join(edges, leaders.toDF("from_id", "a"), ["from_id"])
         edges = materialize(
-            lookup_join(from_leaders, leaders.toDF("to_id", "b"), ["to_id"])
+            lookup_join(from_leaders, leaders.toDF("to_id", "b"), ["to_id"], origin=edges)
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("from_id"), F.greatest("a", "b").alias("to_id"))
             .distinct()

@@ -17,15 +17,16 @@ def with_row_number(rows: DataFrame, order_by: Sequence[str], name: str) -> Data
     """Number all rows from 1 in an order that has no ties."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     ranges = materialize(
-        ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position")
+        ordered.withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
     # One row for each shuffle partition.
     shifts = (
         ranges.groupBy("_range")
-        .agg(F.expr("count(*) AS _rows"), F.expr("max(_position) AS _last"))
-        .selectExpr("_range", "sum(_rows) OVER (ORDER BY _range) - _last AS _shift")
+        .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
+        .select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_last")).alias("_shift"))
     )
-    return ranges.join(F.broadcast(shifts), "_range").selectExpr(*rows.columns, f"_position + _shift AS {name}")
+    number = F.col("_position") + F.col("_shift")
+    return ranges.join(F.broadcast(shifts), "_range").select(*rows.columns, number.alias(name))
 
 
 def with_running_sums(
@@ -35,28 +36,25 @@ def with_running_sums(
 
     Group keys and summed columns must not be null, and the order must have no ties within a group.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*group_by, *order_by).selectExpr("*", "spark_partition_id() AS _range")
-    )
-    piece = ["_range", *group_by]
-    group = f"PARTITION BY {', '.join(group_by)}" if group_by else ""
+    ranges = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id()))
+    piece, group = ["_range", *group_by], Window.partitionBy(*group_by)
     # Only a group that crosses a range boundary has rows elsewhere: at most two for each shuffle partition.
     elsewhere = (
         ranges.groupBy(*piece)
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in columns])
-        .selectExpr(
+        .agg(*[F.sum(name).alias(name) for name in columns])
+        .select(
             *piece,
-            f"count(*) OVER ({group}) AS _pieces",
-            *[f"sum({name}) OVER ({group} ORDER BY _range) - {name} AS _before_{name}" for name in columns],
-            *[f"sum({name}) OVER ({group}) - {name} AS _outside_{name}" for name in columns],
+            F.count("*").over(group).alias("_pieces"),
+            *[(F.sum(name).over(group.orderBy("_range")) - F.col(name)).alias(f"_before_{name}") for name in columns],
+            *[(F.sum(name).over(group) - F.col(name)).alias(f"_outside_{name}") for name in columns],
         )
-        .where("_pieces > 1")
+        .where(F.col("_pieces") > 1)
     )
     in_order = Window.partitionBy(*piece).orderBy(*order_by)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = {}
     for name in columns:
-        sums[f"running_{name}"] = F.sum(name).over(so_far) + F.expr(f"coalesce(_before_{name}, 0)")
-        sums[f"total_{name}"] = F.sum(name).over(whole) + F.expr(f"coalesce(_outside_{name}, 0)")
-    return ranges.join(F.broadcast(elsewhere), piece, "left").withColumns(sums).selectExpr(*rows.columns, *sums)
+        sums[f"running_{name}"] = F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
+        sums[f"total_{name}"] = F.sum(name).over(whole) + F.coalesce(f"_outside_{name}", F.lit(0))
+    return ranges.join(F.broadcast(elsewhere), piece, "left").withColumns(sums).select(*rows.columns, *sums)

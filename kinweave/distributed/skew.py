@@ -49,16 +49,20 @@ def with_group_totals(
     )
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", origin: DataFrame | None = None
+) -> DataFrame:
     """Join rows, of which many may share a key, to a narrow table that has one row for each key.
 
     A table that proves small is broadcast. Otherwise the rows of a hot key are salted and its table row is repeated
     for every salt, which needs no help from adaptive execution. Both sides are read more than once, so they should be
-    stored tables or cheap views of them. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    stored tables or cheap views of them; if ``rows`` come out of another join, name their stored ``origin`` to have the
+    keys counted there. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
-    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_GROUP_ROWS)
+    counted = rows if origin is None else origin
+    large = counted.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_GROUP_ROWS)
     salts = F.least(F.ceil(F.col("_rows") / TILE_ROWS), F.lit(SLICES_PER_TASK * task_count(rows.sparkSession)))
     hot = F.broadcast(heaviest_groups(large, keys, F.col("_rows")).select(*keys, salts.alias("_salts")))
     salt_count = F.coalesce("_salts", F.lit(1))

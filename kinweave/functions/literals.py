@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Value = str | int | float
 
@@ -27,5 +28,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Value]], columns:
 def with_row_for_each(report: DataFrame, key: str, values: Iterable[Value], counts: Sequence[str]) -> DataFrame:
     """Give a report exactly one row for each of the key's values; absent ones get zero ``counts``."""
     keys = literal_table(report.sparkSession, [(value,) for value in values], [key])
-    columns = [f"nvl({name}, 0) AS {name}" if name in counts else name for name in report.columns]
-    return keys.join(report, key, "left").selectExpr(*columns)
+    return keys.join(report, key, "left").select(
+        *[F.coalesce(name, F.lit(0)).alias(name) if name in counts else name for name in report.columns]
+    )

@@ -42,13 +42,14 @@ def comparison_pattern() -> Column:
     """The ``pattern`` of a row that has the 14 feature columns."""
     levels = []
     for (feature, bounds), shift in zip(LEVEL_BOUNDS.items(), _SHIFTS, strict=True):
-        cases = " ".join(f"WHEN {feature} <= {bound}D THEN {level << shift}L" for level, bound in enumerate(bounds))
-        levels.append(f"CASE {cases} ELSE {len(bounds) << shift}L END")
-    return F.expr(f"{' | '.join(levels)} AS pattern")
+        level = F.when(F.col(feature) <= bounds[0], 0)
+        for number, bound in enumerate(bounds[1:], 1):
+            level = level.when(F.col(feature) <= bound, number)
+        levels.append(F.shiftleft(level.otherwise(len(bounds)).cast("long"), shift))
+    return sum(levels).alias("pattern")
 
 
 def pattern_levels() -> Column:
     """The 14 levels of a row's ``pattern``, as an array in the order of ``FEATURES``."""
     fields = zip(_SHIFTS, _BITS, strict=True)
-    levels = (f"double(shiftright(pattern, {shift}) & {2**bits - 1})" for shift, bits in fields)
-    return F.expr(f"array({', '.join(levels)})")
+    return F.array(*[F.shiftright("pattern", shift).bitwiseAND(2**bits - 1).cast("double") for shift, bits in fields])

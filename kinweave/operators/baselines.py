@@ -7,17 +7,17 @@ relationships, and each positive that is a candidate takes one negative away. No
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
 from kinweave.functions.comparison import missing_codes
-from kinweave.functions.literals import literal_table, sql_list
+from kinweave.functions.literals import literal_table
 from kinweave.operators.blocking import place_records
 from kinweave.operators.labels import labelled_records
 from kinweave.operators.metrics import confusion_matrix, tally
 from kinweave.operators.pairs import candidate_pairs, candidate_scores, describe_pairs, is_candidate
-from kinweave.schemas import FEATURES, RELATIONSHIPS
+from kinweave.schemas import FEATURES, PAIR_KEY, RELATIONSHIPS
 from kinweave.settings import ComparisonSettings
 
 MEASURES = ("similarity_score", *FEATURES)
@@ -34,18 +34,18 @@ def measure_tallies(
     placed = materialize(place_records(records, settings))
     needs_features = any(measure in FEATURES for measure in measures)
     candidates = candidate_pairs(placed, settings) if needs_features else candidate_scores(placed, settings)
-    each_measure = f"posexplode(array({', '.join(f'double({name})' for name in measures)})) AS (measure_no, score)"
+    each_measure = F.posexplode(F.array(*[F.col(name).cast("double") for name in measures])).alias("number", "score")
     negatives = (
-        candidates.selectExpr(each_measure)
-        .groupBy("measure_no", "score")
-        .agg(F.expr("count(*) AS negatives"))
-        .selectExpr("*", "0L AS positives", f"explode(array({sql_list(relationships)})) AS relationship")
+        candidates.select(each_measure)
+        .groupBy("number", "score")
+        .agg(F.count("*").alias("negatives"))
+        .withColumns({"positives": F.lit(0), "relationship": F.explode(F.lit(list(relationships)))})
     )
     labelled = labelled_records(placed, labels, relationships).withColumn("is_candidate", is_candidate(settings))
-    positives = describe_pairs(labelled, settings, ["relationship", "is_candidate"]).selectExpr(
-        each_measure, "if(is_candidate, -1L, 0L) AS negatives", "1L AS positives", "relationship"
+    positives = describe_pairs(labelled, settings, ["relationship", "is_candidate"]).select(
+        each_measure, F.when(F.col("is_candidate"), -1).otherwise(0), F.lit(1), "relationship"
     )
-    counted = negatives.unionAll(positives).selectExpr("*", f"array({sql_list(measures)})[measure_no] AS measure")
+    counted = negatives.unionAll(positives).withColumn("measure", F.get(F.lit(list(measures)), "number"))
     groups = literal_table(records.sparkSession, product(relationships, measures), ["relationship", "measure"])
     return tally(counted, groups)
 
@@ -55,32 +55,32 @@ def score_confusion(
 ) -> DataFrame:
     """The confusion matrix of the rule "the score reaches the threshold" for every relationship and threshold."""
     tallies = measure_tallies(records, labels, settings, measures=["similarity_score"])
-    at_each = tallies.selectExpr("*", f"explode(array({sql_list(thresholds)})) AS threshold")
-    return confusion_matrix(at_each, ["relationship", "threshold"], "score >= threshold")
+    at_each = tallies.withColumn("threshold", F.explode(F.lit(list(thresholds))))
+    return confusion_matrix(at_each, ["relationship", "threshold"], F.col("score") >= F.col("threshold"))
 
 
 def class_balance(records: DataFrame, labels: DataFrame, settings: ComparisonSettings) -> DataFrame:
     """Each relationship's positives and negatives, the positives among the candidates, and their reversed copies."""
     placed = materialize(place_records(records, settings))
     # A relationship labels two persons in at most two directions.
-    directions = "count(*) OVER (PARTITION BY relationship, least(from_id, to_id), greatest(from_id, to_id))"
+    directions = F.count("*").over(Window.partitionBy("relationship", F.least(*PAIR_KEY), F.greatest(*PAIR_KEY)))
     positives = (
         labelled_records(placed, labels)
-        .withColumns({"forward": is_candidate(settings), "backward": is_candidate(settings, "reverse")})
-        .selectExpr(
+        .withColumns({"forward": is_candidate(settings).cast("long"), "backward": is_candidate(settings, "reverse")})
+        .select(
             "relationship",
-            "1L AS positives",
-            "-bigint(forward) AS negatives",
-            "bigint(forward) AS candidate_positives",
-            f"bigint(backward AND {directions} = 1) AS reversed_negatives",
+            F.lit(1).alias("positives"),
+            (-F.col("forward")).alias("negatives"),
+            F.col("forward").alias("candidate_positives"),
+            (F.col("backward") & (directions == 1)).cast("long").alias("reversed_negatives"),
         )
     )
     candidates = (
         candidate_scores(placed, settings)
-        .agg(F.expr("count(*) AS pairs"))
-        .selectExpr(f"explode(array({sql_list(RELATIONSHIPS)}))", "0L", "pairs", "0L", "0L")
+        .agg(F.count("*").alias("pairs"))
+        .select(F.explode(F.lit(list(RELATIONSHIPS))), F.lit(0), "pairs", F.lit(0), F.lit(0))
     )
-    totals = [F.expr(f"sum({name}) AS {name}") for name in positives.columns[1:]]
+    totals = [F.sum(name).alias(name) for name in positives.columns[1:]]
     return positives.unionAll(candidates).groupBy("relationship").agg(*totals)
 
 
@@ -88,10 +88,15 @@ def feature_profile(examples: DataFrame) -> DataFrame:
     """For each label and feature, how often it is missing, and the least, greatest and mean of its real values."""
     profiles = []
     for name in FEATURES:
-        real = f"if({name} IN ({sql_list(missing_codes(name))}), NULL, double({name}))"
+        real = F.when(~F.col(name).isin(*missing_codes(name)), F.col(name).cast("double"))
         profiles.append(
-            f"struct('{name}' AS feature, count(*) AS pair_count, count(*) - count({real}) AS missing_count,"
-            f" min({real}) AS min_value, max({real}) AS max_value, avg({real}) AS mean_value)"
+            F.struct(
+                F.lit(name).alias("feature"),
+                F.count("*").alias("pair_count"),
+                F.count_if(real.isNull()).alias("missing_count"),
+                F.min(real).alias("min_value"),
+                F.max(real).alias("max_value"),
+                F.avg(real).alias("mean_value"),
+            )
         )
-    by_label = examples.groupBy("label").agg(F.expr(f"array({', '.join(profiles)}) AS profiles"))
-    return by_label.selectExpr("label", "inline(profiles)")
+    return examples.groupBy("label").agg(F.array(*profiles).alias("profiles")).select("label", F.inline("profiles"))

@@ -6,7 +6,7 @@ Every record has an address block (A) and a name block (N), and one with a birth
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinweave.distributed.ordering import with_running_sums
@@ -15,18 +15,7 @@ from kinweave.functions.phonetic import sound_code
 from kinweave.functions.reuse import built_once
 from kinweave.settings import ComparisonSettings
 
-# The block key and the order within the block, for each kind of key. `sound` is the surname's sound code.
-BLOCK_KEYS = {
-    "A": "concat_ws('_', 'A', nvl(left(zip, 3), 'NA'), nvl(left(address, 6), 'NA'))",
-    "D": "if(dob IS NULL, NULL, concat_ws('_', 'D', string(year(dob)), nvl(sex, 'NA'), sound))",
-    "N": "concat_ws('_', 'N', sound, nvl(left(last_name, 6), 'NULL'))",
-}
-SORT_KEYS = {
-    "A": "concat_ws('|', nvl(address, ''), nvl(last_name, ''))",
-    "D": "concat_ws('|', string(year(dob)), nvl(sex, ''), nvl(last_name, ''))",
-    "N": "concat_ws('|', nvl(last_name, ''), nvl(address, ''))",
-}
-KEY_KINDS = tuple(BLOCK_KEYS)
+KEY_KINDS = ("A", "D", "N")
 KEY_COLUMNS = tuple(f"key_{kind}" for kind in KEY_KINDS)
 PLACE_COLUMNS = tuple(f"{part}_{kind}" for kind in KEY_KINDS for part in ("key", "rank", "reach"))
 
@@ -36,32 +25,59 @@ def _surname_sound() -> Column:
     return F.coalesce(sound_code(F.col("last_name")), F.lit("NULL"))
 
 
+@built_once
+def _block_keys() -> dict[str, Column]:
+    """The key of each kind, where the column ``sound`` holds the surname's sound code."""
+
+    def start(name: str, length: int, missing: str) -> Column:
+        return F.coalesce(F.substring(name, 1, length), F.lit(missing))
+
+    demographic = F.concat_ws("_", F.lit("D"), F.year("dob").cast("string"), F.coalesce("sex", F.lit("NA")), "sound")
+    return {
+        "key_A": F.concat_ws("_", F.lit("A"), start("zip", 3, "NA"), start("address", 6, "NA")),
+        "key_D": F.when(F.col("dob").isNotNull(), demographic),
+        "key_N": F.concat_ws("_", F.lit("N"), "sound", start("last_name", 6, "NULL")),
+    }
+
+
+@built_once
+def _keys_with_sort_keys() -> Column:
+    """Each block key of a record with the text that orders it within that block."""
+    address, surname, sex = (F.coalesce(name, F.lit("")) for name in ("address", "last_name", "sex"))
+    orders = {"A": (address, surname), "D": (F.year("dob").cast("string"), sex, surname), "N": (surname, address)}
+    return F.array(
+        *[
+            F.struct(F.col(f"key_{kind}").alias("block_key"), F.concat_ws("|", *parts).alias("sort_key"))
+            for kind, parts in orders.items()
+        ]
+    )
+
+
 def is_eligible(settings: ComparisonSettings, size: str = "block_size") -> Column:
     """Whether a block of this size is compared."""
-    return F.expr(f"{size} BETWEEN {settings.min_block_size} AND {settings.max_block_size}")
+    return F.col(size).between(settings.min_block_size, settings.max_block_size)
 
 
 def with_block_keys(records: DataFrame) -> DataFrame:
     """Add each record's block keys as ``key_A``, ``key_D`` and ``key_N``."""
-    keys = [f"{key} AS key_{kind}" for kind, key in BLOCK_KEYS.items()]
-    return records.withColumn("sound", _surname_sound()).selectExpr("* EXCEPT (sound)", *keys)
+    return records.withColumn("sound", _surname_sound()).withColumns(_block_keys()).drop("sound")
 
 
 def block_entries(records: DataFrame, carry: Sequence[str] = ("id",)) -> DataFrame:
     """One row for each record and block: the ``carry`` columns, ``block_key`` and ``sort_key``, from a single scan."""
-    entries = ", ".join(f"struct(key_{kind} AS block_key, {key} AS sort_key)" for kind, key in SORT_KEYS.items())
-    return with_block_keys(records).selectExpr(*carry, f"inline(array({entries}))").where("block_key IS NOT NULL")
+    entries = with_block_keys(records).select(*carry, F.inline(_keys_with_sort_keys()))
+    return entries.where(F.col("block_key").isNotNull())
 
 
 def count_blocks(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The number of records in every block."""
-    return entries.groupBy(*scope, "block_key").agg(F.expr("count(*) AS block_size"))
+    return entries.groupBy(*scope, "block_key").agg(F.count("*").alias("block_size"))
 
 
 def with_block_status(sizes: DataFrame, settings: ComparisonSettings) -> DataFrame:
     """Mark each block as ``too_small``, ``eligible`` or ``too_large``."""
-    outside = F.expr(f"if(block_size < {settings.min_block_size}, 'too_small', 'too_large')")
-    return sizes.withColumn("status", F.when(is_eligible(settings), "eligible").otherwise(outside))
+    status = F.when(is_eligible(settings), "eligible").when(F.col("block_size") < settings.min_block_size, "too_small")
+    return sizes.withColumn("status", status.otherwise("too_large"))
 
 
 def rank_eligible_entries(
@@ -75,20 +91,19 @@ def rank_eligible_entries(
     block = [*scope, "block_key"]
     sizes = count_blocks(entries, scope) if sizes is None else sizes
     oversized = heaviest_groups(sizes.where(F.col("block_size") > settings.max_block_size), block, F.col("block_size"))
-    in_order = f"PARTITION BY {', '.join(block)} ORDER BY sort_key, id"
-    ranked = entries.join(F.broadcast(oversized), block, "left_anti").selectExpr(
-        "* EXCEPT (sort_key)",
-        f"row_number() OVER ({in_order}) AS rank",
-        f"count(*) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS block_size",
+    in_order = Window.partitionBy(*block).orderBy("sort_key", "id")
+    whole_block = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = entries.join(F.broadcast(oversized), block, "left_anti").withColumns(
+        {"rank": F.row_number().over(in_order), "block_size": F.count("*").over(whole_block)}
     )
-    return ranked.where(is_eligible(settings))
+    return ranked.drop("sort_key").where(is_eligible(settings))
 
 
 def rank_all_entries(entries: DataFrame, settings: ComparisonSettings) -> DataFrame:
     """Like ``rank_eligible_entries`` without the upper size limit. A huge block is ranked by many tasks."""
-    ranked = with_running_sums(entries.selectExpr("*", "1 AS entry"), ["block_key"], ["sort_key", "id"], ["entry"])
-    return ranked.where(f"total_entry >= {settings.min_block_size}").selectExpr(
-        "id", "block_key", "running_entry AS rank", "total_entry AS block_size"
+    ranked = with_running_sums(entries.withColumn("entry", F.lit(1)), ["block_key"], ["sort_key", "id"], ["entry"])
+    return ranked.where(F.col("total_entry") >= settings.min_block_size).select(
+        "id", "block_key", F.col("running_entry").alias("rank"), F.col("total_entry").alias("block_size")
     )
 
 
@@ -102,10 +117,12 @@ def with_places(
     """
     record, step = [*scope, "id"], settings.window_step
     ranks = ranked.groupBy(*record).agg(
-        *[F.expr(f"max(if(startswith(block_key, '{kind}'), rank, NULL)) AS rank_{kind}") for kind in KEY_KINDS]
+        *[F.max(F.when(F.col("block_key").startswith(kind), F.col("rank"))).alias(f"rank_{kind}") for kind in KEY_KINDS]
     )
-    reaches = [f"(rank_{kind} - 1) DIV {step} * {step} + {settings.window_size} AS reach_{kind}" for kind in KEY_KINDS]
-    return with_block_keys(records.join(ranks.selectExpr("*", *reaches), record, "left"))
+    reaches = {
+        f"reach_{kind}": F.floor((F.col(f"rank_{kind}") - 1) / step) * step + settings.window_size for kind in KEY_KINDS
+    }
+    return with_block_keys(records.join(ranks.withColumns(reaches), record, "left"))
 
 
 def place_records(
@@ -118,6 +135,8 @@ def place_records(
 
 def occupied_blocks(placed: DataFrame) -> DataFrame:
     """Each placed record once for every block in which it has a rank, with that ``block_key`` and ``rank``."""
-    places = ", ".join(f"struct(key_{kind} AS block_key, rank_{kind} AS rank)" for kind in KEY_KINDS)
-    ranked_anywhere = " OR ".join(f"rank_{kind} IS NOT NULL" for kind in KEY_KINDS)
-    return placed.where(ranked_anywhere).selectExpr("*", f"inline(array({places}))").where("rank IS NOT NULL")
+    places = [
+        F.struct(F.col(f"key_{kind}").alias("block_key"), F.col(f"rank_{kind}").alias("rank")) for kind in KEY_KINDS
+    ]
+    ranked_anywhere = F.coalesce(*[f"rank_{kind}" for kind in KEY_KINDS]).isNotNull()
+    return placed.where(ranked_anywhere).select("*", F.inline(F.array(*places))).where(F.col("rank").isNotNull())

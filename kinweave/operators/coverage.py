@@ -5,6 +5,8 @@ set of pairs to another.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from kinweave.distributed.scratch import materialize
 from kinweave.distributed.skew import with_group_totals
 from kinweave.functions.comparison import MAX_SCORE, SCORED_ATTRIBUTES, similarity_score
-from kinweave.functions.literals import sql_list, with_row_for_each
+from kinweave.functions.literals import with_row_for_each
 from kinweave.functions.phonetic import sound_code
 from kinweave.operators.blocking import (
     KEY_KINDS,
@@ -24,7 +26,7 @@ from kinweave.operators.blocking import (
     with_block_status,
 )
 from kinweave.operators.labels import filter_labels, without_direction
-from kinweave.operators.pairs import attach_records, is_similar, join_all_pairs, keep_similar
+from kinweave.operators.pairs import as_end, attach_records, is_similar, join_all_pairs, keep_similar
 from kinweave.operators.windows import (
     distinct_window_pairs,
     first_shared_kind,
@@ -38,26 +40,24 @@ from kinweave.settings import ComparisonSettings
 
 def surname_sound_codes(records: DataFrame) -> DataFrame:
     """Each distinct surname with its sound code and number of records."""
-    surnames = records.where("last_name IS NOT NULL").groupBy("last_name").agg(F.expr("count(*) AS record_count"))
+    surnames = records.dropna(subset="last_name").groupBy("last_name").agg(F.count("*").alias("record_count"))
     return surnames.select("last_name", sound_code(F.col("last_name")).alias("sound_code"), "record_count")
 
 
 def block_stats(sizes: DataFrame, settings: ComparisonSettings) -> DataFrame:
     """Entries and blocks by status, for each kind of key and for ``all``."""
     measures = {
-        "entries": "sum(block_size)",
-        "blocks": "count(*)",
-        "too_small": "count_if(status = 'too_small')",
-        "eligible": "count_if(status = 'eligible')",
-        "too_large": "count_if(status = 'too_large')",
-        "eligible_entries": "sum(if(status = 'eligible', block_size, 0))",
-        "largest_block": "max(block_size)",
+        "entries": F.sum("block_size"),
+        "blocks": F.count("*"),
+        **{status: F.count_if(F.col("status") == status) for status in ("too_small", "eligible", "too_large")},
+        "eligible_entries": F.sum(F.when(F.col("status") == "eligible", F.col("block_size")).otherwise(0)),
+        "largest_block": F.max("block_size"),
     }
     stats = (
         with_block_status(sizes, settings)
-        .selectExpr("block_size", "status", "explode(array(left(block_key, 1), 'all')) AS key_kind")
+        .withColumn("key_kind", F.explode(F.array(F.substring("block_key", 1, 1), F.lit("all"))))
         .groupBy("key_kind")
-        .agg(*[F.expr(f"{measure} AS {name}") for name, measure in measures.items()])
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
     return with_row_for_each(stats, "key_kind", [*KEY_KINDS, "all"], list(measures))
 
@@ -65,13 +65,14 @@ def block_stats(sizes: DataFrame, settings: ComparisonSettings) -> DataFrame:
 def pair_budget(sizes: DataFrame, choices: Sequence[ComparisonSettings]) -> DataFrame:
     """The eligible blocks, entries and window pairs under each choice of settings, from the block sizes alone."""
     parameters = ["min_block_size", "max_block_size", "window_size", "overlap"]
-    structs = ", ".join(f"struct({sql_list(getattr(choice, name) for name in parameters)})" for choice in choices)
+    structs = [F.struct(*[F.lit(getattr(choice, name)).alias(name) for name in parameters]) for choice in choices]
     # The empty size keeps a row for every choice when there are no blocks at all.
-    histogram = sizes.groupBy("block_size").count().unionAll(sizes.sparkSession.sql("SELECT 0L, 0L"))
-    blocks = F.when(F.expr("block_size BETWEEN min_block_size AND max_block_size"), F.col("count")).otherwise(0)
+    histogram = sizes.groupBy("block_size").count().unionAll(sizes.sparkSession.range(1).select("id", "id"))
+    is_compared = F.col("block_size").between(F.col("min_block_size"), F.col("max_block_size"))
+    blocks = F.when(is_compared, F.col("count")).otherwise(0)
     pairs = window_pair_count(F.col("block_size"), F.col("window_size"), F.col("overlap"))
     return (
-        histogram.selectExpr("*", f"inline(array_distinct(array({structs}))) AS ({', '.join(parameters)})")
+        histogram.select("*", F.inline(F.array_distinct(F.array(*structs))))
         .groupBy(*parameters)
         .agg(
             F.sum(blocks).alias("eligible_blocks"),
@@ -86,11 +87,11 @@ def uncovered_records(records: DataFrame, settings: ComparisonSettings) -> DataF
     """The records none of whose blocks is eligible, with the sizes of those blocks."""
     sized = with_group_totals(block_entries(records).drop("sort_key"), ["block_key"], {"block_size": F.count("*")})
     sizes = [
-        F.expr(f"max(if(startswith(block_key, '{kind}'), block_size, NULL)) AS {name}_block_size")
+        F.max(F.when(F.col("block_key").startswith(kind), F.col("block_size"))).alias(f"{name}_block_size")
         for kind, name in (("N", "name"), ("A", "address"), ("D", "demographic"))
     ]
     covered = F.bool_or(is_eligible(settings)).alias("covered")
-    return sized.groupBy("id").agg(*sizes, covered).where("NOT covered").drop("covered")
+    return sized.groupBy("id").agg(*sizes, covered).where(~F.col("covered")).drop("covered")
 
 
 def block_yields(placed: DataFrame, settings: ComparisonSettings) -> DataFrame:
@@ -98,7 +99,7 @@ def block_yields(placed: DataFrame, settings: ComparisonSettings) -> DataFrame:
     kept = (
         keep_similar(pair_within_windows(occupied_blocks(placed), settings, SCORED_ATTRIBUTES), settings)
         .groupBy("block_key")
-        .agg(F.expr("count(*) AS kept_pairs"), F.sum(similarity_score().cast("bigint")).alias("score_sum"))
+        .agg(F.count("*").alias("kept_pairs"), F.sum(similarity_score().cast("bigint")).alias("score_sum"))
     )
     pair_count = window_pair_count(F.col("block_size"), F.lit(settings.window_size), F.lit(settings.overlap))
     sizes = count_blocks(occupied_blocks(placed)).withColumn("pair_count", pair_count)
@@ -119,12 +120,12 @@ def key_kind_overlap(records: DataFrame, labels: DataFrame, settings: Comparison
         _key_kinds(), F.lit(True), F.lit(False)
     )
     return (
-        found.unionAll(related.where("key_kinds <> ''"))
+        found.unionAll(related.where(F.col("key_kinds") != ""))
         .groupBy("key_kinds")
         .agg(
-            F.expr("count_if(NOT is_label) AS pair_count"),
-            F.expr("count_if(kept) AS kept_pairs"),
-            F.expr("count_if(is_label) AS related_pairs"),
+            F.count_if(~F.col("is_label")).alias("pair_count"),
+            F.count_if("kept").alias("kept_pairs"),
+            F.count_if("is_label").alias("related_pairs"),
         )
     )
 
@@ -132,11 +133,11 @@ def key_kind_overlap(records: DataFrame, labels: DataFrame, settings: Comparison
 def blocking_recall(records: DataFrame, labels: DataFrame, settings: ComparisonSettings) -> DataFrame:
     """For each relationship, how many known pairs survive each stage of candidate generation."""
     in_window = first_shared_kind("either").isNotNull()
-    same_key = {kind: f"from_key_{kind} = to_key_{kind}" for kind in KEY_KINDS}
+    same_key = {kind: F.col(f"from_key_{kind}") == F.col(f"to_key_{kind}") for kind in KEY_KINDS}
     stages = {
         "known_pairs": F.lit(True),
-        "sharing_key": F.expr(" OR ".join(same_key.values())),
-        "sharing_eligible": F.expr(" OR ".join(f"{same_key[kind]} AND to_rank_{kind} > 0" for kind in KEY_KINDS)),
+        "sharing_key": reduce(or_, same_key.values()),
+        "sharing_eligible": reduce(or_, [same_key[kind] & F.col(f"to_rank_{kind}").isNotNull() for kind in KEY_KINDS]),
         "sharing_window": in_window,
         "kept_pairs": in_window & is_similar(settings),
     }
@@ -146,8 +147,8 @@ def blocking_recall(records: DataFrame, labels: DataFrame, settings: ComparisonS
         .groupBy("relationship")
         .agg(*[F.count_if(survives).alias(name) for name, survives in stages.items()])
     )
-    return with_row_for_each(counts, "relationship", RELATIONSHIPS, list(stages)).selectExpr(
-        "*", "try_divide(kept_pairs, known_pairs) AS pair_recall"
+    return with_row_for_each(counts, "relationship", RELATIONSHIPS, list(stages)).withColumn(
+        "pair_recall", F.try_divide("kept_pairs", "known_pairs")
     )
 
 
@@ -159,8 +160,7 @@ def extra_key_gain(
     ``pair_count`` is the window pairs of the column's eligible blocks. ``shared_relatives`` counts the known pairs of
     relatives within such a block, and ``new_relatives`` those of them that share no window so far.
     """
-    cells = ", ".join(f"'{name}', {name}" for name in columns)
-    entries = records.selectExpr("id", f"stack({len(columns)}, {cells}) AS (column_name, cell)").where("cell <> ''")
+    entries = records.unpivot("id", list(columns), "column_name", "cell").where(F.col("cell") != "")
     sized = with_group_totals(entries, ["column_name", "cell"], {"block_size": F.count("*")})
     eligible = materialize(sized.where(is_eligible(settings)))
     pair_count = window_pair_count(F.col("block_size"), F.lit(settings.window_size), F.lit(settings.overlap))
@@ -168,14 +168,16 @@ def extra_key_gain(
         eligible.drop("id")
         .distinct()
         .groupBy("column_name")
-        .agg(F.expr("count(*) AS eligible_blocks"), F.sum(pair_count).alias("pair_count"))
+        .agg(F.count("*").alias("eligible_blocks"), F.sum(pair_count).alias("pair_count"))
     )
     relatives = attach_records(without_direction(filter_labels(labels)), materialize(place_records(records, settings)))
     gains = (
-        attach_records(relatives.withColumn("is_new", first_shared_kind("either").isNull()), eligible)
-        .where("from_column_name = to_column_name AND from_cell = to_cell")
+        relatives.withColumn("is_new", first_shared_kind("either").isNull())
+        .join(as_end(eligible, "from"), "from_id")
+        .join(as_end(eligible, "to"), "to_id")
+        .where((F.col("from_column_name") == F.col("to_column_name")) & (F.col("from_cell") == F.col("to_cell")))
         .groupBy(F.col("from_column_name").alias("column_name"))
-        .agg(F.expr("count(*) AS shared_relatives"), F.expr("count_if(is_new) AS new_relatives"))
+        .agg(F.count("*").alias("shared_relatives"), F.count_if("is_new").alias("new_relatives"))
     )
     report = costs.join(gains, "column_name", "left")
     return with_row_for_each(report, "column_name", columns, report.columns[1:])
@@ -189,10 +191,10 @@ def blocking_loss(records: DataFrame, settings: ComparisonSettings, scope: Seque
         .select(similarity_score().cast("int").alias("score"), first_shared_kind("either").alias("key_kind"))
         .groupBy("score")
         .agg(
-            F.expr("count(*) AS all_pairs"),
-            F.expr(f"if(score >= {settings.similarity_threshold}, count(key_kind), 0) AS found_pairs"),
+            F.count("*").alias("all_pairs"),
+            F.count(F.when(F.col("score") >= settings.similarity_threshold, F.col("key_kind"))).alias("found_pairs"),
         )
     )
-    return with_row_for_each(counts, "score", range(MAX_SCORE + 1), ["all_pairs", "found_pairs"]).selectExpr(
-        "*", "try_divide(found_pairs, all_pairs) AS found_share"
+    return with_row_for_each(counts, "score", range(MAX_SCORE + 1), ["all_pairs", "found_pairs"]).withColumn(
+        "found_share", F.try_divide("found_pairs", "all_pairs")
     )

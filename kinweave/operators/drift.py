@@ -1,9 +1,8 @@
 """Tell whether new candidate pairs still look like those that a forest learned from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinweave.functions.literals import sql_list
 from kinweave.functions.patterns import comparison_pattern, pattern_levels
 from kinweave.schemas import FEATURES
 
@@ -14,21 +13,21 @@ SMOOTHING = 0.5
 
 
 def feature_drift(training_pairs: DataFrame, new_pairs: DataFrame) -> DataFrame:
-    """For each feature, the population stability index between the two pair tables over the levels a forest sees."""
+    """For each feature, the population stability index between the two pair tables over its fixed levels."""
     patterns = training_pairs.select(comparison_pattern(), F.lit(False).alias("is_new")).unionAll(
         new_pairs.select(comparison_pattern(), F.lit(True))
     )
     levels = (
         patterns.groupBy("pattern")
-        .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
         .select("old", "new", F.posexplode(pattern_levels()).alias("position", "level"))
-        .groupBy(F.expr(f"array({sql_list(FEATURES)})[position] AS feature"), "level")
-        .agg(F.expr(f"sum(old) + {SMOOTHING}D AS old"), F.expr(f"sum(new) + {SMOOTHING}D AS new"))
+        .groupBy(F.get(F.lit(list(FEATURES)), "position").alias("feature"), "level")
+        .agg((F.sum("old") + SMOOTHING).alias("old"), (F.sum("new") + SMOOTHING).alias("new"))
     )
-    shares = [f"{side} / sum({side}) OVER (PARTITION BY feature) AS {side}_share" for side in ("old", "new")]
+    shares = {side: F.col(side) / F.sum(side).over(Window.partitionBy("feature")) for side in ("old", "new")}
     return (
-        levels.selectExpr("feature", *shares)
+        levels.withColumns(shares)
         .groupBy("feature")
-        .agg(F.expr("sum((new_share - old_share) * ln(new_share / old_share)) AS stability_index"))
-        .selectExpr("*", f"stability_index > {DRIFT_THRESHOLD} AS drifted")
+        .agg(F.sum((F.col("new") - F.col("old")) * F.ln(F.col("new") / F.col("old"))).alias("stability_index"))
+        .withColumn("drifted", F.col("stability_index") > DRIFT_THRESHOLD)
     )

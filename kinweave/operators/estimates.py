@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinweave.functions.comparison import (
@@ -13,7 +13,7 @@ from kinweave.functions.comparison import (
     missing_codes,
     similarity_score,
 )
-from kinweave.functions.literals import sql_list, with_row_for_each
+from kinweave.functions.literals import with_row_for_each
 from kinweave.operators.blocking import block_entries
 from kinweave.operators.pairs import join_all_pairs
 
@@ -28,43 +28,40 @@ SAMPLED_PAIRS = 1_000_000
 
 def estimate_block_counts(records: DataFrame) -> DataFrame:
     """For each kind of key, its exact entries and an estimate of its blocks, without shuffling the keys."""
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(block_key, {DISTINCT_SKETCH_BITS})) AS block_estimate"
-    by_kind = block_entries(records, ()).groupBy(F.expr("left(block_key, 1) AS key_kind"))
-    return by_kind.agg(F.expr("count(*) AS entries"), F.expr(estimate))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("block_key", DISTINCT_SKETCH_BITS))
+    by_kind = block_entries(records, ()).groupBy(F.substring("block_key", 1, 1).alias("key_kind"))
+    return by_kind.agg(F.count("*").alias("entries"), estimate.alias("block_estimate"))
 
 
 def frequent_values(records: DataFrame, columns: Sequence[str], min_share: float = 0.005) -> DataFrame:
     """The values of text columns that hold at least ``min_share`` of the rows, and none that holds under half that."""
     cut = 0.75 * min_share
-    cells = ", ".join(f"struct('{name}' AS column_name, {name} AS cell)" for name in columns)
     # Null may take one of the places.
     places = math.ceil(1 / cut) + 1
-    sketch = f"approx_top_k(cell, {places}, {max(FREQUENT_SKETCH_ITEMS, 15 * places)}) AS commonest"
+    sketch = F.call_function("approx_top_k", "cell", F.lit(places), F.lit(max(FREQUENT_SKETCH_ITEMS, 15 * places)))
     return (
-        records.selectExpr(f"inline(array({cells}))")
+        records.unpivot([], list(columns), "column_name", "cell")
         .groupBy("column_name")
-        .agg(F.expr(sketch), F.expr("count(*) AS row_count"))
-        .selectExpr("column_name", "row_count", "inline(commonest) AS (frequent_value, row_estimate)")
-        .where(f"frequent_value IS NOT NULL AND row_estimate >= {cut}D * row_count")
+        .agg(sketch.alias("commonest"), F.count("*").alias("row_count"))
+        .select("column_name", "row_count", F.inline("commonest").alias("frequent_value", "row_estimate"))
+        .where(F.col("frequent_value").isNotNull() & (F.col("row_estimate") >= cut * F.col("row_count")))
         .drop("row_count")
     )
 
 
 def feature_quantiles(pairs: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Estimated percentiles of the real values of each continuous feature."""
-    shares = sql_list(percentile / 100 for percentile in percentiles)
     sketches = []
     for name in CONTINUOUS_FEATURES:
-        real = f"if({name} IN ({sql_list(missing_codes(name))}), NULL, {name})"
-        sketches.append(
-            f"struct('{name}' AS feature, count({real}) AS value_count,"
-            f" percentile_approx({real}, array({shares}), {QUANTILE_ACCURACY}) AS estimates)"
-        )
+        real = F.when(~F.col(name).isin(*missing_codes(name)), F.col(name))
+        estimates = F.percentile_approx(real, [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
+        sketches.append(F.struct(F.lit(name).alias("feature"), F.count(real).alias("count"), estimates.alias("values")))
+    percentile_no = F.get(F.lit(list(percentiles)), "position").alias("percentile_no")
     return (
-        pairs.agg(F.expr(f"array({', '.join(sketches)}) AS sketches"))
-        .selectExpr("inline(sketches)")
-        .selectExpr("feature", "value_count", "posexplode(estimates) AS (position, estimate)")
-        .selectExpr("feature", f"array({sql_list(percentiles)})[position] AS percentile_no", "value_count", "estimate")
+        pairs.agg(F.array(*sketches).alias("sketches"))
+        .select(F.inline("sketches"))
+        .select("feature", "count", F.posexplode("values").alias("position", "estimate"))
+        .select("feature", percentile_no, F.col("count").alias("value_count"), "estimate")
     )
 
 
@@ -84,10 +81,11 @@ def estimate_score_shares(records: DataFrame, sampled_pairs: int = SAMPLED_PAIRS
     drawn = (
         join_all_pairs(dealt, ["sample_group"])
         .groupBy(similarity_score().cast("int").alias("score"))
-        .agg(F.expr("count(*) AS pairs"))
+        .agg(F.count("*").alias("pairs"))
     )
-    return with_row_for_each(drawn, "score", range(MAX_SCORE + 1), ["pairs"]).selectExpr(
+    share = F.try_divide("pairs", F.sum("pairs").over(Window.partitionBy()))
+    return with_row_for_each(drawn, "score", range(MAX_SCORE + 1), ["pairs"]).select(
         "score",
-        f"try_cast({total_pairs} AS bigint) AS total_pairs",
-        "nvl(try_divide(pairs, sum(pairs) OVER ()), 0) AS share_estimate",
+        F.lit(str(total_pairs)).try_cast("long").alias("total_pairs"),
+        F.coalesce(share, F.lit(0.0)).alias("share_estimate"),
     )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kinweave.distributed.ordering import with_row_number
 from kinweave.distributed.scratch import materialize
-from kinweave.functions.literals import sql_list
 from kinweave.operators.pairs import attach_records
 from kinweave.schemas import FEATURES, PAIR_KEY
 
@@ -25,16 +24,16 @@ def training_examples(
     Direction matters: the reverse of a positive is a negative unless it is labelled too. The candidates are joined
     once, however many relationships there are.
     """
-    wanted = sql_list(relationships)
-    positives = positives.where(f"relationship IN ({wanted})")
-    labelled_as = positives.groupBy(*PAIR_KEY).agg(F.expr("collect_set(relationship) AS labelled_as"))
-    negatives = candidates.join(labelled_as, list(PAIR_KEY), "left").selectExpr(
-        f"explode(nvl(array_except(array({wanted}), labelled_as), array({wanted}))) AS relationship",
+    wanted = F.lit(list(relationships))
+    positives = positives.where(F.col("relationship").isin(*relationships))
+    labelled_as = positives.groupBy(*PAIR_KEY).agg(F.collect_set("relationship").alias("labelled_as"))
+    negatives = candidates.join(labelled_as, list(PAIR_KEY), "left").select(
+        F.explode(F.coalesce(F.array_except(wanted, "labelled_as"), wanted)).alias("relationship"),
         *PAIR_KEY,
-        "0 AS label",
+        F.lit(0).alias("label"),
         *columns,
     )
-    return negatives.unionAll(positives.selectExpr("relationship", *PAIR_KEY, "1", *columns))
+    return negatives.unionAll(positives.select("relationship", *PAIR_KEY, F.lit(1), *columns))
 
 
 def assign_parts(examples: DataFrame, cuts: Sequence[float], seed: int = SPLIT_SEED) -> DataFrame:
@@ -46,45 +45,42 @@ def assign_parts(examples: DataFrame, cuts: Sequence[float], seed: int = SPLIT_S
     three times and should be a stored table.
     """
     strata = ["relationship", "label"]
-    stratum = "PARTITION BY relationship, label"
-    drawn = examples.selectExpr("*", f"struct(xxhash64({seed}, from_id, to_id) AS draw, from_id, to_id) AS lot")
-    bucketed = drawn.selectExpr(*strata, "lot", f"shiftright(lot.draw, {64 - LOT_BUCKET_BITS}) AS bucket")
+    stratum = Window.partitionBy(*strata)
+    drawn = examples.withColumn("lot", F.struct(F.xxhash64(F.lit(seed), *PAIR_KEY).alias("draw"), *PAIR_KEY))
+    bucketed = drawn.select(*strata, "lot", F.shiftright("lot.draw", 64 - LOT_BUCKET_BITS).alias("bucket"))
     # One row for each relationship, label and cut, here and in the last lots below.
     cut_buckets = (
         bucketed.groupBy(*strata, "bucket")
-        .agg(F.expr("count(*) AS lots"))
-        .selectExpr(
-            "*",
-            f"sum(lots) OVER ({stratum} ORDER BY bucket) - lots AS before",
-            f"sum(lots) OVER ({stratum}) AS total",
-        )
-        .selectExpr("*", f"explode(array({sql_list(cuts)})) AS share")
-        .selectExpr(*strata, "bucket", "lots", "share", "floor(total * share + 0.5D) - before AS wanted")
-        .where("wanted BETWEEN 1 AND lots")
+        .agg(F.count("*").alias("lots"))
+        .withColumn("before", F.sum("lots").over(stratum.orderBy("bucket")) - F.col("lots"))
+        .withColumn("total", F.sum("lots").over(stratum))
+        .withColumn("share", F.explode(F.lit(list(cuts))))
+        .withColumn("wanted", F.floor(F.col("total") * F.col("share") + 0.5) - F.col("before"))
+        .where(F.col("wanted").between(1, F.col("lots")))
     )
     last_lots = (
         bucketed.join(F.broadcast(cut_buckets), [*strata, "bucket"])
-        .selectExpr(*strata, "lot", f"row_number() OVER ({stratum}, share ORDER BY lot) = wanted AS is_last")
-        .where("is_last")
+        .withColumn("place", F.row_number().over(Window.partitionBy(*strata, "share").orderBy("lot")))
+        .where(F.col("place") == F.col("wanted"))
         .groupBy(*strata)
-        .agg(F.expr("collect_list(lot) AS last_lots"))
+        .agg(F.collect_list("lot").alias("last_lots"))
     )
-    cuts_not_passed = " + ".join(f"if(lot <= get(last_lots, {cut}), 1, 0)" for cut in range(len(cuts)))
-    return drawn.join(F.broadcast(last_lots), strata, "left").selectExpr(
-        *examples.columns, f"{len(cuts)} - ({cuts_not_passed}) AS part"
+    cuts_not_passed = sum(F.when(F.col("lot") <= F.get("last_lots", cut), 1).otherwise(0) for cut in range(len(cuts)))
+    return drawn.join(F.broadcast(last_lots), strata, "left").select(
+        *examples.columns, (len(cuts) - cuts_not_passed).alias("part")
     )
 
 
 def stratified_split(examples: DataFrame, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``subset``: ``test`` for an exact pseudo-random share of each class, ``train`` for the rest."""
     parts = assign_parts(examples, [test_share], seed)
-    return parts.selectExpr("* EXCEPT (part)", "if(part = 0, 'test', 'train') AS subset")
+    return parts.withColumn("subset", F.when(F.col("part") == 0, "test").otherwise("train")).drop("part")
 
 
 def stratified_folds(examples: DataFrame, folds: int, seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``fold``, from 1, so that the folds of each class differ in size by at most one."""
     parts = assign_parts(examples, [fold / folds for fold in range(1, folds)], seed)
-    return parts.selectExpr("* EXCEPT (part)", "part + 1 AS fold")
+    return parts.withColumn("fold", F.col("part") + 1).drop("part")
 
 
 def split_by_family(
@@ -116,5 +112,5 @@ def split_by_family(
 
 def dense_ids(pairs: DataFrame) -> DataFrame:
     """Number the distinct ids at either end of the pairs from 1, in id order."""
-    ids = pairs.selectExpr("explode(array(from_id, to_id)) AS id").distinct()
+    ids = pairs.select(F.explode(F.array(*PAIR_KEY)).alias("id")).distinct()
     return with_row_number(ids, ["id"], "dense_id")

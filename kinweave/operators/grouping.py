@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinweave.distributed.graphs import both_directions, connected_components
@@ -24,37 +24,38 @@ def top_candidates(pairs: DataFrame, limit: int = 5) -> DataFrame:
 
     The window size bounds the partners of a record, so no group is large.
     """
-    in_order = "PARTITION BY id ORDER BY similarity_score DESC, other_id"
+    in_order = Window.partitionBy("id").orderBy(F.desc("similarity_score"), "other_id")
+    all_partners = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         both_directions(pairs, "similarity_score")
-        .selectExpr(
+        .select(
             "id",
-            f"row_number() OVER ({in_order}) AS candidate_rank",
-            "other_id AS candidate_id",
+            F.row_number().over(in_order).alias("candidate_rank"),
+            F.col("other_id").alias("candidate_id"),
             "similarity_score",
-            f"count(*) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS candidate_count",
+            F.count("*").over(all_partners).alias("candidate_count"),
         )
-        .where(f"candidate_rank <= {limit}")
+        .where(F.col("candidate_rank") <= limit)
     )
 
 
 def cluster_pairs(pairs: DataFrame) -> DataFrame:
     """Chain pairs that hold each two records once into clusters; give each record its cluster and direct links."""
     links = materialize(pairs.select("from_id", "to_id"))
-    degrees = both_directions(links).groupBy("id").agg(F.expr("count(*) AS link_count"))
+    degrees = both_directions(links).groupBy("id").agg(F.count("*").alias("link_count"))
     return connected_components(links).toDF("id", "cluster_id", "cluster_size").join(degrees, "id")
 
 
 def _duplicate_ids(records: DataFrame) -> DataFrame:
-    identified = records.where(F.col("ssn").rlike(USABLE_SSN)).where("dob IS NOT NULL AND sex IS NOT NULL")
+    identified = records.where(F.col("ssn").rlike(USABLE_SSN)).dropna(subset=["dob", "sex"])
     totals = {"person_id": F.min("id"), "record_count": F.count("*")}
     grouped = with_group_totals(identified.select("id", *IDENTITY), IDENTITY, totals)
-    return grouped.where("record_count > 1").select("id", *totals)
+    return grouped.where(F.col("record_count") > 1).select("id", *totals)
 
 
 def duplicate_persons(records: DataFrame) -> DataFrame:
     """The records that share a usable ssn, birth date and sex with another, each scored against the first of them."""
-    score = F.when(F.expr("from_id <> to_id"), similarity_score())
+    score = F.when(F.col("from_id") != F.col("to_id"), similarity_score())
     return (
         attach_records(_duplicate_ids(records).toDF("from_id", "to_id", "record_count"), records)
         .select("from_id", "to_id", "record_count", score)
@@ -70,40 +71,41 @@ def merge_duplicates(records: DataFrame) -> DataFrame:
     duplicates = materialize(_duplicate_ids(records))
     voted = [name for name in PERSON_ATTRIBUTES if name not in IDENTITY]
     person = ["person_id", "record_count", *IDENTITY]
+    ballot = F.struct(-F.col("votes"), "cell")
     winners = [
-        F.expr(f"(min(struct(-votes, cell)) FILTER (WHERE position = {position} AND cell <> '')).cell AS {name}")
+        F.min(F.when((F.col("position") == position) & (F.col("cell") != ""), ballot))["cell"].alias(name)
         for position, name in enumerate(voted)
     ]
     merged = (
         records.join(duplicates, "id")
-        .selectExpr(*person, f"posexplode(array({', '.join(voted)})) AS (position, cell)")
+        .select(*person, F.posexplode(F.array(*voted)).alias("position", "cell"))
         .groupBy(*person, "position", "cell")
-        .agg(F.expr("count(*) AS votes"))
+        .agg(F.count("*").alias("votes"))
         .groupBy(*person)
         .agg(*winners)
         .withColumnRenamed("person_id", "id")
     )
-    single = records.join(duplicates, "id", "left_anti").selectExpr(*PERSON_COLUMNS, "1L AS record_count")
+    single = records.join(duplicates, "id", "left_anti").select(*PERSON_COLUMNS, F.lit(1).alias("record_count"))
     return single.unionByName(merged)
 
 
 def household_profile(records: DataFrame, labels: DataFrame, as_of: date) -> DataFrame:
     """For each shared zip and address, its residents, surnames, minors and residents with a relative there."""
-    residents = records.where("zip <> '' AND address <> ''")
+    residents = records.where((F.col("zip") != "") & (F.col("address") != ""))
     related = (
         attach_records(without_direction(filter_labels(labels)), residents)
-        .where("from_zip = to_zip AND from_address = to_address")
-        .selectExpr("explode(array(from_id, to_id)) AS id", "true AS has_relative")
+        .where((F.col("from_zip") == F.col("to_zip")) & (F.col("from_address") == F.col("to_address")))
+        .select(F.explode(F.array("from_id", "to_id")).alias("id"), F.lit(True).alias("has_relative"))
         .distinct()
     )
     return (
         residents.join(related, "id", "left")
         .groupBy("zip", "address")
         .agg(
-            F.expr("count(*) AS residents"),
-            F.expr("count(DISTINCT nullif(last_name, '')) AS surnames"),
+            F.count("*").alias("residents"),
+            F.count_distinct(F.nullif("last_name", F.lit(""))).alias("surnames"),
             F.count_if(~has_turned(F.col("dob"), ADULT_AGE, as_of)).alias("minors"),
-            F.expr("count(has_relative) AS related_residents"),
+            F.count("has_relative").alias("related_residents"),
         )
-        .where("residents > 1")
+        .where(F.col("residents") > 1)
     )

@@ -13,13 +13,13 @@ from kinweave.settings import EXHAUSTIVE, ComparisonSettings
 
 def record_moves(before: DataFrame, after: DataFrame) -> DataFrame:
     """The records that are only there ``before``, with ``sign`` -1, and those only there ``after``, with 1."""
-    signed = before.selectExpr(*PERSON_COLUMNS, "-1 AS sign").unionAll(after.selectExpr(*PERSON_COLUMNS, "1"))
-    return signed.groupBy(*PERSON_COLUMNS).agg(F.expr("sum(sign) AS sign")).where("sign <> 0")
+    signed = before.select(*PERSON_COLUMNS, F.lit(-1).alias("sign")).unionAll(after.select(*PERSON_COLUMNS, F.lit(1)))
+    return signed.groupBy(*PERSON_COLUMNS).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
 
 
 def block_growth(moves: DataFrame) -> DataFrame:
     """The ``growth`` of every block that a moved record leaves or joins; it may be zero."""
-    return block_entries(moves, ["sign"]).groupBy("block_key").agg(F.expr("sum(sign) AS growth"))
+    return block_entries(moves, ["sign"]).groupBy("block_key").agg(F.sum("sign").alias("growth"))
 
 
 def pair_differences(moves: DataFrame, records: DataFrame, pairs: DataFrame, settings: ComparisonSettings) -> DataFrame:
@@ -52,22 +52,18 @@ def pair_differences(moves: DataFrame, records: DataFrame, pairs: DataFrame, set
 
 def differences_between(old: DataFrame, new: DataFrame) -> DataFrame:
     """The pairs that are ``added``, ``removed`` or ``changed``, with the ``old_score`` and their new values, if any."""
-    values = f"struct(similarity_score, {', '.join(FEATURES)})"
+    values = F.struct("similarity_score", *FEATURES)
+    difference = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     return (
-        old.selectExpr(*PAIR_KEY, f"{values} AS old")
-        .join(new.selectExpr(*PAIR_KEY, f"{values} AS new"), list(PAIR_KEY), "full")
-        .where("NOT old <=> new")
-        .selectExpr(
-            *PAIR_KEY,
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS difference",
-            "old.similarity_score AS old_score",
-            "new.*",
-        )
+        old.select(*PAIR_KEY, values.alias("old"))
+        .join(new.select(*PAIR_KEY, values.alias("new")), list(PAIR_KEY), "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(*PAIR_KEY, difference.alias("difference"), F.col("old.similarity_score").alias("old_score"), "new.*")
     )
 
 
 def merge_differences(pairs: DataFrame, differences: DataFrame) -> DataFrame:
     """The pair table with the differences applied. Applying them again changes nothing."""
     kept = pairs.join(differences.select(*PAIR_KEY), list(PAIR_KEY), "left_anti")
-    renewed = differences.where("difference <> 'removed'")
-    return kept.selectExpr(*PAIR_COLUMNS).unionAll(renewed.selectExpr(*PAIR_COLUMNS))
+    renewed = differences.where(F.col("difference") != "removed")
+    return kept.select(*PAIR_COLUMNS).unionAll(renewed.select(*PAIR_COLUMNS))

@@ -2,37 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
 from kinweave.distributed.skew import lookup_join, with_group_totals
 from kinweave.functions.comparison import pair_features, score_points, similarity_score
-from kinweave.functions.literals import sql_list
 from kinweave.operators.pairs import attach_records
 from kinweave.schemas import LABEL_COLUMNS, PAIR_KEY, PARENT_RELATIONSHIPS, RELATIONSHIPS
 from kinweave.settings import ComparisonSettings
 
-LABEL_PROBLEMS = {
-    "parent_sex": "relationship = 'father' AND from_sex = 'F' OR relationship = 'mother' AND from_sex = 'M'",
-    "parent_not_older": "is_parent AND from_dob >= to_dob",
-    "several_parents": "is_parent AND labels_on_to_id > 1",
-    "mutual_parents": "is_parent AND size(parents_in_pair) > 1",
-    "twins_apart": "relationship = 'twins' AND abs(datediff(from_dob, to_dob)) > 1",
-    "mixed_relationships": "size(kinds_in_pair) > 1",
-}
-
 
 def filter_labels(labels: DataFrame, relationships: Sequence[str] = RELATIONSHIPS) -> DataFrame:
     """The labels of the given relationships, matched exactly."""
-    return labels.where(f"relationship IN ({sql_list(relationships)})").selectExpr(*LABEL_COLUMNS)
+    return labels.where(F.col("relationship").isin(*relationships)).select(*LABEL_COLUMNS)
 
 
 def without_direction(pairs: DataFrame, *carry: str) -> DataFrame:
     """The distinct pairs of two different ids, lower id first, with the ``carry`` columns."""
     return (
-        pairs.where("from_id <> to_id")
-        .selectExpr("least(from_id, to_id) AS from_id", "greatest(from_id, to_id) AS to_id", *carry)
+        pairs.where(F.col("from_id") != F.col("to_id"))
+        .select(F.least(*PAIR_KEY).alias("from_id"), F.greatest(*PAIR_KEY).alias("to_id"), *carry)
         .distinct()
     )
 
@@ -58,33 +48,45 @@ def score_breakdown(records: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def validate_labels(records: DataFrame, labels: DataFrame) -> DataFrame:
     """Each distinct label with its ``copies`` and a ``verdict``: ``ok`` or the first fault it has."""
-    checked = labels.groupBy(*LABEL_COLUMNS).agg(F.expr("count(*) AS copies"))
+    checked = distinct = labels.groupBy(*LABEL_COLUMNS).agg(F.count("*").alias("copies"))
     for end in PAIR_KEY:
         known = records.select(F.col("id").alias(end), F.lit(True).alias(f"{end}_known"))
-        checked = lookup_join(checked, known, [end], "left")
-    verdict = f"""CASE WHEN from_id IS NULL OR to_id IS NULL OR relationship IS NULL THEN 'missing_field'
-                       WHEN relationship NOT IN ({sql_list(RELATIONSHIPS)}) THEN 'unknown_relationship'
-                       WHEN from_id_known IS NULL OR to_id_known IS NULL THEN 'unknown_person'
-                       WHEN from_id = to_id THEN 'self_pair'
-                       ELSE 'ok' END AS verdict"""
-    return checked.selectExpr(*LABEL_COLUMNS, "copies", verdict)
+        checked = lookup_join(checked, known, [end], "left", origin=distinct)
+    verdict = (
+        F.when(F.col("from_id").isNull() | F.col("to_id").isNull() | F.col("relationship").isNull(), "missing_field")
+        .when(~F.col("relationship").isin(*RELATIONSHIPS), "unknown_relationship")
+        .when(F.col("from_id_known").isNull() | F.col("to_id_known").isNull(), "unknown_person")
+        .when(F.col("from_id") == F.col("to_id"), "self_pair")
+        .otherwise("ok")
+    )
+    return checked.select(*LABEL_COLUMNS, "copies", verdict.alias("verdict"))
 
 
 def label_conflicts(records: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row for each label and each of ``LABEL_PROBLEMS`` that it has; a label of one person is a ``self_pair``."""
+    """One row for each label and each ``problem`` that it has; a label of one person is only a ``self_pair``."""
     known = materialize(labelled_records(records.select("id", "sex", "dob"), labels))
     other_labels = F.count_if(F.col("from_id") != F.col("to_id"))
     counted = with_group_totals(known, ["to_id", "relationship"], {"labels_on_to_id": other_labels})
     # Two persons carry at most ten distinct labels.
-    same_persons = "OVER (PARTITION BY least(from_id, to_id), greatest(from_id, to_id))"
-    problems = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in LABEL_PROBLEMS.items())
+    same_persons = Window.partitionBy(F.least(*PAIR_KEY), F.greatest(*PAIR_KEY))
+    kind, sex = F.col("relationship"), F.col("from_sex")
+    is_parent = kind.isin(*PARENT_RELATIONSHIPS)
+    in_pair = {
+        "parents_in_pair": F.collect_set(F.when(is_parent, F.col("from_id"))).over(same_persons),
+        "kinds_in_pair": F.collect_set(F.when(kind == "twins", "sibling").otherwise(kind)).over(same_persons),
+    }
+    problems = {
+        "parent_sex": (kind == "father") & (sex == "F") | (kind == "mother") & (sex == "M"),
+        "parent_not_older": is_parent & (F.col("from_dob") >= F.col("to_dob")),
+        "several_parents": is_parent & (F.col("labels_on_to_id") > 1),
+        "mutual_parents": is_parent & (F.size("parents_in_pair") > 1),
+        "twins_apart": (kind == "twins") & (F.abs(F.datediff("from_dob", "to_dob")) > 1),
+        "mixed_relationships": F.size("kinds_in_pair") > 1,
+    }
+    found = F.array(*[F.when(applies, name) for name, applies in problems.items()])
+    listed = F.when(F.col("from_id") == F.col("to_id"), F.lit(["self_pair"])).otherwise(found)
     return (
-        counted.selectExpr("*", f"relationship IN ({sql_list(PARENT_RELATIONSHIPS)}) AS is_parent")
-        .selectExpr(
-            "*",
-            f"collect_set(if(is_parent, from_id, NULL)) {same_persons} AS parents_in_pair",
-            f"collect_set(if(relationship = 'twins', 'sibling', relationship)) {same_persons} AS kinds_in_pair",
-        )
-        .selectExpr(*LABEL_COLUMNS, f"explode(if(from_id = to_id, array('self_pair'), array({problems}))) AS problem")
-        .where("problem IS NOT NULL")
+        counted.withColumns(in_pair)
+        .select(*LABEL_COLUMNS, F.explode(listed).alias("problem"))
+        .where(F.col("problem").isNotNull())
     )

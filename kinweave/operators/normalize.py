@@ -46,24 +46,18 @@ def unique_records(records: DataFrame) -> DataFrame:
     The rows of an id agree if the least equals the greatest. Both combine before the shuffle, so an id that is
     repeated millions of times costs no more than any other.
     """
-    values = f"struct({', '.join(PERSON_ATTRIBUTES)})"
+    values = F.struct(*PERSON_ATTRIBUTES)
     return (
-        records.where("id IS NOT NULL")
+        records.where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.expr(f"min({values}) AS lowest"), F.expr(f"max({values}) AS highest"))
-        .where("lowest = highest")
-        .selectExpr("id", "lowest.*")
+        .agg(F.min(values).alias("lowest"), F.max(values).alias("highest"))
+        .where(F.col("lowest") == F.col("highest"))
+        .select("id", "lowest.*")
     )
 
 
 def rejected_records(records: DataFrame, accepted: DataFrame) -> DataFrame:
     """The distinct rows that ``unique_records`` left out, with the reason ``missing_id`` or ``conflicting_id``."""
-    missing = records.where("id IS NULL").selectExpr(*PERSON_COLUMNS, "'missing_id' AS reason")
-    conflicting = (
-        records.where(F.col("id").isNotNull())
-        .select(*PERSON_COLUMNS)
-        .distinct()
-        .transform(lambda rows: lookup_join(rows, accepted.select("id"), ["id"], "left_anti"))
-        .selectExpr(*PERSON_COLUMNS, "'conflicting_id' AS reason")
-    )
-    return missing.unionAll(conflicting).distinct()
+    reason = F.when(F.col("id").isNull(), "missing_id").otherwise("conflicting_id")
+    left_out = lookup_join(records.select(*PERSON_COLUMNS).distinct(), accepted.select("id"), ["id"], "left_anti")
+    return left_out.withColumn("reason", reason)

@@ -19,16 +19,8 @@ from kinweave.settings import BLOCKED, EVERYTHING, ComparisonSettings, TextRange
 
 TILES_PER_TASK = 32
 
-# The columns that change when a pair is turned around, with their values afterwards.
-REVERSED_COLUMNS = {
-    "from_id": "to_id",
-    "to_id": "from_id",
-    "age_diff": f"if(age_diff IN {missing_codes('age_diff')}, age_diff, 0D - age_diff)",
-    "record1_sex": "record2_sex",
-    "record2_sex": "record1_sex",
-    "record1_agecategory": "record2_agecategory",
-    "record2_agecategory": "record1_agecategory",
-}
+# The columns that trade places when a pair is turned around.
+MIRRORED_COLUMNS = (PAIR_KEY, ("record1_sex", "record2_sex"), ("record1_agecategory", "record2_agecategory"))
 
 
 def as_end(records: DataFrame, end: str, shared: Sequence[str] = ()) -> DataFrame:
@@ -41,19 +33,18 @@ def attach_records(pairs: DataFrame, records: DataFrame) -> DataFrame:
 
     The pairs of a much-used id, such as a filler for unknown persons, are spread over many tasks.
     """
-    for end in ("from", "to"):
-        pairs = lookup_join(pairs, as_end(records, end), [f"{end}_id"])
-    return pairs
+    with_first = lookup_join(pairs, as_end(records, "from"), ["from_id"])
+    return lookup_join(with_first, as_end(records, "to"), ["to_id"], origin=pairs)
 
 
-def reverse_pairs(pairs: DataFrame, condition: str = "true") -> DataFrame:
-    """Turn around the feature rows that meet a SQL condition, as if their records had been compared the other way."""
-    return pairs.selectExpr(
-        *[
-            f"if({condition}, {REVERSED_COLUMNS[name]}, {name}) AS {name}" if name in REVERSED_COLUMNS else name
-            for name in pairs.columns
-        ]
-    )
+def reverse_pairs(pairs: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Turn around all feature rows, or those that meet a condition, as if they had been compared the other way."""
+    turned = {own: F.col(other) for both in MIRRORED_COLUMNS for own, other in (both, both[::-1])}
+    age_diff = F.col("age_diff")
+    turned["age_diff"] = F.when(age_diff.isin(*missing_codes("age_diff")), age_diff).otherwise(0.0 - age_diff)
+    if condition is not None:
+        turned = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in turned.items()}
+    return pairs.select(*[turned[name].alias(name) if name in turned else name for name in pairs.columns])
 
 
 def is_similar(settings: ComparisonSettings) -> Column:
@@ -104,7 +95,8 @@ def compare_canonical(records: DataFrame, settings: ComparisonSettings) -> DataF
     joined = distinct_window_pairs(place_records(records, settings), settings, PERSON_ATTRIBUTES, directed=False)
     directions = F.when(first_shared_kind("reverse").isNull(), 1).otherwise(2)
     counted = keep_similar(joined, settings).withColumn("directions", directions)
-    return reverse_pairs(describe_pairs(counted, settings, [*PAIR_KEY, "directions"]), "from_id > to_id")
+    described = describe_pairs(counted, settings, [*PAIR_KEY, "directions"])
+    return reverse_pairs(described, F.col("from_id") > F.col("to_id"))
 
 
 def join_all_pairs(records: DataFrame, scope: Sequence[str] = (), from_ids: TextRange = EVERYTHING) -> DataFrame:
@@ -119,7 +111,7 @@ def join_all_pairs(records: DataFrame, scope: Sequence[str] = (), from_ids: Text
     else:
         slices = math.isqrt(TILES_PER_TASK * task_count(records.sparkSession))
         joined = grid_join(left, right, slices, slices)
-    return joined.where("from_id < to_id")
+    return joined.where(F.col("from_id") < F.col("to_id"))
 
 
 def compare_exhaustive(

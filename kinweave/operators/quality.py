@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinweave.functions.cleaning import PLACEHOLDER_SURNAMES, clean_letters, cleaned
 from kinweave.functions.dates import COMMON_FORMATS, parse_date
-from kinweave.functions.literals import sql_list, with_row_for_each
+from kinweave.functions.literals import with_row_for_each
 from kinweave.functions.reuse import computed_once
 from kinweave.functions.text import NULL_TOKENS
 from kinweave.operators.normalize import drop_placeholders
@@ -18,7 +18,7 @@ CLEANING_OUTCOMES = ("null", "token", "lost", "changed", "unchanged")
 
 def _cleaned_spellings(raw: DataFrame) -> DataFrame:
     """Each raw surname ``spelling`` with its ``row_count`` and its ``last_name``, cleaned after counting."""
-    spellings = raw.groupBy("last_name").agg(F.expr("count(*) AS row_count"))
+    spellings = raw.groupBy("last_name").agg(F.count("*").alias("row_count"))
     return spellings.select("*", computed_once(cleaned("last_name"))).toDF("spelling", "row_count", "last_name")
 
 
@@ -26,13 +26,13 @@ def surname_variants(raw: DataFrame) -> DataFrame:
     """For each cleaned surname, its rows, its distinct raw spellings and the commonest of them."""
     return (
         drop_placeholders(_cleaned_spellings(raw))
-        .where("last_name IS NOT NULL")
+        .where(F.col("last_name").isNotNull())
         .groupBy("last_name")
         .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("count(*) AS spellings"),
-            F.expr("min(struct(-row_count, spelling)).spelling AS top_spelling"),
-            F.expr("max(row_count) AS top_rows"),
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("spellings"),
+            F.min(F.struct(-F.col("row_count"), "spelling"))["spelling"].alias("top_spelling"),
+            F.max("row_count").alias("top_rows"),
         )
     )
 
@@ -41,12 +41,12 @@ def placeholder_counts(raw: DataFrame) -> DataFrame:
     """For each placeholder surname, the rows it removes and those of them that only affix removal turned into it."""
     removed = (
         _cleaned_spellings(raw)
-        .where(f"last_name IN ({sql_list(PLACEHOLDER_SURNAMES)})")
+        .where(F.col("last_name").isin(*PLACEHOLDER_SURNAMES))
         .withColumn("letters", clean_letters(F.col("spelling")))
         .groupBy(F.col("last_name").alias("placeholder"))
         .agg(
-            F.expr("sum(row_count) AS removed_rows"),
-            F.expr("sum(if(letters <> last_name, row_count, 0)) AS by_affix_rows"),
+            F.sum("row_count").alias("removed_rows"),
+            F.sum(F.when(F.col("letters") != F.col("last_name"), F.col("row_count"))).alias("by_affix_rows"),
         )
     )
     return with_row_for_each(removed, "placeholder", PLACEHOLDER_SURNAMES, ["removed_rows", "by_affix_rows"])
@@ -54,36 +54,43 @@ def placeholder_counts(raw: DataFrame) -> DataFrame:
 
 def id_problems(records: DataFrame) -> DataFrame:
     """The ids of cleaned records that are ``missing``, ``repeated`` with equal values, or ``conflicting``."""
-    problem = "CASE WHEN id IS NULL THEN 'missing' WHEN versions = 1 THEN 'repeated' ELSE 'conflicting' END AS problem"
+    problem = F.when(F.col("id").isNull(), "missing").when(F.col("versions") == 1, "repeated").otherwise("conflicting")
     return (
         records.groupBy(*PERSON_COLUMNS)
-        .agg(F.expr("count(*) AS copies"))
+        .agg(F.count("*").alias("copies"))
         .groupBy("id")
-        .agg(F.expr("sum(copies) AS row_count"), F.expr("count(*) AS versions"))
-        .where("id IS NULL OR row_count > 1")
-        .selectExpr("*", problem)
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
+        .where(F.col("id").isNull() | (F.col("row_count") > 1))
+        .withColumn("problem", problem)
     )
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """For each person column, how many values meet each of ``CLEANING_OUTCOMES`` and how many distinct ones remain."""
     both_forms = raw.withColumns({f"cleaned_{name}": cleaned(name) for name in PERSON_COLUMNS})
-    cells = ", ".join(
-        f"struct('{name}' AS column_name, {name} AS raw, string(cleaned_{name}) AS clean)" for name in PERSON_COLUMNS
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("raw"),
+            F.col(f"cleaned_{name}").cast("string").alias("clean"),
+        )
+        for name in PERSON_COLUMNS
+    ]
+    outcome = (
+        F.when(F.col("raw").isNull(), "null")
+        .when(F.col("raw").isin(*NULL_TOKENS), "token")
+        .when(F.col("clean").isNull(), "lost")
+        .when(F.col("clean") != F.col("raw"), "changed")
+        .otherwise("unchanged")
     )
-    outcome = f"""CASE WHEN raw IS NULL THEN 'null'
-                       WHEN raw IN ({sql_list(NULL_TOKENS)}) THEN 'token'
-                       WHEN clean IS NULL THEN 'lost'
-                       WHEN clean <> raw THEN 'changed'
-                       ELSE 'unchanged' END AS outcome"""
     counts = [f"{name}_count" for name in CLEANING_OUTCOMES]
     audit = (
-        both_forms.selectExpr(f"inline(array({cells}))")
-        .selectExpr("column_name", "clean", outcome)
+        both_forms.select(F.inline(F.array(*cells)))
+        .withColumn("outcome", outcome)
         .groupBy("column_name", "clean")
-        .agg(*[F.expr(f"count_if(outcome = '{name}') AS {name}_count") for name in CLEANING_OUTCOMES])
+        .agg(*[F.count_if(F.col("outcome") == name).alias(f"{name}_count") for name in CLEANING_OUTCOMES])
         .groupBy("column_name")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in counts], F.expr("count(clean) AS distinct_count"))
+        .agg(*[F.sum(name).alias(name) for name in counts], F.count("clean").alias("distinct_count"))
     )
     return with_row_for_each(audit, "column_name", PERSON_COLUMNS, [*counts, "distinct_count"])
 
@@ -91,12 +98,11 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 def birth_date_formats(raw: DataFrame, formats: Sequence[str] = COMMON_FORMATS) -> DataFrame:
     """Each distinct birth-date text with its rows, the number of the first format that fits and the date it gives."""
     readings = {f"reading_{number}": parse_date(F.col("dob_text"), text) for number, text in enumerate(formats, 1)}
-    dates = ", ".join(readings)
-    fitting = ", ".join(f"nvl2({name}, {number}, NULL)" for number, name in enumerate(readings, 1))
+    format_no = F.coalesce(*[F.when(F.col(name).isNotNull(), number) for number, name in enumerate(readings, 1)])
     return (
-        raw.where("dob IS NOT NULL")
+        raw.where(F.col("dob").isNotNull())
         .groupBy(F.col("dob").alias("dob_text"))
-        .agg(F.expr("count(*) AS row_count"))
+        .agg(F.count("*").alias("row_count"))
         .withColumns(readings)
-        .selectExpr("dob_text", "row_count", f"coalesce({fitting}) AS format_no", f"coalesce({dates}) AS dob")
+        .select("dob_text", "row_count", format_no.alias("format_no"), F.coalesce(*readings).alias("dob"))
     )

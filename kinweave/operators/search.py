@@ -6,7 +6,7 @@ higher scores. The others then meet the remaining records that could still enter
 a fitting length or, for a person whose list is weak, all of them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
@@ -22,41 +22,52 @@ def search_registry(sought: DataFrame, registry: DataFrame, limit: int = 10) ->
     """Each sought person's ``limit`` best records by score, then address distance, then id."""
     persons, records = as_end(sought, "from"), as_end(registry, "to")
     nearby = materialize(_best_matches(_nearby_matches(persons, records), limit))
-    last_places = nearby.where(f"match_rank = {limit}").selectExpr("from_id", "similarity_score AS score_to_reach")
+    last_places = nearby.where(F.col("match_rank") == limit).select(
+        "from_id", F.col("similarity_score").alias("score_to_reach")
+    )
     unsettled = (
         persons.join(last_places, "from_id", "left")
         .fillna({"score_to_reach": 0.0})
-        .where(f"score_to_reach <= {MAX_SCORE_ELSEWHERE}")
+        .where(F.col("score_to_reach") <= MAX_SCORE_ELSEWHERE)
     )
     matches = nearby.drop("match_rank").unionAll(_matches_elsewhere(unsettled, records))
-    return _best_matches(matches, limit).selectExpr(
-        "from_id AS search_id", "match_rank", "to_id AS registry_id", "similarity_score", "edit_dist_mail_address"
+    return (
+        _best_matches(matches, limit)
+        .withColumnsRenamed({"from_id": "search_id", "to_id": "registry_id"})
+        .select("search_id", "match_rank", "registry_id", "similarity_score", "edit_dist_mail_address")
     )
 
 
+def _agree(name: str) -> Column:
+    """Whether both ends have the same value, which a null never is."""
+    a, b = ends(name)
+    return (a == b).eqNullSafe(True)
+
+
 def _nearby_matches(persons: DataFrame, records: DataFrame) -> DataFrame:
     def by_place(rows: DataFrame, end: str) -> DataFrame:
-        places = f"explode(array('state:' || {end}_state, 'city:' || {end}_city)) AS place"
-        return rows.selectExpr("*", places).where("place IS NOT NULL")
+        places = F.array(*[F.concat(F.lit(f"{name}:"), f"{end}_{name}") for name in ("state", "city")])
+        return rows.withColumn("place", F.explode(places)).where(F.col("place").isNotNull())
 
     joined = join_with_small(by_place(records, "to"), by_place(persons, "from"), ["place"])
-    return _describe(joined.where("startswith(place, 'state:') OR (from_state = to_state) IS NOT TRUE"))
+    return _describe(joined.where(F.col("place").startswith("state:") | ~_agree("state")))
 
 
 def _matches_elsewhere(persons: DataFrame, records: DataFrame) -> DataFrame:
-    def length_class(length: str) -> str:
-        return f"int(least(nvl({length}, -1), {LONG_SURNAME}))"
+    def length_class(length: Column) -> Column:
+        return F.least(F.coalesce(length, F.lit(-1)), F.lit(LONG_SURNAME)).cast("int")
 
     # Surnames earn their point only if both are null or neither is more than twice as long as the other.
-    own = "length(from_last_name)"
-    fitting = f"sequence({length_class(f'{own} DIV 2')}, {length_class(f'{own} * 2')})"
-    lengths = f"if(score_to_reach = {MAX_SCORE_ELSEWHERE}, {fitting}, sequence(-1, {LONG_SURNAME}))"
+    own = F.length("from_last_name")
+    fitting = F.sequence(length_class(F.floor(own / 2)), length_class(own * 2))
+    any_length = F.sequence(F.lit(-1), F.lit(LONG_SURNAME))
+    lengths = F.when(F.col("score_to_reach") == MAX_SCORE_ELSEWHERE, fitting).otherwise(any_length)
     joined = join_with_small(
-        records.selectExpr("*", f"{length_class('length(to_last_name)')} AS surname_length"),
-        persons.selectExpr("*", f"explode({lengths}) AS surname_length"),
+        records.withColumn("surname_length", length_class(F.length("to_last_name"))),
+        persons.withColumn("surname_length", F.explode(lengths)),
         ["surname_length"],
     )
-    elsewhere = joined.where("(from_state = to_state OR from_city = to_city) IS NOT TRUE")
+    elsewhere = joined.where(~_agree("state") & ~_agree("city"))
     return _describe(elsewhere.where(similarity_score() >= F.col("score_to_reach")))
 
 
@@ -67,6 +78,6 @@ def _describe(joined: DataFrame) -> DataFrame:
 
 def _best_matches(matches: DataFrame, limit: int) -> DataFrame:
     """Spark applies the rank limit in every task before the shuffle, so only short lists are brought together."""
-    distance = f"if(edit_dist_mail_address = {BOTH_TEXTS_MISSING}, {ONE_MISSING}, edit_dist_mail_address)"
-    rank = f"row_number() OVER (PARTITION BY from_id ORDER BY similarity_score DESC, {distance}, to_id) AS match_rank"
-    return matches.selectExpr("*", rank).where(f"match_rank <= {limit}")
+    distance = F.coalesce(F.nullif("edit_dist_mail_address", F.lit(BOTH_TEXTS_MISSING)), F.lit(ONE_MISSING))
+    in_order = Window.partitionBy("from_id").orderBy(F.desc("similarity_score"), distance, "to_id")
+    return matches.withColumn("match_rank", F.row_number().over(in_order)).where(F.col("match_rank") <= limit)

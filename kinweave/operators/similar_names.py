@@ -9,7 +9,7 @@ a signature, so candidates come from an equi-join and none is missed:
   at nearly the same position.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
@@ -26,64 +26,68 @@ CHUNK_LENGTH = 4
 def close_names(names: DataFrame) -> DataFrame:
     """Every two close values of the distinct column ``name``, as ``name_a``, ``name_b`` and ``edit_dist``."""
     keyed = materialize(
-        names.repartition(task_count(names.sparkSession), "name").selectExpr(
-            "name", "xxhash64(name) AS key", "length(name) AS size"
+        names.repartition(task_count(names.sparkSession), "name").select(
+            "name", F.xxhash64("name").alias("key"), F.length("name").alias("size")
         )
     )
     candidates = (
         _sharing_a_deletion(keyed)
         .unionAll(_sharing_a_chunk(keyed))
-        .selectExpr("least(key, other_key) AS key", "greatest(key, other_key) AS other_key")
+        .select(F.least("key", "other_key").alias("key"), F.greatest("key", "other_key").alias("other_key"))
         .distinct()
     )
-    longer = "greatest(size, other_size)"
+    longer = F.greatest("size", "other_size")
+    edits = F.call_function("levenshtein", "name", "other_name", F.floor(longer / CHARACTERS_PER_EDIT).cast("int"))
     return (
         candidates.join(keyed, "key")
         .join(keyed.toDF("other_name", "other_key", "other_size"), "other_key")
-        .where("key <> other_key OR name < other_name")
-        .selectExpr(
-            "least(name, other_name) AS name_a",
-            "greatest(name, other_name) AS name_b",
-            f"levenshtein(name, other_name, int({longer} DIV {CHARACTERS_PER_EDIT})) / {longer} AS edit_dist",
+        .where((F.col("key") != F.col("other_key")) | (F.col("name") < F.col("other_name")))
+        .select(
+            F.least("name", "other_name").alias("name_a"),
+            F.greatest("name", "other_name").alias("name_b"),
+            (edits / longer).alias("edit_dist"),
         )
-        .where("edit_dist > 0")
+        .where(F.col("edit_dist") > 0)
     )
 
 
 def _sharing_a_deletion(keyed: DataFrame) -> DataFrame:
     # Position 0 deletes nothing. The second deletion lies before the first, so that each set of positions comes once.
-    variants = keyed.where(f"size < {MIN_CHUNKED_LENGTH}").selectExpr("key", "size", "name", "size + 1 AS position")
+    size, position = F.col("size"), F.col("position")
+    variants = keyed.where(size < MIN_CHUNKED_LENGTH).withColumn("position", size + 1)
     for deletion in range(1, MAX_DELETIONS + 1):
-        last_position = f"if(size >= {deletion * CHARACTERS_PER_EDIT}, greatest(position - 1, 0), 0)"
-        variants = variants.selectExpr(
-            "key", "size", "name", f"explode(sequence(0, {last_position})) AS position"
-        ).withColumn("name", F.expr("left(name, position - 1) || substr(name, position + 1)"))
-    signatures = variants.selectExpr("xxhash64(name) AS signature", "key")
+        last = F.when(size >= deletion * CHARACTERS_PER_EDIT, F.greatest(position - 1, F.lit(0))).otherwise(0)
+        variants = variants.withColumn("position", F.explode(F.sequence(F.lit(0), last))).withColumn(
+            "name", F.concat(F.left("name", position - 1), F.substr("name", position + 1))
+        )
+    signatures = variants.select(F.xxhash64("name").alias("signature"), "key")
     matches = tiled_join(signatures, signatures.toDF("signature", "other_key"), ["signature"])
-    return matches.where("key <= other_key").select("key", "other_key")
+    return matches.where(F.col("key") <= F.col("other_key")).select("key", "other_key")
 
 
 def _sharing_a_chunk(keyed: DataFrame) -> DataFrame:
+    size, other_size = F.col("size"), F.col("other_size")
+
     # Both names are padded alike, which leaves their distance as it is.
-    def pieces(min_size: int, positions: str) -> DataFrame:
-        piece = f"rpad(substr(name, position, {CHUNK_LENGTH}), {CHUNK_LENGTH}, ' ') AS signature"
-        placed = keyed.where(f"size >= {min_size}").selectExpr("*", f"explode({positions}) AS position")
-        return placed.selectExpr(piece, "key", "size", "position")
+    def pieces(min_size: int, positions: Column) -> DataFrame:
+        piece = F.rpad(F.substring("name", F.col("position"), CHUNK_LENGTH), CHUNK_LENGTH, " ")
+        placed = keyed.where(size >= min_size).withColumn("position", F.explode(positions))
+        return placed.select(piece.alias("signature"), "key", "size", "position")
 
-    edits = f"(size DIV {CHARACTERS_PER_EDIT})"
-    chunks = pieces(MIN_CHUNKED_LENGTH, f"sequence(1, {edits} * {CHUNK_LENGTH} + 1, {CHUNK_LENGTH})")
+    edits = F.floor(size / CHARACTERS_PER_EDIT).cast("int")
+    chunks = pieces(MIN_CHUNKED_LENGTH, F.sequence(F.lit(1), edits * CHUNK_LENGTH + 1, F.lit(CHUNK_LENGTH)))
     shortest_partner = MIN_CHUNKED_LENGTH - MIN_CHUNKED_LENGTH // CHARACTERS_PER_EDIT
-    substrings = pieces(shortest_partner, "sequence(1, size + 1)")
-    shift = "(position - other_position)"
+    substrings = pieces(shortest_partner, F.sequence(F.lit(1), size + 1))
+    shift = F.col("position") - F.col("other_position")
     return (
         tiled_join(chunks, substrings.toDF("signature", "other_key", "other_size", "other_position"), ["signature"])
-        .where(f"other_size <= size AND abs({shift}) + abs(size - other_size - {shift}) <= {edits}")
+        .where((other_size <= size) & (F.abs(shift) + F.abs(size - other_size - shift) <= edits))
         .select("key", "other_key")
     )
 
 
 def close_surnames_in_other_blocks(records: DataFrame) -> DataFrame:
     """The close surnames that the name key separates, because their first six characters or sound codes differ."""
-    surnames = records.where("last_name <> ''").selectExpr("last_name AS name").distinct()
-    other_sound = sound_code(F.col("name_a")) != sound_code(F.col("name_b"))
-    return close_names(surnames).where(F.expr("left(name_a, 6) <> left(name_b, 6)") | other_sound)
+    surnames = records.where(F.col("last_name") != "").select(F.col("last_name").alias("name")).distinct()
+    other_start = F.substring("name_a", 1, 6) != F.substring("name_b", 1, 6)
+    return close_names(surnames).where(other_start | (sound_code(F.col("name_a")) != sound_code(F.col("name_b"))))

@@ -12,8 +12,8 @@ TENANT_SCOPE = ("tenant",)
 
 def tenant_strategies(records: DataFrame, settings: ComparisonSettings) -> DataFrame:
     """Each tenant's ``record_count`` and ``strategy``."""
-    strategy = f"if(record_count > {settings.size_threshold}, '{BLOCKED}', '{EXHAUSTIVE}') AS strategy"
-    return records.groupBy("tenant").agg(F.expr("count(*) AS record_count")).selectExpr("*", strategy)
+    strategy = F.when(F.col("record_count") > settings.size_threshold, BLOCKED).otherwise(EXHAUSTIVE)
+    return records.groupBy("tenant").agg(F.count("*").alias("record_count")).withColumn("strategy", strategy)
 
 
 def split_by_strategy(records: DataFrame, settings: ComparisonSettings) -> tuple[DataFrame, DataFrame]:
@@ -21,7 +21,7 @@ def split_by_strategy(records: DataFrame, settings: ComparisonSettings) -> tuple
 
     The names of the large tenants are stored first, so that Spark knows their size and can spare the records a shuffle.
     """
-    large = materialize(tenant_strategies(records, settings).where(f"strategy = '{BLOCKED}'").select("tenant"))
+    large = materialize(tenant_strategies(records, settings).where(F.col("strategy") == BLOCKED).select("tenant"))
     return records.join(large, "tenant", "left_anti"), records.join(large, "tenant", "left_semi")
 
 
@@ -33,9 +33,7 @@ def compare_tenants(records: DataFrame, settings: ComparisonSettings) -> DataFra
 
 def summarize_tenants(records: DataFrame, pairs: DataFrame, settings: ComparisonSettings) -> DataFrame:
     """Each tenant's size and strategy with the number and the score sum of its pairs."""
-    totals = pairs.groupBy("tenant").agg(F.expr("count(*) AS pairs"), F.expr("sum(bigint(similarity_score)) AS scores"))
-    return (
-        tenant_strategies(records, settings)
-        .join(totals, "tenant", "left")
-        .selectExpr("tenant", "record_count", "strategy", "nvl(pairs, 0) AS pair_count", "nvl(scores, 0) AS score_sum")
+    totals = pairs.groupBy("tenant").agg(
+        F.count("*").alias("pair_count"), F.sum(F.col("similarity_score").cast("long")).alias("score_sum")
     )
+    return tenant_strategies(records, settings).join(totals, "tenant", "left").fillna(0)

@@ -14,6 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinweave.functions.reuse import built_once
 from kinweave.operators.blocking import KEY_KINDS, PLACE_COLUMNS, occupied_blocks
 from kinweave.session import task_count
 from kinweave.settings import ComparisonSettings
@@ -30,49 +31,55 @@ def pair_within_windows(
     ``window_size`` entries however large its block is.
     """
     step = settings.window_step
-    first_window = f"greatest(rank - {settings.overlap} - 1, 0) DIV {step}"
-    last_window = f"(rank - 1) DIV {step}"
+    first_window = F.floor(F.greatest(F.col("rank") - settings.overlap - 1, F.lit(0)) / step)
+    last_window = F.floor((F.col("rank") - 1) / step)
     fields = ["rank", *columns]
     window = [*scope, "block_key", "window_no"]
     members = (
-        ranked.where(f"{first_window} <= {last_window}")
-        .selectExpr(
+        ranked.where(first_window <= last_window)
+        .select(
             *scope,
             "block_key",
-            f"struct({', '.join(fields)}) AS member",
-            f"explode(sequence({first_window}, {last_window})) AS window_no",
+            F.struct(*fields).alias("member"),
+            F.explode(F.sequence(first_window, last_window)).alias("window_no"),
         )
         .repartition(task_count(ranked.sparkSession), *window)
         .groupBy(*window)
-        .agg(F.expr("collect_list(member) AS members"))
+        .agg(F.collect_list("member").alias("members"))
     )
 
-    def each_member(end: str) -> str:
-        return f"inline(members) AS ({', '.join(f'{end}_{name}' for name in fields)})"
+    def each_member(end: str) -> Column:
+        return F.inline("members").alias(*[f"{end}_{name}" for name in fields])
 
     return (
-        members.selectExpr("*", each_member("from"))
-        .where(f"(from_rank - 1) DIV {step} = window_no")
-        .selectExpr("* EXCEPT (window_no, members)", each_member("to"))
-        .where("from_rank < to_rank")
+        members.select("*", each_member("from"))
+        .where(F.call_function("div", F.col("from_rank") - 1, F.lit(step)) == F.col("window_no"))
+        .select("*", each_member("to"))
+        .drop("window_no", "members")
+        .where(F.col("from_rank") < F.col("to_rank"))
     )
 
 
-def _meet(kind: str, direction: Direction) -> str:
+@built_once
+def _meet(kind: str, direction: Direction) -> Column:
     a, b = ("to", "from") if direction == "reverse" else ("from", "to")
-    bound = f"<= {b}_reach_{kind}" if direction == "either" else f"< {b}_rank_{kind}"
-    return f"{a}_rank_{kind} {bound} AND {b}_rank_{kind} <= {a}_reach_{kind} AND from_key_{kind} = to_key_{kind}"
+    a_rank, b_rank = F.col(f"{a}_rank_{kind}"), F.col(f"{b}_rank_{kind}")
+    in_order = a_rank <= F.col(f"{b}_reach_{kind}") if direction == "either" else a_rank < b_rank
+    return in_order & (b_rank <= F.col(f"{a}_reach_{kind}")) & (F.col(f"from_key_{kind}") == F.col(f"to_key_{kind}"))
 
 
 def shares_window(kind: str) -> Column:
     """Whether two different placed records share a window in their block of one kind; null counts as no."""
-    return F.expr(_meet(kind, "either"))
+    return _meet(kind, "either")
 
 
 def first_shared_kind(direction: Direction) -> Column:
     """The first kind of block that pairs two placed records in the given direction, or null."""
-    cases = " ".join(f"WHEN {_meet(kind, direction)} THEN '{kind}'" for kind in KEY_KINDS)
-    return F.expr(f"CASE {cases} END")
+    first, *others = KEY_KINDS
+    shared = F.when(_meet(first, direction), first)
+    for kind in others:
+        shared = shared.when(_meet(kind, direction), kind)
+    return shared
 
 
 def distinct_window_pairs(

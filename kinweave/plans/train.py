@@ -147,7 +147,7 @@ def held_out_tallies(scored: DataFrame, relationships: Sequence[str]) -> DataFra
 
 def _store_evaluation(scored: DataFrame, forests: Mapping[str, Forest], namespace: Namespace) -> list[ModelReport]:
     tallies = materialize(held_out_tallies(scored, list(forests)))
-    matrix = materialize(metrics.confusion_matrix(tallies, BY_RELATIONSHIP, f"score > {DECISION_THRESHOLD}"))
+    matrix = materialize(metrics.confusion_matrix(tallies, BY_RELATIONSHIP, F.col("score") > DECISION_THRESHOLD))
     curve = materialize(metrics.roc_curve(tallies, BY_RELATIONSHIP))
     sizes = scored.groupBy("relationship").agg(
         F.count_if(F.col("label") == 1).alias("positives"),

@@ -6,10 +6,12 @@ from kinweave.queries.pair_rules_sql import FEATURE_COLUMNS, SCORE, WITH_REGISTR
 
 _CLEANED_CHANGES = cleaned_rows("(SELECT DISTINCT * FROM record_changes)")
 
+_WINNING_CHANGES = f"""
+    SELECT * FROM ({_CLEANED_CHANGES}) WHERE id IS NOT NULL AND change_kind IN ('upsert', 'delete')
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1"""
+
 RECORDS_WITH_LAST_CHANGE = f"""
-    WITH winners AS (
-        SELECT * FROM ({_CLEANED_CHANGES}) WHERE id IS NOT NULL AND change_kind IN ('upsert', 'delete')
-        QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) = 1)
+    WITH winners AS ({_WINNING_CHANGES})
     SELECT {PERSON}, change_id AS last_change_id FROM winners WHERE change_kind = 'upsert' AND NOT {IS_PLACEHOLDER}
     UNION ALL SELECT {PERSON}, NULL FROM registry ANTI JOIN winners USING (id)"""
 
@@ -26,6 +28,27 @@ PAIR_DIFFERENCES = f"""
     FULL JOIN ({_WITH_UPDATED_RECORDS} SELECT * EXCLUDE (tenant) FROM blocked) n USING (from_id, to_id)
     WHERE o IS DISTINCT FROM n"""
 
+_EACH_END = "unnest(list_distinct([from_id, to_id]))"
+
+ERASED_ROW_COUNTS = f"""{WITH_REGISTRY},
+    mentions AS (
+        SELECT id, 'record' AS kind FROM registry
+        UNION ALL SELECT {_EACH_END}, 'label' FROM registry_labels
+        UNION ALL SELECT id, 'entry' FROM entries
+        UNION ALL SELECT {_EACH_END}, 'pair' FROM blocked)
+    SELECT id, count(*) FILTER (kind = 'record') AS records_removed, count(*) FILTER (kind = 'label') AS labels_removed,
+           count(*) FILTER (kind = 'entry') AS block_entries_removed, count(*) FILTER (kind = 'pair') AS pairs_removed
+    FROM (SELECT id FROM ({_WINNING_CHANGES}) WHERE change_kind = 'delete') LEFT JOIN mentions USING (id) GROUP BY id"""
+
+EXPORTED_ROW_COUNTS = f"""{_WITH_UPDATED_RECORDS},
+    mentions AS (
+        SELECT id, 'record' AS kind, dob, address FROM ({UPDATED_RECORDS})
+        UNION ALL SELECT {_EACH_END}, 'label', NULL, NULL FROM registry_labels WHERE relationship = 'mother'
+        UNION ALL SELECT {_EACH_END}, 'pair', NULL, NULL FROM blocked)
+    SELECT id, count(*) FILTER (kind = 'record') AS record_rows, count(*) FILTER (kind = 'label') AS label_rows,
+           count(*) FILTER (kind = 'pair') AS pair_rows, max(dob) AS dob, max(address) AS address
+    FROM mentions GROUP BY id"""
+
 RESIZED_BLOCKS = f"""
     SELECT block_key, coalesce(o.block_size, 0) AS old_size, coalesce(n.block_size, 0) AS new_size,
            old_size BETWEEN 4 AND 500 AS was_eligible, new_size BETWEEN 4 AND 500 AS is_eligible

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinweave.distributed.ordering import with_row_number
@@ -18,22 +18,22 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     require_path(spark, path)
     text = materialize(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "value AS line_text",
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
         )
     )
-    shift = "sum(lines) OVER (PARTITION BY file_name ORDER BY split) - last_position AS shift"
+    shift = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("last_position")
     splits = (
         text.groupBy("file_name", "split")
-        .agg(F.expr("count(*) AS lines"), F.expr("max(position) AS last_position"))
-        .selectExpr("file_name", "split", shift)
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+        .select("file_name", "split", shift.alias("shift"))
         .join(with_row_number(text.select("file_name").distinct(), ["file_name"], "file_id"), "file_name")
     )
-    return text.join(materialize(splits), ["file_name", "split"]).selectExpr(
-        "file_id", "file_name", "position + shift AS line_no", "line_text"
+    return text.join(materialize(splits), ["file_name", "split"]).select(
+        "file_id", "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
@@ -42,11 +42,11 @@ def scan_delimited_files(
 ) -> tuple[DataFrame, DataFrame]:
     """The files under ``path`` with their header lines and requested columns, and their other lines."""
     lines = numbered_lines(spark, path)
-    files = lines.where("line_no = 1").select(
+    files = lines.where(F.col("line_no") == 1).select(
         "file_id",
         "file_name",
         F.lit(delimiter).alias("field_delimiter"),
         F.col("line_text").alias("header_line"),
         F.lit(",".join(columns)).alias("source_columns"),
     )
-    return materialize(files), lines.where("line_no > 1").drop("file_name")
+    return materialize(files), lines.where(F.col("line_no") > 1).drop("file_name")

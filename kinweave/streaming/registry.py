@@ -1,6 +1,7 @@
 """Keep a records table and its block sizes current from the change feed, despite late and repeated changes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinweave.distributed.scratch import materialize
@@ -39,27 +40,28 @@ def track_records(feed: Feed, registry: DataFrame, namespace: Namespace) -> Stre
 
 def current_records(namespace: Namespace) -> DataFrame:
     """The tracked records, each with the ``last_change_id`` that made it, if any."""
-    return _versions(namespace).read().where("NOT removed").selectExpr(*PERSON_COLUMNS, "change_id AS last_change_id")
+    present = _versions(namespace).read().where(~F.col("removed"))
+    return present.select(*PERSON_COLUMNS, F.col("change_id").alias("last_change_id"))
 
 
 def track_block_sizes(feed: Feed, registry: DataFrame, namespace: Namespace) -> StreamingQuery:
     """Track the records and, with them, the size of every block. Only the blocks that a batch touches are written."""
     versions, sizes = _versions(namespace), _sizes(namespace)
     versions.initialize(initial_versions(registry))
-    sizes.initialize(
-        count_blocks(block_entries(registry)).selectExpr(
-            "block_key", "block_size AS old_size", "block_size AS new_size", "-1L AS batch"
-        )
-    )
+    first_sizes = count_blocks(block_entries(registry)).select("block_key", "block_size", "block_size")
+    sizes.initialize(first_sizes.toDF("block_key", "old_size", "new_size").withColumn("batch", F.lit(-1).cast("long")))
 
     def store_batch(changes: DataFrame, batch: int) -> None:
         winners = versions.merge(batch, winning_versions(changes))
         before = materialize(versions.look_up(winners, before=batch))
         after = latest_rows(before.unionByName(winners), "id", VERSION_ORDER)
-        moves = record_moves(before.where("NOT removed"), after.where("NOT removed"))
-        growth = materialize(block_growth(moves).where("growth <> 0"))
-        resized = growth.join(sizes.look_up(growth, before=batch), "block_key", "left").selectExpr(
-            "block_key", "nvl(old_size, 0) AS old_size", "nvl(new_size, 0) + growth AS new_size", f"{batch}L AS batch"
+        moves = record_moves(before.where(~F.col("removed")), after.where(~F.col("removed")))
+        growth = materialize(block_growth(moves).where(F.col("growth") != 0))
+        resized = (
+            growth.join(sizes.look_up(growth, before=batch), "block_key", "left")
+            .fillna(0)
+            .withColumns({"new_size": F.col("new_size") + F.col("growth"), "batch": F.lit(batch).cast("long")})
+            .drop("growth")
         )
         sizes.merge(batch, resized)
 
@@ -69,4 +71,4 @@ def track_block_sizes(feed: Feed, registry: DataFrame, namespace: Namespace) ->
 def resized_blocks(namespace: Namespace, settings: ComparisonSettings) -> DataFrame:
     """The blocks whose size differs from that in the starting registry, and whether each size is eligible."""
     flags = {"was_eligible": is_eligible(settings, "old_size"), "is_eligible": is_eligible(settings, "new_size")}
-    return _sizes(namespace).read().where("old_size <> new_size").drop("batch").withColumns(flags)
+    return _sizes(namespace).read().where(F.col("old_size") != F.col("new_size")).drop("batch").withColumns(flags)

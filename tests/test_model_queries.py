@@ -1,5 +1,7 @@
 """The queries that use forests return exactly the right pairs, and predict well for persons they never saw."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,6 +17,7 @@ from kinweave.queries import (
     prediction,
     training,
 )
+from kinweave.queries.inputs import ALWAYS_BLOCKED, load_training_records
 from kinweave.queries.pair_rules_sql import KNOWN_LABELS
 from kinweave.schemas import RELATIONSHIPS
 from tests import brute_force
@@ -117,14 +120,38 @@ def test_family_split(spark, small_dir):
         assert (side.label * side.weight).sum() / side.weight.sum() == pytest.approx(rows.label.mean())
 
 
-def test_train_job(spark, small_dir):
-    assert_trained_well(training.train_job(spark, small_dir).toArrow().to_pandas())
+def labelled(small_dir: str, records: list[dict], relationship: str, candidates: set[tuple]) -> list[tuple]:
+    """The candidates and the known pairs of the training records, each with its label."""
+    ids, labels = {record["id"] for record in records}, pd.read_parquet(f"{small_dir}/train_labels.parquet")
+    positives = {pair for pair in keys(labels[labels.relationship == relationship]) if ids.issuperset(pair)}
+    return sorted((*pair, int(pair in positives)) for pair in positives | candidates)
+
+
+@pytest.fixture(scope="module")
+def training_records(spark, small_dir) -> list[dict]:
+    return [row.asDict() for row in load_training_records(spark, small_dir).collect()]
+
+
+def test_train_job(spark, small_dir, training_records):
+    rows = training.train_job(spark, small_dir).toArrow().to_pandas()
+    candidates = set(combinations(sorted(record["id"] for record in training_records), 2))
+    assert sorted(keys(rows, [*PAIR, "label"])) == labelled(small_dir, training_records, "sibling", candidates)
+    assert_trained_well(rows)
 
 
-def test_train_all_relationships(spark, small_dir):
+def test_train_all_relationships(spark, small_dir, training_records):
     rows = training.train_all_relationships(spark, small_dir).toPandas()
+    candidates = {pair[:2] for pair in brute_force.blocked_pairs(training_records, ALWAYS_BLOCKED)}
     for relationship in RELATIONSHIPS:
-        assert_trained_well(rows[rows.relationship == relationship])
+        own = rows[rows.relationship == relationship]
+        assert sorted(keys(own, [*PAIR, "label"])) == labelled(small_dir, training_records, relationship, candidates)
+        assert_trained_well(own)
+
+
+def test_forest_nodes(spark, small_dir):
+    nodes = training.forest_nodes(spark, small_dir).toPandas()
+    assert sorted(nodes[nodes.node_no == 0].tree_no) == list(range(1, 501))
+    assert nodes.row_count.min() >= 2 and nodes[nodes.feature == "age_diff"].threshold.nunique() >= 50
 
 
 def test_forest_feature_importance(spark, small_dir):

@@ -4,7 +4,9 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kinweave.distributed import skew
 from kinweave.distributed.scratch import materialize
 from kinweave.operators.blocking import block_entries
 from kinweave.operators.pairs import attach_records, compare_exhaustive
@@ -69,16 +71,13 @@ def test_search_cuts_its_lists_before_the_shuffle(spark, tiny_dir):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(comparison.relative_search(spark, tiny_dir)))
 
 
-def test_a_much_labelled_person_is_split_over_tasks(spark, configure):
+def test_a_much_labelled_person_is_split_over_tasks(spark, configure, monkeypatch):
     records = materialize(spark.range(30_000).selectExpr("string(id) AS id"))
-    labels = materialize(records.selectExpr("if(int(id) % 3 = 0, '0', id) AS from_id", "id AS to_id"))
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        }
-    )
-    assert "skew=true" in executed_plan(attach_records(labels.distinct(), records))
+    ends = [F.when(F.col("id").cast("int") % 3 == turn, "0").otherwise(F.col("id")) for turn in (0, 1)]
+    labels = materialize(records.select(*ends).toDF("from_id", "to_id"))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    attached = attach_records(labels, records)
+    tasks = attached.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in tasks) == 30_000 and max(count for _, count in tasks) < 30_000 / 4
+    assert len(re.findall(r"Exchange hashpartitioning\((?:from|to)_id#\d+, _salt", executed_plan(attached))) == 4
