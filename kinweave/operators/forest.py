@@ -14,7 +14,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from kinweave.distributed.scratch import materialize
 from kinweave.functions.literals import literal_table
 from kinweave.schemas import FEATURES, PAIR_KEY, require_columns
 from kinweave.settings import ForestSettings
+from kinweave.sources.files import spread_scan
 
 DECISION_THRESHOLD = 0.5
 MAX_GROVE_TREES = 64
@@ -30,6 +31,8 @@ MAX_GROVE_TREES = 64
 MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 500_000
 # Spark seeds each partition with the model's seed plus the partition number, so the seeds of groves lie far apart.
 GROVE_SEED_GAP = 1_000_003
+# Rows in this order take like paths through a tree, which keeps its nodes in the processor's cache.
+PATH_ORDER = (*[name for name in FEATURES if name != "age_diff"], "age_diff")
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -64,26 +67,34 @@ class Forest:
 
 
 def train_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
-    """Learn ``label`` from the 14 features of all examples. Each tree draws its own rows, with replacement.
+    """Learn ``label`` from the 14 features. Each tree draws its own rows, with replacement.
 
-    The examples are read twice and should be a stored table. They are laid out by their key, so that the same
-    examples give the same forest on the same cluster.
+    Of a class that exceeds ``settings.max_class_rows``, one row in n is used and counts n times, so the estimates keep
+    their meaning. The examples are read twice and should be a stored table. They are laid out by their values, so that
+    the same examples give the same forest on the same cluster.
     """
-    spark, example_count = examples.sparkSession, examples.count()
-    if not example_count:
+    spark, label = examples.sparkSession, F.col("label")
+    class_sizes = examples.agg(F.count_if(label == 0), F.count_if(label == 1)).first()
+    if not any(class_sizes):
         raise ValueError("there are no examples to learn from")
+    one_in = [max(1, math.ceil(size / settings.max_class_rows)) for size in class_sizes]
+    example_count = sum(math.ceil(size / n) for size, n in zip(class_sizes, one_in, strict=True))
+    sample = examples.withColumn("weight", F.get(F.lit(one_in), label)).where(
+        F.pmod(F.xxhash64(F.lit("fit"), F.lit(settings.seed), *PAIR_KEY), F.col("weight")) == 0
+    )
     grove_count = math.ceil(settings.trees / MAX_GROVE_TREES)
     cores_per_grove = math.ceil(spark.sparkContext.defaultParallelism / min(grove_count, MAX_CONCURRENT_JOBS))
     tasks = max(math.ceil(example_count / MAX_TASK_ROWS), min(cores_per_grove, example_count // MIN_TASK_ROWS))
-    ordered = examples.repartition(tasks, *PAIR_KEY).sortWithinPartitions(*PAIR_KEY, "label")
+    ordered = sample.repartition(tasks, *PAIR_KEY).sortWithinPartitions(*PATH_ORDER, *PAIR_KEY, "label")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
-    vectors = vectors.select("features", "label").withMetadata("label", TWO_CLASSES).persist()
+    vectors = vectors.select("features", "label", "weight").withMetadata("label", TWO_CLASSES).persist()
 
     def grow(grove: int) -> Grove:
         return _GroveClassifier(
             numTrees=len(range(grove, settings.trees, grove_count)),
             featureSubsetStrategy=str(settings.max_features),
             minInstancesPerNode=settings.min_leaf_rows,
+            weightCol="weight",
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
             seed=settings.seed + grove * GROVE_SEED_GAP,
@@ -98,14 +109,16 @@ def train_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
 
 
 def with_probabilities(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
-    """Add each forest's estimate for label 1, in the column that it is listed under. Nothing is shuffled.
+    """Add each forest's estimate for label 1, in the column that it is listed under.
 
-    Every forest makes a pass of its own, so that a task holds the trees of one forest only.
+    Every forest makes a pass of its own, so that a task holds the trees of one forest only. The pairs should be a
+    stored table, which is not shuffled unless it is too small to keep the cores busy.
     """
     require_columns(pairs.columns, FEATURES, "the pair table")
     for name, forest in forests.items():
-        voted = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pairs)
-        voted = voted.withColumn(name, F.lit(0.0))
+        features = array_to_vector(F.array(*[F.col(feature).cast("double") for feature in FEATURES]))
+        ordered = spread_scan(pairs).sortWithinPartitions(*PATH_ORDER)
+        voted = ordered.withColumns({"features": features, name: F.lit(0.0)})
         for grove in forest.groves:
             outputs = {grove.rawPredictionCol: "grove_votes", grove.probabilityCol: "", grove.predictionCol: ""}
             for output, column in outputs.items():

@@ -77,7 +77,8 @@ EVERYTHING = TextRange()
 class ForestSettings:
     """Shape of a random forest: trees, features tried per split, least rows per leaf and greatest depth.
 
-    A feature is split at up to ``max_bins`` - 1 of its quantiles.
+    A feature is split at up to ``max_bins`` - 1 of its quantiles. A class of more than ``max_class_rows`` labelled rows
+    is learned from a uniform sample of at most about that many, weighted to the size of the class.
     """
 
     trees: int
@@ -86,9 +87,10 @@ class ForestSettings:
     max_depth: int = 15
     seed: int = 42
     max_bins: int = 64
+    max_class_rows: int = 100_000
 
     def __post_init__(self) -> None:
-        _require_positive(self, "trees", "max_features", "min_leaf_rows", "max_depth", "max_bins")
+        _require_positive(self, "trees", "max_features", "min_leaf_rows", "max_depth", "max_bins", "max_class_rows")
         if self.max_depth > MAX_TREE_DEPTH:
             raise ValueError(f"Spark grows trees to a max_depth of {MAX_TREE_DEPTH}, got {self.max_depth}")
 
