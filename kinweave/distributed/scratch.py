@@ -70,15 +70,18 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def discarding_scratch() -> Iterator[None]:
+def discarding_scratch(keep_last: bool = False) -> Iterator[None]:
     """Remove, at the end of a block or a decorated job, the tables that ``materialize`` made within it.
 
-    Nothing that is used afterwards may depend on them. Tables made outside such a block stay, as checkpoints do.
+    Nothing that is used afterwards may depend on them, except with ``keep_last`` on the last one, which then belongs to
+    the enclosing block. Tables made outside any block stay, as checkpoints do.
     """
     made: list[tuple[SparkSession, str]] = []
-    token = _tables_to_discard.set(made)
+    enclosing, token = _tables_to_discard.get([]), _tables_to_discard.set(made)
     try:
         yield
+        if keep_last and made:
+            enclosing.append(made.pop())
     finally:
         _tables_to_discard.reset(token)
         for spark, path in made:
