@@ -1,6 +1,6 @@
 """Operators that prepare text corpora for training language models.
 
-Every module holds one operator on DataFrames and, at its end, a job that applies it to a folder of Parquet tables.
+Every module holds one operator on DataFrames; most end with a job that applies it to a folder of Parquet tables.
 A corpus has the columns ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
 """
 

@@ -1,15 +1,34 @@
-"""Words and shingles as 64-bit fingerprints, for code that runs inside tasks.
+"""What the operators share about texts: their identity, and their words and shingles as 64-bit fingerprints.
 
 A word is a run of bytes other than ASCII white space, with A to Z in lower case.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+BLOCK_BYTES = 4 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def text_digest(text: Column) -> Column:
+    """Stands for a text or its bytes. Texts that collide under weaker hashes are published and turn up in crawls."""
+    return F.unhex(F.sha2(text, 256))
+
+
+def byte_blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of whole texts of about ``BLOCK_BYTES``, each with the number of its first text, to bound working memory."""
+    block_of = pc.binary_length(texts).fill_null(0).to_numpy().cumsum(dtype=np.int64) // BLOCK_BYTES
+    for first, count in zip(*np.unique(block_of, return_index=True, return_counts=True)[1:], strict=True):
+        yield int(first), texts.slice(first, count)
+
+
 def word_hashes(text: bytes | None) -> np.ndarray:
     """The fingerprint of each word of a UTF-8 text, in order. Null has no words."""
     words = text.lower().split() if text else []
