@@ -9,6 +9,7 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +18,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
+from kinweave.llm.words import byte_blocks
 
 UNDETERMINED = "und"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 MAX_LANGUAGES = 500
-# A longer run without white space is read as several words, whose probabilities a double can still hold.
-MAX_WORD_BYTES = 31
-BLOCK_BYTES = 8 << 20
-LATTICE_CELLS = 1 << 16
+# Whole words of about so many bytes share a lattice, whose positions times languages fill at most so many cells.
+LATTICE_BYTES, LATTICE_CELLS = 1 << 17, 1 << 22
 # Every language borrows these shares from the mean of all languages and from the uniform distribution.
 POOLED_SHARE, UNIFORM_SHARE = 0.02, 0.001
 
 # Nodes 0 to 255 are the single bytes. The child of ``node`` by ``byte`` is ``first_child[node] + rank[node, byte]``,
 # unless the rank is 0. ``piece[node]`` numbers the piece that ends at the node, or is -1.
 Trie = tuple[np.ndarray, np.ndarray, np.ndarray]
-Edge = tuple[int, int, np.ndarray, np.ndarray]
+
+
+class Lattice(NamedTuple):
+    """Every piece in some words. A word has a *position* before each byte and one after the last."""
+
+    first: np.ndarray
+    last: np.ndarray
+    # The number of bytes of its word that lie before each position.
+    depth: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -65,66 +76,69 @@ def _build_trie(vocabulary: list[bytes]) -> Trie:
 
 def _distinct_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
     """Block by block: the text of each token, its number among the block's distinct words, and those words."""
-    block_of = pc.binary_length(texts).fill_null(0).to_numpy().cumsum() // BLOCK_BYTES
-    for first, count in zip(*np.unique(block_of, return_index=True, return_counts=True)[1:], strict=True):
-        tokens = pc.ascii_split_whitespace(pc.utf8_lower(texts.slice(first, count).fill_null("")))
-        encoded = tokens.flatten().dictionary_encode()
-        yield first + pc.list_parent_indices(tokens).to_numpy(), encoded.indices.to_numpy(), encoded.dictionary
+    for first, block in byte_blocks(texts):
+        tokens = pc.ascii_split_whitespace(pc.utf8_lower(block.fill_null("")))
+        is_word = pc.not_equal(tokens.flatten(), "")
+        encoded, text_of = tokens.flatten().filter(is_word).dictionary_encode(), pc.list_parent_indices(tokens)
+        yield first + text_of.filter(is_word).to_numpy(), encoded.indices.to_numpy(), encoded.dictionary
 
 
-def _lattices(words: pa.Array, trie: Trie, lanes: int) -> Iterator[tuple[np.ndarray, int, list[Edge]]]:
-    """For up to ``lanes`` words of one length at a time: their numbers, that length and all pieces found in them.
-
-    Words begin with a space. An edge is a start, an end, the lanes that have a piece there, and those pieces.
-    """
+def _lattices(words: pa.Array, trie: Trie) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """The numbers of words of like length, group by group, and their lattice. Each word begins with a space."""
     rank, first_child, piece = trie
-    _, offsets, data = words.cast(pa.large_binary()).buffers()
-    offsets, data = np.frombuffer(offsets, np.int64, len(words) + 1), np.frombuffer(data or b"", np.uint8)
-    parts = -(-np.diff(offsets) // MAX_WORD_BYTES)
-    word = np.repeat(np.arange(len(words)), parts)
-    begin = offsets[word] + (np.arange(len(word)) - np.repeat(parts.cumsum() - parts, parts)) * MAX_WORD_BYTES
-    lengths = np.minimum(offsets[word + 1] - begin, MAX_WORD_BYTES)
-    for length in np.unique(lengths).tolist():
-        alike = np.flatnonzero(lengths == length)
-        for chosen in np.array_split(alike, -(-len(alike) // lanes)):
-            letters = data[begin[chosen] + np.arange(-1, length)[:, None]]
-            letters[0] = ord(" ")
-            edges = []
-            for start in range(length + 1):
-                lane, node = np.arange(len(chosen)), letters[start].astype(np.int64)
-                for end in range(start + 1, length + 2):
-                    found = piece[node]
-                    edges.append((start, end, lane[found >= 0], found[found >= 0]))
-                    if end > length:
-                        break
-                    step = rank.ravel()[node * 256 + letters[end, lane]]
-                    alive = np.flatnonzero(step)
-                    if not len(alive):
-                        break
-                    lane, node = lane[alive], first_child[node[alive]] + step[alive]
-            yield word[chosen], length + 1, edges
-
-
-def _forward(edges: list[Edge], length: int, lanes: int, probabilities: np.ndarray) -> np.ndarray:
-    """The probability of every prefix, summed over all its segmentations, by position, lane and language."""
-    forward = np.zeros((length + 1, lanes, probabilities.shape[1]))
-    forward[0] = 1
-    for start, end, lane, pieces in edges:
-        paths = forward[start].take(lane, axis=0) * probabilities.take(pieces, axis=0)
-        forward[end, lane] = forward[end].take(lane, axis=0) + paths
-    return forward
+    lengths = pc.binary_length(words).to_numpy().astype(np.int64)
+    by_length = np.argsort(lengths, kind="stable")
+    group_of = lengths[by_length].cumsum() // LATTICE_BYTES
+    for chosen in np.split(by_length, np.flatnonzero(np.diff(group_of)) + 1) if len(words) else ():
+        # No piece goes on with a line feed, so none reaches from a word into the next.
+        spelt = " " + "\n ".join(words.take(chosen).to_pylist()) + "\n"
+        letters, sizes = np.frombuffer(spelt.encode(), np.uint8), lengths[chosen] + 2
+        first, edges = sizes.cumsum() - sizes, []
+        starts = np.flatnonzero(letters != ord("\n"))
+        ends, nodes = starts + 1, letters[starts].astype(np.int64)
+        while len(starts):
+            found = piece[nodes]
+            edges.append((starts[found >= 0], ends[found >= 0], found[found >= 0]))
+            step = rank.ravel()[nodes * 256 + letters[ends]]
+            alive = np.flatnonzero(step)
+            starts, ends, nodes = starts[alive], ends[alive] + 1, first_child[nodes[alive]] + step[alive]
+        depth = np.arange(len(letters)) - np.repeat(first, sizes)
+        yield chosen, Lattice(first, first + sizes - 1, depth, *map(np.concatenate, zip(*edges, strict=True)))
+
+
+def _path_sums(lattice: Lattice, log_probabilities: np.ndarray, backward: bool = False) -> np.ndarray:
+    """By position and language, the probability of the word up to there, or from there on, over all segmentations.
+
+    The sums are kept as logarithms, which no length of word can exhaust.
+    """
+    origins, targets = (lattice.ends, lattice.starts) if backward else (lattice.starts, lattice.ends)
+    steps = lattice.depth[targets] * (-1 if backward else 1)
+    order = np.argsort(steps * len(lattice.depth) + targets)
+    origins, targets, pieces = origins[order], targets[order], lattice.pieces[order]
+    arrivals = np.flatnonzero(np.diff(targets, prepend=-1))
+    target_of = np.repeat(np.arange(len(arrivals)), np.diff(arrivals, append=len(targets)))
+    step_starts = np.flatnonzero(np.diff(steps[order][arrivals], prepend=steps.min() - 1)).tolist()
+    bounds, sums = np.append(arrivals, len(targets)), np.zeros((len(lattice.depth), log_probabilities.shape[1]))
+    for first, last in zip(step_starts, [*step_starts[1:], len(arrivals)], strict=True):
+        edges, groups = slice(bounds[first], bounds[last]), arrivals[first:last] - bounds[first]
+        paths = sums.take(origins[edges], axis=0) + log_probabilities.take(pieces[edges], axis=0)
+        peaks = np.maximum.reduceat(paths, groups)
+        shares = np.exp(paths - peaks.take(target_of[edges] - first, axis=0))
+        sums[targets[arrivals[first:last]]] = peaks + np.log(np.add.reduceat(shares, groups))
+    return sums
 
 
 def _log_likelihoods(texts: pa.Array, trie: Trie, probabilities: np.ndarray) -> np.ndarray:
     """The natural logarithm of each text's (rows) probability in each language (columns)."""
-    languages = probabilities.shape[1]
+    languages, log_probabilities = probabilities.shape[1], np.log(probabilities)
     totals = np.zeros((languages, len(texts)))
     for text_of, word_of, words in _distinct_words(texts):
         scores = np.zeros((languages, len(words)), np.float32)
-        for word, length, edges in _lattices(words, trie, LATTICE_CELLS // languages):
-            part_scores = np.log(_forward(edges, length, len(word), probabilities)[length])
-            for language in range(languages):
-                np.add.at(scores[language], word, part_scores[:, language].astype(np.float32))
+        for chosen, lattice in _lattices(words, trie):
+            at_once = max(LATTICE_CELLS // len(lattice.depth), 1)
+            for first in range(0, languages, at_once):
+                some = np.ascontiguousarray(log_probabilities[:, first : first + at_once])
+                scores[first : first + at_once, chosen] = _path_sums(lattice, some)[lattice.last].T
         for language in range(languages):
             totals[language] += np.bincount(text_of, scores[language][word_of], len(texts))
     return totals.T
@@ -132,17 +146,15 @@ def _log_likelihoods(texts: pa.Array, trie: Trie, probabilities: np.ndarray) ->
 
 def _expected_counts(texts: pa.Array, trie: Trie, probabilities: np.ndarray) -> np.ndarray:
     """How often each piece is expected to occur in the texts under one language's probabilities."""
-    counts = np.zeros(len(probabilities))
+    counts, log_probabilities = np.zeros(len(probabilities)), np.log(probabilities)
     for _, word_of, words in _distinct_words(texts):
         frequency = np.bincount(word_of, minlength=len(words))
-        for word, length, edges in _lattices(words, trie, LATTICE_CELLS):
-            forward = _forward(edges, length, len(word), probabilities[:, None])[:, :, 0]
-            backward = np.zeros_like(forward)
-            backward[length] = frequency[word] / forward[length]
-            for start, end, lane, pieces in reversed(edges):
-                onward = probabilities[pieces] * backward[end, lane]
-                backward[start, lane] += onward
-                np.add.at(counts, pieces, forward[start, lane] * onward)
+        for chosen, lattice in _lattices(words, trie):
+            before, after = (_path_sums(lattice, log_probabilities[:, None], back)[:, 0] for back in (False, True))
+            word = lattice.first.searchsorted(lattice.starts, "right") - 1
+            through = before[lattice.starts] + log_probabilities[lattice.pieces] + after[lattice.ends]
+            shares = np.exp(through - before[lattice.last][word])
+            counts += np.bincount(lattice.pieces, shares * frequency[chosen][word], len(counts))
     return counts
 
 
@@ -151,12 +163,14 @@ def fit_languages(
 ) -> LanguageModels:
     """Fit piece probabilities for every ``lang`` from the whole ``text`` of its documents.
 
-    A language with more than ``sample_docs`` documents gives about that many, chosen by a hash of their text. Rows
-    whose language or text is null are skipped. Without any rows the result knows no language.
+    Copies of a text count once, and a language with more than ``sample_docs`` distinct texts gives about that many,
+    chosen by their hash. Rows whose language or text is null are skipped. Without any rows the result knows no
+    language, and more than 500 languages are an error, since every task holds the probabilities of all.
     """
     spark = docs.sparkSession
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    doc_counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    distinct_texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    doc_counts = dict(distinct_texts.limit(MAX_LANGUAGES + 1).collect())
     if len(doc_counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     languages, trie = sorted(doc_counts), _build_trie(vocabulary)
@@ -168,7 +182,7 @@ def fit_languages(
     language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     one_in = F.lit([-(-doc_counts[name] // sample_docs) for name in languages])
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.get(one_in, language)) == 0)
-    sample = materialize(chosen.select(language.alias("language"), "text").repartition("language"))
+    sample = materialize(chosen.select(language.alias("language"), "text").distinct())
     shared_trie = spark.sparkContext.broadcast(trie)
     for _ in range(iterations):
         current = spark.sparkContext.broadcast(probabilities)
@@ -194,9 +208,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``lang_pred`` and ``score``, its posterior under equal priors, in place of any columns of these names.
 
-    Only ``text`` is read, whole and in lower case, and nothing is shuffled. A text that is null or has no letter is
-    ``und`` with score 0, as is every text if no language is known. Of tied languages the first by name wins. Repeated
-    rows get the same answer, and an empty table stays empty.
+    Only ``text`` is read, in lower case, and nothing is shuffled. Texts and words of any length are scored whole. A
+    text that is null or has no letter is ``und`` with score 0, as is every text if no language is known. Of tied
+    languages the first by name wins. Repeated rows get the same answer, and an empty table stays empty.
     """
     if not models.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
