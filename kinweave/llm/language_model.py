@@ -26,9 +26,8 @@ SMOOTHING = 0.1
 MIN_FREQUENT_COUNT = 4
 # Every state is taken to have emitted so many more tokens, distributed as in the corpus.
 PRIOR_TOKENS = 2000
-# Training reads a long text as several sequences of this length, so that many can advance in step.
-SEQUENCE_TOKENS = 256
-SEQUENCES_IN_STEP = 2048
+# Whole texts of like length advance in step, about so many tokens at a time.
+TOKENS_IN_STEP = 1 << 19
 BLOCK_DOCS = 2500
 
 # Start, transition (from row to column) and emission (state by symbol) probabilities.
@@ -109,8 +108,8 @@ def expected_counts(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> C
     """The expected number of starts, transitions and emissions in the sequences, by the forward-backward algorithm."""
     start_counts, transition_counts, emission_counts = (np.zeros(part.shape) for part in chain)
     transition, starts, by_length = chain[1], lengths.cumsum() - lengths, np.argsort(-lengths, kind="stable")
-    for first in range(0, len(lengths), SEQUENCES_IN_STEP):
-        chosen = by_length[first : first + SEQUENCES_IN_STEP]
+    group_of = (lengths[by_length].cumsum() - lengths[by_length]) // TOKENS_IN_STEP
+    for chosen in np.split(by_length, np.flatnonzero(np.diff(group_of)) + 1):
         steps = list(_forward(symbols, starts[chosen], lengths[chosen], chain))
         onward = np.zeros((len(transition), 0), transition.dtype)
         for _, emitted, filtered, scale in reversed(steps):
@@ -132,10 +131,8 @@ def _count_partition(batches: Iterator[pa.RecordBatch], shared_chain: Broadcast)
     chain, total = tuple(part.astype(np.float32) for part in shared_chain.value), None
     for batch in batches:
         texts = batch["symbols"].to_pylist()
-        whole, rest = np.divmod([len(text) // 2 for text in texts], SEQUENCE_TOKENS)
-        lengths = np.full((whole + 1).sum(), SEQUENCE_TOKENS)
-        lengths[(whole + 1).cumsum() - 1] = rest
-        counts = expected_counts(np.frombuffer(b"".join(texts), "<u2"), lengths[lengths > 0], chain)
+        lengths = np.array([len(text) // 2 for text in texts])
+        counts = expected_counts(np.frombuffer(b"".join(texts), "<u2"), lengths, chain)
         total = np.vstack([counts[0], counts[1], counts[2].T]) + (0 if total is None else total)
     if total is not None:
         rows = np.flatnonzero(total.any(axis=1))
@@ -145,7 +142,7 @@ def _count_partition(batches: Iterator[pa.RecordBatch], shared_chain: Broadcast)
 def fit_language_model(
     docs: DataFrame, states: int = 8, iterations: int = 4, frequent_words: int = 30_000, seed: int = 0
 ) -> LanguageModel:
-    """Count all tokens of ``text``, and train the hidden states on all of them.
+    """Count all tokens of ``text``, and train the hidden states on all of them, each text as one sequence.
 
     A null text is empty and repeated rows count each time. Without any rows the model finds every token equally
     likely.

@@ -41,6 +41,27 @@ def test_forward_algorithm_sums_all_segmentations():
     assert language_id._expected_counts(pa.array(texts), trie, probabilities[:, 0].copy()) == pytest.approx(counts)
 
 
+def test_a_long_unbroken_word_equals_a_plain_forward_sum(monkeypatch):
+    monkeypatch.setattr(language_id, "LATTICE_CELLS", 1000)
+    usable = sorted({*PIECES[:6], *[bytes([byte]) for byte in range(256)]}, key=lambda piece: (len(piece), piece))
+    logs = np.log(np.random.default_rng(0).dirichlet(np.ones(len(usable)), 3).T)
+    word = "abcé漢" * 400
+    spelt, forward = f" {word}".encode(), [np.zeros(3)]
+    for end in range(1, len(spelt) + 1):
+        fitting = [(number, piece) for number, piece in enumerate(usable) if spelt.endswith(piece, 0, end)]
+        forward.append(np.logaddexp.reduce([forward[end - len(piece)] + logs[number] for number, piece in fitting]))
+    trie = language_id._build_trie(PIECES)
+    assert language_id._log_likelihoods(pa.array([word]), trie, np.exp(logs))[0] == pytest.approx(forward[-1])
+    counts = language_id._expected_counts(pa.array([word]), trie, np.exp(logs[:, 0]))
+    assert counts @ [len(piece) for piece in usable] == pytest.approx(len(spelt))
+
+
+def test_copies_neither_swell_nor_empty_the_sample(spark):
+    rows = [(n, prose(0, 50, lang), lang, "web") for n, lang in enumerate(["aa", "bb"] * 300)]
+    fitted = [language_id.fit_languages(documents(spark, own), PIECES, sample_docs=4) for own in (rows, rows[:2])]
+    assert fitted[0].probabilities == pytest.approx(fitted[1].probabilities)
+
+
 def test_languages_of_unseen_documents(spark, small_dir):
     truth = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
     found = language_id.document_languages(spark, small_dir).join(truth, "doc_id").collect()
@@ -85,6 +106,37 @@ def test_forward_and_backward_equal_a_sum_over_all_paths():
         assert found == pytest.approx(expected)
 
 
+def test_training_and_scoring_equal_plain_forward_backward_over_whole_texts(spark):
+    texts = [prose(1, 1000), prose(2, 300, "bb"), "", f"{prose(3, 400)} {prose(4, 400, 'bb')}"]
+    docs = documents(spark, list(enumerate(texts)))
+    before, after = (language_model.fit_language_model(docs, states=3, iterations=count) for count in (0, 1))
+    symbols, lengths = language_model._symbols(pa.array([text.encode() for text in texts]), before.frequent)
+    sequences = np.split(symbols, lengths.cumsum()[:-1])
+
+    def forward_logs(own: np.ndarray, chain: tuple) -> np.ndarray:
+        start, transition, emission = map(np.log, chain)
+        logs = [start + emission[:, own[0]]]
+        for symbol in own[1:]:
+            logs.append(np.logaddexp.reduce(logs[-1][:, None] + transition) + emission[:, symbol])
+        return np.array(logs)
+
+    moves = np.zeros((3, 3))
+    for own in sequences:
+        forward, backward = forward_logs(own, before.chain), np.zeros(3)
+        for at in range(len(own) - 1, 0, -1):
+            onward = np.log(before.chain[1] * before.chain[2][:, own[at]]) + backward
+            moves += np.exp(forward[at - 1][:, None] + onward - np.logaddexp.reduce(forward[-1]))
+            backward = np.logaddexp.reduce(onward, axis=1)
+    assert after.chain[1] == pytest.approx((moves + 0.1) / (moves + 0.1).sum(axis=1, keepdims=True), rel=1e-3)
+
+    counts = Counter(word for text in texts for word in text.split())
+    rare = {word: count + 0.1 for word, count in counts.items() if count < language_model.MIN_FREQUENT_COUNT}
+    rare_logs = {word: math.log10(count / (sum(rare.values()) + 0.1)) for word, count in rare.items()}
+    for row in language_model.score_texts(docs, after).collect():
+        of_symbols = np.logaddexp.reduce(forward_logs(sequences[row.doc_id], after.chain)[-1]) / math.log(10)
+        assert row.score == pytest.approx(of_symbols + sum(rare_logs.get(w, 0) for w in texts[row.doc_id].split()))
+
+
 @pytest.mark.parametrize("training_rows", [0, 25])
 def test_base_scores_equal_plain_counting(spark, training_rows):
     rows = odd_rows() + [(number, prose(number, 60).title()) for number in range(30)]
