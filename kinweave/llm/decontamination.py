@@ -1,26 +1,34 @@
 """Find benchmark items in training documents with a BM25 index and block-max WAND (Ding and Suel, 2011).
 
-The test items are indexed by their word trigrams, and every passage of every document is a query. An item's BM25
-weights are divided by the score that its own text gets, so that one threshold suits short and long items. All items
-above it are retrieved and then verified by the share of their question and their answer that the passage holds.
+The questions and the answers of the test items are indexed, each on its own, by their word trigrams, and every passage
+of every document is a query. The BM25 weights of an indexed text are divided by the score that it gets itself, so that
+one threshold suits short and long ones. All texts above it are retrieved, and their item is then verified by the share
+of its question and its answer that one window of the document holds. The lengths of passages and windows follow from
+each item alone.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
-from kinweave.distributed.skew import with_group_totals
-from kinweave.llm.words import WORD_PATTERN, shingle_hashes, word_hashes
+from kinweave.distributed.skew import lookup_join, with_group_totals
+from kinweave.llm.words import WORD_PATTERN, shingle_hashes, text_digest, word_hashes
 
 TERM_WORDS = 3
 K1, B = 1.2, 0.75
 BLOCK_POSTINGS = 32
+# Passages start so many words apart, or the next power of two that a longer text fits into, and overlap by half.
+LEAST_STRIDE = 64
+# An item is verified in a window of so many times its length.
+WINDOW_FACTOR = 2
 # So many shared trigrams, as in a run of 13 words, make a question or an answer evidence without the other.
 CONCLUSIVE_TERMS = 11
 LEAK = pa.struct(
@@ -52,26 +60,42 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_postings(items: DataFrame, item_count: int, mean_words: float) -> DataFrame:
-    """``term``, ``item`` and the term's share of the item's BM25 score against itself."""
+def _indexed_texts(items: DataFrame) -> DataFrame:
+    """The texts by which items are found: each part that has a trigram or, if neither has, the whole item."""
+
+    def word_count(text: Column) -> Column:
+        return F.regexp_count(text, F.lit(WORD_PATTERN))
+
+    parts = F.filter(F.array("question", "answer"), lambda part: word_count(part) >= TERM_WORDS)
+    texts = F.when(F.size(parts) > 0, parts).otherwise(F.array(F.concat_ws(" ", "question", "answer")))
+    words = F.col("words")
+    return (
+        items.select("*", F.explode(texts).alias("text"))
+        .withColumn("words", word_count(F.col("text")))
+        .where(words > 0)
+        .withColumn("width", F.least(words, F.lit(TERM_WORDS)))
+        .withColumn("stride", F.pow(2, F.ceil(F.log2(F.greatest(words, F.lit(LEAST_STRIDE))))).cast("long"))
+    )
+
+
+def _weighted_postings(entries: DataFrame, entry_count: int, mean_words: float) -> DataFrame:
+    """``term``, ``entry``, its ``shard`` and the term's share of the indexed text's BM25 score against itself."""
 
     @F.arrow_udf("array<long>")
     def terms_of(texts: pa.Array) -> pa.Array:
-        terms = [shingle_hashes(word_hashes(text), TERM_WORDS).view(np.int64) for text in texts.to_pylist()]
+        words = map(word_hashes, texts.to_pylist())
+        terms = [shingle_hashes(own, min(len(own), TERM_WORDS)).view(np.int64) for own in words]
         return pa.array(terms, pa.list_(pa.int64()))
 
-    text = F.concat_ws(" ", "question", "answer").cast("binary")
-    counted = materialize(
-        items.select("item", "words", F.explode(terms_of(text)).alias("term")).groupBy("term", "item", "words").count()
-    )
-    frequency, item_frequency = F.col("count"), F.col("items_with_term")
-    rarity = F.log1p((item_count - item_frequency + 0.5) / (item_frequency + 0.5))
+    terms = entries.select("entry", "shard", "words", F.explode(terms_of(F.col("text").cast("binary"))).alias("term"))
+    counted = materialize(terms.groupBy("term", "entry", "shard", "words").count())
+    frequency, entry_frequency = F.col("count"), F.col("entries_with_term")
+    rarity = F.log1p((entry_count - entry_frequency + 0.5) / (entry_frequency + 0.5))
     weight = rarity * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * F.col("words") / mean_words))
-    weighted = with_group_totals(counted, ["term"], {"items_with_term": F.count("*")}).withColumn("weight", weight)
-    own_scores = weighted.groupBy("item").agg(F.sum("weight").alias("own_score"))
-    return materialize(
-        weighted.join(own_scores, "item").select("term", "item", (F.col("weight") / F.col("own_score")).alias("weight"))
-    )
+    weighted = with_group_totals(counted, ["term"], {"entries_with_term": F.count("*")}).withColumn("weight", weight)
+    own_scores = weighted.groupBy("entry").agg(F.sum("weight").alias("own_score"))
+    share = (F.col("weight") / F.col("own_score")).alias("weight")
+    return materialize(weighted.join(own_scores, "entry").select("term", "entry", share, "shard"))
 
 
 def _build_index(terms: np.ndarray, items: np.ndarray, weights: np.ndarray) -> Index:
@@ -111,38 +135,70 @@ def _block_max_wand(index: Index, query: np.ndarray, threshold: float) -> Iterat
             cursor[0] = bisect_left(items, target, cursor[0], cursor[1])
 
 
-def _overlap(part: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
-    """The share and the number of a question's or answer's trigrams in the passage. A shorter part counts as one."""
+def _retrieve(index: Index, terms: np.ndarray, stride: int, min_score: float) -> Iterator[tuple[int, int, float]]:
+    """The start of a passage, an indexed text and its score there, for all that reach ``min_score``.
+
+    Passages are two strides long and overlap by half, so a quotation of up to one stride lies wholly in one of them.
+    """
+    slots = np.searchsorted(index.terms[:-1], terms)
+    positions = np.flatnonzero(index.terms[slots] == terms)
+    found, starts = slots[positions], np.arange(0, max(len(terms) - stride, 1), stride)
+    firsts, lasts = positions.searchsorted(starts), positions.searchsorted(starts + 2 * stride)
+    reach = np.append(0, index.term_max[found].cumsum())
+    for passage in np.flatnonzero(reach[lasts] - reach[firsts] >= min_score - 1e-9).tolist():
+        for entry, score in _block_max_wand(index, np.unique(found[firsts[passage] : lasts[passage]]), min_score):
+            yield int(starts[passage]), entry, score
+
+
+def _overlaps(part: np.ndarray, words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the window at each word: the share and the number of a question's or answer's trigrams that it holds.
+
+    A part of under three words counts as one trigram, and a missing part as present.
+    """
     if not len(part):
-        return 1.0, 0
+        return np.ones(len(words)), np.zeros(len(words), int)
     width = min(TERM_WORDS, len(part))
-    own = set(shingle_hashes(part, width).tolist())
-    shared = len(own.intersection(shingle_hashes(passage, width).tolist()))
+    own, terms = np.unique(shingle_hashes(part, width)), shingle_hashes(words, width)
+    positions = np.flatnonzero(np.isin(terms, own))
+    positions = positions[np.argsort(terms[positions], kind="stable")]
+    # A match counts for the windows that hold it and no earlier match of the same trigram.
+    earlier = np.where(np.diff(terms[positions], prepend=terms[positions[:1]] + 1) == 0, np.roll(positions, 1), -1)
+    opens = np.maximum(earlier + 1, positions + width - window)
+    changes = np.bincount(opens, minlength=len(words) + 1) - np.bincount(positions + 1, minlength=len(words) + 1)
+    shared = changes.cumsum()[:-1]
     return shared / len(own), shared
 
 
 def _leaks_in(text: bytes | None, shard: tuple, min_score: float, min_overlap: float) -> list[tuple]:
-    index_arrays, item_ids, questions, answers, stride = shard
-    index, words = Index(*index_arrays), word_hashes(text)
-    trigrams = shingle_hashes(words, TERM_WORDS).view(np.int64)
-    slots = np.searchsorted(index.terms[:-1], trigrams)
-    positions = np.flatnonzero(index.terms[slots] == trigrams)
-    terms = slots[positions]
-    if index.term_max[terms].sum() < min_score:
-        return []
-    best: dict[int, tuple] = {}
-    # Passages are twice as long as the longest item and overlap by half, so each item fits wholly into one of them.
-    for start in range(0, max(len(words) - stride, 1), stride):
-        first, last = positions.searchsorted((start, start + 2 * stride - TERM_WORDS + 1))
-        if index.term_max[terms[first:last]].sum() < min_score:
-            continue
-        passage = words[start : start + 2 * stride]
-        for item, score in _block_max_wand(index, np.unique(terms[first:last]), min_score):
-            parts = [_overlap(word_hashes(texts[item]), passage) for texts in (questions, answers)]
-            present = [shared for share, shared in parts if share >= min_overlap]
-            if len(present) == 2 or sum(present) >= CONCLUSIVE_TERMS:
-                best[item] = max(best.get(item, ()), (score, parts[0][0], parts[1][0]))
-    return [(item_ids[item], *evidence) for item, evidence in sorted(best.items())]
+    indexes, entries = shard
+    words, best = word_hashes(text), {}
+    for (width, stride), index in indexes.items():
+        terms = shingle_hashes(words, width).view(np.int64)
+        for start, entry, score in _retrieve(Index(*index), terms, stride, min_score):
+            parts = [word_hashes(part) for part in entries[entry][1:]]
+            window = WINDOW_FACTOR * sum(map(len, parts))
+            around = words[max(start - window, 0) : start + 2 * stride + window]
+            shares, counts = np.stack([_overlaps(part, around, window) for part in parts], axis=1)
+            is_present = shares >= min_overlap
+            leaking = np.flatnonzero(is_present.all(axis=0) | (is_present & (counts >= CONCLUSIVE_TERMS)).any(axis=0))
+            if len(leaking):
+                evidence = (score, *shares[:, leaking[shares[:, leaking].sum(axis=0).argmax()]].tolist())
+                best[entries[entry]] = max(best.get(entries[entry], ()), evidence)
+    return [(item_id, *evidence) for (item_id, _, _), evidence in best.items()]
+
+
+def _load_shard(entries: DataFrame, postings: DataFrame) -> tuple[dict, list]:
+    """An index for each width of term and stride of passage, and the id, question and answer behind each entry."""
+    parts = [F.col(name).cast("binary") for name in ("question", "answer")]
+    members = entries.select("entry", "width", "stride", "item_id", *parts).toArrow().sort_by("entry")
+    terms, entry, weights = (column.to_numpy() for column in postings.drop("shard").toArrow().columns)
+    entry = np.searchsorted(members["entry"].to_numpy(), entry)
+    shapes = np.column_stack([members["width"].to_numpy(), members["stride"].to_numpy()])
+    indexes = {}
+    for shape in np.unique(shapes, axis=0).tolist():
+        own = (shapes[entry] == shape).all(axis=1)
+        indexes[tuple(shape)] = tuple(_build_index(terms[own], entry[own], weights[own]))
+    return indexes, list(zip(*(column.to_pylist() for column in members.columns[3:]), strict=True))
 
 
 def find_leaks(
@@ -150,48 +206,48 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``, the test items that each document's ``text`` gives away, in place of any column of that name.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``. A retrieved item is a leak if one passage holds
-    ``min_overlap`` of the trigrams of both parts, or of one part that is long enough to be conclusive. Case and white
-    space do not matter. The index is broadcast in shards of about ``shard_words`` words, and documents are not
-    shuffled.
+    ``items`` has ``item_id``, ``question`` and ``answer``. A retrieved item is a leak if a window of twice its length
+    holds ``min_overlap`` of the trigrams of both parts, or of one part that is long enough to be conclusive. Case and
+    white space do not matter. The index is broadcast in shards of about ``shard_words`` words, each in a pass of its
+    own, so neither the driver nor a task holds more than one. With a single shard the documents are not shuffled.
 
-    A null or empty text has no leaks, and neither has any text if there are no items. A missing question or answer
-    counts as present. Items of fewer than three words are no evidence and are not indexed; repeated items count once.
+    A null or empty text has no leaks, and neither has any text if there are no items. Texts and items of any length are
+    searched whole. A missing question or answer counts as present, an item without words is found nowhere, and repeated
+    items count once. A score or overlap that ties with its limit reaches it, and leaks are listed by ``item_id``.
     Repeated documents get the same answer, and an empty table stays empty.
     """
-    words = F.regexp_count(F.concat_ws(" ", "question", "answer"), F.lit(WORD_PATTERN))
-    items = materialize(
-        items.select(F.col("item_id").cast("long"), "question", "answer", words.alias("words"))
-        .where(F.col("words") >= TERM_WORDS)
-        .distinct()
-        .withColumn("item", F.monotonically_increasing_id())
-    )
-    item_count, total_words, stride = items.agg(F.count("*"), F.sum("words"), F.max("words")).first()
-    if not item_count:
+    context, text = docs.sparkSession.sparkContext, F.col("text").cast("binary")
+    entries = _indexed_texts(items.select(F.col("item_id").cast("long"), "question", "answer").distinct())
+    entries = materialize(entries.withColumn("entry", F.monotonically_increasing_id()))
+    entry_count, total_words = entries.agg(F.count("*"), F.sum("words")).first()
+    if not entry_count:
         return docs.withColumn("leaks", F.array().cast(LEAKS_TYPE))
-    postings = _weighted_postings(items, item_count, total_words / item_count)
+    shard_count = -(-total_words // shard_words)
+    entries = entries.withColumn("shard", F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(shard_count)))
+    postings = _weighted_postings(entries, entry_count, total_words / entry_count)
 
-    def search(shard: tuple) -> Column:
-        shared = docs.sparkSession.sparkContext.broadcast(shard)
+    def search(number: int) -> tuple[Column, Broadcast]:
+        shared = context.broadcast(_load_shard(*(rows.where(F.col("shard") == number) for rows in (entries, postings))))
 
         @F.arrow_udf(LEAKS_TYPE)
         def leaks_in(texts: pa.Array) -> pa.Array:
             found = [_leaks_in(text.as_py(), shared.value, min_score, min_overlap) for text in texts]
             return pa.array(found, pa.list_(LEAK))
 
-        return leaks_in(F.col("text").cast("binary"))
+        return leaks_in.asNondeterministic()(text), shared
 
-    searches = []
-    shard_count = -(-total_words // shard_words)
+    if shard_count == 1:
+        return docs.withColumn("leaks", F.sort_array(search(0)[0]))
+    passes = []
     for number in range(shard_count):
-        in_shard = F.pmod(F.xxhash64("item"), F.lit(shard_count)) == number
-        parts = [F.col(name).cast("binary") for name in ("question", "answer")]
-        members = items.where(in_shard).select("item", "item_id", *parts).toArrow().sort_by("item")
-        if members.num_rows:
-            terms, item, weights = (column.to_numpy() for column in postings.where(in_shard).toArrow().columns)
-            index = _build_index(terms, np.searchsorted(members["item"].to_numpy(), item), weights)
-            searches.append(search((tuple(index), *(column.to_pylist() for column in members.columns[1:]), stride)))
-    return docs.withColumn("leaks", F.sort_array(F.concat(*searches)))
+        leaks, shared = search(number)
+        passes.append(materialize(docs.select(text_digest(text).alias("digest"), F.explode(leaks).alias("leak"))))
+        shared.destroy()
+    by_text = reduce(DataFrame.unionAll, passes).groupBy("digest").agg(F.collect_set("leak").alias("leaks"))
+    keyed = docs.select(text_digest(text).alias("digest"), F.struct("*").alias("doc"))
+    leaks = F.sort_array(F.coalesce("leaks", F.array().cast(LEAKS_TYPE)))
+    joined = lookup_join(keyed, materialize(by_text), ["digest"], "left")
+    return joined.select(F.col("doc").withField("leaks", leaks).alias("doc")).select("doc.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Nearest neighbours and benchmark leaks against exhaustive search."""
 
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kinweave.llm import decontamination, neighbours
 from kinweave.llm.decontamination import find_leaks, split_items
+from kinweave.llm.words import shingle_hashes, word_hashes
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 
 VECTOR_SCHEMA = "vec_id long, embedding array<double>"
@@ -70,7 +75,7 @@ def test_block_max_wand_equals_scoring_every_item(monkeypatch, threshold):
 @pytest.mark.parametrize("shard_words", [500_000, 30])
 def test_leaks_are_found_anywhere_and_clean_documents_are_left_alone(spark, shard_words):
     question, answer, short = prose(1, 20, "bb"), prose(2, 20, "bb"), prose(3, 8, "bb")
-    rows = [(1, question, answer), (1, question, answer), (2, short, "Fydix"), (3, None, None), (4, "ka", "lo")]
+    rows = [(1, question, answer), (1, question, answer), (2, short, "Fydix"), (3, None, None), (4, "Oh", "so")]
     items = spark.createDataFrame(rows, "item_id long, question string, answer string")
     altered = " ".join("changed" if at == 9 else word for at, word in enumerate(question.split()))
     expected = {
@@ -78,6 +83,8 @@ def test_leaks_are_found_anywhere_and_clean_documents_are_left_alone(spark, shar
         f"{altered}  {answer} {short} FYDIX": [1, 2],
         f"{prose(6, 77)} {answer}": [1],
         f"{short} {prose(7, 20)}": [],
+        f"{prose(8, 9)} oh SO": [4],
+        "so oh": [],
         " ".join(reversed(f"{question} {answer}".split())): [],
     }
     docs = documents(spark, [*enumerate(expected), *odd_rows()])
@@ -88,6 +95,50 @@ def test_leaks_are_found_anywhere_and_clean_documents_are_left_alone(spark, shar
     assert all(row.leaks == [] for row in find_leaks(docs, items.limit(0)).collect())
 
 
+def test_each_item_is_judged_by_its_own_parts_and_length(spark):
+    question, answer, long_item = prose(1, 200, "bb"), prose(2, 30, "bb"), prose(3, 2005, "bb")
+    short_question, short_answer = prose(4, 8, "bb"), prose(5, 6, "bb")
+    rows = [(1, question, answer), (2, short_question, short_answer)]
+    expected = {
+        f"{prose(6, 500)} {answer} {prose(7, 500)}": [1],
+        f"{short_question} {prose(8, 3000)} {short_answer}": [],
+        f"{short_question} {prose(8, 10)} {short_answer}": [2],
+    }
+    for further, leaks in (([], []), ([(3, long_item, None)], [3])):
+        expected[f"{prose(9, 1000)} {long_item}"] = leaks
+        items = spark.createDataFrame(rows + further, "item_id long, question string, answer string")
+        found = find_leaks(documents(spark, list(enumerate(expected))), items).collect()
+        assert {row.text: [leak.item_id for leak in row.leaks] for row in found} == expected
+
+
+def test_retrieval_equals_plain_bm25_over_all_passages(spark):
+    def trigrams(words: list[str]) -> list[tuple]:
+        return list(zip(words, words[1:], words[2:], strict=False))
+
+    chance = np.random.default_rng(0)
+    texts = [" ".join(chance.choice(list("abcdefg"), chance.integers(3, 40))) for _ in range(60)]
+    words = chance.choice(list("abcdefg"), 700).tolist()
+    counts, mean_words = [Counter(trigrams(text.split())) for text in texts], np.mean([len(t.split()) for t in texts])
+    expected = {}
+    for number, own in enumerate(counts):
+        damping, weights = 1.2 * (0.25 + 0.75 * (own.total() + 2) / mean_words), {}
+        for term, count in own.items():
+            holders = sum(term in other for other in counts)
+            weights[term] = math.log(1 + (60 - holders + 0.5) / (holders + 0.5)) * count * 2.2 / (count + damping)
+        for start in range(0, 640, 64):
+            score = sum(weights.get(term, 0) for term in set(trigrams(words)[start : start + 128]))
+            if score >= 0.4 * sum(weights.values()):
+                expected[start, number] = score / sum(weights.values())
+
+    rows = [(number, text, None) for number, text in enumerate(texts)]
+    items = spark.createDataFrame(rows, "item_id long, question string, answer string")
+    entries = decontamination._indexed_texts(items).withColumns({"entry": F.col("item_id"), "shard": F.lit(0)})
+    indexes, _ = decontamination._load_shard(entries, decontamination._weighted_postings(entries, 60, mean_words))
+    terms = shingle_hashes(word_hashes(" ".join(words).encode()), 3).view(np.int64)
+    found = decontamination._retrieve(decontamination.Index(*indexes[3, 64]), terms, 64, 0.4)
+    assert len(expected) > 50 and {(start, entry): score for start, entry, score in found} == pytest.approx(expected)
+
+
 def test_plain_items_are_split_in_half(spark):
     items = spark.createDataFrame([(1, "a b\nc"), (2, None), (3, "")], "item_id long, text string")
     assert sorted(map(tuple, split_items(items).collect())) == [(1, "a b", "c"), (2, None, None), (3, "", "")]
