@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kinweave.distributed.graphs import connected_components
 from kinweave.distributed.scratch import materialize
 from kinweave.distributed.skew import lookup_join
-from kinweave.llm.words import shingle_hashes, word_hashes
+from kinweave.llm.words import shingle_hashes, text_digest, word_hashes
 from kinweave.session import task_count
 
 HALF_KEY_HASHES = 3
@@ -210,12 +210,12 @@ def near_duplicate_groups(
 
     Null, empty and blank texts have no shingles, are linked with nothing and are kept. Rows that repeat an id are
     each judged by their own text. A null id counts as the largest, so it is kept only in a group of null ids. Other
-    columns are ignored, and an empty table gives an empty result.
+    columns are ignored, a text of any length is compared whole, and an empty table gives an empty result.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
     half_keys = collection_size(min_percent, miss_rate)
-    digest = F.unhex(F.md5("text")).alias("digest")
+    digest = text_digest(F.col("text")).alias("digest")
     signature = _signatures(F.col("text"), shingle_words, 2 * half_keys, seed).alias("signature")
     signed = materialize(docs.select("doc_id", digest, signature).select("doc_id", "digest", "signature.*"))
 
@@ -257,7 +257,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents that ``groups`` keeps, with all their columns. Of rows with one id and text, one stays."""
     kept = groups.where(F.col("kept")).groupBy(F.struct("doc_id", "digest").alias("text_key")).count()
-    text_key = F.struct("doc_id", F.unhex(F.md5("text")).alias("digest")).alias("text_key")
+    text_key = F.struct("doc_id", text_digest(F.col("text")).alias("digest")).alias("text_key")
     keyed = docs.select(text_key, F.struct("*").alias("doc")).join(kept.hint("shuffle_hash"), "text_key")
     repeated = keyed.where(F.col("count") > 1).dropDuplicates(["text_key"])
     return keyed.where(F.col("count") == 1).unionByName(repeated).select("doc.*")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
 from kinweave.distributed.skew import lookup_join
+from kinweave.llm.words import text_digest
 from kinweave.session import task_count
 
 POSITION_BITS = 16
@@ -273,7 +274,7 @@ def _search_homes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 def _repeated_spans(passages: DataFrame, window: int, anchor_lengths: Sequence[int], home_bytes: int) -> DataFrame:
     """``owner``, ``start`` and ``end`` of all repeats in passages that lie at ``start`` in their ``owner``."""
-    variant = F.struct("home", F.unhex(F.md5("passage")).alias("digest")).alias("variant")
+    variant = F.struct("home", text_digest(F.col("passage")).alias("digest")).alias("variant")
     variants = materialize(
         passages.groupBy("home", "passage")
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc"))
