@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
 from kinweave.distributed.skew import lookup_join, tiled_join
+from kinweave.llm.words import text_digest
 
-# Lengths are rounded down to a multiple of this, so that lines of nearly equal length are cut at the same places.
+# A line may have one edit for every so many characters. Lengths are rounded down to a multiple of this, their class, so
+# that lines of nearly equal length are cut at the same places.
 LENGTH_STEP = 16
 TILE_LINES = 512
 
@@ -28,16 +30,22 @@ def _segment_keys(line: Column, length: Column, length_class: Column, max_edits:
     """The keys under which a line is indexed or, if ``probing``, all keys under which a close line may be.
 
     Some segment is unchanged while having no more edits than segments on either side. Segments are placed from the
-    nearer end of the line, so the n-th from that end can have moved by n characters at most.
+    nearer end of the line, so the n-th from that end can have moved by n characters at most. A line that may have no
+    edit is its own single segment.
     """
-    width = F.floor(length_class * LENGTH_STEP / (max_edits + 1)).cast("int")
-    keys = []
-    for segment in range(max_edits + 1):
-        from_end = min(segment, max_edits - segment)
-        start = from_end * width if segment == from_end else length - (from_end + 1) * width
-        for shift in range(-from_end, from_end + 1) if probing else [0]:
-            keys.append(F.xxhash64(length_class, F.lit(segment), F.substring(line, start + shift + 1, width)))
-    return F.array(*keys)
+
+    def keys_for(edits: int) -> Column:
+        width = F.floor(length_class * LENGTH_STEP / (edits + 1)).cast("int") if edits else length
+        keys = []
+        for segment in range(edits + 1):
+            from_end = min(segment, edits - segment)
+            start = from_end * width if segment == from_end else length - (from_end + 1) * width
+            for shift in range(-from_end, from_end + 1) if probing else [0]:
+                keys.append(F.xxhash64(length_class, F.lit(segment), F.substring(line, start + shift + 1, width)))
+        return F.array(*keys)
+
+    with_fewer_edits = [F.when(length_class == edits, keys_for(edits)) for edits in range(max_edits)]
+    return F.coalesce(*with_fewer_edits, keys_for(max_edits))
 
 
 def _letter_parity(line: Column) -> Column:
@@ -98,14 +106,18 @@ def _banded_distance(a: Column, b: Column, max_edits: int) -> Column:
     return F.aggregate(b, start, advance, lambda last: last["cost"])
 
 
-def within_edits(a: Column, b: Column, max_edits: int) -> Column:
-    """Whether two texts are at most ``max_edits`` insertions, deletions or substitutions of a character apart."""
+def within_edits(a: Column, b: Column, max_edits: int, budget: Column | None = None) -> Column:
+    """Whether two texts are at most ``max_edits`` insertions, deletions or substitutions of a character apart.
+
+    A ``budget`` lowers that limit for the row.
+    """
     shorter = F.least(F.length(a), F.length(b))
+    allowed = F.lit(max_edits) if budget is None else F.least(budget, F.lit(max_edits))
 
     def middles_are_close(prefix: Column, suffix: Column) -> Column:
         middles = [F.substring(text, prefix + 1, F.length(text) - prefix - suffix) for text in (a, b)]
         letters = F.array(*[F.array_remove(F.split(middle, ""), "") for middle in middles])
-        return _let(letters, lambda both: _banded_distance(both[0], both[1], max_edits) <= max_edits)
+        return _let(letters, lambda both: _banded_distance(both[0], both[1], max_edits) <= allowed)
 
     def after_prefix(prefix: Column) -> Column:
         suffix = _let(shorter - prefix, lambda limit: _common_length(a, b, limit, F.right))
@@ -156,24 +168,25 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
         & (F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 2 * max_edits)
         & (F.col("other_place") < F.col("place"))
     )
-    is_close = F.when(plausible, within_edits(F.col("line"), F.col("other_line"), max_edits))
+    budget = F.floor(F.least("length", "other_length") / LENGTH_STEP)
+    is_close = F.when(plausible, within_edits(F.col("line"), F.col("other_line"), max_edits, budget))
     return tiled_join(entries, earlier, ["key"], TILE_LINES, exists=is_close).select("place")
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 32) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 2) -> DataFrame:
     """Remove from ``text`` every line that an earlier line of the input equals or is close to.
 
-    Lines end at line feeds and are ordered by ``doc_id`` and position. Two lines are close if both have at least
-    ``min_length`` characters and they are at most ``max_edits`` edits apart; in shorter lines a few edits change the
-    meaning. Blank lines always stay. The result has all input columns and ``removed_lines``, which replaces any column
-    of that name.
+    Lines end at line feeds and are ordered by ``doc_id`` and position. Two lines are close if they are at most
+    one edit apart for every 16 characters of the shorter one, and at most ``max_edits`` in all; in a short line a few
+    edits change the meaning. Blank lines always stay, and texts and lines of any length are compared whole. The result
+    has all input columns and ``removed_lines``, which replaces any column of that name.
 
     Null and empty texts stay as they are, and a text that loses every line becomes empty. Null ids come first, and
     rows with one id are ordered by a hash of their text. Rows with the same id and text count as one document and get
     the same result. An empty table stays empty.
     """
-    if not 0 <= max_edits <= 14 or min_length // LENGTH_STEP * LENGTH_STEP <= max_edits:
-        raise ValueError(f"max_edits must lie between 0 and 14, and min_length must be at least {LENGTH_STEP}")
+    if not 0 <= max_edits <= 14:
+        raise ValueError("max_edits must lie between 0 and 14")
     line, length = F.col("line"), F.col("length")
     # Keys are cut from the line once its length is known; a generator keeps Spark from measuring it again for each.
     split = (
@@ -183,16 +196,15 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 32) -> Da
         .select("*", F.explode(F.array(F.length(line))).alias("length"))
     )
     own_class, lowest, highest = (
-        F.floor(F.greatest(length + change, F.lit(min_length)) / LENGTH_STEP) for change in (0, -max_edits, max_edits)
+        F.floor(F.greatest(length + change, F.lit(0)) / LENGTH_STEP) for change in (0, -max_edits, max_edits)
     )
     probe_keys = F.transform(F.sequence(lowest, highest), lambda of: _segment_keys(line, length, of, max_edits, True))
-    is_long = length >= min_length
     lines = materialize(
         split.select(
-            F.unhex(F.md5(line)).alias("line_hash"),
+            text_digest(line).alias("line_hash"),
             F.struct("doc_key", "line_no").alias("place"),
-            F.when(is_long, _segment_keys(line, length, own_class, max_edits, False)).alias("index_keys"),
-            F.when(is_long, F.array_distinct(F.flatten(probe_keys))).alias("probe_keys"),
+            _segment_keys(line, length, own_class, max_edits, False).alias("index_keys"),
+            F.array_distinct(F.flatten(probe_keys)).alias("probe_keys"),
         )
     )
     firsts = materialize(

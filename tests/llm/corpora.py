@@ -15,6 +15,11 @@ CLASHING_COLUMNS = (
     "score keep kept size copies copy rows doc doc_key unit text_key count digest leaks lines removed removed_lines "
     "lang_pred held_out bytes owner spans label features words node home band vector payload original _salt"
 ).split()
+# Two texts with one MD5, from the published examples of such collisions.
+COLLIDING_TEXTS = (
+    "TEXTCOLLBYfGiJUETHQ4hAcKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak",
+    "TEXTCOLLBYfGiJUETHQ4hEcKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak",
+)
 
 
 def prose(seed: int, words: int, lang: str = "aa") -> str:
