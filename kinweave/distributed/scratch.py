@@ -37,6 +37,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def disposable_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder that the enclosing ``discarding_scratch`` block, if any, will remove."""
+    path = scratch_path(spark, purpose)
+    _tables_to_discard.get([]).append((spark, path))
+    return path
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once into a Parquet table and read them from there.
 
@@ -44,8 +51,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     shuffle files behind the table are freed at once, so a job of many steps needs disk for one of them at a time.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    _tables_to_discard.get([]).append((spark, path))
+    path = disposable_path(spark, "table")
     with _freeing_shuffles(spark):
         rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,29 +1,35 @@
-"""Train and apply Spark ML random forests on the 14 features of pairs.
+"""Train Spark ML random forests on the 14 features of pairs, and apply them.
 
 The trees of a forest are independent, so they are grown in *groves* of a few dozen, as concurrent Spark jobs. The
-bookkeeping between two tree levels of one grove then overlaps with the work on the others.
+bookkeeping between two tree levels of one grove then overlaps with the work on the others. The result is a plain table
+of tree nodes. Its size depends on the settings and not on the data, so it is broadcast, and any number of forests score
+the pairs in one pass without a shuffle.
 """
 
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinweave.distributed.concurrency import MAX_CONCURRENT_JOBS, run_concurrently
-from kinweave.distributed.scratch import materialize
+from kinweave.distributed.scratch import disposable_path
 from kinweave.functions.literals import literal_table
+from kinweave.functions.trees import pack_trees, walk_trees
 from kinweave.schemas import FEATURES, PAIR_KEY, require_columns
 from kinweave.settings import ForestSettings
-from kinweave.sources.files import spread_scan
+from kinweave.sources.files import escape_glob
 
 DECISION_THRESHOLD = 0.5
 MAX_GROVE_TREES = 64
@@ -56,14 +62,44 @@ class _GroveClassifier(RandomForestClassifier):
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest whose trees are held in several Spark ML models."""
+    """A random forest: a stored table of its ``nodes``, and each feature's share of its impurity decrease.
 
-    groves: tuple[Grove, ...]
+    Trees count from 1 and a root is node 0. An inner node sends a pair to ``left_node`` if its ``feature`` is at most
+    ``threshold``. ``row_count`` is the number of drawn rows that reached a node, each with its weight, and
+    ``probability`` their share of label 1. The forest's estimate is the mean over the leaves that a pair reaches.
+    """
 
-    @property
-    def tree_count(self) -> int:
-        """The number of trees in all groves."""
-        return sum(grove.getNumTrees for grove in self.groves)
+    nodes: DataFrame
+    tree_count: int
+    importances: tuple[float, ...]
+
+    def share(self) -> Broadcast:
+        """The nodes as tasks use them. After the first call, scoring no longer needs the stored table."""
+        return self._shared
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        trees = pack_trees(self.nodes.drop("row_count").toArrow(), FEATURES)
+        return self.nodes.sparkSession.sparkContext.broadcast(trees)
+
+
+def _node_table(grove: Grove, spark: SparkSession, first_tree: int) -> DataFrame:
+    """Spark ML shows the nodes of its trees only in its saved form."""
+    path = disposable_path(spark, "grove")
+    grove.save(path)
+    nodes = spark.read.parquet(f"{escape_glob(path)}/data").select("treeID", "nodeData.*")
+    is_inner = F.col("leftChild") >= 0
+    drawn = F.col("impurityStats")[0] + F.col("impurityStats")[1]
+    return nodes.select(
+        (F.col("treeID") + first_tree).alias("tree_no"),
+        F.col("id").cast("long").alias("node_no"),
+        F.when(is_inner, F.get(F.lit(list(FEATURES)), "split.featureIndex")).alias("feature"),
+        F.when(is_inner, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+        F.when(is_inner, F.col("leftChild").cast("long")).alias("left_node"),
+        F.when(is_inner, F.col("rightChild").cast("long")).alias("right_node"),
+        drawn.cast("long").alias("row_count"),
+        F.coalesce(F.try_divide(F.col("impurityStats")[1], drawn), F.lit(0.0)).alias("probability"),
+    )
 
 
 def train_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
@@ -71,7 +107,7 @@ def train_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
 
     Of a class that exceeds ``settings.max_class_rows``, one row in n is used and counts n times, so the estimates keep
     their meaning. The examples are read twice and should be a stored table. They are laid out by their values, so that
-    the same examples give the same forest on the same cluster.
+    the same examples give the same forest on the same cluster. Until it is saved, its nodes are a scratch table.
     """
     spark, label = examples.sparkSession, F.col("label")
     class_sizes = examples.agg(F.count_if(label == 0), F.count_if(label == 1)).first()
@@ -88,51 +124,79 @@ def train_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
     ordered = sample.repartition(tasks, *PAIR_KEY).sortWithinPartitions(*PATH_ORDER, *PAIR_KEY, "label")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(ordered)
     vectors = vectors.select("features", "label", "weight").withMetadata("label", TWO_CLASSES).persist()
+    sizes = [len(range(number, settings.trees, grove_count)) for number in range(grove_count)]
 
-    def grow(grove: int) -> Grove:
-        return _GroveClassifier(
-            numTrees=len(range(grove, settings.trees, grove_count)),
+    def grow(number: int) -> tuple[DataFrame, np.ndarray]:
+        grove = _GroveClassifier(
+            numTrees=sizes[number],
             featureSubsetStrategy=str(settings.max_features),
             minInstancesPerNode=settings.min_leaf_rows,
             weightCol="weight",
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
-            seed=settings.seed + grove * GROVE_SEED_GAP,
+            seed=settings.seed + number * GROVE_SEED_GAP,
             cacheNodeIds=True,
             checkpointInterval=-1,
         ).fit(vectors)
+        return _node_table(grove, spark, 1 + sum(sizes[:number])), grove.featureImportances.toArray() * sizes[number]
 
     try:
-        return Forest(tuple(run_concurrently(spark, grow, range(grove_count))))
+        tables, importances = zip(*run_concurrently(spark, grow, range(grove_count)), strict=True)
     finally:
         vectors.unpersist()
+    totals = sum(importances)
+    return Forest(reduce(DataFrame.unionAll, tables), settings.trees, tuple((totals / (totals.sum() or 1)).tolist()))
+
+
+def _as_matrix(features: tuple[pa.Array, ...]) -> np.ndarray:
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in features])
+
+
+def _with_fields(pairs: DataFrame, results: Column, names: list[str]) -> DataFrame:
+    """Add the fields of a struct that Python computes, once however often they are used."""
+    computed = pairs.withColumn("_results", results)
+    return computed.withColumns({name: F.col("_results")[name] for name in names}).drop("_results")
 
 
 def with_probabilities(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
     """Add each forest's estimate for label 1, in the column that it is listed under.
 
-    Every forest makes a pass of its own, so that a task holds the trees of one forest only. The pairs should be a
-    stored table, which is not shuffled unless it is too small to keep the cores busy.
+    All forests share one pass, and only the features are sent to Python. Nothing is shuffled or stored, so each use of
+    the result scores the pairs again.
+    """
+    require_columns(pairs.columns, FEATURES, "the pair table")
+    names = list(forests)
+    shared = run_concurrently(pairs.sparkSession, Forest.share, forests.values())
+
+    @F.arrow_udf(", ".join(f"`{name}` double" for name in names))
+    def estimate(*features: pa.Array) -> pa.Array:
+        values = _as_matrix(features)
+        return pa.StructArray.from_arrays([walk_trees(values, trees.value)[0] for trees in shared], names)
+
+    return _with_fields(pairs, estimate.asNondeterministic()(*FEATURES), names)
+
+
+def with_explanations(pairs: DataFrame, forest: Forest) -> DataFrame:
+    """Add ``probability``, ``base_value`` and ``effect_<feature>``, which together add up to the probability.
+
+    The base value is the mean probability of the roots. Each step down a tree credits the feature that it tests with
+    the change of probability, and a feature's effect is its mean credit over the trees.
     """
     require_columns(pairs.columns, FEATURES, "the pair table")
-    for name, forest in forests.items():
-        features = array_to_vector(F.array(*[F.col(feature).cast("double") for feature in FEATURES]))
-        ordered = spread_scan(pairs).sortWithinPartitions(*PATH_ORDER)
-        voted = ordered.withColumns({"features": features, name: F.lit(0.0)})
-        for grove in forest.groves:
-            outputs = {grove.rawPredictionCol: "grove_votes", grove.probabilityCol: "", grove.predictionCol: ""}
-            for output, column in outputs.items():
-                grove.set(output, column)
-            votes = F.col(name) + vector_to_array("grove_votes")[1]
-            voted = grove.transform(voted).withColumn(name, votes).drop("grove_votes")
-        pairs = materialize(voted.select(*pairs.columns, (F.col(name) / forest.tree_count).alias(name)))
-    return pairs
+    names, shared = ["probability", "base_value", *[f"effect_{name}" for name in FEATURES]], forest.share()
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def explain(*features: pa.Array) -> pa.Array:
+        _, _, node_probabilities, roots, _ = shared.value
+        probabilities, effects = walk_trees(_as_matrix(features), shared.value, with_effects=True)
+        base_values = np.full(len(probabilities), node_probabilities[roots].mean())
+        return pa.StructArray.from_arrays([probabilities, base_values, *effects.T.copy()], names)
+
+    return _with_fields(pairs, explain.asNondeterministic()(*FEATURES), names)
 
 
 def feature_importances(spark: SparkSession, forest: Forest) -> DataFrame:
     """Each feature's share of the impurity decrease, averaged over the trees, and its rank."""
-    totals = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in forest.groves)
-    shares = totals / totals.sum() if totals.any() else totals
-    ranked = sorted(zip(FEATURES, shares.tolist(), strict=True), key=lambda entry: (-entry[1], entry[0]))
+    ranked = sorted(zip(FEATURES, forest.importances, strict=True), key=lambda entry: (-entry[1], entry[0]))
     rows = [(feature, share, rank) for rank, (feature, share) in enumerate(ranked, 1)]
     return literal_table(spark, rows, ["feature", "importance", "importance_rank"])

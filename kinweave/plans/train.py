@@ -23,6 +23,7 @@ from kinweave.plans.load import LoadReport, store_records
 from kinweave.schemas import FEATURES, PAIR_KEY
 from kinweave.settings import FORESTS, ComparisonSettings, ForestSettings, check_relationships
 from kinweave.sources.csv_files import read_labels, read_persons
+from kinweave.sources.files import spread_scan
 from kinweave.sources.models import load_forest, model_name, save_forest
 from kinweave.sources.namespace import Namespace, fingerprint
 
@@ -63,8 +64,8 @@ def train_from_csv(
 ) -> TrainReport:
     """Run ``train`` with its ``options`` on a person CSV and a label CSV. An unknown relationship fails at once."""
     check_relationships(relationships)
-    labels = read_labels(namespace.spark, labels_path)
-    raw = read_persons(namespace.spark, persons_path)
+    inputs = [(read_labels, labels_path), (read_persons, persons_path)]
+    labels, raw = run_concurrently(namespace.spark, lambda own: own[0](namespace.spark, own[1]), inputs)
     return train(raw, labels, namespace, models, relationships, settings, **options)
 
 
@@ -98,21 +99,27 @@ def train(
         examples = materialize(split_by_family(materialize(examples), families))
     else:
         examples = split_examples(examples)
-    row_hash = F.xxhash64(*PAIR_KEY, "label", "subset", *FEATURES)
-    checksums = examples.groupBy("relationship").agg(F.bit_xor(row_hash), F.count("*")).head(len(relationships))
-    contents = {name: content for name, *content in checksums}
+    origins = model_origins(examples, {name: forests[name] for name in relationships})
 
     def obtain_forest(relationship: str) -> Forest:
-        origin = fingerprint(contents.get(relationship), forests[relationship])
-        if resume and models.notes(model_name(relationship)).get("origin") == origin:
+        if resume and models.notes(model_name(relationship)).get("origin") == origins[relationship]:
+            models.settle(model_name(relationship))
             return load_forest(models, relationship)
         forest = train_on_subset(examples, relationship, forests[relationship])
-        save_forest(models, relationship, forest, origin)
+        save_forest(models, relationship, forest, {"origin": origins[relationship]})
         return forest
 
     trained = dict(zip(relationships, run_concurrently(namespace.spark, obtain_forest, relationships), strict=True))
     scored = namespace.replace(tables.SCORED_EXAMPLES, score_examples(examples, trained), staged=False)
-    return TrainReport(loaded, compared, _store_evaluation(scored, trained, namespace))
+    return TrainReport(loaded, compared, store_evaluation(scored, trained, namespace))
+
+
+def model_origins(examples: DataFrame, forests: Mapping[str, ForestSettings]) -> dict[str, str]:
+    """For each relationship, a name for its split examples and settings, by which a saved forest is recognised."""
+    row_hash = F.xxhash64(*PAIR_KEY, "label", "subset", *FEATURES)
+    checksums = examples.groupBy("relationship").agg(F.bit_xor(row_hash), F.count("*")).head(len(forests))
+    contents = {name: content for name, *content in checksums}
+    return {name: fingerprint(contents.get(name), settings) for name, settings in forests.items()}
 
 
 def split_examples(examples: DataFrame) -> DataFrame:
@@ -129,7 +136,7 @@ def train_on_subset(examples: DataFrame, relationship: str, settings: ForestSett
 def score_examples(examples: DataFrame, forests: Mapping[str, Forest]) -> DataFrame:
     """Every stored example with the class and probability that its own relationship's forest gives it."""
     scored = [
-        with_probabilities(examples.where(F.col("relationship") == name), {"probability": forest})
+        with_probabilities(spread_scan(examples).where(F.col("relationship") == name), {"probability": forest})
         for name, forest in forests.items()
     ]
     predicted = (F.col("probability") > DECISION_THRESHOLD).cast("int").alias("predicted")
@@ -145,7 +152,8 @@ def held_out_tallies(scored: DataFrame, relationships: Sequence[str]) -> DataFra
     return metrics.tally_predictions(scored.where(F.col("subset") == "test"), groups)
 
 
-def _store_evaluation(scored: DataFrame, forests: Mapping[str, Forest], namespace: Namespace) -> list[ModelReport]:
+def store_evaluation(scored: DataFrame, forests: Mapping[str, Forest], namespace: Namespace) -> list[ModelReport]:
+    """Replace each forest's test metrics and feature importances, given the stored result of ``score_examples``."""
     tallies = materialize(held_out_tallies(scored, list(forests)))
     matrix = materialize(metrics.confusion_matrix(tallies, BY_RELATIONSHIP, F.col("score") > DECISION_THRESHOLD))
     curve = materialize(metrics.roc_curve(tallies, BY_RELATIONSHIP))
