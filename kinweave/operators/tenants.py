@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
+from kinweave.distributed.skew import lookup_join
 from kinweave.operators.pairs import compare_blocked, compare_exhaustive
 from kinweave.settings import BLOCKED, EXHAUSTIVE, ComparisonSettings
 
@@ -19,10 +20,11 @@ def tenant_strategies(records: DataFrame, settings: ComparisonSettings) -> DataF
 def split_by_strategy(records: DataFrame, settings: ComparisonSettings) -> tuple[DataFrame, DataFrame]:
     """The records of the tenants that are compared exhaustively, and those of the tenants that are blocked.
 
-    The names of the large tenants are stored first, so that Spark knows their size and can spare the records a shuffle.
+    The names of the large tenants are broadcast if they prove few; otherwise the records of a hot tenant are salted.
     """
     large = materialize(tenant_strategies(records, settings).where(F.col("strategy") == BLOCKED).select("tenant"))
-    return records.join(large, "tenant", "left_anti"), records.join(large, "tenant", "left_semi")
+    small_ones, large_ones = (lookup_join(records, large, TENANT_SCOPE, how) for how in ("left_anti", "left_semi"))
+    return small_ones, large_ones
 
 
 def compare_tenants(records: DataFrame, settings: ComparisonSettings) -> DataFrame:

@@ -1,15 +1,19 @@
-"""Run a long blocked comparison in batches of block keys, so that a stopped run can go on where it was."""
+"""Run a long blocked comparison in batches of block keys, so that a stopped run can go on where it was.
+
+Each batch is written once, as a partition of the pair table itself. The table counts as soon as the last one is there.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kinweave.operators.blocking import KEY_KINDS, block_entries, place_records
 from kinweave.operators.pairs import candidate_pairs
 from kinweave.plans import tables
-from kinweave.plans.compare import store_pairs
+from kinweave.plans.compare import comparison_notes
 from kinweave.schemas import PAIR_KEY
 from kinweave.settings import ComparisonSettings
 from kinweave.sources.namespace import Namespace, fingerprint
@@ -33,36 +37,35 @@ def compare_in_batches(
 ) -> list[BatchReport]:
     """Compare the blocks under each key prefix in turn and merge the pairs; the first batch to give a pair wins.
 
-    A call works on at most ``max_batches`` unfinished batches. Once all are finished, the merged pairs, each with its
-    ``first_batch``, replace the pair table. Progress belongs to one revision of the records and one choice of
+    A call works on at most ``max_batches`` unfinished batches. The first one takes the place of any earlier pair table,
+    and each pair names its ``first_batch``. Progress belongs to one revision of the records and one choice of
     settings, so a run on other input never builds on it. With ``keep_first_date``, a restart takes ages on the day
     that the unfinished run used, whatever ``settings.as_of`` says.
     """
-    records, revision = namespace.read(tables.RECORDS), namespace.revision(tables.RECORDS)
-    undated = fingerprint(revision, replace(settings, as_of=date.min), tuple(key_prefixes))
-    started = namespace.read(tables.BATCH_RUN).first() if namespace.exists(tables.BATCH_RUN) else None
-    if keep_first_date and started and started.run == undated:
-        settings = replace(settings, as_of=started.as_of)
-    marker = namespace.spark.range(1, numPartitions=1).select(
-        F.lit(undated).alias("run"), F.lit(settings.as_of).alias("as_of")
-    )
-    namespace.replace(tables.BATCH_RUN, marker)
-    run = fingerprint(undated, settings.as_of)
-    offered_table, merged_table = f"offered_pairs_{run}", f"merged_pairs_{run}"
-    finished = namespace.finished(merged_table)
-    open_batches = [(number, prefix) for number, prefix in enumerate(key_prefixes) if number not in finished]
+    if not key_prefixes:
+        raise ValueError("there must be at least one key prefix")
+    records, progress = namespace.read(tables.RECORDS), namespace.progress(tables.PAIRS)
+    run = fingerprint(namespace.revision(tables.RECORDS), replace(settings, as_of=date.min), tuple(key_prefixes))
+    if keep_first_date and progress.get("run") == run and not namespace.exists(tables.PAIRS):
+        settings = replace(settings, as_of=date.fromisoformat(progress["as_of"]))
+    inputs = {"run": run, "as_of": settings.as_of.isoformat()}
+    finished = progress["batches"] if inputs.items() <= progress.items() else 0
 
     reports = []
-    for number, prefix in open_batches[:max_batches]:
+    for number, prefix in list(enumerate(key_prefixes))[finished:][:max_batches]:
         entries = block_entries(records).where(F.col("block_key").startswith(prefix))
-        placed = place_records(records, settings, entries=entries)
-        new = offered = namespace.append(offered_table, number, candidate_pairs(placed, settings))
-        if namespace.exists(merged_table):
-            new = offered.join(namespace.read_batches(merged_table), list(PAIR_KEY), "left_anti")
-        inserted = namespace.append(merged_table, number, new.withColumn("first_batch", F.lit(prefix)))
-        reports.append(BatchReport(prefix, offered.count(), inserted.count()))
+        offered = candidate_pairs(place_records(records, settings, entries=entries), settings)
+        if number:
+            stored = namespace.read_parts(tables.PAIRS, number).select(*PAIR_KEY, "first_batch")
+            offered = offered.join(stored, list(PAIR_KEY), "left")
+        else:
+            offered = offered.withColumn("first_batch", F.lit(None).cast("string"))
+        counts, is_new = Observation(), F.col("first_batch").isNull()
+        new = offered.observe(counts, F.count("*").alias("offered"), F.count_if(is_new).alias("inserted")).where(is_new)
+        finished = number + 1
+        namespace.add_part(tables.PAIRS, number, new.fillna(prefix, ["first_batch"]), inputs | {"batches": finished})
+        reports.append(BatchReport(prefix, **counts.get))
 
-    if len(reports) == len(open_batches):
-        store_pairs(namespace.read_batches(merged_table), namespace, settings)
-        namespace.replace(tables.BATCH_RUN, marker.limit(0))
+    if finished == len(key_prefixes):
+        namespace.finish_parts(tables.PAIRS, comparison_notes(namespace, settings))
     return reports

@@ -14,7 +14,7 @@ from kinweave.operators.normalize import normalize, null_tokens_to_null
 from kinweave.plans import tables
 from kinweave.schemas import PERSON_COLUMNS
 from kinweave.sources.csv_files import read_csv
-from kinweave.sources.namespace import Namespace
+from kinweave.sources.namespace import Namespace, counted
 from kinweave.sources.text_files import scan_delimited_files
 
 ROWS_PER_FILE = 1_000_000
@@ -53,11 +53,11 @@ def normalize_multiline_csv(
     dob_formats: Sequence[str] = (ISO_FORMAT,),
 ) -> NormalizeReport:
     """Clean CSV files whose quoted values may span lines. Broken quoting is an error, and no line is quarantined."""
-    raw = read_csv(output.spark, path, columns, delimiter)
+    raw, count_read = counted(read_csv(output.spark, path, columns, delimiter))
     others = [name for name in columns if name not in PERSON_COLUMNS]
-    cleaned = normalize(null_tokens_to_null(raw, others), dob_formats)
-    written = output.replace(tables.NORMALIZED_CSV, cleaned, file_format="csv", staged=False)
-    rows_read, rows_written = raw.count(), written.count()
+    cleaned, count_written = counted(normalize(null_tokens_to_null(raw, others), dob_formats))
+    output.replace(tables.NORMALIZED_CSV, cleaned, file_format="csv", staged=False)
+    rows_read, rows_written = count_read(), count_written()
     return NormalizeReport(output.location(tables.NORMALIZED_CSV), rows_read, rows_read - rows_written, rows_written)
 
 

@@ -15,17 +15,19 @@ IMPORTED_RECORDS = "imported_records"
 
 RECORD_BLOCKS = "record_blocks"
 BLOCK_SIZES = "block_sizes"
+BLOCK_SIZE_CHANGES = "block_size_changes"
 PAIRS = "processed_records"
 POSITIVE_PAIRS = "processed_positive_records"
 UNCAPPED_PAIRS = "uncapped_pairs"
 BLOCK_YIELDS = "block_yields"
-BATCH_RUN = "batch_run"
 PAIR_PAGES = "pair_pages"
 TENANT_PAIRS = "tenant_pairs"
 TENANT_SUMMARY = "tenant_summary"
 
 SCORED_EXAMPLES = "scored_examples"
 PREDICTIONS = "predictions"
+PREDICTION_CHUNKS = "prediction_chunks"
+EXPLANATIONS = "explanations"
 FOREST_NODES = "forest_nodes"
 
 REJECTED_CHANGES = "rejected_changes"

@@ -1,8 +1,7 @@
 """Compare the records of many tenants and keep each tenant's pairs apart.
 
-Each run appends its pairs as a batch, and a summary table says which run holds each tenant's current pairs.
-Replacing that summary is the one step that switches tenants over, so a rerun is atomic and rewrites nobody else's
-pairs. A batch is laid out by a hash of the tenant: a folder for every small tenant would flood the file system.
+Every tenant has a partition of the table ``tenant_pairs``, named by a hash so that any text can be a tenant. Reading a
+tenant opens that partition alone, and a rerun replaces it in one step and touches no other tenant's files.
 """
 
 from collections.abc import Sequence
@@ -11,45 +10,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import discarding_scratch
-from kinweave.operators.tenants import compare_tenants, summarize_tenants
+from kinweave.functions.literals import literal_table
+from kinweave.operators.tenants import TENANT_SCOPE, compare_tenants, summarize_tenants
 from kinweave.plans import tables
 from kinweave.schemas import PAIR_COLUMNS
 from kinweave.settings import ComparisonSettings
+from kinweave.sources.layouts import Layout
 from kinweave.sources.namespace import Namespace
 
-BUCKET_RECORDS = 200_000
+BY_TENANT = Layout("tenant")
+
+
+def _tenant_keys(namespace: Namespace, tenants: Sequence[str]) -> DataFrame:
+    return literal_table(namespace.spark, [(tenant,) for tenant in dict.fromkeys(tenants)], TENANT_SCOPE)
 
 
 @discarding_scratch()
 def compare_tenant_records(
-    records: DataFrame,
-    namespace: Namespace,
-    settings: ComparisonSettings,
-    tenants: Sequence[str] | None = None,
-    bucket_records: int = BUCKET_RECORDS,
+    records: DataFrame, namespace: Namespace, settings: ComparisonSettings, tenants: Sequence[str] | None = None
 ) -> DataFrame:
     """Replace the stored pairs of all tenants, or of the named ones only, and return the summary of all tenants.
 
-    There is a bucket for every ``bucket_records`` records, so reading a small tenant costs the same at any scale.
+    A named tenant without records loses its pairs and its place in the summary.
     """
     if tenants is not None:
         records = records.where(F.col("tenant").isin(*tenants))
-    run = namespace.next_number(tables.TENANT_PAIRS)
-    bucket = F.pmod(F.hash("tenant"), F.lit(records.count() // bucket_records + 1))
-    # Rebalancing gathers each bucket into few files but still splits that of a large tenant.
-    bucketed = compare_tenants(records, settings).withColumn("bucket", bucket).hint("rebalance", "bucket")
-    pairs = namespace.append(tables.TENANT_PAIRS, run, bucketed.sortWithinPartitions("bucket", "tenant"), ["bucket"])
-    summary = summarize_tenants(records, pairs, settings).withColumns({"run": F.lit(run), "bucket": bucket})
-    if tenants is not None and namespace.exists(tables.TENANT_SUMMARY):
-        summary = summary.unionAll(namespace.read(tables.TENANT_SUMMARY).where(~F.col("tenant").isin(*tenants)))
-    return namespace.replace(tables.TENANT_SUMMARY, summary).drop("run", "bucket")
+    pairs = compare_tenants(records, settings)
+    if tenants is None or not namespace.exists(tables.TENANT_SUMMARY):
+        stored = namespace.replace(tables.TENANT_PAIRS, pairs, layout=BY_TENANT)
+        return namespace.replace(tables.TENANT_SUMMARY, summarize_tenants(records, stored, settings))
+    keys = _tenant_keys(namespace, tenants)
+    namespace.merge(tables.TENANT_PAIRS, keys, pairs)
+    others = namespace.read(tables.TENANT_SUMMARY).where(~F.col("tenant").isin(*tenants))
+    summary = summarize_tenants(records, namespace.look_up(tables.TENANT_PAIRS, keys), settings)
+    return namespace.replace(tables.TENANT_SUMMARY, summary.unionAll(others))
 
 
 def read_tenant_pairs(namespace: Namespace, tenant: str) -> DataFrame:
-    """One tenant's current pairs, read from its bucket alone."""
-    is_tenant = F.col("tenant") == tenant
-    entry = namespace.read(tables.TENANT_SUMMARY).where(is_tenant).first()
-    if entry is None:
+    """One tenant's current pairs, read from its partition alone."""
+    if namespace.read(tables.TENANT_SUMMARY).where(F.col("tenant") == tenant).isEmpty():
         raise LookupError(f"tenant {tenant!r} has not been compared")
-    pairs = namespace.read(tables.TENANT_PAIRS, entry.run)
-    return pairs.where(is_tenant & (F.col("bucket") == entry.bucket)).select(*PAIR_COLUMNS)
+    return namespace.look_up(tables.TENANT_PAIRS, _tenant_keys(namespace, [tenant])).select(*PAIR_COLUMNS)

@@ -9,6 +9,7 @@ from kinweave.operators.blocking import block_entries, count_blocks, rank_eligib
 from kinweave.operators.tenants import TENANT_SCOPE, split_by_strategy
 from kinweave.operators.windows import pair_within_windows
 from kinweave.plans.compare import compare_without_block_limit, store_block_entries, store_block_sizes
+from kinweave.plans.id_ranges import rekey_range
 from kinweave.queries.inputs import SETTINGS, new_namespace, read_labelled_registry, read_registry, read_table
 from kinweave.settings import TextRange
 
@@ -29,7 +30,7 @@ def blocking_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rekey_id_range(spark: SparkSession, data_dir: str, lower: str | None = "2", upper: str | None = "5") -> DataFrame:
     """Rebuild, store and return the block keys of one inclusive range of ids, as a partial rerun does."""
-    return store_block_entries(read_registry(spark, data_dir), new_namespace(spark), TextRange(lower, upper))
+    return rekey_range(read_registry(spark, data_dir), new_namespace(spark), TextRange(lower, upper))
 
 
 def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

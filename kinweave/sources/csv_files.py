@@ -2,22 +2,24 @@
 
 A record ends at any LF, CRLF or CR outside double quotes; inside them these are text. A field has no double quote, or
 lies wholly within double quotes, where two quotes mean one. Spark's own reader gives a file with such line breaks to
-one task and repairs broken quoting by swallowing records. Here a file is read in splits, and the number of quotes
-before a line tells whether it begins inside a value.
+one task and repairs broken quoting by swallowing records. Here every file is cut into byte ranges, which are read
+twice. The first pass counts quotes and records, and a running sum over those counts tells each range where its first
+record starts. The second pass parses each range in place. Only the counts are shuffled, and no text is stored.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
-from kinweave.distributed.skew import lookup_join
-from kinweave.functions.delimited import covers_line, field_pattern, split_fields, unquote
-from kinweave.operators.extracts import inspect_headers
+from kinweave.operators.extracts import match_columns
 from kinweave.operators.normalize import null_tokens_to_null
 from kinweave.schemas import LABEL_COLUMNS, PERSON_COLUMNS
-from kinweave.sources.files import FileSystem, require_path, spread_scan
+from kinweave.sources.csv_splits import BLOCK_BYTES, CODECS, read_headers, read_values, survey_splits
+from kinweave.sources.files import FileSystem, require_path
 
 # Standard CSV: a header, doubled quotes instead of backslash escapes, and spaces that belong to the value.
 CSV_OPTIONS = {
@@ -27,153 +29,122 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# The text between two line ends, in a line whose quotes are balanced.
-RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+")++'
-PEEK_BYTES = 1 << 16
-
-
-def record_parts(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the files under ``path``, of which those that span lines are in several parts.
-
-    Returns ``file_name``, ``record_no`` (0 for the header), the part's ``order`` and ``text``, whether it ``continues``
-    a value or leaves one ``open``, and whether the file ``ends_open``. A quote is added to the text for each of the
-    first two, so that every part can be checked on its own. Records without any character are skipped.
-    """
-    require_path(spark, path)
-    # Lines are only the unit of work: any line end that is left in one is found below.
-    first_files = spark.read.text(path).inputFiles()[:1]
-    start = b"".join(FileSystem(spark, path).read_start(file, PEEK_BYTES) for file in first_files)
-    line_end = "\r" if b"\r" in start and b"\n" not in start else "\n"
-    lines = materialize(
-        spark.read.text(path, lineSep=line_end).select(
-            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            "value",
-            (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
+# Tasks open files under these schemes themselves. Under any other, Spark hands each file to them whole.
+SEEKABLE_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
+MIN_SPLIT_BYTES = 1 << 18
+# A file is surveyed once for each delimiter with which it is to be read.
+SOURCE_KEY = ["uri", "delimiter"]
+SOURCE_TYPE = "uri string, delimiter binary"
+FILE_COLUMNS = ("file_name", "uri", "length", "field_delimiter", "source_columns")
+BLOCK_TYPE = "offset long, quotes long, cases array<struct<records: long, first_start: long, fault: long>>"
+
+
+class CsvFiles:
+    """The files under a path, which may be a file, a folder or a pattern. ``listing`` has their ``file_name``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        require_path(spark, path)
+        files = spark.read.format("binaryFile").load(path)
+        uri = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("uri")
+        self.listing = files.select(F.col("path").alias("file_name"), uri, "length")
+        is_seekable = FileSystem(spark, path).qualified(path).partition(":")[0] in SEEKABLE_SCHEMES
+        self._contents = None if is_seekable else files.select(uri, "content")
+
+        total = self.listing.agg(F.sum("length")).first()[0] or 0
+        cores, largest = spark.sparkContext.defaultParallelism, spark._jconf.filesMaxPartitionBytes()
+        self._split_bytes = min(max(math.ceil(total / cores), MIN_SPLIT_BYTES), largest)
+        self._tasks = max(min(math.ceil(total / self._split_bytes), max(cores, total // BLOCK_BYTES)), 1)
+
+    def parse(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Judge files, each wholly, and read the sound ones by their own headers.
+
+        ``files`` has the columns of ``listing``, null for a file that is not there, with ``field_delimiter`` and
+        comma-separated ``source_columns``. The first result adds ``missing_columns``, the ``problem`` (``header``,
+        ``quoting`` or null) and the ``record_no`` of the first fault. The second has any further columns of ``files``,
+        ``requested``, ``record_no`` (from 1) and ``line_values``, in the order of the requested columns.
+        Records without any character are skipped, short ones are filled with nulls, and extra fields are ignored.
+        """
+        delimiter = F.col("field_delimiter")
+        is_usable = F.col("uri").isNotNull() & (F.length(delimiter) == 1) & (delimiter != '"')
+        readable = files.where(is_usable).select("uri", "length", delimiter.cast("binary").alias("delimiter"))
+        splits = materialize(_locate_records(self._survey(readable.distinct())))
+
+        first_splits = splits.where((F.col("first_record") == 0) & ~F.col("fault").eqNullSafe(0))
+        header_type = f"{SOURCE_TYPE}, fault long, header array<string>"
+        headers = self._in_tasks(first_splits).mapInArrow(read_headers, header_type)
+        is_refused = ~F.coalesce("accepted", F.lit(False))
+        problem = F.when(is_refused, "header").when(F.col("fault").isNotNull(), "quoting")
+        verdicts = materialize(
+            match_columns(files.withColumn("delimiter", delimiter.cast("binary")).join(headers, SOURCE_KEY, "left"))
+            .withColumn("problem", problem)
+            .withColumn("record_no", F.when(is_refused, 0).otherwise(F.col("fault")))
         )
-    )
 
-    split, whole_file = ["file_name", "split"], Window.partitionBy("file_name")
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    splits_so_far = whole_file.orderBy("split").rowsBetween(*so_far)
-    lines_so_far = Window.partitionBy(*split).orderBy("position").rowsBetween(*so_far)
-    split_quotes = lines.groupBy(*split).agg(F.sum("quotes").alias("own")).select(
-        *split,
-        (F.sum("own").over(splits_so_far) - F.col("own")).alias("earlier_quotes"),
-        (F.sum("own").over(whole_file) % 2 == 1).alias("ends_open"),
-    )
-    quotes_seen = F.col("earlier_quotes") + F.sum("quotes").over(lines_so_far)
-    states = lines.join(split_quotes, split).withColumns(
-        {"open_before": (quotes_seen - F.col("quotes")) % 2 == 1, "open_after": quotes_seen % 2 == 1}
-    )
-    balanced = F.concat(
-        F.when(F.col("open_before"), '"').otherwise(""),
-        "value",
-        F.when(F.col("open_after"), line_end + '"').otherwise(""),
-    )
-    starts_so_far = Window.partitionBy(*split).orderBy("position", "part").rowsBetween(*so_far)
-    parts = materialize(
-        states.withColumn("texts", F.regexp_extract_all(balanced, F.lit(RECORD_PATTERN), 0))
-        .select("*", F.posexplode("texts").alias("part", "text"))
-        .withColumns(
-            {
-                "continues": F.col("open_before") & (F.col("part") == 0),
-                "open": F.col("open_after") & (F.col("part") == F.size("texts") - 1),
-            }
+        carried = [name for name in files.columns if name not in FILE_COLUMNS]
+        sound = verdicts.where(F.col("problem").isNull()).select(*SOURCE_KEY, "positions", *carried, "requested")
+        labels = sound.select(*carried, "requested").schema
+        values = self._in_tasks(splits.join(sound, SOURCE_KEY)).mapInArrow(
+            partial(read_values, labels=labels.names),
+            f"{labels.toDDL()}, record_no long, line_values array<string>",
         )
-        .withColumn("started", F.count_if(~F.col("continues")).over(starts_so_far))
-        .select(*split, "position", "started", "text", "continues", "open", "ends_open")
-    )
-    split_records = parts.groupBy(*split).agg(F.max("started").alias("own"))
-    earlier = split_records.select(*split, (F.sum("own").over(splits_so_far) - F.col("own")).alias("earlier_records"))
-    return parts.join(materialize(earlier), split).select(
-        "file_name",
-        (F.col("earlier_records") + F.col("started") - 1).alias("record_no"),
-        F.struct("split", "position").alias("order"),
-        "text",
-        "continues",
-        "open",
-        "ends_open",
+        return verdicts.select(*files.columns, "missing_columns", "problem", "record_no"), values
+
+    def _survey(self, files: DataFrame) -> DataFrame:
+        """The first pass: a row for each block of each split."""
+        is_compressed = F.substring_index("uri", ".", -1).isin(*CODECS)
+        step = F.when(is_compressed, 1 << 62).otherwise(self._split_bytes).cast("long")
+        starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), step)
+        splits = files.select(*SOURCE_KEY, F.explode(starts).alias("start")).withColumn("end", F.col("start") + step)
+        return self._in_tasks(splits).mapInArrow(survey_splits, f"{SOURCE_TYPE}, start long, {BLOCK_TYPE}")
+
+    def _in_tasks(self, splits: DataFrame) -> DataFrame:
+        """Deal splits out evenly, or bring them to the content of their files."""
+        if self._contents is None:
+            return splits.repartition(self._tasks)
+        return self._contents.join(splits, "uri")
+
+
+def _locate_records(blocks: DataFrame) -> DataFrame:
+    """For each split in which ``records`` start: the first one's byte and number, and the file's first ``fault``."""
+    whole_file = Window.partitionBy(*SOURCE_KEY)
+
+    def before(name: str) -> Column:
+        return F.sum(name).over(whole_file.orderBy("offset")) - F.col(name)
+
+    case = F.get("cases", (before("quotes") % 2).cast("int")).alias("case")
+    resolved = blocks.select(*SOURCE_KEY, "start", "offset", "quotes", case).select("*", "case.*")
+    numbered = resolved.withColumn("first_record", before("records"))
+    never_closed = F.when(F.sum("quotes").over(whole_file) % 2 == 1, F.sum("records").over(whole_file) - 1)
+    fault = F.least(F.min(F.col("first_record") + F.col("fault")).over(whole_file), never_closed)
+    return (
+        numbered.withColumn("fault", fault)
+        .groupBy(*SOURCE_KEY, "start", "fault")
+        .agg(F.sum("records").alias("records"), *[F.min(name).alias(name) for name in ("first_start", "first_record")])
+        .where(F.col("records") > 0)
     )
 
 
-def parse_files(parts: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judge files, each wholly, and read the sound ones by their own headers.
-
-    ``files`` has ``file_name``, ``field_delimiter`` and comma-separated ``source_columns``. The first result adds
-    ``missing_columns``, the ``problem`` (``header``, ``quoting`` or null) and the ``record_no`` of the first fault. The
-    second has ``file_name``, ``record_no``, ``requested`` and ``line_values``, in the order of the requested columns.
-    Short records are filled with nulls, and fields beyond the header's are ignored.
-    """
-    text, delimiter = F.col("text"), F.col("field_delimiter")
-    fields = split_fields(text, delimiter, F.col("field_pattern"))
-    delimiters = materialize(files.select("file_name", delimiter, field_pattern(delimiter).alias("field_pattern")))
-    is_broken = text.contains('"') & ~covers_line(fields, text, delimiter)
-    faults = materialize(
-        lookup_join(parts, delimiters, ["file_name"])
-        .groupBy("file_name")
-        .agg(
-            F.least(
-                F.min(F.when(is_broken, F.col("record_no"))), F.max(F.when(F.col("ends_open"), F.col("record_no")))
-            ).alias("fault")
-        )
-    )
-
-    # Parts are put together only up to the first fault, so an unclosed quote never gathers the rest of its file.
-    before_fault = F.col("fault").isNull() | (F.col("record_no") < F.col("fault"))
-    sound = lookup_join(parts, faults, ["file_name"]).where(before_fault)
-    is_whole, added = ~F.col("continues") & ~F.col("open"), [F.col(name).cast("int") for name in ("continues", "open")]
-    piece = F.struct("order", F.substring(text, added[0] + 1, F.length(text) - added[0] - added[1]).alias("text"))
-    joined = (
-        sound.where(~is_whole)
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(piece))["text"], "").alias("text"))
-    )
-    records = sound.where(is_whole).select("file_name", "record_no", "text").unionAll(joined)
-
-    header_lines = records.where(F.col("record_no") == 0).select("file_name", text.alias("header_line"))
-    problem = F.when(~F.coalesce("accepted", F.lit(False)), "header").when(F.col("fault").isNotNull(), "quoting")
-    verdicts = materialize(
-        inspect_headers(files.join(header_lines, "file_name", "left"))
-        .join(faults, "file_name", "left")
-        .withColumns({"problem": problem, "record_no": F.when(problem == "header", 0).otherwise(F.col("fault"))})
-    )
-    layouts = verdicts.where(F.col("problem").isNull()).select(
-        "file_name", delimiter, "field_pattern", "requested", "positions"
-    )
-    picked = F.transform("positions", lambda position: F.get("fields", position))
-    values = (
-        lookup_join(records.where(F.col("record_no") > 0), layouts, ["file_name"])
-        .withColumn("fields", F.explode(F.array(fields)))
-        .select("file_name", "record_no", "requested", F.transform(picked, unquote).alias("line_values"))
-    )
-    return verdicts.select(*files.columns, "missing_columns", "problem", "record_no"), values
-
-
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], delimiter: str = ",") -> DataFrame:
-    """The named columns of a CSV file or a folder of them; empty fields are null.
+    """The named columns of a CSV file or a folder of them; empty fields are null. Each use reads the files again.
 
     A missing file or column is an error, and so is broken quoting, which is reported with its file and record.
     """
-    columns, parts = list(dict.fromkeys(columns)), record_parts(spark, path)
-    names = parts.select("file_name").distinct()
-    files = names.withColumns({"field_delimiter": F.lit(delimiter), "source_columns": F.lit(",".join(columns))})
-    verdicts, values = parse_files(parts, materialize(files))
+    columns, files = list(dict.fromkeys(columns)), CsvFiles(spark, path)
+    request = {"field_delimiter": F.lit(delimiter), "source_columns": F.lit(",".join(columns))}
+    verdicts, values = files.parse(files.listing.withColumns(request))
     worst = verdicts.orderBy(F.col("problem").asc_nulls_last(), "file_name").first()
     if worst is None or worst.problem == "header":
         name, missing = (path, columns) if worst is None else (worst.file_name, worst.missing_columns)
         raise ValueError(f"{name} lacks the columns: {', '.join(sorted(missing))}")
     if worst.problem:
         raise ValueError(f"record {worst.record_no} of {worst.file_name} has broken quoting")
-    return values.select(F.explode(F.array("line_values")).alias("line_values")).select(
-        *[F.nullif(F.get("line_values", at), F.lit("")).alias(name) for at, name in enumerate(columns)]
-    )
+    fields = [F.nullif(F.get("line_values", at), F.lit("")) for at in range(len(columns))]
+    return values.select(*fields).toDF(*columns)
 
 
 def read_persons(spark: SparkSession, path: str) -> DataFrame:
     """The eleven raw person columns of a CSV input; other columns are ignored."""
-    return spread_scan(materialize(read_csv(spark, path, PERSON_COLUMNS)))
+    return read_csv(spark, path, PERSON_COLUMNS)
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +16,11 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._uri = getattr(spark._jvm, "java.net.URI")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        # The local file system keeps checksums in hidden files, and leaves all files of such names out of listings.
+        has_checksums = getattr(spark._jvm, "org.apache.hadoop.fs.ChecksumFileSystem")._java_lang_class.isInstance
+        self._plain = self._fs.getRawFileSystem() if has_checksums(self._fs) else self._fs
 
     def glob_descending(self, pattern: str) -> Iterator[str]:
         """The paths that match a pattern, last name first. Only those that are asked for are fetched from the JVM."""
@@ -28,33 +31,50 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def sizes_under(self, path: str) -> dict[str, int]:
+        """The size of every file under a folder, hidden ones too, by relative path. A plain file has the empty one."""
+        if not self.exists(path):
+            return {}
+        sizes, pending = {}, [("", self._plain.getFileStatus(self._path(path)))]
+        while pending:
+            name, status = pending.pop()
+            if status.isDirectory():
+                entries = self._plain.listStatus(status.getPath())
+                pending += [(f"{name}/{entry.getPath().getName()}".lstrip("/"), entry) for entry in entries]
+            else:
+                sizes[name] = status.getLen()
+        return sizes
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._path(path))
+        stream = self._plain.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def read_start(self, uri: str, count: int) -> bytes:
-        """Up to ``count`` bytes from the start of a file."""
-        stream = self._fs.open(self._path(unquote(uri)))
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small UTF-8 file of the library's own, in place of its earlier content."""
+        stream = self._plain.create(self._path(path), True)
         try:
-            return bytes(stream.readNBytes(count))
+            stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if not self._fs.rename(draft, self._path(path)):
+        self.write_text(f"{path}.draft", text)
+        if not self._plain.rename(self._path(f"{path}.draft"), self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that two spellings of one place compare equal."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def path_of(self, uri: str) -> str:
+        """The path that an escaped URI, such as one of ``DataFrame.inputFiles``, stands for."""
+        return self._path(self._uri(uri)).toString()
+
     def remove(self, path: str) -> None:
         """Remove a scratch or staging file or folder that this run made."""
         self._fs.delete(self._path(path), True)

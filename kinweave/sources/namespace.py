@@ -1,32 +1,41 @@
 """A folder of named tables.
 
 A *replaced* table lies at ``<root>/<table>`` and holds only its current rows, so any tool can read it there. It is
-written with Spark's overwrite mode and counts once its manifest, which is written last, is there. An *appended* table
-has a numbered subfolder with a manifest for each batch; writing a batch again adds no rows.
+written with Spark's overwrite mode, as a whole or partition by partition, and counts once its manifest, which is
+written last, is there. A folder that holds a file of any other origin is never overwritten. An *appended* table has a
+numbered subfolder with a manifest for each batch; writing a batch again adds no rows.
 """
 
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import takewhile
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinweave.distributed.concurrency import run_concurrently
 from kinweave.distributed.scratch import materialize
+from kinweave.distributed.skew import lookup_join
+from kinweave.settings import TextRange
 from kinweave.sources.csv_files import CSV_OPTIONS
 from kinweave.sources.files import FileSystem, escape_glob
+from kinweave.sources.layouts import PARTITION, Layout
+from kinweave.sources.ownership import MANIFEST, PROGRESS, OwnedFolder
 
-MANIFEST = "_manifest.json"
 STAGING = "_staging"
+LEDGERS = "_ledgers"
 WRITE_OPTIONS = {"csv": CSV_OPTIONS}
 # Spark reads a quoted empty text back as null unless null has another spelling.
 READ_OPTIONS = {"csv": {**CSV_OPTIONS, "nullValue": "<no value>"}}
 
+Manifest = dict[str, Any]
+Notes = Mapping[str, Any] | None
+
 logger = logging.getLogger(__name__)
 
 
@@ -35,12 +44,23 @@ def fingerprint(*inputs: object) -> str:
     return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
 
 
+def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The rows, to be written once, and a function that afterwards tells their number without reading them again."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+
+
 class Namespace:
-    """The tables of one data set, under a folder that the whole cluster can reach."""
+    """The tables of one data set, under a folder that the whole cluster can reach.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    ``on_write`` is told the name of each table just before its own folder is written. It can show progress, or stop the
+    job by raising an exception.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, on_write: Callable[[str], object] | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.on_write = on_write
         self._files = FileSystem(spark, root)
 
     def replace(
@@ -50,61 +70,150 @@ class Namespace:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
-        notes: Mapping[str, Any] | None = None,
+        layout: Layout | None = None,
+        notes: Notes = None,
         staged: bool = True,
     ) -> DataFrame:
         """Make the rows the table's only content and return them as stored. ``notes`` go in the manifest.
 
         An existing table is replaced by way of a staged copy, which readers use until the table is whole again. So it
         stays readable if the job stops, and the rows may come from the table itself. Results that can be made again
-        save that second write with ``staged=False``. A folder that holds files of another origin is refused.
+        save that second write with ``staged=False``. A ``layout`` lets ``merge`` and ``read_range`` work on a part.
         """
-        folder, staging = f"{self.root}/{name}", f"{self.root}/{STAGING}/{name}"
-        manifest = {
-            "format": file_format,
-            "schema": rows.schema.jsonValue(),
-            "partition_by": list(partition_by),
-            "notes": notes,
-            "revision": uuid4().hex,
-        }
-        if self._is_finished(staging):
-            rows = materialize(rows)
-            self._overwrite(folder, self._load([staging], self.manifest(staging)), self.manifest(staging))
-        if self._files.exists(staging) or (staged and self._is_finished(folder)):
-            self._refuse_foreign_files(folder)
-            self._overwrite(staging, rows, manifest)
-            self._overwrite(folder, self._load([staging], manifest), manifest)
-            self._files.remove(f"{staging}/{MANIFEST}")
-            self._files.remove(staging)
-        else:
-            self._overwrite(folder, rows, manifest)
-        logger.info("stored %s in %s", name, folder)
-        return self._load([folder], manifest)
+        if layout:
+            rows, partition_by = layout.arrange(rows), [PARTITION]
+        self._store(name, rows, _manifest(rows, file_format, partition_by, layout, notes), staged)
+        return self.read(name)
+
+    def rewrite(self, name: str, rows: DataFrame, notes: Notes = None) -> DataFrame:
+        """Replace an existing table's rows, keeping its format and the way it is partitioned."""
+        manifest = self._current_manifest(name)
+        partition_by = [column for column in manifest["partition_by"] if column != PARTITION]
+        options = {"file_format": manifest["format"], "partition_by": partition_by, "layout": self.layout(name)}
+        return self.replace(name, rows, notes=notes, **options)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several independent results at the same time, each on its own, and return them as stored."""
+        self.refuse_foreign_files(tables)
         return run_concurrently(self.spark, lambda name: self.replace(name, tables[name], staged=False), tables)
 
-    def append(self, name: str, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def merge(self, name: str, keys: DataFrame, rows: DataFrame, notes: Notes = None) -> None:
+        """In a table that has a layout, put ``rows`` in the place of all rows with one of the distinct ``keys``.
+
+        Only the partitions of those keys are read and written. They are staged first, so readers see the change whole
+        or not at all, and running the job again finishes one that was stopped. Every row must have one of the keys.
+        """
+        layout = self.layout(name)
+        partitions = layout.partitions_of(keys)
+        stored = self._read_partitions(name, partitions)
+        staying = lookup_join(stored, keys.select(layout.key), [layout.key], "left_anti").select(*stored.columns)
+        arranged = layout.arrange(staying.unionByName(rows))
+        manifest = _manifest(arranged, "parquet", [PARTITION], layout, notes)
+        self._store(name, arranged, manifest | {"replaces": partitions}, staged=True)
+
+    def settle(self, name: str) -> None:
+        """Finish a replacement that was stopped after its copy was staged. The table's content stays as it is read."""
+        staging = f"{self.root}/{STAGING}/{name}"
+        if self._is_finished(staging):
+            self._store(name, self._load([staging], self.manifest(staging)), self.manifest(staging), staged=True)
+
+    def discard(self, name: str) -> None:
+        """Leave none of a table's rows on disk, nor those of a stopped write of it. What remains is an empty table."""
+        if self.exists(name):
+            self.replace(name, self.spark.createDataFrame([], self.read(name).schema), staged=False)
+        elif self.copies(name):
+            self.replace(name, self.spark.range(0), staged=False)
+
+    def copies(self, name: str) -> int:
+        """The copies of a replaced table on disk, whole or not. A second one is what a stopped run has staged."""
+        return sum(self._files.exists(f"{self.root}/{place}") for place in (name, f"{STAGING}/{name}"))
+
+    def refuse_foreign_files(self, names: Iterable[str]) -> None:
+        """Raise ``FileExistsError`` if replacing one of these tables would cost a file that no job wrote."""
+        for name in names:
+            for place in (name, f"{STAGING}/{name}"):
+                self._owned(place).refuse_foreign_files()
+
+    def progress(self, name: str) -> dict[str, Any]:
+        """The last ``progress`` given to ``add_part``, as long as the table has not been replaced since."""
+        path = f"{self.root}/{name}/{PROGRESS}"
+        try:
+            return json.loads(self._files.read_text(path)) if self._files.exists(path) else {}
+        except json.JSONDecodeError:
+            return {}
+
+    def add_part(self, name: str, number: int, rows: DataFrame, progress: Mapping[str, Any]) -> None:
+        """Write one partition of a table that is built over several runs, in place of any half-written attempt.
+
+        Part 0 takes the place of the whole earlier table. Until ``finish_parts``, only ``read_parts`` sees the rows.
+        """
+        folder, numbered = f"{self.root}/{name}", rows.withColumn(PARTITION, F.lit(number).cast("long"))
+        manifest = _manifest(numbered, "parquet", [PARTITION], None, None)
+        if number == 0 and self._files.exists(f"{self.root}/{STAGING}/{name}"):
+            self.discard(name)
+        self._before_write(name)
+        with self._owned(name).writing() as options:
+            if number == 0:
+                _writer(numbered, manifest, options).save(folder, partitionOverwriteMode="static")
+            else:
+                rows.write.options(**options).parquet(f"{folder}/{PARTITION}={number}", mode="overwrite")
+            self._files.write_text(f"{folder}/{PROGRESS}", json.dumps({**progress, "manifest": manifest}))
+
+    def read_parts(self, name: str, count: int) -> DataFrame:
+        """The first parts of a table that ``add_part`` is building."""
+        return self._load_partitions(f"{self.root}/{name}", range(count), self.progress(name)["manifest"])
+
+    def finish_parts(self, name: str, notes: Notes = None) -> DataFrame:
+        """Make the parts that were added the table's content, without writing them again."""
+        if not self.exists(name):
+            with self._owned(name).writing():
+                manifest = self.progress(name)["manifest"] | {"notes": notes}
+                self._files.create_text(f"{self.root}/{name}/{MANIFEST}", json.dumps(manifest))
+            self._after_write(name, manifest)
+        return self.read(name)
+
+    def append(self, name: str, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows as one numbered batch of the table and return them as stored."""
+        folder = f"{self.root}/{name}/{batch:08d}-{uuid4().hex[:12]}"
         manifest = {"format": "parquet", "schema": rows.schema.jsonValue()}
-        writer = rows.write.partitionBy(*partition_by)
-        return self._load([self.publish(name, batch, writer.parquet, manifest)], manifest)
+        rows.write.parquet(folder)
+        self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(manifest))
+        logger.info("stored %s in %s", name, folder)
+        return self._load([folder], manifest)
 
     def read(self, name: str, batch: int | None = None) -> DataFrame:
         """A replaced table, or one batch of an appended table, by default the last."""
         folder = self.location(name, batch)
-        return self._load([folder], self.manifest(folder))
+        manifest = self.manifest(folder)
+        rows = self._load([folder], manifest)
+        if "replaces" in manifest:
+            others = self._load([f"{self.root}/{name}"], manifest).where(~F.col(PARTITION).isin(manifest["replaces"]))
+            rows = rows.unionAll(others)
+        return rows.drop(PARTITION)
+
+    def read_range(self, name: str, keys: TextRange) -> DataFrame:
+        """The rows with a key between the bounds, from a table laid out in ranges. No other range is opened."""
+        layout = self.layout(name)
+        return self._read_partitions(name, layout.partitions_within(keys)).where(keys.contains(layout.key))
+
+    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the distinct ``keys``, from only their partitions if the table has a layout."""
+        layout = self.layout(name)
+        rows = self._read_partitions(name, layout.partitions_of(keys)) if layout else self.read(name)
+        return lookup_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
     def read_in_parts(self, name: str, parts: int) -> list[DataFrame]:
-        """An unpartitioned table as at most ``parts`` groups of files, the same every time."""
-        folder = self.location(name)
-        files, manifest = list(self._files.glob_descending(f"{escape_glob(folder)}/part-*")), self.manifest(folder)
-        return [self._load(files[part::parts], manifest) for part in range(min(parts, len(files)))]
+        """A table as one to ``parts`` groups of files, the same every time."""
+        rows = self.read(name)
+        files = sorted(rows.inputFiles())
+        if len(files) < 2 or "replaces" in self._current_manifest(name):
+            return [rows]
+        paths = [escape_glob(self._files.path_of(uri)) for uri in files]
+        return [self.spark.read.schema(rows.schema).parquet(*paths[at::parts]) for at in range(min(parts, len(paths)))]
 
     def read_batches(self, name: str, batches: Sequence[int] | None = None) -> DataFrame:
         """The given finished batches of a table, by default all of them."""
-        manifest = self.manifest(self.location(name))
+        manifest = self._current_manifest(name)
         finished = self.finished(name, since=min(batches or [0]))
         return self._load([finished[batch] for batch in (finished if batches is None else batches)], manifest)
 
@@ -112,22 +221,28 @@ class Namespace:
         """Whether the table is there whole, or any batch of it."""
         return self._replaced_folder(name) is not None or any(self._newest_first(name))
 
+    def names(self) -> list[str]:
+        """The names of all tables that have ever been replaced here, finished or not."""
+        ledgers = self._files.glob_descending(f"{escape_glob(self.root)}/{LEDGERS}/*.copy.json")
+        return sorted(path.rpartition("/")[2].removesuffix(".copy.json") for path in ledgers)
+
     def revision(self, name: str) -> str:
         """A name for the content of a replaced table that changes whenever it is replaced."""
-        return self.manifest(self.location(name))["revision"]
+        return self._current_manifest(name)["revision"]
 
     def notes(self, name: str) -> dict[str, Any]:
         """What was noted when a table was last replaced; nothing if it is not there."""
-        return (self.exists(name) and self.manifest(self.location(name)).get("notes")) or {}
+        return (self._replaced_folder(name) and self._current_manifest(name)["notes"]) or {}
+
+    def layout(self, name: str) -> Layout | None:
+        """How a table is partitioned by a key, if it is there and has a layout."""
+        stored = self._replaced_folder(name) and self._current_manifest(name)["layout"]
+        return Layout(stored["key"], stored["bounds"] and tuple(stored["bounds"])) if stored else None
 
     def last_batch(self, name: str, at_most: int | None = None) -> int:
         """The number of a table's last finished batch, or of its last one up to some number."""
         return self._last(name, at_most)[0]
 
-    def next_number(self, name: str) -> int:
-        """The number that follows the last finished batch."""
-        return next((number + 1 for number, _ in self._newest_first(name)), 0)
-
     def location(self, name: str, batch: int | None = None) -> str:
         """The folder of a replaced table, or of one batch of an appended table, by default the last."""
         if batch is None and (folder := self._replaced_folder(name)):
@@ -141,36 +256,70 @@ class Namespace:
         """The folder of every finished batch from some number on, by number."""
         return dict(sorted(takewhile(lambda entry: entry[0] >= since, self._newest_first(name))))
 
-    def publish(self, name: str, number: int, write: Callable[[str], object], manifest: dict[str, Any]) -> str:
-        """Let ``write`` fill the folder of a new batch, then mark the folder as finished and return it."""
-        folder = f"{self.root}/{name}/{number:08d}-{uuid4().hex[:12]}"
-        write(folder)
-        self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(manifest))
-        logger.info("stored %s in %s", name, folder)
-        return folder
-
-    def manifest(self, folder: str) -> dict[str, Any]:
+    def manifest(self, folder: str) -> Manifest:
         """What was recorded when a folder was finished."""
         return json.loads(self._files.read_text(f"{folder}/{MANIFEST}"))
 
+    def _store(self, name: str, rows: DataFrame, manifest: Manifest, staged: bool) -> None:
+        place = f"{STAGING}/{name}"
+        staging = f"{self.root}/{place}"
+        if not self._files.exists(staging) and not (staged and self._is_finished(f"{self.root}/{name}")):
+            self._put_in_place(name, rows, manifest)
+            return
+        self.refuse_foreign_files([name])
+        if self._is_finished(staging):
+            # A stopped run's staged copy is the table's content, and the new rows may be derived from it.
+            rows = materialize(rows)
+            self._put_in_place(name, self._load([staging], self.manifest(staging)), self.manifest(staging))
+        self._overwrite(place, rows, manifest)
+        self._put_in_place(name, self._load([staging], manifest), manifest)
+        self._files.remove(f"{staging}/{MANIFEST}")
+        self._files.remove(staging)
+
+    def _put_in_place(self, name: str, rows: DataFrame, manifest: Manifest) -> None:
+        self._before_write(name)
+        if "replaces" in manifest:
+            self._overwrite_partitions(name, rows, manifest)
+        else:
+            self._overwrite(name, rows, manifest)
+        self._after_write(name, manifest)
+
+    def _overwrite(self, place: str, rows: DataFrame, manifest: Manifest) -> None:
+        with self._owned(place).writing() as options:
+            _writer(rows, manifest, options).save(f"{self.root}/{place}", partitionOverwriteMode="static")
+            self._files.create_text(f"{self.root}/{place}/{MANIFEST}", json.dumps(manifest))
+
+    def _overwrite_partitions(self, name: str, rows: DataFrame, manifest: Manifest) -> None:
+        """Copy a staged change into the table. Dynamic overwrite skips partitions without rows, so those go singly."""
+        folder, staging = f"{self.root}/{name}", f"{self.root}/{STAGING}/{name}"
+        parts = [f"{PARTITION}={number}" for number in manifest["replaces"]]
+        with self._owned(name).writing() as options:
+            _writer(rows, manifest, options).save(folder, partitionOverwriteMode="dynamic")
+            for part in parts:
+                if self._files.exists(f"{folder}/{part}") and not self._files.exists(f"{staging}/{part}"):
+                    rows.drop(PARTITION).limit(0).write.options(**options).parquet(f"{folder}/{part}", mode="overwrite")
+            whole = {entry: value for entry, value in manifest.items() if entry != "replaces"}
+            self._files.write_text(f"{folder}/{MANIFEST}", json.dumps(whole))
+
+    def _before_write(self, name: str) -> None:
+        if self.on_write:
+            self.on_write(name)
+
+    def _after_write(self, name: str, manifest: Manifest) -> None:
+        logger.info("stored %s as %s in %s", name, manifest["format"], self.root)
+
+    def _owned(self, place: str) -> OwnedFolder:
+        return OwnedFolder(self._files, f"{self.root}/{place}", f"{self.root}/{LEDGERS}/{place}")
+
+    def _current_manifest(self, name: str) -> Manifest:
+        return self.manifest(self.location(name))
+
     def _is_finished(self, folder: str) -> bool:
         return self._files.exists(f"{folder}/{MANIFEST}")
 
     def _replaced_folder(self, name: str) -> str | None:
         return next(filter(self._is_finished, (f"{self.root}/{STAGING}/{name}", f"{self.root}/{name}")), None)
 
-    def _overwrite(self, folder: str, rows: DataFrame, manifest: dict[str, Any]) -> None:
-        self._refuse_foreign_files(folder)
-        writer = rows.write.format(manifest["format"]).options(**WRITE_OPTIONS.get(manifest["format"], {}))
-        writer.partitionBy(*manifest["partition_by"]).save(folder, mode="overwrite", partitionOverwriteMode="static")
-        self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(manifest))
-
-    def _refuse_foreign_files(self, folder: str) -> None:
-        for path in self._files.glob_descending(f"{escape_glob(folder)}/*"):
-            entry = path.rpartition("/")[2]
-            if not (entry.startswith(("part-", "_SUCCESS", "_temporary", MANIFEST, ".")) or "=" in entry):
-                raise FileExistsError(f"{path} is not part of a stored table and would be lost")
-
     def _newest_first(self, name: str) -> Iterator[tuple[int, str]]:
         """Lazy, so that finding the recent batches of a long-running stream does not visit the old ones."""
         for folder in self._files.glob_descending(f"{escape_glob(f'{self.root}/{name}')}/[0-9]*"):
@@ -183,6 +332,41 @@ class Namespace:
                 return number, folder
         raise FileNotFoundError(f"{name} has not been stored in {self.root}")
 
-    def _load(self, folders: Sequence[str], manifest: dict[str, Any]) -> DataFrame:
+    def _read_partitions(self, name: str, partitions: Sequence[int]) -> DataFrame:
+        folder = self.location(name)
+        manifest = self.manifest(folder)
+        rows = self._load_partitions(folder, partitions, manifest)
+        if "replaces" in manifest:
+            others = sorted(set(partitions) - set(manifest["replaces"]))
+            rows = rows.unionAll(self._load_partitions(f"{self.root}/{name}", others, manifest))
+        return rows
+
+    def _load_partitions(self, folder: str, partitions: Sequence[int], manifest: Manifest) -> DataFrame:
+        schema = StructType([field for field in StructType.fromJson(manifest["schema"]) if field.name != PARTITION])
+        folders = filter(self._files.exists, (f"{folder}/{PARTITION}={number}" for number in partitions))
+        return self._load(list(folders), manifest | {"schema": schema.jsonValue()})
+
+    def _load(self, folders: Sequence[str], manifest: Manifest) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        if not folders:
+            return self.spark.createDataFrame([], schema.toNullable()).limit(0)
         reader = self.spark.read.format(manifest["format"]).options(**READ_OPTIONS.get(manifest["format"], {}))
-        return reader.schema(StructType.fromJson(manifest["schema"])).load([escape_glob(path) for path in folders])
+        return reader.schema(schema).load([escape_glob(path) for path in folders])
+
+
+def _manifest(
+    rows: DataFrame, file_format: str, partition_by: Sequence[str], layout: Layout | None, notes: Notes
+) -> Manifest:
+    return {
+        "format": file_format,
+        "schema": rows.schema.jsonValue(),
+        "partition_by": list(partition_by),
+        "layout": layout and {"key": layout.key, "bounds": layout.bounds},
+        "notes": notes,
+        "revision": uuid4().hex,
+    }
+
+
+def _writer(rows: DataFrame, manifest: Manifest, options: Mapping[str, str]) -> DataFrameWriter:
+    writer = rows.write.format(manifest["format"]).options(**WRITE_OPTIONS.get(manifest["format"], {}), **options)
+    return writer.partitionBy(*manifest["partition_by"]).mode("overwrite")

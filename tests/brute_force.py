@@ -134,3 +134,26 @@ def components(edges) -> dict:
 
 def auc(positives, negatives) -> float:
     return sum((p > n) + (p == n) / 2 for p in positives for n in negatives) / (len(positives) * len(negatives))
+
+
+def parse_csv(text: str, delimiter: str) -> tuple[list[list[str]], bool]:
+    """The records before the first broken one, and whether there is one."""
+    records, fields, value, state = [], [], "", "start"
+    for letter in text + "\n":
+        if state == "quoted":
+            state, value = ("closed", value) if letter == '"' else (state, value + letter)
+        elif letter == '"':
+            if state == "plain":
+                return records, True
+            state, value = "quoted", value + '"' * (state == "closed")
+        elif letter in (delimiter, "\r", "\n"):
+            if letter == delimiter or fields or state != "start":
+                fields.append(value)
+            if letter != delimiter and fields:
+                records, fields = [*records, fields], []
+            value, state = "", "start"
+        elif state == "closed":
+            return records, True
+        else:
+            state, value = "plain", value + letter
+    return records, state == "quoted"

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,11 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def files_under(folder) -> dict[str, tuple[int, int]]:
+    """The Parquet files under a folder with what would show that one had been written again."""
+    return {str(path): (path.stat().st_ino, path.stat().st_mtime_ns) for path in Path(folder).rglob("*.parquet")}
+
+
 def person(person_id, **values) -> dict:
     return {**dict.fromkeys(PERSON_COLUMNS), "id": person_id, **values}
 

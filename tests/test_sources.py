@@ -46,10 +46,10 @@ def test_a_stopped_write_is_never_seen(spark, namespace):
 def test_a_table_stays_readable_if_its_replacement_stops_half_way(spark, namespace, monkeypatch):
     overwrite = Namespace._overwrite
 
-    def stop_in_the_table(self, folder, rows, manifest):
-        if folder == f"{namespace.root}/numbers":
+    def stop_in_the_table(self, place, rows, manifest):
+        if place == "numbers":
             rows = rows.where(F.assert_true(F.col("id") < 0).isNull())
-        overwrite(self, folder, rows, manifest)
+        overwrite(self, place, rows, manifest)
 
     namespace.replace("numbers", spark.range(2))
     with monkeypatch.context() as stopped, pytest.raises(Exception, match="is not true"):
