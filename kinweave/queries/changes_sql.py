@@ -17,6 +17,13 @@ RECORDS_WITH_LAST_CHANGE = f"""
 
 UPDATED_RECORDS = f"SELECT {PERSON} FROM ({RECORDS_WITH_LAST_CHANGE})"
 
+_RECORDS_WITH_UPDATED_RANGE = f"""
+    SELECT '' AS tenant, * FROM ({UPDATED_RECORDS}) WHERE id BETWEEN '2' AND '25'
+    UNION ALL SELECT '', {PERSON} FROM registry WHERE id NOT BETWEEN '2' AND '25'"""
+
+SIZED_ENTRIES_AFTER_RANGE_UPDATE = f"""{with_comparison(_RECORDS_WITH_UPDATED_RANGE)}
+    SELECT id, block_key, sort_key, count(*) OVER (PARTITION BY block_key) AS block_size FROM entries"""
+
 _WITH_UPDATED_RECORDS = with_comparison(f"SELECT '' AS tenant, * FROM ({UPDATED_RECORDS})")
 
 PAIR_DIFFERENCES = f"""

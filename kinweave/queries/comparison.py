@@ -1,19 +1,21 @@
 """Queries that compare person records."""
 
 from dataclasses import replace
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinweave.distributed.concurrency import run_concurrently
-from kinweave.distributed.scratch import materialize
+from kinweave.distributed.scratch import materialize, scratch_path
 from kinweave.functions.comparison import similarity_score
 from kinweave.operators import grouping, pairs
 from kinweave.operators.blocking import place_records
 from kinweave.operators.extracts import LINE_KEY, parse_extracts
 from kinweave.operators.labels import score_breakdown
 from kinweave.operators.linking import build_block_index, link_records
-from kinweave.operators.normalize import normalize
+from kinweave.operators.normalize import normalize, unique_records
 from kinweave.operators.search import search_registry
 from kinweave.operators.tenants import TENANT_SCOPE, split_by_strategy
 from kinweave.plans import tables
@@ -29,9 +31,11 @@ from kinweave.queries.inputs import (
     read_raw_records,
     read_registry,
     read_table,
+    stopped_before,
 )
 from kinweave.schemas import PAIR_KEY
 from kinweave.settings import EVERYTHING, TextRange
+from kinweave.sources.catalog import CatalogNamespace
 from kinweave.sources.files import spread_scan
 
 
@@ -84,6 +88,43 @@ def tenant_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_tenant_records(read_table(spark, data_dir, "tenant_records"), new_namespace(spark), SETTINGS)
 
 
+def _inventory(run_no: int, schemas: dict[str, CatalogNamespace]) -> DataFrame:
+    """The size of every table that the catalog lists in the schemas, read by its qualified name and stored."""
+    sizes = []
+    for role, schema in schemas.items():
+        for name in schema.table_names():
+            rows = schema.spark.table(schema.qualified_name(name))
+            score_sum = F.coalesce(F.sum("similarity_score"), F.lit(0)) if name == tables.PAIRS else F.lit(None)
+            labels = {"run_no": run_no, "schema_role": role, "table_name": name}
+            totals = [F.count("*").alias("row_count"), score_sum.cast("long").alias("score_sum")]
+            sizes.append(rows.select(*[F.lit(value).alias(column) for column, value in labels.items()], *totals))
+    return materialize(reduce(DataFrame.unionAll, sizes))
+
+
+def catalog_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare two data sets under schema names of their own, then one again on other records; size all their tables.
+
+    The second comparison is stopped before it writes its pairs, and restarted.
+    """
+    training, scoring = (
+        CatalogNamespace(spark, f"{role}_{uuid4().hex}", scratch_path(spark, role)) for role in ("training", "scoring")
+    )
+    training.replace(tables.LABELS, read_table(spark, data_dir, "train_labels"))
+    raw = {training: read_table(spark, data_dir, "train_records"), scoring: read_table(spark, data_dir, "raw_records")}
+
+    def load_and_compare(schema: CatalogNamespace) -> None:
+        schema.replace(tables.RECORDS, unique_records(normalize(spread_scan(raw[schema]))))
+        compare_records(schema, SETTINGS)
+
+    run_concurrently(spark, load_and_compare, raw)
+    first = _inventory(1, {"training": training, "scoring": scoring})
+    training.replace(tables.RECORDS, read_table(spark, data_dir, "search_records"))
+    with stopped_before(training, tables.PAIRS):
+        compare_records(training, SETTINGS)
+    compare_records(training, SETTINGS)
+    return first.unionAll(_inventory(2, {"training": training, "scoring": scoring}))
+
+
 def compare_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the registry in batches, stopping after the first and resuming; say which batch gave each pair."""
     namespace = new_namespace(spark)

@@ -77,3 +77,22 @@ MOST_SIMILAR_RECORDS = f"""
            )::INT AS match_rank,
            registry_id, similarity_score, edit_dist_mail_address
     FROM scored QUALIFY match_rank <= 10"""
+
+
+def _table_sizes(run_no: int, role: str, records: str) -> str:
+    """The rows of the records, the pairs and, if the records are blocked, the two block tables of one data set."""
+    return f"""
+        SELECT {run_no} AS run_no, '{role}' AS schema_role, * FROM (
+            {with_comparison(f"SELECT '' AS tenant, * FROM ({records})")}
+            SELECT 'records' AS table_name, count(*) AS row_count, NULL::BIGINT AS score_sum FROM records
+            UNION ALL SELECT 'processed_records', count(*), coalesce(sum(similarity_score), 0)::BIGINT FROM by_size
+            UNION ALL
+            SELECT unnest(['record_blocks', 'block_sizes']), unnest([count(*), count(DISTINCT block_key)]), NULL
+            FROM entries HAVING (SELECT count(*) FROM records) > 10000)"""
+
+
+SCHEMA_TABLE_SIZES = f"""
+    {_table_sizes(1, "training", LOADED_RECORDS.replace("raw_records", "train_records"))}
+    UNION ALL {_table_sizes(2, "training", "FROM search_records")}
+    UNION ALL SELECT unnest([1, 2]), * EXCLUDE (run_no) FROM ({_table_sizes(1, "scoring", LOADED_RECORDS)})
+    UNION ALL SELECT unnest([1, 2]), 'training', 'labels', count(*), NULL FROM train_labels"""

@@ -1,5 +1,7 @@
 """The tables, settings and work space of the queries."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 from datetime import date
 
@@ -58,3 +60,19 @@ def export_csv(spark: SparkSession, data_dir: str, name: str) -> str:
 def new_namespace(spark: SparkSession) -> Namespace:
     """An empty namespace in the shared folder."""
     return Namespace(spark, scratch_path(spark, "namespace"))
+
+
+@contextmanager
+def stopped_before(namespace: Namespace, table: str) -> Iterator[None]:
+    """Rehearse a crash: the job in the block ends just before it writes the table's own folder, if it gets that far."""
+
+    def stop(name: str) -> None:
+        if name == table:
+            raise InterruptedError(f"stopped before {table}")
+
+    earlier, namespace.on_write = namespace.on_write, stop
+    try:
+        with suppress(InterruptedError):
+            yield
+    finally:
+        namespace.on_write = earlier

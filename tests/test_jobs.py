@@ -5,18 +5,26 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from kinweave.plans import compare, predict, tables, train, update
+from kinweave.distributed.scratch import materialize
+from kinweave.operators.forest import with_probabilities
+from kinweave.operators.normalize import normalize
+from kinweave.plans import compare, predict, retrain, tables, train, update
 from kinweave.plans.compare_batches import compare_in_batches
 from kinweave.plans.exchange import export_tables
+from kinweave.plans.id_ranges import rekey_range
 from kinweave.plans.load import LoadReport, load_records
 from kinweave.plans.tenants import compare_tenant_records, read_tenant_pairs
+from kinweave.queries.inputs import stopped_before
 from kinweave.schemas import PAIR_COLUMNS, PERSON_COLUMNS, RAW_RECORD_SCHEMA, RECORD_SCHEMA
 from kinweave.settings import ForestSettings, TextRange
 from kinweave.sources.csv_files import write_csv
-from kinweave.sources.models import model_name
+from kinweave.sources.files import FileSystem
+from kinweave.sources.models import load_forest, model_name
 from kinweave.sources.namespace import Namespace
+from kinweave.sources.ownership import PROGRESS
 from tests import brute_force
 from tests.builders import (
     NARROW_WINDOWS,
@@ -25,6 +33,7 @@ from tests.builders import (
     change,
     changes_frame,
     crowd,
+    files_under,
     frame,
     households,
     labels_frame,
@@ -99,7 +108,7 @@ def test_a_comparison_replaces_everything_of_the_one_before(loaded):
 def test_rekeying_replaces_only_its_range(spark, namespace):
     renamed = [{**record, "last_name": "TARNOW"} for record in CROWD[::2]]
     compare.store_block_entries(records_frame(spark, CROWD), namespace)
-    compare.store_block_entries(records_frame(spark, renamed), namespace, TextRange(lower="K"))
+    rekey_range(records_frame(spark, renamed), namespace, TextRange(lower="K"))
     current = [record for record in CROWD if record["id"] < "K"] + [record for record in renamed if record["id"] >= "K"]
     assert bag(namespace.read(tables.RECORD_BLOCKS)) == Counter(
         (record["id"], *entry) for record in current for entry in brute_force.block_entries(record)
@@ -117,7 +126,12 @@ def test_blocks_of_any_size_are_compared_when_the_limit_is_lifted(spark, namespa
 def test_batches_resume_and_pages_follow_the_key_order(loaded):
     first = compare_in_batches(loaded, NARROW_WINDOWS, max_batches=1)
     assert not loaded.exists(tables.PAIRS)
+    written = files_under(f"{loaded.root}/{tables.PAIRS}")
     rest = compare_in_batches(loaded, NARROW_WINDOWS)
+    assert written.items() < files_under(f"{loaded.root}/{tables.PAIRS}").items()
+    elsewhere = files_under(loaded.root).keys() - files_under(f"{loaded.root}/{tables.PAIRS}").keys()
+    assert elsewhere == files_under(f"{loaded.root}/{tables.RECORDS}").keys()
+    assert rows_on_disk(loaded, tables.PAIRS).count() == len(BLOCKED_PAIRS)
     assert [report.batch for report in first + rest] == ["A", "D", "N"]
     assert sum(report.inserted for report in first + rest) == len(BLOCKED_PAIRS)
     assert rest[-1].offered > rest[-1].inserted
@@ -136,6 +150,32 @@ def test_a_restart_on_a_later_day_skips_finished_batches(loaded):
     assert bag(loaded.read(tables.PAIRS).select(*PAIR_COLUMNS)) == BLOCKED_PAIRS
 
 
+def test_a_half_written_batch_is_written_again(loaded, monkeypatch):
+    def stop(self, path, text):
+        if path.endswith(PROGRESS):
+            raise InterruptedError
+        write_text(self, path, text)
+
+    write_text = FileSystem.write_text
+    compare_in_batches(loaded, NARROW_WINDOWS, ["A", "no such key", "D", "N"], max_batches=2)
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(FileSystem, "write_text", stop)
+        compare_in_batches(loaded, NARROW_WINDOWS, ["A", "no such key", "D", "N"])
+    reports = compare_in_batches(loaded, NARROW_WINDOWS, ["A", "no such key", "D", "N"])
+    assert [report.batch for report in reports] == ["D", "N"]
+    assert bag(rows_on_disk(loaded, tables.PAIRS).select(*PAIR_COLUMNS)) == BLOCKED_PAIRS
+
+
+@pytest.mark.parametrize("batches", [1, 3])
+def test_no_file_names_an_erased_person_after_a_batched_comparison(spark, loaded, batches):
+    compare_in_batches(loaded, NARROW_WINDOWS, max_batches=batches)
+    erased = next(iter(BLOCKED_PAIRS))[0]
+    update.erase_persons(loaded, frame(spark, [(erased,)], "id string"))
+    for path in files_under(loaded.root).keys() - files_under(f"{loaded.root}/{tables.ERASED_PERSONS}").keys():
+        rows = pq.ParquetFile(path).read().to_pylist()
+        assert erased not in {row.get(end) for row in rows for end in update.ID_COLUMNS}
+
+
 def test_erased_persons_are_in_no_file(spark, loaded):
     compare.compare_records(loaded, NARROW_WINDOWS)
     loaded.replace(tables.LABELS, labels_frame(spark, [(IDS[0], IDS[0], "twins"), (None, IDS[5], "mother")]))
@@ -144,7 +184,8 @@ def test_erased_persons_are_in_no_file(spark, loaded):
     removed = {report.table: report.rows_removed for report in update.erase_persons(loaded, ids)}
     entries = len(brute_force.block_entries(CROWD[0]))
     assert removed == {tables.RECORDS: 1, tables.LABELS: 1, tables.RECORD_BLOCKS: entries, tables.PAIRS: naming}
-    assert bag(loaded.read(tables.ERASED_PERSONS)) == Counter([(IDS[0], 1, 1, entries, naming), ("absent", 0, 0, 0, 0)])
+    counts = loaded.read(tables.ERASED_PERSONS).select("id", *sorted(removed, reverse=True))
+    assert bag(counts) == Counter([(IDS[0], 1, entries, naming, 1), ("absent", 0, 0, 0, 0)])
     assert bag(rows_on_disk(loaded, tables.PAIRS)) == Counter(pair for pair in BLOCKED_PAIRS if IDS[0] not in pair[:2])
     assert {row.id for row in rows_on_disk(loaded, tables.RECORDS).collect()} == set(IDS[1:])
     assert not any(report.rows_removed for report in update.erase_persons(loaded, ids))
@@ -178,7 +219,10 @@ def test_tenants_are_compared_and_rerun_on_their_own(spark, namespace):
     }
     assert (summary[""].pair_count, summary["a/é"].pair_count) == (0, 190)
 
+    before = files_under(f"{namespace.root}/{tables.TENANT_PAIRS}")
     rerun = run({"Big": CROWD[:1], "big": CROWD[:2]}, tenants=["Big"])
+    assert (len(before), len(before.items() & files_under(namespace.root).items())) == (3, 2)
+    assert {row.tenant for row in rows_on_disk(namespace, tables.TENANT_PAIRS).collect()} == {"big", "a/é"}
     assert rerun["big"] == summary["big"]
     assert read_tenant_pairs(namespace, "Big").count() == 0
     assert bag(read_tenant_pairs(namespace, "big")) == BLOCKED_PAIRS
@@ -237,20 +281,21 @@ def test_training_stores_its_tables_and_evaluation(trained):
 
 def test_a_resumed_training_keeps_finished_models(spark, trained):
     namespace, _ = trained
-    finished = namespace.location(model_name("sibling"))
+    finished = namespace.revision(model_name("sibling"))
     report = train_households(spark, namespace, ["mother", "sibling"], resume=True)
-    assert namespace.location(model_name("sibling")) == finished
+    assert namespace.revision(model_name("sibling")) == finished
     assert namespace.exists(model_name("mother"))
     assert report.models[1] == trained[1].models[0]
 
 
 def test_a_resumed_training_learns_again_from_other_data_or_settings(spark, namespace):
     more_trees = {"sibling": replace(SMALL_FORESTS["sibling"], trees=13)}
-    locations = set()
+    revisions = set()
     for options in ({"count": 8}, {"count": 9}, {"count": 9, "forests": more_trees}):
         train_households(spark, namespace, ["sibling"], resume=True, **options)
-        locations.add(namespace.location(model_name("sibling")))
-    assert len(locations) == 3
+        revisions.add(namespace.revision(model_name("sibling")))
+    assert len(revisions) == 3
+    assert rows_on_disk(namespace, model_name("sibling")).where("node_no = 0").count() == 13
 
 
 def test_training_learns_from_exactly_the_labelled_pairs_and_can_hold_out_families(spark, namespace):
@@ -296,3 +341,37 @@ def test_predictions_for_new_persons_in_one_go_and_in_chunks(spark, trained, nam
     assert resumed.location == report.scores[0].location == f"{namespace.root}/predictions_sibling"
     assert bag(namespace.read("predictions_sibling")) == written
     assert spark.read.options(header=True, recursiveFileLookup=True).csv(resumed.location).count() == written.total()
+    assert rows_on_disk(namespace, f"{tables.PREDICTION_CHUNKS}_sibling").count() == 0
+
+
+def test_a_prediction_run_without_pairs_reports_none(spark, trained, namespace, tmp_path):
+    write_csv(frame(spark, [person("1")], RAW_RECORD_SCHEMA), str(tmp_path / "persons"))
+    report = predict.predict(str(tmp_path / "persons"), namespace, trained[0], namespace, ["sibling"], SETTINGS)
+    assert (report.comparison.pair_count, report.scores[0].pairs_scored, report.scores[0].pairs_predicted) == (0, 0, 0)
+
+
+def test_retraining_replaces_the_one_model_even_after_a_stop(spark, namespace, monkeypatch):
+    def chances() -> Counter:
+        return bag(with_probabilities(pairs, {"chance": load_forest(namespace, "sibling")}))
+
+    def run() -> retrain.RetrainReport:
+        return retrain.retrain(records, labels, namespace, "sibling", SETTINGS, SMALL_FORESTS["sibling"])
+
+    train_households(spark, namespace, ["mother", "sibling"], count=12)
+    # The new labels call mother and child siblings, which the old forest cannot know.
+    persons, known = households(20, seed=3)
+    records = materialize(normalize(frame(spark, persons, RAW_RECORD_SCHEMA)))
+    labels = labels_frame(spark, [(a, b, "sibling") for a, b, kind in known if kind == "mother"])
+    pairs, other_model = namespace.read(tables.PAIRS), files_under(f"{namespace.root}/{model_name('mother')}")
+    old = chances()
+    with stopped_before(namespace, model_name("sibling")):
+        run()
+    stopped = chances()
+    assert namespace.copies(model_name("sibling")) == 2
+
+    monkeypatch.setattr(train, "train_on_subset", None)
+    report = run()
+    assert old != stopped == chances() and namespace.copies(model_name("sibling")) == 1
+    assert report.old.accuracy < report.new.accuracy and report.new.auc > 0.99
+    assert namespace.read("metrics_sibling").first().positives == 40
+    assert files_under(f"{namespace.root}/{model_name('mother')}") == other_model
