@@ -1,5 +1,6 @@
 """The queries that use forests return exactly the right pairs, and predict well for persons they never saw."""
 
+from contextvars import Context
 from itertools import combinations
 
 import numpy as np
@@ -35,7 +36,8 @@ def share_forests():
         own = rows.where(f"relationship = '{relationship}'")
         key = (settings, own.selectExpr("bit_xor(xxhash64(*))").first()[0])
         if key not in forests:
-            forests[key] = train_on_subset(rows, relationship, settings)
+            # In a context of its own the forest's nodes outlive the job that asked for it.
+            forests[key] = Context().run(train_on_subset, rows, relationship, settings)
         return forests[key]
 
     with pytest.MonkeyPatch.context() as patch:
@@ -207,6 +209,26 @@ def test_score_stored_pairs(spark, small_dir, candidates, known):
     assert_finds_relatives(prediction.score_stored_pairs(spark, small_dir).toPandas(), candidates, known, "sibling")
 
 
+def test_prediction_explanations(spark, small_dir, candidates):
+    rows = prediction.prediction_explanations(spark, small_dir).toPandas()
+    assert sorted(keys(rows)) == sorted(keys(candidates)) and rows.base_value.nunique() == 1
+    assert (rows.base_value + rows.filter(like="effect_").sum(axis=1) - rows.probability).abs().max() < 1e-9
+    rows = rows.merge(candidates, on=PAIR)
+    assert rows.effect_edit_dist_phone_num[rows.edit_dist_phone_num == 0].mean() >= 0.05
+    near, far = (rows.effect_age_diff[rows.age_diff.abs().between(*gap)].mean() for gap in ((0.01, 0.1), (0.25, 1)))
+    assert near > 0 > far
+
+
+def test_retrain_job(spark, small_dir):
+    rows = training.retrain_job(spark, small_dir).toPandas()
+    split = examples.stratified_split(spark, small_dir).toPandas()
+    assert sorted(keys(rows, [*PAIR, "label", "subset"])) == sorted(keys(split, [*PAIR, "label", "subset"]))
+    assert (rows.stopped_probability == rows.new_probability).all() and (rows.models_left == 1).all()
+    test = rows[rows.subset == "test"]
+    assert rank_auc(test.label == 1, test.new_probability) >= 0.9
+    assert ((test.new_probability - test.label) ** 2).mean() < ((test.old_probability - test.label) ** 2).mean()
+
+
 def test_prediction_summary(spark, small_dir, candidates):
     counts = prediction.prediction_summary(spark, small_dir).toPandas().set_index("tier").pair_count
     assert len(candidates) / 2 < counts["no_match"] < counts.sum() == len(candidates)
