@@ -2,12 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables, and works on all that
 the stage before it kept. All but the last return the columns of ``documents`` and drop any others. Every stage turns
-an empty table into an empty one and accepts nulls in any column.
+an empty table into an empty one, accepts nulls in any column and reads texts of any length whole.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///tables hdfs:///corpus
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,20 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.65
 SOURCE_WEIGHTS = (1, 2, 3)
 
+logger = logging.getLogger(__name__)
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and set ``lang`` to the prediction.
 
-    Documents go if they have no letter or no language is likely enough, and all go if none has a label. Repeated rows
-    share their fate.
+    Documents go if they have no letter or no language is likely enough, as when two tie. Repeated rows share their
+    fate. If no document has a label there is nothing to judge by, so a warning is logged and all with a letter stay.
     """
-    identified = identify_languages(docs.select(*DOCUMENT_COLUMNS), fit_languages(docs, read_vocabulary()))
+    docs, models = docs.select(*DOCUMENT_COLUMNS), fit_languages(docs, read_vocabulary())
+    if not models.languages:
+        logger.warning("no document has both a text and a language, so none can be identified")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(docs, models)
     is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     # As the output of a generator the prediction is made once, and not again for the filter.
     verdict = F.explode(F.array(F.when(is_clear, F.col("lang_pred"))))
@@ -39,7 +46,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that are within two edits of an earlier one, and the documents that this leaves without a word.
+    """Remove lines that are within two edits of an earlier one, fewer if short, and documents left without a word.
 
     ``n_chars`` is measured again. Null and blank texts lose no line and stay; repeated rows share their fate.
     """
