@@ -72,8 +72,9 @@ def plan_mix(
     Returns ``doc_id``, ``source``, ``text_hash``, ``size`` (in words), ``source_size``, ``target``, ``copies`` and the
     number of input ``rows`` that have this id, source and text; such rows share one decision. A null source is a
     source of its own and comes last. Null and empty texts have size 0 and are taken as often as their source is in
-    full. A null id is an id like any other, other columns are ignored, and an empty table gives an empty plan. The
-    plan depends on the seed but not on partitioning.
+    full. A null id is an id like any other, other columns are ignored, and an empty table gives an empty plan. A
+    text of any length is counted and taken whole. Documents that tie in size have the same chances. The plan depends on
+    the seed but not on partitioning.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), size.alias("size"))

@@ -5,21 +5,22 @@ combination of a half key from each is a table key: 2m half keys give m * m tabl
 are candidates, and a candidate pair is linked only if its full shingle sets are similar enough.
 
 Candidate pairs are never listed. The members of a bucket meet in one neighbourhood, which is verified in tiles of
-bounded size, and a tile returns a spanning forest of its links.
+bounded size, and a tile returns a spanning forest of its links. Pages of one template are candidates without being
+linked, so a large neighbourhood that does not hang together is regrouped by rare shingles, which loses no link.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinweave.distributed.graphs import connected_components
 from kinweave.distributed.scratch import materialize
-from kinweave.distributed.skew import lookup_join
+from kinweave.distributed.skew import lookup_join, with_group_totals
 from kinweave.llm.words import shingle_hashes, text_digest, word_hashes
 from kinweave.session import task_count
 
@@ -74,11 +75,16 @@ def _neighbourhoods(distinct: DataFrame, half_keys: int) -> DataFrame:
             F.collect_list(F.when(~in_first, F.col("half_key"))).alias("b"),
         )
     )
-    entries = materialize(
+    return _common_homes(
         collections.select("node", "b", F.explode("a").alias("a"))
         .select("node", "a", F.explode("b").alias("b"))
         .select("node", F.xxhash64("a", "b").alias("bucket"))
     )
+
+
+def _common_homes(entries: DataFrame) -> DataFrame:
+    """``node`` and ``home`` such that any two nodes with a common ``bucket`` have a common home."""
+    entries = materialize(entries)
     buckets = materialize(
         entries.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size")).where(F.col("size") > 1)
     )
@@ -89,6 +95,28 @@ def _neighbourhoods(distinct: DataFrame, half_keys: int) -> DataFrame:
     return lookup_join(members, homes, ["bucket"]).select("node", "home").distinct()
 
 
+def _by_rare_shingles(members: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """The same documents in new homes, which any two that are similar enough have in common.
+
+    This is the prefix filter. With all shingles ordered from rare to common, two such documents share one among the
+    first few of each, since neither can have more that the other lacks. A template's shingles come last.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles_of(texts: pa.Array) -> pa.Array:
+        words = map(word_hashes, texts.to_pylist())
+        sets = [np.unique(shingle_hashes(own, min(shingle_words, len(own)))).view(np.int64) for own in words]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    documents = materialize(members.select("node", "n_shingles", "half_keys", "text").dropDuplicates(["node"]))
+    shingles = materialize(documents.select("node", "n_shingles", F.explode(shingles_of("text")).alias("bucket")))
+    counted = with_group_totals(shingles, ["bucket"], {"holders": F.count("*")})
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("holders", "bucket"))
+    may_lack = F.floor(F.col("n_shingles") * (100 - min_percent) / 100)
+    prefixes = counted.withColumn("rank", rank).where((F.col("rank") <= may_lack + 1) & (F.col("holders") > 1))
+    return materialize(_common_homes(prefixes.select("node", "bucket")).join(documents, "node"))
+
+
 def _link_tile(tile: pa.Table, shingle_words: int, min_percent: int) -> pa.RecordBatch:
     """Compare each probing document with all others in the tile, unless they are connected already.
 
@@ -146,12 +174,14 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], shingle_words: int, min_perce
         yield _link_tile(pa.Table.from_batches(pieces), shingle_words, min_percent)
 
 
-def _verified_links(members: DataFrame, shingle_words: int, min_percent: int, block_shingles: int) -> DataFrame:
+def _verified_links(
+    members: DataFrame, shingle_words: int, min_percent: int, block_shingles: int, may_regroup: bool = True
+) -> DataFrame:
     """Edges that connect exactly what the links within the neighbourhoods connect.
 
     A neighbourhood is cut into blocks. Block 0 is compared with all, and whatever joins its largest tree is connected
     and needs no further comparison within that core. Only documents outside the core are then compared with the rest,
-    so a huge group of near copies costs linear work.
+    so a huge group of near copies costs linear work. If they fill more than a block, the rest is first regrouped.
     """
     load = F.col("n_shingles") + DOCUMENT_OVERHEAD
 
@@ -181,6 +211,11 @@ def _verified_links(members: DataFrame, shingle_words: int, min_percent: int, bl
     rest = blocked.where(~F.col("probes"))
     cored = forests.where(F.col("in_core") & (F.col("node") != F.col("root"))).select("home", "node")
     loose = materialize(rest.join(cored, ["home", "node"], "left_anti"))
+    crowded, regrouped_links = blocks_of(loose, "rows").where(F.col("rows") > 1).select("home"), []
+    if may_regroup and not crowded.isEmpty():
+        regrouped = _by_rare_shingles(lookup_join(rest, crowded, ["home"], "left_semi"), shingle_words, min_percent)
+        regrouped_links.append(_verified_links(regrouped, shingle_words, min_percent, block_shingles, False))
+        loose = lookup_join(loose, crowded, ["home"], "left_anti")
     if not loose.isEmpty():
         rows = blocks_of(loose, "rows")
         probing = lookup_join(loose, rows, ["home"]).withColumns(
@@ -190,7 +225,7 @@ def _verified_links(members: DataFrame, shingle_words: int, min_percent: int, bl
             {"row": F.explode(F.sequence(F.lit(0), F.col("rows") - 1)), "column": block("blocks")}
         )
         forests = forests.unionByName(link(probing.unionByName(probed)))
-    return forests.select(F.col("node").alias("from_id"), F.col("root").alias("to_id"))
+    return reduce(DataFrame.unionAll, regrouped_links, forests.select("node", "root").toDF("from_id", "to_id"))
 
 
 def near_duplicate_groups(

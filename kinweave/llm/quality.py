@@ -101,7 +101,8 @@ def score_quality(
 
     A null host or path is a site of its own. Null and blank texts score 0. Null labels are ignored, and of
     conflicting ones the worse counts. If the labels hold one class or none, the text is no evidence. Repeated rows
-    count each time and get the same score, other columns are ignored, and an empty table gives an empty result.
+    count each time and get the same score, other columns are ignored, and an empty table gives an empty result. A
+    text of any length is measured whole, and a score that ties with ``min_score`` is kept.
     """
     label = F.min("quality").cast("double").alias("label")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(label)

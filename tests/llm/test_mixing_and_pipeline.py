@@ -81,5 +81,10 @@ def test_later_stages_accept_odd_rows(spark, tiny_dir, stage):
     assert kept >= {None, 9001, 9003, 9006, 9007, 9009}
 
 
+def test_a_corpus_without_language_labels_is_not_emptied(spark, tiny_dir):
+    docs = documents(spark, [(1, prose(1, 20), None, "web"), (2, "12 34", None, "web"), (3, None, "aa", "web")])
+    assert [row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, docs, tiny_dir).collect()] == [1]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert not any(run_stages(spark, documents(spark, []), tmp_path).values())
