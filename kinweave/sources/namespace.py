@@ -25,10 +25,9 @@ from kinweave.settings import TextRange
 from kinweave.sources.csv_files import CSV_OPTIONS
 from kinweave.sources.files import FileSystem, escape_glob
 from kinweave.sources.layouts import PARTITION, Layout
-from kinweave.sources.ownership import MANIFEST, PROGRESS, OwnedFolder
+from kinweave.sources.ownership import LEDGERS, MANIFEST, PROGRESS, OwnedFolder
 
 STAGING = "_staging"
-LEDGERS = "_ledgers"
 WRITE_OPTIONS = {"csv": CSV_OPTIONS}
 # Spark reads a quoted empty text back as null unless null has another spelling.
 READ_OPTIONS = {"csv": {**CSV_OPTIONS, "nullValue": "<no value>"}}
@@ -172,14 +171,15 @@ class Namespace:
             self._after_write(name, manifest)
         return self.read(name)
 
-    def append(self, name: str, batch: int, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, batch: int, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Store the rows as one numbered batch of the table and return them as stored."""
         folder = f"{self.root}/{name}/{batch:08d}-{uuid4().hex[:12]}"
-        manifest = {"format": "parquet", "schema": rows.schema.jsonValue()}
-        rows.write.parquet(folder)
+        rows, partition_by = (layout.arrange(rows), [PARTITION]) if layout else (rows, [])
+        manifest = _manifest(rows, "parquet", partition_by, layout, None)
+        rows.write.partitionBy(*partition_by).parquet(folder)
         self._files.create_text(f"{folder}/{MANIFEST}", json.dumps(manifest))
         logger.info("stored %s in %s", name, folder)
-        return self._load([folder], manifest)
+        return self._load([folder], manifest).drop(PARTITION)
 
     def read(self, name: str, batch: int | None = None) -> DataFrame:
         """A replaced table, or one batch of an appended table, by default the last."""
@@ -196,10 +196,10 @@ class Namespace:
         layout = self.layout(name)
         return self._read_partitions(name, layout.partitions_within(keys)).where(keys.contains(layout.key))
 
-    def look_up(self, name: str, keys: DataFrame) -> DataFrame:
+    def look_up(self, name: str, keys: DataFrame, batch: int | None = None) -> DataFrame:
         """The rows that have one of the distinct ``keys``, from only their partitions if the table has a layout."""
-        layout = self.layout(name)
-        rows = self._read_partitions(name, layout.partitions_of(keys)) if layout else self.read(name)
+        layout = self.layout(name, batch)
+        rows = self._read_partitions(name, layout.partitions_of(keys), batch) if layout else self.read(name, batch)
         return lookup_join(rows, keys, keys.columns, "left_semi").select(*rows.columns)
 
     def read_in_parts(self, name: str, parts: int) -> list[DataFrame]:
@@ -234,9 +234,10 @@ class Namespace:
         """What was noted when a table was last replaced; nothing if it is not there."""
         return (self._replaced_folder(name) and self._current_manifest(name)["notes"]) or {}
 
-    def layout(self, name: str) -> Layout | None:
-        """How a table is partitioned by a key, if it is there and has a layout."""
-        stored = self._replaced_folder(name) and self._current_manifest(name)["layout"]
+    def layout(self, name: str, batch: int | None = None) -> Layout | None:
+        """How a table or one of its batches is partitioned by a key, if it is there and has a layout."""
+        folder = self._replaced_folder(name) if batch is None else self.location(name, batch)
+        stored = folder and self.manifest(folder).get("layout")
         return Layout(stored["key"], stored["bounds"] and tuple(stored["bounds"])) if stored else None
 
     def last_batch(self, name: str, at_most: int | None = None) -> int:
@@ -332,8 +333,8 @@ class Namespace:
                 return number, folder
         raise FileNotFoundError(f"{name} has not been stored in {self.root}")
 
-    def _read_partitions(self, name: str, partitions: Sequence[int]) -> DataFrame:
-        folder = self.location(name)
+    def _read_partitions(self, name: str, partitions: Sequence[int], batch: int | None = None) -> DataFrame:
+        folder = self.location(name, batch)
         manifest = self.manifest(folder)
         rows = self._load_partitions(folder, partitions, manifest)
         if "replaces" in manifest:

@@ -12,12 +12,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark.sql import SparkSession
+
 from kinweave.sources.files import FileSystem
 
+LEDGERS = "_ledgers"
 MANIFEST = "_manifest.json"
 PROGRESS = "_progress.json"
 # Hadoop's option for the start of the names of output files.
 FILE_PREFIX_OPTION = "mapreduce.output.basename"
+# Token, task, job, counter, and the endings of Spark's codecs and formats.
+DATA_FILE = re.compile(
+    r"part-(\w+)-\d+-[-0-9a-f]{36}[-.]c\d+(\.\w+)?\.(parquet|orc|avro|csv|json|txt|xml|gz|bz2|lz4|zst|snappy|deflate)"
+)
 
 
 class OwnedFolder:
@@ -63,11 +70,17 @@ class OwnedFolder:
             self._files.write_text(path, json.dumps({"files": files, "tokens": tokens}))
 
 
+def owned_path(spark: SparkSession, path: str) -> OwnedFolder:
+    """The folder at a path, with its ledger in the folder above."""
+    files = FileSystem(spark, path)
+    parent, _, name = files.qualified(path).rpartition("/")
+    return OwnedFolder(files, f"{parent}/{name}", f"{parent}/{LEDGERS}/{name}")
+
+
 def _may_come_from(tokens: list[str], path: str) -> bool:
     """Whether one of these unfinished writes can have made the file: its data, its markers or a checksum of them."""
     name = re.sub(r"^\.(.+)\.crc$", r"\1", path.rpartition("/")[2])
-    data = re.fullmatch(r"part-(\w+)-\d+-[-0-9a-f]{36}[-.]c\d+(\.\w+)?\.(parquet|csv|txt|orc|json)", name)
-    if data:
+    if data := DATA_FILE.fullmatch(name):
         return data[1] in tokens
     is_marker = name.removesuffix(".draft") in ("_SUCCESS", MANIFEST, PROGRESS)
     return bool(tokens) and is_marker

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from kinweave.operators.changes import latest_rows
+from kinweave.sources.layouts import Layout
 from kinweave.sources.namespace import Namespace
 
 
@@ -14,7 +15,8 @@ class LiveTable:
     """A snapshot plus the rows of the batches since; for each ``key`` the last row by ``order_by`` counts.
 
     Merging a batch writes only that batch. Every ``snapshot_every`` batches they are folded into a new snapshot,
-    which is numbered after the first batch that it does not hold.
+    which is numbered after the first batch that it does not hold. Snapshots are partitioned by ranges of the key, so a
+    batch reads only the ranges in which its keys lie.
     """
 
     namespace: Namespace
@@ -34,30 +36,37 @@ class LiveTable:
     def initialize(self, rows: DataFrame) -> None:
         """Store the first snapshot, unless an earlier run has."""
         if not self.namespace.exists(self._snapshots):
-            self.namespace.append(self._snapshots, 0, rows)
+            self._store_snapshot(0, rows)
 
     def merge(self, batch: int, rows: DataFrame) -> DataFrame:
         """Merge a batch into the table and return its rows as stored. Merging it again changes nothing."""
         stored = self.namespace.append(self._updates, batch, rows)
         if (batch + 1) % self.snapshot_every == 0:
-            self.namespace.append(self._snapshots, batch + 1, self.read())
+            self._store_snapshot(batch + 1, self.read())
         return stored
 
     def read(self) -> DataFrame:
         """The current rows. Snapshot rows that no batch has touched pass through without being grouped."""
-        snapshot, updates = self._layers(before=None)
+        start, updates = self._layers(before=None)
+        snapshot = self.namespace.read(self._snapshots, start)
         keys = updates.select(self.key).distinct()
         touched = snapshot.join(keys, self.key, "left_semi").unionByName(updates)
         return snapshot.join(keys, self.key, "left_anti").unionByName(latest_rows(touched, self.key, self.order_by))
 
     def look_up(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows of some keys as they were before a batch, so that a repeated batch sees what it saw at first."""
-        snapshot, updates = self._layers(before)
-        wanted = snapshot.unionByName(updates).join(keys.select(self.key), self.key, "left_semi")
-        return latest_rows(wanted, self.key, self.order_by)
+        """The rows of distinct keys as they were before a batch, so that a repeated batch sees what it saw at first."""
+        start, updates = self._layers(before)
+        keys = keys.select(self.key)
+        earlier = self.namespace.look_up(self._snapshots, keys, start)
+        return latest_rows(earlier.unionByName(updates.join(keys, self.key, "left_semi")), self.key, self.order_by)
+
+    def _store_snapshot(self, number: int, rows: DataFrame) -> None:
+        self.namespace.append(self._snapshots, number, rows, Layout.of_ranges(rows, self.key))
 
-    def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame]:
+    def _layers(self, before: int | None) -> tuple[int, DataFrame]:
+        """The number of the last snapshot before a batch, and the rows of the batches in between."""
         start = self.namespace.last_batch(self._snapshots, at_most=before)
-        snapshot = self.namespace.read(self._snapshots, start)
         batches = [batch for batch in self.namespace.finished(self._updates, start) if before is None or batch < before]
-        return snapshot, self.namespace.read_batches(self._updates, batches) if batches else snapshot.limit(0)
+        if not batches:
+            return start, self.namespace.read(self._snapshots, start).limit(0)
+        return start, self.namespace.read_batches(self._updates, batches)

@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from kinweave.plans import tables
+from kinweave.plans.compare import compare_records
 from kinweave.plans.id_ranges import refresh_id_range, store_by_id_range
-from kinweave.plans.update import UpsertReport
+from kinweave.plans.update import UpsertReport, refresh_pairs
 from kinweave.queries.inputs import stopped_before
 from kinweave.settings import TextRange
 from kinweave.sources.layouts import PARTITION, Layout
+from kinweave.streaming.live_table import LiveTable
 from tests import brute_force
 from tests.builders import SETTINGS, bag, change, changes_frame, crowd, files_under, frame, person, records_frame
 
@@ -72,6 +74,23 @@ def test_a_refresh_that_stops_at_every_table_in_turn_is_finished_by_a_restart(sp
     assert_holds(namespace, REFRESHED)
 
 
+def test_pairs_follow_a_refresh_by_rewriting_only_the_partitions_that_differ(spark, namespace):
+    namespace.replace(tables.RECORDS, records_frame(spark, CROWD), layout=Layout("id", ("12", "2", "3", "5", "7", "9")))
+    compare_records(namespace, SETTINGS)
+    before = files_under(f"{namespace.root}/{tables.PAIRS}")
+    refresh_id_range(changes_frame(spark, CHANGES), namespace, SETTINGS, IDS)
+    refresh_pairs(namespace)
+    assert bag(namespace.read(tables.PAIRS)) == Counter(brute_force.all_pairs(REFRESHED, SETTINGS))
+    assert (len(before), len(before.items() & files_under(namespace.root).items())) == (7, 4)
+
+
+def test_a_live_table_opens_only_the_range_of_a_key(spark, namespace):
+    table = LiveTable(namespace, "versions", "id", ["version"])
+    table.initialize(frame(spark, [(record["id"], 0) for record in CROWD], "id string, version int"))
+    found = table.look_up(frame(spark, [("21",)], "id string"), before=0)
+    assert bag(found) == Counter([("21", 0)]) and len(found.inputFiles()) == 1
+
+
 def test_plain_tables_are_laid_out_once_and_whole_partitions_may_empty(spark, namespace):
     namespace.replace(tables.RECORDS, records_frame(spark, CROWD))
     deletes = [change(number, record["id"], kind="delete") for number, record in enumerate(CROWD)]

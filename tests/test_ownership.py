@@ -9,7 +9,7 @@ import pytest
 
 from kinweave.plans import tables
 from kinweave.plans.compare import compare_records
-from kinweave.plans.exchange import export_tables
+from kinweave.plans.exchange import export_table, export_tables
 from kinweave.queries.inputs import stopped_before
 from kinweave.sources.catalog import CatalogNamespace
 from kinweave.sources.files import FileSystem
@@ -59,6 +59,8 @@ def test_tables_of_other_tools_and_copies_of_own_files_survive(spark, numbers, t
     for destination in ("theirs", "copied", "plain", "backup"):
         with pytest.raises(FileExistsError):
             export_tables(numbers, ["numbers"], str(tmp_path / destination))
+        with pytest.raises(FileExistsError):
+            export_table(numbers, "numbers", "orc", {"path": str(tmp_path / destination / "numbers")}, replace=True)
     with pytest.raises(ValueError, match="namespace itself"):
         export_tables(numbers, ["numbers"], f"file:{numbers.root}/../namespace")
     assert contents(tmp_path) == before
