@@ -1,9 +1,10 @@
 """Score texts with a hidden Markov language model that is trained by the Baum-Welch algorithm.
 
 The tokens of a text are its words and one end. A hidden state emits a *symbol*: the end, one of the most frequent
-words, or "rare". Which rare word it is follows from the corpus counts alone. The model that tasks hold is thus of a
-fixed size, while the vocabulary is a table that grows with the corpus and is joined. Words are told apart by 64-bit
-fingerprints.
+words, or "rare", and then which rare word it is. The symbols are of a fixed number and are broadcast. The rare words
+are a table that grows with the corpus and is joined, each with its own expected count in every state. They are tied
+together while the states take shape, and are told apart by a last pass of the same algorithm. Words are identified by
+64-bit fingerprints.
 """
 
 import math
@@ -17,8 +18,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinweave.distributed.scratch import materialize
-from kinweave.llm.words import word_hashes
+from kinweave.distributed.scratch import discarding_scratch, materialize
+from kinweave.llm.words import byte_blocks, word_hashes
+from kinweave.session import task_count
 
 END, RARE, FIRST_WORD = 0, 1, 2
 # Added to the count of every token, and of one more that stands for all unseen words.
@@ -28,7 +30,9 @@ MIN_FREQUENT_COUNT = 4
 PRIOR_TOKENS = 2000
 # Whole texts of like length advance in step, about so many tokens at a time.
 TOKENS_IN_STEP = 1 << 19
-BLOCK_DOCS = 2500
+BLOCK_DOCS, SCORED_BLOCK_BYTES = 2500, 16 << 20
+# How a rare word divides among the states is kept in so many steps, one byte for each state.
+AFFINITY_STEPS = 127
 
 # Start, transition (from row to column) and emission (state by symbol) probabilities.
 Chain = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -36,9 +40,15 @@ Chain = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has the ``count`` of every ``word``; ``frequent`` lists, sorted, those that are symbols."""
+    """``frequent`` lists, sorted, the words that are symbols. ``rare_words`` has the ``count`` of every other ``word``.
 
-    vocabulary: DataFrame
+    A state that emits "rare" picks a word in proportion to its smoothed count times its ``affinity`` to the state.
+    ``usual_affinity`` is that of unseen words, and ``rare_totals`` are the sums that make these choices probabilities.
+    """
+
+    rare_words: DataFrame
+    usual_affinity: np.ndarray
+    rare_totals: np.ndarray
     distinct_tokens: int
     frequent: np.ndarray
     symbol_counts: np.ndarray
@@ -77,6 +87,22 @@ def _symbols(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.concatenate(symbols), np.concatenate(lengths)
 
 
+def _spelt_out(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``_symbols``, but each distinct rare word is a further symbol. The third result lists those, sorted."""
+    words, counts = _tokens(texts)
+    symbols = _word_symbols(words, frequent).astype(np.int32)
+    is_rare = symbols == RARE
+    rare, numbers = np.unique(words[is_rare], return_inverse=True)
+    symbols[is_rare] = FIRST_WORD + len(frequent) + numbers
+    return np.insert(symbols, counts.cumsum(), END), counts + 1, rare
+
+
+def _with_rare_words(chain: Chain, choices: np.ndarray) -> Chain:
+    """The chain with further symbols, which each state emits as often as "rare" times its ``choices``."""
+    start, transition, emission = chain
+    return start, transition, np.hstack([emission, emission[:, [RARE]] * choices])
+
+
 def _forward(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chain: Chain) -> Iterator[tuple]:
     """The scaled forward recursion over sequences that are sorted from the longest to the shortest.
 
@@ -139,13 +165,41 @@ def _count_partition(batches: Iterator[pa.RecordBatch], shared_chain: Broadcast)
         yield pa.record_batch({"row": rows, **{f"state_{n}": column for n, column in enumerate(total[rows].T.copy())}})
 
 
+def _count_rare_words(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """For each rare word of each block of texts: its count, and its expected count in each state."""
+    frequent, chain = shared.value
+    first_rare, chain = FIRST_WORD + len(frequent), tuple(part.astype(np.float32) for part in chain)
+    for batch in batches:
+        symbols, lengths, rare = _spelt_out(batch["text"], frequent)
+        tied = _with_rare_words(chain, np.ones((1, len(rare)), np.float32))
+        by_state = expected_counts(symbols, lengths, tied)[2][:, first_rare:].astype(np.float32)
+        counts = np.bincount(symbols, minlength=first_rare)[first_rare:]
+        yield pa.record_batch({"word": rare, "count": counts, **{f"state_{n}": row for n, row in enumerate(by_state)}})
+
+
+def _affinities(counted: DataFrame, names: list[str]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The rare words, the usual affinity and the totals of a ``LanguageModel``, from the counts in each state.
+
+    Every word is taken to have occurred once more, divided among the states as all rare words are.
+    """
+    usual = np.array(counted.agg(*[F.coalesce(F.sum(name), F.lit(0.0)) for name in names]).first()) + SMOOTHING
+    usual /= usual.sum()
+    shares = [(F.col(name) + float(prior)) / (F.col("count") + 1) for name, prior in zip(names, usual, strict=True)]
+    steps = [F.least(F.ceil(share * AFFINITY_STEPS), F.lit(AFFINITY_STEPS)).cast("byte") for share in shares]
+    totals = counted.agg(*[F.coalesce(F.sum((F.col("count") + SMOOTHING) * own), F.lit(0.0)) for own in steps]).first()
+    usual_steps = np.ceil(usual * AFFINITY_STEPS)
+    rare_words = counted.select("word", "count", F.array(*steps).alias("affinity"))
+    return rare_words, usual_steps, np.array(totals) + SMOOTHING * usual_steps
+
+
+@discarding_scratch(keep_last=True)
 def fit_language_model(
     docs: DataFrame, states: int = 8, iterations: int = 4, frequent_words: int = 30_000, seed: int = 0
 ) -> LanguageModel:
     """Count all tokens of ``text``, and train the hidden states on all of them, each text as one sequence.
 
     A null text is empty and repeated rows count each time. Without any rows the model finds every token equally
-    likely.
+    likely. ``frequent_words`` only bounds what is broadcast: every word has emissions of its own in every state.
     """
     if not 0 <= frequent_words <= (1 << 16) - FIRST_WORD:
         raise ValueError("symbols must fit into 16 bits")
@@ -192,7 +246,13 @@ def fit_language_model(
             normalized(total[1 : 1 + states] + SMOOTHING),
             normalized(np.ascontiguousarray(total[1 + states :].T) + PRIOR_TOKENS * background),
         )
-    return LanguageModel(vocabulary, distinct_words + (doc_count > 0), frequent, symbol_counts, chain)
+    rare_counts = texts.mapInArrow(
+        partial(_count_rare_words, shared=context.broadcast((frequent, chain))),
+        ", ".join(["word long", "count long", *[f"{name} float" for name in names]]),
+    )
+    sums = [F.sum(name).cast("float").alias(name) for name in names]
+    counted = materialize(rare_counts.groupBy("word").agg(F.sum("count").alias("count"), *sums))
+    return LanguageModel(*_affinities(counted, names), distinct_words + (doc_count > 0), frequent, symbol_counts, chain)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -203,56 +263,53 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     and repeated ids are scored like any other, other columns are ignored, and an empty table gives an empty result.
     """
     train_tokens = int(model.symbol_counts.sum())
-    rare_words = model.distinct_tokens - len(model.frequent) - bool(model.symbol_counts[END])
     base_total = math.log10(train_tokens + SMOOTHING * (model.distinct_tokens + 1))
-    rare_total = math.log10(model.symbol_counts[RARE] + SMOOTHING * (rare_words + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.symbol_counts, model.chain))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
+    parameters = (model.frequent, model.symbol_counts, model.chain, model.usual_affinity, model.rare_totals)
+    shared = docs.sparkSession.sparkContext.broadcast(parameters)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def score_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, symbol_counts, chain = shared.value
-        log_counts = np.log10(symbol_counts + SMOOTHING) * (np.arange(len(symbol_counts)) != RARE)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            symbols, lengths = _symbols(batch["text"], frequent)
-            starts = lengths.cumsum() - lengths
-            rare = np.add.reduceat(symbols == RARE, starts, dtype=np.int64)
-            scores = [np.add.reduceat(log_counts[symbols], starts), log10_likelihoods(symbols, lengths, chain)]
-            columns = [batch["doc_id"], batch["text_hash"], lengths, rare, *scores]
-            yield pa.record_batch(columns, ["doc_id", "text_hash", "n_tokens", "n_rare", "log_counts", "symbol_score"])
-
-    def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            words, counts = _tokens(block["text"])
-            is_rare = _word_symbols(words, shared.value[0]) == RARE
-            offsets = np.append(0, is_rare.cumsum())[np.append(0, counts.cumsum())].astype(np.int32)
-            yield block.drop_columns("text").append_column("words", pa.ListArray.from_arrays(offsets, words[is_rare]))
-
-    identity = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_hash long"
-    doc_key = F.struct("doc_id", "text_hash").alias("doc_key")
-    scored = texts.mapInArrow(
-        score_symbols, f"{identity}, n_tokens long, n_rare long, log_counts double, symbol_score double"
-    )
-    # The frequent words, which would skew this join, are not in it. Means stay right when rows are repeated.
-    count = F.coalesce("count", F.lit(0))
-    rare = (
-        texts.mapInArrow(list_rare_words, f"{identity}, words array<long>")
-        .select("doc_id", "text_hash", F.explode("words").alias("word"))
-        .join(model.vocabulary.hint("shuffle_hash"), "word", "left")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.avg(F.log10(count + SMOOTHING)).alias("log_count"), F.avg((count == 0).cast("int")).alias("unseen"))
-    )
-    rare_sum, unseen = (F.coalesce(F.col(mean) * F.col("n_rare"), F.lit(0.0)) for mean in ("log_count", "unseen"))
-    unseen_ends = 0 if model.symbol_counts[END] else 1
+            for first, texts in byte_blocks(batch["text"], SCORED_BLOCK_BYTES):
+                symbols, lengths, rare = _spelt_out(texts, shared.value[0])
+                ids = batch["doc_id"].slice(first, len(texts))
+                columns = [pa.ListArray.from_arrays([0, len(own)], own) for own in (ids, lengths, rare)]
+                yield pa.record_batch([*columns, pa.array([symbols.tobytes()])], ["ids", "lengths", "rare", "symbols"])
+
+    def score_block(block: pa.Table, known: pa.Table) -> pa.Table:
+        _, symbol_counts, chain, usual_affinity, rare_totals = shared.value
+        ids, lengths, rare = (block[name][0].values for name in ("ids", "lengths", "rare"))
+        symbols, lengths = np.frombuffer(block["symbols"][0].as_buffer(), np.int32), lengths.to_numpy()
+        counts, affinity = np.zeros(len(rare), np.int64), np.tile(usual_affinity, (len(rare), 1))
+        seen = np.searchsorted(rare.to_numpy(), known["word"].to_numpy())
+        counts[seen] = known["count"].to_numpy()
+        affinity[seen] = known["affinity"].combine_chunks().flatten().to_numpy().reshape(-1, len(usual_affinity))
+        choices = (counts + SMOOTHING) * (affinity / rare_totals).T
+        token_counts, starts = np.append(symbol_counts, counts)[symbols], lengths.cumsum() - lengths
+        return pa.table(
+            {
+                "doc_id": ids,
+                "n_tokens": lengths,
+                "n_known": np.add.reduceat(token_counts > 0, starts, dtype=np.int64),
+                "train_tokens": np.full(len(lengths), train_tokens),
+                "base_score": np.add.reduceat(np.log10(token_counts + SMOOTHING), starts) - lengths * base_total,
+                "score": log10_likelihoods(symbols, lengths, _with_rare_words(chain, choices)),
+            }
+        )
+
+    block_type = f"ids array<{id_type}>, lengths array<long>, rare array<long>, symbols binary"
+    encoded = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(encode, block_type)
+    blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()))
+    # A block asks for each rare word once, and for no frequent word at all, so no word skews this join.
+    wanted = blocks.select(F.col("block").alias("wanted_by"), F.explode("rare").alias("word"))
+    known, tasks = wanted.join(model.rare_words.hint("shuffle_hash"), "word"), task_count(docs.sparkSession)
     return (
-        scored.withColumn("doc_key", doc_key)
-        .join(rare.select(doc_key, "log_count", "unseen"), "doc_key", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_tokens") - F.round(unseen).cast("long") - unseen_ends).alias("n_known"),
-            F.lit(train_tokens).cast("long").alias("train_tokens"),
-            (F.col("log_counts") + rare_sum - F.col("n_tokens") * base_total).alias("base_score"),
-            (F.col("symbol_score") + rare_sum - F.col("n_rare") * rare_total).alias("score"),
+        blocks.repartition(tasks, "block")
+        .groupBy("block")
+        .cogroup(known.repartition(tasks, "wanted_by").groupBy("wanted_by"))
+        .applyInArrow(
+            score_block,
+            f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
     )
 

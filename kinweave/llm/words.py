@@ -22,9 +22,9 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def byte_blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of whole texts of about ``BLOCK_BYTES``, each with the number of its first text, to bound working memory."""
-    block_of = pc.binary_length(texts).fill_null(0).to_numpy().cumsum(dtype=np.int64) // BLOCK_BYTES
+def byte_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of whole texts of about ``size`` bytes, each with the number of its first text, to bound working memory."""
+    block_of = pc.binary_length(texts).fill_null(0).to_numpy().cumsum(dtype=np.int64) // size
     for first, count in zip(*np.unique(block_of, return_index=True, return_counts=True)[1:], strict=True):
         yield int(first), texts.slice(first, count)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kinweave.llm import language_id, language_model
 from kinweave.llm.quality import score_quality, url_levels
+from kinweave.llm.words import word_hashes
 from tests.llm.corpora import documents, odd_rows, prose
 
 PIECES = [b"ab", b"abc", b" a", b" ab", b"bc", b"ca", b"Ab", b"a b"]
@@ -130,11 +131,25 @@ def test_training_and_scoring_equal_plain_forward_backward_over_whole_texts(spar
     assert after.chain[1] == pytest.approx((moves + 0.1) / (moves + 0.1).sum(axis=1, keepdims=True), rel=1e-3)
 
     counts = Counter(word for text in texts for word in text.split())
-    rare = {word: count + 0.1 for word, count in counts.items() if count < language_model.MIN_FREQUENT_COUNT}
-    rare_logs = {word: math.log10(count / (sum(rare.values()) + 0.1)) for word, count in rare.items()}
-    for row in language_model.score_texts(docs, after).collect():
-        of_symbols = np.logaddexp.reduce(forward_logs(sequences[row.doc_id], after.chain)[-1]) / math.log(10)
-        assert row.score == pytest.approx(of_symbols + sum(rare_logs.get(w, 0) for w in texts[row.doc_id].split()))
+    affinity = {row.word: row.affinity for row in after.rare_words.collect()}
+    rare = sorted(word for word, count in counts.items() if count < language_model.MIN_FREQUENT_COUNT)
+    weights = [(counts[word] + 0.1) * np.array(affinity[word_hashes(word.encode()).view(np.int64)[0]]) for word in rare]
+    choices = np.array([*weights, 0.1 * after.usual_affinity])
+    start, transition, emission = after.chain
+    spelt_out = (start, transition, np.hstack([emission, emission[:, [1]] * (choices / choices.sum(axis=0)).T]))
+    assert np.delete(spelt_out[2], 1, axis=1).sum(axis=1) == pytest.approx(1)
+    for row in language_model.score_texts(documents(spark, [*enumerate(texts), (4, "unseen")]), after).collect():
+        own = np.array([spelt_out[2].shape[1] - 1, 0]) if row.doc_id == 4 else sequences[row.doc_id].astype(int)
+        own[own == 1] = [emission.shape[1] + rare.index(w) for w in [*texts, ""][row.doc_id].split() if w in rare]
+        assert row.score == pytest.approx(np.logaddexp.reduce(forward_logs(own, spelt_out)[-1]) / math.log(10))
+
+
+def test_words_that_are_not_broadcast_have_emissions_by_state(spark):
+    rows = [(number, prose(number, 300, lang)) for number, lang in enumerate(["aa", "bb"] * 60)]
+    model = language_model.fit_language_model(documents(spark, rows[:100]), states=2, iterations=8, frequent_words=14)
+    scores = language_model.score_texts(documents(spark, rows[100:]), model).collect()
+    # Knowing a text's language saves at most log10(2) a token, and the 14 broadcast words are a quarter of the tokens.
+    assert sum(row.score - row.base_score for row in scores) / sum(row.n_tokens for row in scores) > 0.6 * math.log10(2)
 
 
 @pytest.mark.parametrize("training_rows", [0, 25])
