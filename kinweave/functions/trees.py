@@ -53,6 +53,11 @@ def pack_trees(nodes: pa.Table, features: tuple[str, ...]) -> Trees:
     return thresholds, packed[order], nodes["probability"].to_numpy()[order], np.arange(len(roots)), depth
 
 
+def as_matrix(features: tuple[pa.Array, ...]) -> np.ndarray:
+    """The feature columns side by side. A null is greater than every threshold."""
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in features])
+
+
 def _distinct_levels(values: np.ndarray, thresholds: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of levels, shifted to their place in a node, and which of them each row has."""
     levels = np.column_stack([own.searchsorted(column) for own, column in zip(thresholds, values.T, strict=True)])

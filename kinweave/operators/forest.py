@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from kinweave.distributed.concurrency import MAX_CONCURRENT_JOBS, run_concurrently
 from kinweave.distributed.scratch import disposable_path
 from kinweave.functions.literals import literal_table
-from kinweave.functions.trees import pack_trees, walk_trees
+from kinweave.functions.trees import as_matrix, pack_trees, walk_trees
 from kinweave.schemas import FEATURES, PAIR_KEY, require_columns
 from kinweave.settings import ForestSettings
 from kinweave.sources.files import escape_glob
@@ -148,10 +148,6 @@ def train_forest(examples: DataFrame, settings: ForestSettings) -> Forest:
     return Forest(reduce(DataFrame.unionAll, tables), settings.trees, tuple((totals / (totals.sum() or 1)).tolist()))
 
 
-def _as_matrix(features: tuple[pa.Array, ...]) -> np.ndarray:
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in features])
-
-
 def _with_fields(pairs: DataFrame, results: Column, names: list[str]) -> DataFrame:
     """Add the fields of a struct that Python computes, once however often they are used."""
     computed = pairs.withColumn("_results", results)
@@ -170,7 +166,7 @@ def with_probabilities(pairs: DataFrame, forests: Mapping[str, Forest]) -> DataF
 
     @F.arrow_udf(", ".join(f"`{name}` double" for name in names))
     def estimate(*features: pa.Array) -> pa.Array:
-        values = _as_matrix(features)
+        values = as_matrix(features)
         return pa.StructArray.from_arrays([walk_trees(values, trees.value)[0] for trees in shared], names)
 
     return _with_fields(pairs, estimate.asNondeterministic()(*FEATURES), names)
@@ -188,7 +184,7 @@ def with_explanations(pairs: DataFrame, forest: Forest) -> DataFrame:
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def explain(*features: pa.Array) -> pa.Array:
         _, _, node_probabilities, roots, _ = shared.value
-        probabilities, effects = walk_trees(_as_matrix(features), shared.value, with_effects=True)
+        probabilities, effects = walk_trees(as_matrix(features), shared.value, with_effects=True)
         base_values = np.full(len(probabilities), node_probabilities[roots].mean())
         return pa.StructArray.from_arrays([probabilities, base_values, *effects.T.copy()], names)
 

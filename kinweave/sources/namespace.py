@@ -117,11 +117,13 @@ class Namespace:
             self._store(name, self._load([staging], self.manifest(staging)), self.manifest(staging), staged=True)
 
     def discard(self, name: str) -> None:
-        """Leave none of a table's rows on disk, nor those of a stopped write of it. What remains is an empty table."""
-        if self.exists(name):
-            self.replace(name, self.spark.createDataFrame([], self.read(name).schema), staged=False)
-        elif self.copies(name):
-            self.replace(name, self.spark.range(0), staged=False)
+        """Leave none of a table's rows on disk, nor those of a stopped write of it.
+
+        The table no longer ``exists``. Its folder stays and reads as empty.
+        """
+        if self.copies(name) > bool(self.notes(name).get("discarded")):
+            schema = self.read(name).schema if self._replaced_folder(name) else "nothing string"
+            self.replace(name, self.spark.createDataFrame([], schema).limit(0), notes={"discarded": True}, staged=False)
 
     def copies(self, name: str) -> int:
         """The copies of a replaced table on disk, whole or not. A second one is what a stopped run has staged."""
@@ -219,7 +221,9 @@ class Namespace:
 
     def exists(self, name: str) -> bool:
         """Whether the table is there whole, or any batch of it."""
-        return self._replaced_folder(name) is not None or any(self._newest_first(name))
+        if self._replaced_folder(name):
+            return not self.notes(name).get("discarded")
+        return any(self._newest_first(name))
 
     def names(self) -> list[str]:
         """The names of all tables that have ever been replaced here, finished or not."""

@@ -93,6 +93,8 @@ def test_a_live_table_opens_only_the_range_of_a_key(spark, namespace):
 
 def test_plain_tables_are_laid_out_once_and_whole_partitions_may_empty(spark, namespace):
     namespace.replace(tables.RECORDS, records_frame(spark, CROWD))
+    namespace.replace(tables.RECORD_BLOCKS, spark.range(3))
+    namespace.discard(tables.RECORD_BLOCKS)
     deletes = [change(number, record["id"], kind="delete") for number, record in enumerate(CROWD)]
     refresh_id_range(changes_frame(spark, deletes), namespace, SETTINGS, TextRange(upper="5"))
     assert_holds(namespace, [record for record in CROWD if record["id"] > "5"])

@@ -15,7 +15,7 @@ from kinweave.plans import compare, predict, retrain, tables, train, update
 from kinweave.plans.compare_batches import compare_in_batches
 from kinweave.plans.exchange import export_tables
 from kinweave.plans.id_ranges import rekey_range
-from kinweave.plans.load import LoadReport, load_records
+from kinweave.plans.load import LoadReport, load_records, store_records
 from kinweave.plans.tenants import compare_tenant_records, read_tenant_pairs
 from kinweave.queries.inputs import stopped_before
 from kinweave.schemas import PAIR_COLUMNS, PERSON_COLUMNS, RAW_RECORD_SCHEMA, RECORD_SCHEMA
@@ -95,6 +95,15 @@ def test_load_reports_every_row(tmp_path, namespace):
     assert bag(namespace.read(tables.RECORDS).select("id", "last_name")) == Counter([("1", "PFELL"), ("4", "QUIB")])
 
 
+def test_a_file_without_records_loads_an_empty_table(spark, tmp_path, namespace):
+    path = tmp_path / "persons.csv"
+    path.write_text(",".join(PERSON_COLUMNS))
+    assert load_records(str(path), namespace) == LoadReport(0, 0, 0, 0, 0)
+    assert store_records(frame(spark, [], RAW_RECORD_SCHEMA), namespace) == LoadReport(0, 0, 0, 0, 0)
+    assert [report.offered for report in compare_in_batches(namespace, SETTINGS)] == [0, 0, 0]
+    assert export_tables(namespace, [tables.PAIRS], str(tmp_path / "export")) == {tables.PAIRS: 0}
+
+
 def test_a_comparison_replaces_everything_of_the_one_before(loaded):
     assert compare.compare_records(loaded, NARROW_WINDOWS) == compare.CompareReport(120, "blocked", len(BLOCKED_PAIRS))
     assert bag(loaded.read(tables.PAIRS)) == BLOCKED_PAIRS

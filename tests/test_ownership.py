@@ -11,6 +11,7 @@ from kinweave.plans import tables
 from kinweave.plans.compare import compare_records
 from kinweave.plans.exchange import export_table, export_tables
 from kinweave.queries.inputs import stopped_before
+from kinweave.schemas import PAIR_COLUMNS
 from kinweave.sources.catalog import CatalogNamespace
 from kinweave.sources.files import FileSystem
 from kinweave.sources.layouts import Layout
@@ -109,7 +110,7 @@ def test_catalog_tables_are_replaced_and_leave_nothing_behind(spark, schema):
     compare_records(schema, NARROW_WINDOWS)
     assert schema.table_names() == [tables.BLOCK_SIZES, tables.PAIRS, tables.RECORD_BLOCKS, tables.RECORDS]
     assert spark.sql(f"SELECT count(dob) < count(*), count(*) FROM {schema.schema}.records").first() == (True, 60)
-    pairs = f"SELECT * FROM {schema.schema}.processed_records"
+    pairs = f"SELECT {', '.join(PAIR_COLUMNS)} FROM {schema.schema}.processed_records"
     assert bag(spark.sql(pairs)) == Counter(brute_force.blocked_pairs(CROWD, NARROW_WINDOWS))
 
     with stopped_before(schema, tables.PAIRS):
