@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinweave.distributed.scratch import materialize
 from kinweave.distributed.skew import lookup_join
 from kinweave.functions.cleaning import cleaned, is_placeholder
 from kinweave.functions.dates import ISO_FORMAT
@@ -57,7 +58,12 @@ def unique_records(records: DataFrame) -> DataFrame:
 
 
 def rejected_records(records: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The distinct rows that ``unique_records`` left out, with the reason ``missing_id`` or ``conflicting_id``."""
+    """The distinct rows that ``unique_records`` left out, with the reason ``missing_id`` or ``conflicting_id``.
+
+    The disputed ids are found on their own, so that the other columns of all accepted rows stay where they are.
+    """
+    records = records.select(*PERSON_COLUMNS)
+    disputed = materialize(records.select("id").dropna().distinct().join(accepted.select("id"), "id", "left_anti"))
     reason = F.when(F.col("id").isNull(), "missing_id").otherwise("conflicting_id")
-    left_out = lookup_join(records.select(*PERSON_COLUMNS).distinct(), accepted.select("id"), ["id"], "left_anti")
-    return left_out.withColumn("reason", reason)
+    left_out = lookup_join(records.distinct(), disputed, ["id"], "left_semi")
+    return left_out.unionAll(records.where(F.col("id").isNull()).distinct()).withColumn("reason", reason)

@@ -18,7 +18,7 @@ from kinweave.distributed.scratch import materialize
 from kinweave.operators.extracts import match_columns
 from kinweave.operators.normalize import null_tokens_to_null
 from kinweave.schemas import LABEL_COLUMNS, PERSON_COLUMNS
-from kinweave.sources.csv_splits import BLOCK_BYTES, CODECS, read_headers, read_values, survey_splits
+from kinweave.sources.csv_splits import BLOCK_BYTES, CODECS, read_headers, read_values, scan_splits
 from kinweave.sources.files import FileSystem, require_path
 
 # Standard CSV: a header, doubled quotes instead of backslash escapes, and spaces that belong to the value.
@@ -32,7 +32,7 @@ CSV_OPTIONS = {
 # Tasks open files under these schemes themselves. Under any other, Spark hands each file to them whole.
 SEEKABLE_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
 MIN_SPLIT_BYTES = 1 << 18
-# A file is surveyed once for each delimiter with which it is to be read.
+# A file is scanned once for each delimiter with which it is to be read.
 SOURCE_KEY = ["uri", "delimiter"]
 SOURCE_TYPE = "uri string, delimiter binary"
 FILE_COLUMNS = ("file_name", "uri", "length", "field_delimiter", "source_columns")
@@ -67,7 +67,7 @@ class CsvFiles:
         delimiter = F.col("field_delimiter")
         is_usable = F.col("uri").isNotNull() & (F.length(delimiter) == 1) & (delimiter != '"')
         readable = files.where(is_usable).select("uri", "length", delimiter.cast("binary").alias("delimiter"))
-        splits = materialize(_locate_records(self._survey(readable.distinct())))
+        splits = materialize(_locate_records(self._scan(readable.distinct())))
 
         first_splits = splits.where((F.col("first_record") == 0) & ~F.col("fault").eqNullSafe(0))
         header_type = f"{SOURCE_TYPE}, fault long, header array<string>"
@@ -84,18 +84,18 @@ class CsvFiles:
         sound = verdicts.where(F.col("problem").isNull()).select(*SOURCE_KEY, "positions", *carried, "requested")
         labels = sound.select(*carried, "requested").schema
         values = self._in_tasks(splits.join(sound, SOURCE_KEY)).mapInArrow(
-            partial(read_values, labels=labels.names),
+            partial(read_values, labels=labels.names, split_bytes=self._split_bytes),
             f"{labels.toDDL()}, record_no long, line_values array<string>",
         )
         return verdicts.select(*files.columns, "missing_columns", "problem", "record_no"), values
 
-    def _survey(self, files: DataFrame) -> DataFrame:
+    def _scan(self, files: DataFrame) -> DataFrame:
         """The first pass: a row for each block of each split."""
         is_compressed = F.substring_index("uri", ".", -1).isin(*CODECS)
         step = F.when(is_compressed, 1 << 62).otherwise(self._split_bytes).cast("long")
         starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), step)
         splits = files.select(*SOURCE_KEY, F.explode(starts).alias("start")).withColumn("end", F.col("start") + step)
-        return self._in_tasks(splits).mapInArrow(survey_splits, f"{SOURCE_TYPE}, start long, {BLOCK_TYPE}")
+        return self._in_tasks(splits).mapInArrow(scan_splits, f"{SOURCE_TYPE}, start long, {BLOCK_TYPE}")
 
     def _in_tasks(self, splits: DataFrame) -> DataFrame:
         """Deal splits out evenly, or bring them to the content of their files."""
