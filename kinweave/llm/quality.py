@@ -1,17 +1,20 @@
 """Estimate the quality of documents from their text and from the site that they come from.
 
-A logistic regression on the shape of the text gives each document's own evidence. The prior that it updates is the
-share of good documents under the same path, shrunk towards that of the host, which is shrunk towards that of the
-corpus. How strongly each level is shrunk is estimated from how much its groups differ (empirical Bayes), so a site
-with few documents stays close to its parent and a large one speaks for itself.
+A logistic regression on the shape of the text and on its hashed words and word pairs gives each document's own
+evidence. The prior that it updates is the share of good documents under the same path, shrunk towards that of the host,
+which is shrunk towards that of the corpus. How strongly each level is shrunk is estimated from how much its groups
+differ (empirical Bayes), so a site with few documents stays close to its parent and a large one speaks for itself.
 """
 
 import math
 import string
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
 from kinweave.distributed.skew import lookup_join
+from kinweave.llm.words import shingle_hashes, word_hashes
 
 BYTE_CLASSES = (
     string.ascii_lowercase.encode(),
@@ -36,6 +40,9 @@ BYTE_CLASSES = (
 )
 MIN_PRIOR_DOCS, MAX_PRIOR_DOCS = 1.0, 1e6
 TRAINING_ROWS_PER_TASK = 25_000
+GRAM_BITS = 18
+# Every word and word pair is taken to have been seen in so many more documents, as good as the sample on the whole.
+GRAM_PRIOR_DOCS = 4
 
 
 def url_levels(url: Column) -> tuple[Column, Column]:
@@ -44,8 +51,38 @@ def url_levels(url: Column) -> tuple[Column, Column]:
     return host, F.nullif(F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), r"^/([^/]+)/", 1), F.lit(""))
 
 
-def _text_features(text: Column) -> Column:
-    """The shares of kinds of characters, and measures of length and repetition that hold in any language."""
+def _gram_slots(text: bytes) -> tuple[int, np.ndarray]:
+    """The half of all texts that this one falls into, and the slots of its distinct words and word pairs."""
+    words = word_hashes(text)
+    grams = np.concatenate([words, shingle_hashes(words, 2)]) >> np.uint64(64 - GRAM_BITS)
+    return xxhash.xxh3_64_intdigest(text) & 1, np.unique(grams.astype(np.int64))
+
+
+def _gram_weights(docs: DataFrame, known: DataFrame, sample_rows: int) -> np.ndarray:
+    """For each half of the texts and each slot, how much it raises the log odds of a good label in the other half.
+
+    No text is thus judged by its own label, and the regression learns how far these weights can be trusted.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2, 1 << GRAM_BITS), np.int64)
+        for batch in batches:
+            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
+                half, slots = _gram_slots(text or b"")
+                counts[half, int(label), slots] += 1
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    sample = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(sample_rows))
+    labelled = docs.select("doc_id", F.col("text").cast("binary")).join(sample, "doc_id")
+    cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
+    counts = np.bincount(cells.column(0).to_numpy(), cells.column(1).to_numpy(), 4 << GRAM_BITS).reshape(2, 2, -1)
+    totals = counts.sum(axis=2, keepdims=True) + 1
+    lifts = np.log1p(counts / (GRAM_PRIOR_DOCS * totals / totals.sum(axis=1, keepdims=True)))
+    return (lifts[:, 1] - lifts[:, 0])[::-1].copy()
+
+
+def _text_features(text: Column, gram_weights: Broadcast) -> Column:
+    """The shares of kinds of characters, measures of length and repetition, and the mean weight of words and pairs."""
     membership = np.array([[byte in members for byte in range(256)] for members in BYTE_CLASSES], float)
 
     def measure(data: bytes) -> list[float]:
@@ -59,7 +96,9 @@ def _text_features(text: Column) -> Column:
             (max(counts.values()) - 1) / len(words),
         ]
         sizes = [length, length**2, math.log1p(len(data) / len(words)), math.log(len(words) / len(lines))]
-        return [*shares, *np.sqrt(shares), *repetition, *np.square(repetition), *sizes]
+        half, slots = _gram_slots(data)
+        wording = gram_weights.value[half, slots].sum() / max(len(slots), 1)
+        return [*shares, *np.sqrt(shares), *repetition, *np.square(repetition), *sizes, wording]
 
     @F.arrow_udf("array<float>")
     def features(texts: pa.Array) -> pa.Array:
@@ -106,13 +145,14 @@ def score_quality(
     """
     label = F.min("quality").cast("double").alias("label")
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(label)
+    gram_weights = docs.sparkSession.sparkContext.broadcast(_gram_weights(docs, known, sample_rows))
     # A struct is equal to another with the same null in it, so that unknown sites join too.
     featured = docs.select(
         "doc_id",
         F.struct(host.alias("host")).alias("host_key"),
         F.struct(host.alias("host"), path.alias("path")).alias("path_key"),
         F.coalesce(F.col("text").rlike(r"\S"), F.lit(False)).alias("has_text"),
-        _text_features(F.col("text")).alias("features"),
+        _text_features(F.col("text"), gram_weights).alias("features"),
     )
     judged, log_odds = _with_evidence(materialize(featured.join(known, "doc_id", "left")), sample_rows)
 

@@ -195,6 +195,41 @@ def test_sparse_sites_shrink_and_large_sites_speak_for_themselves(spark):
     assert news.keep and not ads.keep and news.host_rate == pytest.approx(ads.host_rate, abs=0.01)
 
 
+def test_texts_of_one_shape_are_told_apart_by_their_words(spark):
+    swapped = str.maketrans("klmnrtp", "bcdfghj")
+    rows = [(number, prose(number, 60).translate(swapped if number % 2 else {})) for number in range(200)]
+    labels = spark.createDataFrame([(number, number % 2) for number in range(120)], "doc_id long, quality int")
+    scores = score_quality(documents(spark, rows), labels, F.col("source"), F.col("lang")).collect()
+    assert all(row.keep == bool(row.doc_id % 2) for row in scores)
+
+
+def test_site_rates_equal_plain_shrinkage_and_the_worse_label_counts(spark):
+    def strength(groups: list[tuple[list[int], float]]) -> float:
+        excess = sum(len(own) * (np.mean(own) - rate) ** 2 - rate * (1 - rate) for own, rate in groups)
+        correlation = excess / sum((len(own) - 1) * rate * (1 - rate) for own, rate in groups)
+        return max(1, 1 / max(correlation, 1e-6) - 1)
+
+    chance = np.random.default_rng(0)
+    rates = {(host, path): chance.beta(1 + host, 3) for host in range(4) for path in range(3)}
+    sizes = dict(zip(rates, chance.integers(1, 25, len(rates)), strict=True))
+    pages = [(*site, int(chance.random() < rate)) for site, rate in rates.items() for _ in range(sizes[site])]
+    paths = {site: [good for *own, good in pages if tuple(own) == site] for site in rates}
+    hosts = {host: [good for own, _, good in pages if own == host] for host in range(4)}
+    overall = (sum(page[2] for page in pages) + 1) / (len(pages) + 2)
+    of_hosts = strength([(own, overall) for own in hosts.values()])
+    means = {host: (sum(own) + of_hosts * overall) / (len(own) + of_hosts) for host, own in hosts.items()}
+    of_paths = strength([(own, means[host]) for (host, _), own in paths.items()])
+
+    docs = documents(spark, [(number, "kalo mi", str(path), str(host)) for number, (host, path, _) in enumerate(pages)])
+    verdicts = [(number, quality) for number, page in enumerate(pages) for quality in (page[2], 1)]
+    labels = spark.createDataFrame(verdicts, "doc_id long, quality int")
+    for row in score_quality(docs, labels, F.col("source"), F.col("lang")).collect():
+        host, path, good = pages[row.doc_id]
+        host_rate = (sum(hosts[host]) - good + of_hosts * overall) / (len(hosts[host]) - 1 + of_hosts)
+        path_rate = (sum(paths[host, path]) - good + of_paths * host_rate) / (len(paths[host, path]) - 1 + of_paths)
+        assert (row.host_rate, row.path_rate) == pytest.approx((host_rate, path_rate))
+
+
 def test_quality_of_odd_rows(spark):
     docs = documents(spark, odd_rows())
     labels = spark.createDataFrame([(9005, 1), (9005, 1), (9007, None), (None, 0)], "doc_id long, quality int")
