@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,18 +90,25 @@ def _symbols(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _spelt_out(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Like ``_symbols``, but each distinct rare word is a further symbol. The third result lists those, sorted."""
-    words, counts = _tokens(texts)
-    symbols = _word_symbols(words, frequent).astype(np.int32)
-    is_rare = symbols == RARE
-    rare, numbers = np.unique(words[is_rare], return_inverse=True)
-    symbols[is_rare] = FIRST_WORD + len(frequent) + numbers
-    return np.insert(symbols, counts.cumsum(), END), counts + 1, rare
+    blocks = []
+    for _, block in byte_blocks(texts):
+        words, counts = _tokens(block)
+        own = _word_symbols(words, frequent)
+        blocks.append((np.insert(own, counts.cumsum(), END).astype(np.int32), counts + 1, words[own == RARE]))
+    symbols, lengths, rare = map(np.concatenate, zip(*blocks, strict=True))
+    blocks.clear()
+    distinct = np.unique(rare)
+    symbols[symbols == RARE] = FIRST_WORD + len(frequent) + pc.index_in(rare, pa.array(distinct)).to_numpy()
+    return symbols, lengths, distinct
 
 
 def _with_rare_words(chain: Chain, choices: np.ndarray) -> Chain:
     """The chain with further symbols, which each state emits as often as "rare" times its ``choices``."""
     start, transition, emission = chain
-    return start, transition, np.hstack([emission, emission[:, [RARE]] * choices])
+    extended = np.empty((len(emission), emission.shape[1] + choices.shape[1]), emission.dtype)
+    extended[:, : emission.shape[1]] = emission
+    np.multiply(emission[:, [RARE]], choices, out=extended[:, emission.shape[1] :])
+    return start, transition, extended
 
 
 def _forward(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chain: Chain) -> Iterator[tuple]:
@@ -147,7 +155,9 @@ def expected_counts(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> C
             onward = emitted * backward / scale
         start_counts += steps[0][2].sum(axis=1)
         observed = np.concatenate([step[0] for step in steps]).astype(np.intp)
-        for state, posteriors in enumerate(np.concatenate([step[2] for step in steps], axis=1)):
+        by_state = np.concatenate([step[2] for step in steps], axis=1)
+        steps.clear()
+        for state, posteriors in enumerate(by_state):
             emission_counts[state] += np.bincount(observed, posteriors, emission_counts.shape[1])
     return start_counts, transition_counts, emission_counts
 
@@ -284,16 +294,17 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         seen = np.searchsorted(rare.to_numpy(), known["word"].to_numpy())
         counts[seen] = known["count"].to_numpy()
         affinity[seen] = known["affinity"].combine_chunks().flatten().to_numpy().reshape(-1, len(usual_affinity))
-        choices = (counts + SMOOTHING) * (affinity / rare_totals).T
-        token_counts, starts = np.append(symbol_counts, counts)[symbols], lengths.cumsum() - lengths
+        affinity /= rare_totals
+        affinity *= (counts + SMOOTHING)[:, None]
+        counts, starts = np.append(symbol_counts, counts), lengths.cumsum() - lengths
         return pa.table(
             {
                 "doc_id": ids,
                 "n_tokens": lengths,
-                "n_known": np.add.reduceat(token_counts > 0, starts, dtype=np.int64),
+                "n_known": np.add.reduceat((counts > 0)[symbols], starts, dtype=np.int64),
                 "train_tokens": np.full(len(lengths), train_tokens),
-                "base_score": np.add.reduceat(np.log10(token_counts + SMOOTHING), starts) - lengths * base_total,
-                "score": log10_likelihoods(symbols, lengths, _with_rare_words(chain, choices)),
+                "base_score": np.add.reduceat(np.log10(counts + SMOOTHING)[symbols], starts) - lengths * base_total,
+                "score": log10_likelihoods(symbols, lengths, _with_rare_words(chain, affinity.T)),
             }
         )
 
