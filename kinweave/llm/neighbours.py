@@ -5,24 +5,31 @@ split into m substrings, each with a table of its own. Two codes within r bits o
 bits in some substring, so probing the tables finds every code within the radius. Those are ranked again by their
 true inner product.
 
-Rows are dealt into shards of about equal vector length, where the smallest angle means the largest product. Every
-block of queries meets every shard in one task.
+Rows are dealt into bands of about equal vector length, where the smallest angle means the largest product, and within
+a band into cells by the first bits of their code. An index over all codes gives each query a radius and names the cells
+that hold a code within it. The query's vector travels to those alone, and there the codes are picked out and ranked.
+Where vectors have no clusters the radius takes in codes of nearly every cell, so the query visits them all unasked.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
+from kinweave.distributed.skew import lookup_join
+from kinweave.llm.code_index import CODE_BITS, WORDS, CodeIndex
 from kinweave.session import task_count
 
-SUBSTRINGS, SUBSTRING_BITS = 12, 12
-CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
+SUBSTRING_BITS = 12
+SUBSTRINGS = CODE_BITS // SUBSTRING_BITS
 ROTATION_STEPS = 20
 LENGTH_BAND = 1.25
 QUERIES_IN_STEP = 128
 UNSEEN = 255
+_PLACES_IN_WORD = SUBSTRING_BITS * np.arange(SUBSTRINGS // len(WORDS))
 
 # The mean direction, and the matrix whose columns give one bit each.
 Encoder = tuple[np.ndarray, np.ndarray]
@@ -64,8 +71,23 @@ def encode(vectors: np.ndarray, encoder: Encoder) -> np.ndarray:
     return (bits @ (1 << np.arange(SUBSTRING_BITS))).astype(np.uint16)
 
 
+def _with_codes(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    def add_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = encode(_matrix(pa.chunked_array([batch["vector"]]), len(encoder[0])), encoder)
+            words = (codes.reshape(len(codes), len(WORDS), -1).astype(np.int64) << _PLACES_IN_WORD).sum(axis=2)
+            yield pa.record_batch([*batch.columns, *words.T.copy()], [*batch.schema.names, *WORDS])
+
+    return rows.mapInArrow(add_words, rows.withColumns(dict.fromkeys(WORDS, F.lit(0).cast("long"))).schema)
+
+
+def _stored_codes(rows: pa.Table) -> np.ndarray:
+    words = np.column_stack([rows[name].to_numpy() for name in WORDS])
+    return ((words[:, :, None] >> _PLACES_IN_WORD) % (1 << SUBSTRING_BITS)).reshape(len(words), -1).astype(np.uint16)
+
+
 class MultiIndex:
-    """For each substring, the codes sorted by its value and where each value begins."""
+    """For each substring, the codes of one shard sorted by its value and where each value begins."""
 
     def __init__(self, codes: np.ndarray) -> None:
         values = np.arange(1 << SUBSTRING_BITS)
@@ -74,15 +96,15 @@ class MultiIndex:
         self.counts = [np.bincount(substring, minlength=len(values)) for substring in codes.T]
         self.flips = [values[np.bitwise_count(values) == distance] for distance in range(SUBSTRING_BITS + 1)]
 
-    def search(self, queries: np.ndarray, k: int, margin: int) -> np.ndarray:
-        """For each query (row), which codes (columns) are at most ``margin`` bits farther than its k-th nearest.
+    def search(self, queries: np.ndarray, k: int, margin: int, radii: np.ndarray | int = CODE_BITS) -> np.ndarray:
+        """For each query (row), the codes (columns) within its radius and within ``margin`` of its k-th nearest.
 
         The radius grows by one bit for each probed table: after ``radius`` steps, a code that was not found differs
         by more than was probed in every substring, and so by more than ``radius`` in all.
         """
         size, query_words = self.words.shape[1], queries.view(np.uint64).T
         distances = np.full(len(queries) * size, UNSEEN, np.uint8)
-        histogram, limit = np.zeros((len(queries), CODE_BITS + 1), np.int64), np.full(len(queries), CODE_BITS)
+        histogram, limit = np.zeros((len(queries), CODE_BITS + 1), np.int64), np.full(len(queries), radii)
         for radius in range(CODE_BITS + 1):
             active = np.flatnonzero(limit >= radius)
             if not len(active):
@@ -103,15 +125,15 @@ class MultiIndex:
         return distances.reshape(len(queries), size) <= limit[:, None]
 
 
-def _search_shard(rows: pa.Table, queries: pa.Table, encoder: Encoder, k: int, margin: int) -> pa.Table:
+def _search_shard(rows: pa.Table, queries: pa.Table, dimensions: int, k: int, margin: int) -> pa.Table:
     results = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if rows.num_rows and queries.num_rows:
         ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-        vectors, wanted = (_matrix(table["vector"], len(encoder[0])) for table in (rows, queries))
-        index, codes = MultiIndex(encode(vectors, encoder)), encode(wanted, encoder)
+        vectors, wanted = (_matrix(table["vector"], dimensions) for table in (rows, queries))
+        index, codes, radii = MultiIndex(_stored_codes(rows)), _stored_codes(queries), queries["radius"].to_numpy()
         for first in range(0, len(codes), QUERIES_IN_STEP):
-            # One more than k, because the nearest may be the query's own row.
-            for query, near in enumerate(index.search(codes[first : first + QUERIES_IN_STEP], k + 1, margin), first):
+            step = slice(first, first + QUERIES_IN_STEP)
+            for query, near in enumerate(index.search(codes[step], k + 1, margin, radii[step]), first):
                 candidates = np.flatnonzero(near & (ids != query_ids[query]))
                 scores = (vectors[candidates] * wanted[query]).sum(axis=1)
                 best = np.lexsort((ids[candidates], -scores))[:k]
@@ -127,6 +149,36 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _visits(asked: DataFrame, index: CodeIndex, cell_counts: list[tuple[int, int]], k: int, margin: int) -> DataFrame:
+    """Each query, with its ``radius``, once for every ``band`` and ``cell`` that it must search."""
+    bands = F.array(*[F.struct(F.lit(band).alias("band"), F.lit(n).alias("cell_count")) for band, n in cell_counts])
+    searches = asked.select(F.col("vec_id").alias("query_id"), *WORDS, F.inline(bands))
+    searches = materialize(index.with_radius(searches, k, margin))
+    is_narrow = (F.col("radius") <= index.reach) & (F.col("cell_count") > 1)
+    every_cell = F.when(~is_narrow, F.sequence(F.lit(0).cast("long"), F.col("cell_count").cast("long") - 1))
+    routes = searches.join(index.cells_within(searches.where(is_narrow)), ["query_id", "band"], "left").select(
+        F.col("query_id").alias("vec_id"), "band", "radius", F.coalesce("cells", every_cell).alias("cells")
+    )
+    return materialize(routes.join(asked, "vec_id")).withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _tiles(rows: DataFrame, visits: DataFrame, shard_rows: int, block_queries: int) -> list[GroupedData]:
+    """Both sides grouped alike. A full cell is cut into shards and a busy one into blocks; an idle one is not moved."""
+    cell, tasks = ["band", "cell"], task_count(rows.sparkSession)
+    shards = rows.groupBy(*cell).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    blocks = visits.groupBy(*cell).agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+    grids = materialize(shards.join(blocks, cell))
+    sides = []
+    for side, own, other in ((rows, "shard", "block"), (visits, "block", "shard")):
+        tiled = lookup_join(side, grids, cell).select(
+            *side.columns,
+            F.pmod(F.xxhash64("vec_id"), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)).alias(other),
+        )
+        sides.append(tiled.repartition(tasks, *cell, "shard", "block").groupBy(*cell, "shard", "block"))
+    return sides
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -151,7 +203,10 @@ def nearest_neighbours(
     largest = F.array_max(F.transform("vector", lambda value: F.abs(value)))
     relative_square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + (value / F.col("largest")) ** 2)
     band = F.round(F.log(LENGTH_BAND, "largest") + F.log(LENGTH_BAND, relative_square) / 2).cast("int")
-    rows = materialize(_usable(vectors).withColumn("largest", largest).select("vec_id", "vector", band.alias("band")))
+    # Of equal vectors only the first ids can win a tie. Spark applies this limit before the shuffle too.
+    turn = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    contenders = _usable(vectors).withColumn("turn", turn).where(F.col("turn") <= k + 1)
+    rows = materialize(contenders.withColumn("largest", largest).select("vec_id", "vector", band.alias("band")))
     asked = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     query_count, query_dimensions = asked.agg(F.count("*"), F.max(F.size("vector"))).first()
     # The range of a double holds a few thousand bands.
@@ -162,25 +217,17 @@ def nearest_neighbours(
     sample = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vector").limit(sample_rows).toArrow()["vector"]
     encoder = fit_encoder(_matrix(sample, max(query_dimensions, *(one.dimensions for one in bands))), seed)
 
-    shard_counts = [-(-one.size // shard_rows) for one in bands]
-    firsts = np.cumsum([0, *shard_counts]).tolist()
-    layout = [(one.band, first, count) for one, first, count in zip(bands, firsts[:-1], shard_counts, strict=True)]
-    blocks, tasks = -(-query_count // block_queries), task_count(spark)
-    shards = rows.join(F.broadcast(spark.createDataFrame(layout, "band int, first long, shards long")), "band").select(
-        (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shards"))).alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))).alias("block"),
-        "vec_id",
-        "vector",
-    )
-    questions = asked.select(
-        F.explode(F.sequence(F.lit(0), F.lit(firsts[-1] - 1).cast("long"))).alias("shard"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
-        "vec_id",
-        "vector",
-    )
-    tiles = [side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (shards, questions)]
+    cell_counts = [(one.band, 1 << ((one.size - 1) // shard_rows).bit_length()) for one in bands]
+    layout = F.broadcast(spark.createDataFrame(cell_counts, "band int, cell_count long"))
+    cell = F.pmod(WORDS[0], "cell_count").alias("cell")
+    rows = materialize(_with_codes(rows, encoder).join(layout, "band").select("vec_id", "vector", *WORDS, "band", cell))
+    asked = materialize(_with_codes(asked, encoder))
+    # One more than k, because the nearest may be the query's own row.
+    visits = _visits(asked, CodeIndex.build(rows), cell_counts, k + 1, margin)
+    tiles = _tiles(rows, visits, shard_rows, block_queries)
     found = tiles[0].cogroup(tiles[1]).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, encoder, k, margin), "query_id long, vec_id long, score double"
+        lambda shard, block: _search_shard(shard, block, len(encoder[0]), k, margin),
+        "query_id long, vec_id long, score double",
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

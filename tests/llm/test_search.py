@@ -4,10 +4,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kinweave.llm import decontamination, neighbours
+from kinweave.llm.code_index import WORD_BITS, WORDS, CodeIndex
 from kinweave.llm.decontamination import find_leaks, split_items
 from kinweave.llm.words import shingle_hashes, word_hashes
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
@@ -49,6 +51,48 @@ def test_recall_with_unequal_lengths_and_a_dense_cluster(spark):
     assert recall(found.collect(), vectors, range(0, 3000, 50)) > 0.9
 
 
+@pytest.mark.parametrize("bits", [7, 14, 17])
+def test_the_index_names_exactly_the_cells_within_the_radius(spark, bits):
+    random = np.random.default_rng(bits)
+    codes = np.repeat(random.random((20, 3, WORD_BITS)) < 0.5, 20, axis=0) ^ (random.random((400, 3, WORD_BITS)) < 0.05)
+    words = (codes @ (1 << np.arange(WORD_BITS))).tolist()
+    schema = ", ".join(f"{name} long" for name in ("cell", "band", "rows", *WORDS))
+    rows = spark.createDataFrame([(n, n % 2, 1, *own) for n, own in enumerate(words)], schema)
+    index = CodeIndex(rows, bits)
+    queries = rows.where(F.col("cell") % 7 == 0).select(F.col("cell").alias("query_id"), "band", *WORDS)
+    distances = (codes[:, None] ^ codes).sum(axis=(2, 3)) + 1000 * (np.arange(400)[:, None] + np.arange(400) & 1)
+    found = index.cells_within(queries.withColumn("radius", F.col("query_id") % 20)).collect()
+    assert {row.query_id: sorted(row.cells) for row in found} == {
+        query: np.flatnonzero(distances[query] <= query % 20).tolist() for query in range(0, 400, 7)
+    }
+    slack = [row.radius - 2 - np.sort(distances[row.query_id])[3] for row in index.with_radius(queries, 4, 2).collect()]
+    assert len(slack) == 58 and min(slack) == np.median(slack) == 0
+
+
+def test_clustered_queries_visit_few_cells_however_many_there_are(spark, monkeypatch):
+    tiles, visits_made = neighbours._tiles, []
+
+    def counting(rows, visits, *sizes):
+        visits_made.append(visits.count())
+        return tiles(rows, visits, *sizes)
+
+    monkeypatch.setattr(neighbours, "_tiles", counting)
+    for count in (16_000, 32_000):
+        random = np.random.default_rng(count)
+        vectors = np.repeat(random.normal(size=(count // 40, 32)), 40, axis=0) + random.normal(0, 0.08, (count, 32))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = spark.createDataFrame(pa.table({"vec_id": np.arange(count), "embedding": list(vectors)}))
+        found = neighbours.nearest_neighbours(rows, rows.where(rows.vec_id % 100 == 0), shard_rows=250).collect()
+        assert recall(found, vectors, range(0, count, 100)) > 0.99
+    assert visits_made[0] < 160 * 3 and visits_made[1] < 2.3 * visits_made[0]
+
+
+def test_many_copies_of_a_vector_go_to_the_smallest_ids(spark):
+    rows = spark.createDataFrame([(n, [1.0, 2.0] if n % 3 else [-1.0, n / 900]) for n in range(900)], VECTOR_SCHEMA)
+    found = neighbours.nearest_neighbours(rows, rows.where(rows.vec_id.isin(2, 800)), k=3).orderBy("query_id", "rank")
+    assert [row.vec_id for row in found.collect()] == [1, 4, 5, 1, 2, 4]
+
+
 def test_odd_vectors_and_ties(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 1.0]), (3, [2.0]), (5, [-1e100, 0.0]), (6, [1e-200, 0.0])]
     unusable = [(7, None), (8, []), (9, [0.0, 0.0]), (10, [1.0, None]), (11, [np.nan, 1.0]), (12, [np.inf, 1.0])]
