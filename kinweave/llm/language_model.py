@@ -14,7 +14,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +29,9 @@ MIN_FREQUENT_COUNT = 4
 # Every state is taken to have emitted so many more tokens, distributed as in the corpus.
 PRIOR_TOKENS = 2000
 # Whole texts of like length advance in step, about so many tokens at a time.
-TOKENS_IN_STEP = 1 << 19
-BLOCK_DOCS, SCORED_BLOCK_BYTES = 2500, 16 << 20
+TOKENS_IN_STEP = 1 << 18
+TOKENISED_BYTES, SCORED_BLOCK_BYTES = 2 << 20, 16 << 20
+WORDS_IN_BATCH = 1 << 16
 # How a rare word divides among the states is kept in so many steps, one byte for each state.
 AFFINITY_STEPS = 127
 
@@ -62,17 +62,14 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *words]).view(np.int64), np.array([len(own) for own in words], int)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(first, BLOCK_DOCS) for batch in batches for first in range(0, len(batch), BLOCK_DOCS))
-
-
 def _word_symbols(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """Look words up through a table of where each leading 20 bits begin among the frequent ones."""
     if not len(frequent):
         return np.full(len(words), RARE, np.uint16)
-    leads = np.bincount((frequent >> 44) + (1 << 19), minlength=1 << 20)
+    leads = np.zeros(1 << 20, np.uint16)
+    np.add.at(leads, (frequent >> 44) + (1 << 19), 1)
     lead = (words >> 44) + (1 << 19)
-    slot = np.minimum(leads.cumsum() - leads, len(frequent) - 1).astype(np.uint16)[lead]
+    slot = np.minimum(leads.cumsum(dtype=np.uint16) - leads, len(frequent) - 1)[lead]
     crowded = np.flatnonzero((leads > 1)[lead])
     slot[crowded] = np.searchsorted(frequent[:-1], words[crowded])
     return np.where(frequent[slot] == words, slot + FIRST_WORD, RARE).astype(np.uint16)
@@ -80,26 +77,26 @@ def _word_symbols(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def _symbols(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all texts, end to end, and how many each has, its end included."""
-    symbols, lengths = [], []
-    for first in range(0, len(texts), BLOCK_DOCS):
-        words, counts = _tokens(texts.slice(first, BLOCK_DOCS))
-        symbols.append(np.insert(_word_symbols(words, frequent), counts.cumsum(), END))
-        lengths.append(counts + 1)
-    return np.concatenate(symbols), np.concatenate(lengths)
+    words, counts = _tokens(texts)
+    return np.insert(_word_symbols(words, frequent), counts.cumsum(), END), counts + 1
 
 
 def _spelt_out(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Like ``_symbols``, but each distinct rare word is a further symbol. The third result lists those, sorted."""
-    blocks = []
-    for _, block in byte_blocks(texts):
+    first_rare, symbols, lengths, rare = FIRST_WORD + len(frequent), [], [], []
+    for _, block in byte_blocks(texts, TOKENISED_BYTES):
         words, counts = _tokens(block)
-        own = _word_symbols(words, frequent)
-        blocks.append((np.insert(own, counts.cumsum(), END).astype(np.int32), counts + 1, words[own == RARE]))
-    symbols, lengths, rare = map(np.concatenate, zip(*blocks, strict=True))
-    blocks.clear()
-    distinct = np.unique(rare)
-    symbols[symbols == RARE] = FIRST_WORD + len(frequent) + pc.index_in(rare, pa.array(distinct)).to_numpy()
-    return symbols, lengths, distinct
+        own = _word_symbols(words, frequent).astype(np.int32)
+        own_rare, places = np.unique(words[own == RARE], return_inverse=True)
+        own[own == RARE] = first_rare + places
+        symbols.append(np.insert(own, counts.cumsum(), END))
+        lengths.append(counts + 1)
+        rare.append(own_rare)
+    # Asking for counts makes numpy sort, which takes less time and memory than its hash table.
+    distinct = np.unique(np.concatenate(rare), return_counts=True)[0]
+    for own, own_rare in zip(symbols, rare, strict=True):
+        own[:] = np.append(np.arange(first_rare), first_rare + np.searchsorted(distinct, own_rare))[own]
+    return np.concatenate(symbols), np.concatenate(lengths), distinct
 
 
 def _with_rare_words(chain: Chain, choices: np.ndarray) -> Chain:
@@ -111,6 +108,15 @@ def _with_rare_words(chain: Chain, choices: np.ndarray) -> Chain:
     return start, transition, extended
 
 
+def _with_counted_words(chain: Chain, affinity: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Chain:
+    """The chain with a symbol for each rare word, chosen as a ``LanguageModel`` says. Scales in place to save memory."""
+    extended = _with_rare_words(chain, affinity.T)
+    emitted = extended[2][:, chain[2].shape[1] :]
+    emitted /= totals[:, None]
+    emitted *= counts + SMOOTHING
+    return extended
+
+
 def _forward(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chain: Chain) -> Iterator[tuple]:
     """The scaled forward recursion over sequences that are sorted from the longest to the shortest.
 
@@ -140,7 +146,8 @@ def log10_likelihoods(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) ->
 
 def expected_counts(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> Chain:
     """The expected number of starts, transitions and emissions in the sequences, by the forward-backward algorithm."""
-    start_counts, transition_counts, emission_counts = (np.zeros(part.shape) for part in chain)
+    start_counts, transition_counts = (np.zeros(part.shape) for part in chain[:2])
+    emission_counts = np.zeros_like(chain[2])
     transition, starts, by_length = chain[1], lengths.cumsum() - lengths, np.argsort(-lengths, kind="stable")
     group_of = (lengths[by_length].cumsum() - lengths[by_length]) // TOKENS_IN_STEP
     for chosen in np.split(by_length, np.flatnonzero(np.diff(group_of)) + 1):
@@ -154,8 +161,8 @@ def expected_counts(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> C
             filtered *= backward
             onward = emitted * backward / scale
         start_counts += steps[0][2].sum(axis=1)
-        observed = np.concatenate([step[0] for step in steps]).astype(np.intp)
-        by_state = np.concatenate([step[2] for step in steps], axis=1)
+        steps = [(observed, posteriors) for observed, _, posteriors, _ in steps]
+        observed, by_state = (np.concatenate(parts, axis=-1) for parts in zip(*steps, strict=True))
         steps.clear()
         for state, posteriors in enumerate(by_state):
             emission_counts[state] += np.bincount(observed, posteriors, emission_counts.shape[1])
@@ -179,12 +186,17 @@ def _count_rare_words(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> I
     """For each rare word of each block of texts: its count, and its expected count in each state."""
     frequent, chain = shared.value
     first_rare, chain = FIRST_WORD + len(frequent), tuple(part.astype(np.float32) for part in chain)
-    for batch in batches:
-        symbols, lengths, rare = _spelt_out(batch["text"], frequent)
-        tied = _with_rare_words(chain, np.ones((1, len(rare)), np.float32))
-        by_state = expected_counts(symbols, lengths, tied)[2][:, first_rare:].astype(np.float32)
+
+    def count_block(texts: pa.Array) -> pa.Table:
+        symbols, lengths, rare = _spelt_out(texts, frequent)
         counts = np.bincount(symbols, minlength=first_rare)[first_rare:]
-        yield pa.record_batch({"word": rare, "count": counts, **{f"state_{n}": row for n, row in enumerate(by_state)}})
+        tied = _with_rare_words(chain, np.ones((1, len(rare)), np.float32))
+        by_state = expected_counts(symbols, lengths, tied)[2][:, first_rare:]
+        return pa.table({"word": rare, "count": counts, **{f"state_{n}": row for n, row in enumerate(by_state)}})
+
+    for batch in batches:
+        for _, texts in byte_blocks(batch["text"], SCORED_BLOCK_BYTES):
+            yield from count_block(texts).to_batches(WORDS_IN_BATCH)
 
 
 def _affinities(counted: DataFrame, names: list[str]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
@@ -229,10 +241,11 @@ def fit_language_model(
     symbol_counts = np.concatenate([[doc_count, word_count - counts.sum()], counts])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
-            symbols, lengths = _symbols(block["text"], frequent)
-            parts = np.split(symbols.astype("<u2"), lengths.cumsum()[:-1])
-            yield pa.record_batch({"symbols": pa.array([part.tobytes() for part in parts], pa.binary())})
+        for batch in batches:
+            for _, block in byte_blocks(batch["text"], TOKENISED_BYTES):
+                symbols, lengths = _symbols(block, frequent)
+                parts = np.split(symbols.astype("<u2"), lengths.cumsum()[:-1])
+                yield pa.record_batch({"symbols": pa.array([part.tobytes() for part in parts], pa.binary())})
 
     encoded = materialize(texts.mapInArrow(encode, "symbols binary"))
 
@@ -290,12 +303,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         _, symbol_counts, chain, usual_affinity, rare_totals = shared.value
         ids, lengths, rare = (block[name][0].values for name in ("ids", "lengths", "rare"))
         symbols, lengths = np.frombuffer(block["symbols"][0].as_buffer(), np.int32), lengths.to_numpy()
-        counts, affinity = np.zeros(len(rare), np.int64), np.tile(usual_affinity, (len(rare), 1))
+        counts, affinity = np.zeros(len(rare), np.int64), np.tile(usual_affinity.astype(np.int8), (len(rare), 1))
         seen = np.searchsorted(rare.to_numpy(), known["word"].to_numpy())
         counts[seen] = known["count"].to_numpy()
         affinity[seen] = known["affinity"].combine_chunks().flatten().to_numpy().reshape(-1, len(usual_affinity))
-        affinity /= rare_totals
-        affinity *= (counts + SMOOTHING)[:, None]
+        score = log10_likelihoods(symbols, lengths, _with_counted_words(chain, affinity, counts, rare_totals))
         counts, starts = np.append(symbol_counts, counts), lengths.cumsum() - lengths
         return pa.table(
             {
@@ -304,7 +316,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 "n_known": np.add.reduceat((counts > 0)[symbols], starts, dtype=np.int64),
                 "train_tokens": np.full(len(lengths), train_tokens),
                 "base_score": np.add.reduceat(np.log10(counts + SMOOTHING)[symbols], starts) - lengths * base_total,
-                "score": log10_likelihoods(symbols, lengths, _with_rare_words(chain, affinity.T)),
+                "score": score,
             }
         )
 
