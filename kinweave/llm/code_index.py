@@ -37,7 +37,7 @@ def _distance() -> Column:
 
 @dataclass(frozen=True)
 class CodeIndex:
-    """The distinct ``codes`` of each ``band``, each with its ``cell`` and number of ``rows``, by substrings of ``bits``.
+    """The distinct ``codes`` of each ``band``, each with ``cell`` and number of ``rows``, by substrings of ``bits``.
 
     Queries have ``query_id``, the ``band`` to search and the words of a code. No column may be null.
     """
@@ -79,7 +79,7 @@ class CodeIndex:
         return queries.join(kth, _SEARCH, "left").select(*queries.columns, radius.alias("radius"))
 
     def cells_within(self, queries: DataFrame) -> DataFrame:
-        """For each ``query_id`` and ``band``, the ``cells`` that hold a code within the query's ``radius``, if any do."""
+        """For each ``query_id`` and ``band``, the ``cells`` that hold a code within its ``radius``, if any do."""
         widest = queries.agg(F.coalesce(F.max("radius"), F.lit(0))).first()[0]
         near = self.probe(queries, widest).where(_distance() <= F.col("radius"))
         return near.groupBy(*_SEARCH).agg(F.collect_set("cell").alias("cells"))
