@@ -11,15 +11,18 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import discarding_scratch, materialize
-from kinweave.llm.words import byte_blocks, word_hashes
+from kinweave.llm.words import byte_blocks
 from kinweave.session import task_count
 
 END, RARE, FIRST_WORD = 0, 1, 2
@@ -28,9 +31,9 @@ SMOOTHING = 0.1
 MIN_FREQUENT_COUNT = 4
 # Every state is taken to have emitted so many more tokens, distributed as in the corpus.
 PRIOR_TOKENS = 2000
-# Whole texts of like length advance in step, about so many tokens at a time.
-TOKENS_IN_STEP = 1 << 18
-TOKENISED_BYTES, SCORED_BLOCK_BYTES = 2 << 20, 16 << 20
+# Pieces of like length advance in step, about so many tokens at a time.
+PIECE_TOKENS, TOKENS_IN_STEP = 1 << 9, 1 << 18
+TOKENISED_BYTES, COUNTED_BLOCK_BYTES, SCORED_BLOCK_BYTES = 2 << 20, 12 << 20, 8 << 20
 WORDS_IN_BATCH = 1 << 16
 # How a rare word divides among the states is kept in so many steps, one byte for each state.
 AFFINITY_STEPS = 127
@@ -56,40 +59,49 @@ class LanguageModel:
     chain: Chain
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all texts, end to end, and how many each has."""
-    words = [word_hashes(text.as_py()) for text in texts]
-    return np.concatenate([np.zeros(0, np.uint64), *words]).view(np.int64), np.array([len(own) for own in words], int)
+def _normalized(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, the place among them of every word of all texts, end to end, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.binary()).fill_null(b"").view(pa.string())))
+    is_word = pc.binary_length(split.values).to_numpy() > 0
+    encoded = split.values.view(pa.binary()).filter(is_word).dictionary_encode()
+    spellings = encoded.dictionary.to_numpy(zero_copy_only=False)
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)).view(np.int64)
+    return words, encoded.indices.to_numpy(), np.diff(np.append(0, is_word.cumsum())[split.offsets.to_numpy()])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks = (_tokens(block) for _, block in byte_blocks(batch["text"], TOKENISED_BYTES))
+        counted = [(words, np.bincount(places, minlength=len(words))) for words, places, _ in blocks]
+        words, counts = map(np.concatenate, zip(*counted, strict=True))
+        distinct, places = np.unique(words, return_inverse=True)
+        yield pa.record_batch({"word": distinct, "count": np.bincount(places, counts).astype(np.int64)})
 
 
 def _word_symbols(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Look words up through a table of where each leading 20 bits begin among the frequent ones."""
-    if not len(frequent):
-        return np.full(len(words), RARE, np.uint16)
-    leads = np.zeros(1 << 20, np.uint16)
-    np.add.at(leads, (frequent >> 44) + (1 << 19), 1)
-    lead = (words >> 44) + (1 << 19)
-    slot = np.minimum(leads.cumsum(dtype=np.uint16) - leads, len(frequent) - 1)[lead]
-    crowded = np.flatnonzero((leads > 1)[lead])
-    slot[crowded] = np.searchsorted(frequent[:-1], words[crowded])
-    return np.where(frequent[slot] == words, slot + FIRST_WORD, RARE).astype(np.uint16)
+    slots = pc.index_in(words, pa.array(frequent, pa.int64())).fill_null(RARE - FIRST_WORD).to_numpy()
+    return (slots + FIRST_WORD).astype(np.uint16)
 
 
 def _symbols(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all texts, end to end, and how many each has, its end included."""
-    words, counts = _tokens(texts)
-    return np.insert(_word_symbols(words, frequent), counts.cumsum(), END), counts + 1
+    words, places, counts = _tokens(texts)
+    return np.insert(_word_symbols(words, frequent)[places], counts.cumsum(), END), counts + 1
 
 
 def _spelt_out(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Like ``_symbols``, but each distinct rare word is a further symbol. The third result lists those, sorted."""
     first_rare, symbols, lengths, rare = FIRST_WORD + len(frequent), [], [], []
     for _, block in byte_blocks(texts, TOKENISED_BYTES):
-        words, counts = _tokens(block)
+        words, places, counts = _tokens(block)
         own = _word_symbols(words, frequent).astype(np.int32)
-        own_rare, places = np.unique(words[own == RARE], return_inverse=True)
-        own[own == RARE] = first_rare + places
-        symbols.append(np.insert(own, counts.cumsum(), END))
+        own_rare, ranks = np.unique(words[own == RARE], return_inverse=True)
+        own[own == RARE] = first_rare + ranks
+        symbols.append(np.insert(own[places], counts.cumsum(), END))
         lengths.append(counts + 1)
         rare.append(own_rare)
     # Asking for counts makes numpy sort, which takes less time and memory than its hash table.
@@ -109,7 +121,7 @@ def _with_rare_words(chain: Chain, choices: np.ndarray) -> Chain:
 
 
 def _with_counted_words(chain: Chain, affinity: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Chain:
-    """The chain with a symbol for each rare word, chosen as a ``LanguageModel`` says. Scales in place to save memory."""
+    """The chain with a symbol for each rare word, chosen as a ``LanguageModel`` says."""
     extended = _with_rare_words(chain, affinity.T)
     emitted = extended[2][:, chain[2].shape[1] :]
     emitted /= totals[:, None]
@@ -117,15 +129,67 @@ def _with_counted_words(chain: Chain, affinity: np.ndarray, counts: np.ndarray,
     return extended
 
 
-def _forward(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chain: Chain) -> Iterator[tuple]:
-    """The scaled forward recursion over sequences that are sorted from the longest to the shortest.
+@dataclass(frozen=True)
+class _Pieces:
+    """Sequences in pieces of at most ``PIECE_TOKENS``, longest first, each with all that its neighbours say about it.
 
-    Each step gives, for the sequences that still run, their symbols, the emission probabilities of those, the state
+    Column p of ``entering`` is the distribution of the piece's first state given all earlier symbols. For a piece that
+    ``continues``, column p of ``ahead`` is in proportion to the probability of all later symbols given the next state.
+    """
+
+    sequence: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    opens: np.ndarray
+    continues: np.ndarray
+    entering: np.ndarray
+    ahead: np.ndarray
+
+
+def _running(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Each step, and how many of the falling ``lengths`` exceed it."""
+    return enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist())
+
+
+def _crossings(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chain: Chain) -> np.ndarray:
+    """For each piece, up to a factor, the probability of its symbols and the next state (row) given its first state."""
+    _, transition, emission = chain
+    order, states = np.argsort(-lengths), len(transition)
+    starts, weights = starts[order], np.repeat(np.eye(states, dtype=emission.dtype)[:, :, None], len(order), axis=2)
+    for step, running in _running(lengths[order]):
+        emitted = weights[:, :, :running] * emission.take(symbols[starts[:running] + step], axis=1)[:, None]
+        moved = (transition.T @ emitted.reshape(states, -1)).reshape(emitted.shape)
+        np.divide(moved, moved.sum(axis=(0, 1)), out=weights[:, :, :running])
+    return weights.transpose(2, 0, 1)[np.argsort(order)]
+
+
+def _in_pieces(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> _Pieces:
+    """Let the parts of a long sequence advance side by side. Their joints are solved exactly, so no result changes."""
+    counts = -(-lengths // PIECE_TOKENS)
+    sequence = np.repeat(np.arange(len(lengths)), counts)
+    offsets = (np.arange(len(sequence)) - (counts.cumsum() - counts)[sequence]) * PIECE_TOKENS
+    starts, left = (lengths.cumsum() - lengths)[sequence] + offsets, lengths[sequence] - offsets
+    sizes, continues, parts = np.minimum(left, PIECE_TOKENS), left > PIECE_TOKENS, np.flatnonzero(counts[sequence] > 1)
+    crossings = dict(zip(parts, _crossings(symbols, starts[parts], sizes[parts], chain), strict=True))
+    entering = np.repeat(chain[0][:, None], len(sequence), axis=1)
+    ahead = np.ones_like(entering)
+    for piece in np.flatnonzero(continues):
+        entering[:, piece + 1] = _normalized(crossings[piece] @ entering[:, piece])
+    for piece in np.flatnonzero(continues)[::-1]:
+        ahead[:, piece] = _normalized(ahead[:, piece + 1] @ crossings[piece + 1])
+    order = np.argsort(-left, kind="stable")
+    return _Pieces(*(part[..., order] for part in (sequence, starts, sizes, offsets == 0, continues, entering, ahead)))
+
+
+def _forward(symbols: np.ndarray, pieces: _Pieces, chosen: slice, chain: Chain) -> Iterator[tuple]:
+    """The scaled forward recursion over some of the pieces.
+
+    Each step gives, for the pieces that still run, their symbols, the emission probabilities of those, the state
     probabilities given all symbols so far, and the symbol's probability given the earlier ones.
     """
-    start, transition, emission = chain
-    predicted = np.repeat(start[:, None], len(starts), axis=1)
-    for step, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
+    _, transition, emission = chain
+    starts, predicted = pieces.starts[chosen], pieces.entering[:, chosen]
+    for step, running in _running(pieces.lengths[chosen]):
         observed = symbols[starts[:running] + step]
         emitted = emission.take(observed, axis=1)
         filtered = predicted[:, :running] * emitted
@@ -137,22 +201,25 @@ def _forward(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chain
 
 def log10_likelihoods(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> np.ndarray:
     """The exact probability of each whole sequence, summed over all paths of states, as a base 10 logarithm."""
-    order = np.argsort(-lengths, kind="stable")
-    totals = np.zeros(len(lengths))
-    for *_, scale in _forward(symbols, (lengths.cumsum() - lengths)[order], lengths[order], chain):
+    pieces = _in_pieces(symbols, lengths, chain)
+    totals = np.zeros(len(pieces.starts))
+    for *_, scale in _forward(symbols, pieces, slice(None), chain):
         totals[: len(scale)] += np.log10(scale)
-    return totals[np.argsort(order)]
+    return np.bincount(pieces.sequence, totals, len(lengths))
 
 
 def expected_counts(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> Chain:
     """The expected number of starts, transitions and emissions in the sequences, by the forward-backward algorithm."""
     start_counts, transition_counts = (np.zeros(part.shape) for part in chain[:2])
     emission_counts = np.zeros_like(chain[2])
-    transition, starts, by_length = chain[1], lengths.cumsum() - lengths, np.argsort(-lengths, kind="stable")
-    group_of = (lengths[by_length].cumsum() - lengths[by_length]) // TOKENS_IN_STEP
-    for chosen in np.split(by_length, np.flatnonzero(np.diff(group_of)) + 1):
-        steps = list(_forward(symbols, starts[chosen], lengths[chosen], chain))
-        onward = np.zeros((len(transition), 0), transition.dtype)
+    transition, pieces = chain[1], _in_pieces(symbols, lengths, chain)
+    group_of = (pieces.lengths.cumsum() - pieces.lengths) // TOKENS_IN_STEP
+    for first, end in pairwise([0, *np.flatnonzero(np.diff(group_of)) + 1, len(group_of)]):
+        chosen = slice(first, end)
+        steps = list(_forward(symbols, pieces, chosen, chain))
+        # Pieces that continue are the first of their group and run to its last step.
+        onward = pieces.ahead[:, chosen][:, pieces.continues[chosen]]
+        onward /= (onward * (transition.T @ steps[-1][2][:, : onward.shape[1]])).sum(axis=0)
         for _, emitted, filtered, scale in reversed(steps):
             continuing = onward.shape[1]
             transition_counts += transition * (filtered[:, :continuing] @ onward.T)
@@ -160,7 +227,7 @@ def expected_counts(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> C
             backward[:, :continuing] = transition @ onward
             filtered *= backward
             onward = emitted * backward / scale
-        start_counts += steps[0][2].sum(axis=1)
+        start_counts += steps[0][2][:, pieces.opens[chosen]].sum(axis=1)
         steps = [(observed, posteriors) for observed, _, posteriors, _ in steps]
         observed, by_state = (np.concatenate(parts, axis=-1) for parts in zip(*steps, strict=True))
         steps.clear()
@@ -195,7 +262,7 @@ def _count_rare_words(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> I
         return pa.table({"word": rare, "count": counts, **{f"state_{n}": row for n, row in enumerate(by_state)}})
 
     for batch in batches:
-        for _, texts in byte_blocks(batch["text"], SCORED_BLOCK_BYTES):
+        for _, texts in byte_blocks(batch["text"], COUNTED_BLOCK_BYTES):
             yield from count_block(texts).to_batches(WORDS_IN_BATCH)
 
 
@@ -210,7 +277,7 @@ def _affinities(counted: DataFrame, names: list[str]) -> tuple[DataFrame, np.nda
     steps = [F.least(F.ceil(share * AFFINITY_STEPS), F.lit(AFFINITY_STEPS)).cast("byte") for share in shares]
     totals = counted.agg(*[F.coalesce(F.sum((F.col("count") + SMOOTHING) * own), F.lit(0.0)) for own in steps]).first()
     usual_steps = np.ceil(usual * AFFINITY_STEPS)
-    rare_words = counted.select("word", "count", F.array(*steps).alias("affinity"))
+    rare_words = materialize(counted.select("word", "count", F.array(*steps).alias("affinity")))
     return rare_words, usual_steps, np.array(totals) + SMOOTHING * usual_steps
 
 
@@ -227,12 +294,7 @@ def fit_language_model(
         raise ValueError("symbols must fit into 16 bits")
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("text").cast("binary"))
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(list(np.unique(_tokens(batch["text"])[0], return_counts=True)), ["word", "count"])
-
-    partial_counts = texts.mapInArrow(count_words, "word long, count long")
+    partial_counts = texts.mapInArrow(_count_words, "word long, count long")
     vocabulary = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     distinct_words, word_count = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
     common = vocabulary.where(F.col("count") >= MIN_FREQUENT_COUNT).orderBy(F.desc("count"), "word")
@@ -249,14 +311,11 @@ def fit_language_model(
 
     encoded = materialize(texts.mapInArrow(encode, "symbols binary"))
 
-    def normalized(weights: np.ndarray) -> np.ndarray:
-        return weights / weights.sum(axis=-1, keepdims=True)
-
     # States start out sticky and with tastes of their own, so that they part ways within a few iterations.
-    background = normalized(symbol_counts + SMOOTHING)
+    background = _normalized(symbol_counts + SMOOTHING)
     tastes = np.random.default_rng(seed).gamma(1, size=(states, len(background))) + 0.01
     tastes[:, :FIRST_WORD] = 1
-    chain = (normalized(np.ones(states)), normalized(np.eye(states) + 0.01 / states), normalized(background * tastes))
+    chain = tuple(map(_normalized, (np.ones(states), np.eye(states) + 0.01 / states, background * tastes)))
     names = [f"state_{state}" for state in range(states)]
     for _ in range(iterations):
         count_partition = partial(_count_partition, shared_chain=context.broadcast(chain))
@@ -265,9 +324,9 @@ def fit_language_model(
         total = np.zeros((1 + states + len(background), states))
         total[summed["row"].to_numpy()] = np.column_stack([column.to_numpy() for column in summed.columns[1:]])
         chain = (
-            normalized(total[0] + SMOOTHING),
-            normalized(total[1 : 1 + states] + SMOOTHING),
-            normalized(np.ascontiguousarray(total[1 + states :].T) + PRIOR_TOKENS * background),
+            _normalized(total[0] + SMOOTHING),
+            _normalized(total[1 : 1 + states] + SMOOTHING),
+            _normalized(np.ascontiguousarray(total[1 + states :].T) + PRIOR_TOKENS * background),
         )
     rare_counts = texts.mapInArrow(
         partial(_count_rare_words, shared=context.broadcast((frequent, chain))),
@@ -292,17 +351,27 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text. A block's rare words are spread over its rows, so that no row is large."""
+        numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for first, texts in byte_blocks(batch["text"], SCORED_BLOCK_BYTES):
                 symbols, lengths, rare = _spelt_out(texts, shared.value[0])
-                ids = batch["doc_id"].slice(first, len(texts))
-                columns = [pa.ListArray.from_arrays([0, len(own)], own) for own in (ids, lengths, rare)]
-                yield pa.record_batch([*columns, pa.array([symbols.tobytes()])], ["ids", "lengths", "rare", "symbols"])
+                turns = np.arange(len(texts) + 1)
+                yield pa.record_batch(
+                    {
+                        "block": np.full(len(texts), next(numbers)),
+                        "turn": turns[:-1],
+                        "doc_id": batch["doc_id"].slice(first, len(texts)),
+                        "rare": pa.ListArray.from_arrays(turns * len(rare) // len(texts), rare),
+                        "symbols": pa.array([own.tobytes() for own in np.split(symbols, lengths.cumsum()[:-1])]),
+                    }
+                )
 
     def score_block(block: pa.Table, known: pa.Table) -> pa.Table:
         _, symbol_counts, chain, usual_affinity, rare_totals = shared.value
-        ids, lengths, rare = (block[name][0].values for name in ("ids", "lengths", "rare"))
-        symbols, lengths = np.frombuffer(block["symbols"][0].as_buffer(), np.int32), lengths.to_numpy()
+        rare = block.select(["turn", "rare"]).sort_by("turn")["rare"].combine_chunks().flatten()
+        symbols = np.frombuffer(b"".join(block["symbols"].to_pylist()), np.int32)
+        lengths = pc.binary_length(block["symbols"]).to_numpy().astype(np.int64) // symbols.itemsize
         counts, affinity = np.zeros(len(rare), np.int64), np.tile(usual_affinity.astype(np.int8), (len(rare), 1))
         seen = np.searchsorted(rare.to_numpy(), known["word"].to_numpy())
         counts[seen] = known["count"].to_numpy()
@@ -311,7 +380,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         counts, starts = np.append(symbol_counts, counts), lengths.cumsum() - lengths
         return pa.table(
             {
-                "doc_id": ids,
+                "doc_id": block["doc_id"],
                 "n_tokens": lengths,
                 "n_known": np.add.reduceat((counts > 0)[symbols], starts, dtype=np.int64),
                 "train_tokens": np.full(len(lengths), train_tokens),
@@ -320,9 +389,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             }
         )
 
-    block_type = f"ids array<{id_type}>, lengths array<long>, rare array<long>, symbols binary"
-    encoded = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(encode, block_type)
-    blocks = materialize(encoded.withColumn("block", F.monotonically_increasing_id()))
+    block_type = f"block long, turn long, doc_id {id_type}, rare array<long>, symbols binary"
+    blocks = materialize(docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(encode, block_type))
     # A block asks for each rare word once, and for no frequent word at all, so no word skews this join.
     wanted = blocks.select(F.col("block").alias("wanted_by"), F.explode("rare").alias("word"))
     known, tasks = wanted.join(model.rare_words.hint("shuffle_hash"), "word"), task_count(docs.sparkSession)

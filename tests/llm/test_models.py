@@ -107,6 +107,18 @@ def test_forward_and_backward_equal_a_sum_over_all_paths():
         assert found == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("piece_tokens", [1, 3, 16])
+def test_pieces_change_neither_likelihoods_nor_expected_counts(monkeypatch, piece_tokens):
+    random, lengths = np.random.default_rng(0), np.array([1, 48, 3, 200, 17, 16, 4])
+    chain = tuple(random.dirichlet(np.ones(size), shape) for size, shape in ((3, ()), (3, 3), (9, 3)))
+    arguments = (random.integers(9, size=lengths.sum()), lengths, chain)
+    whole = [language_model.log10_likelihoods(*arguments), *language_model.expected_counts(*arguments)]
+    monkeypatch.setattr(language_model, "PIECE_TOKENS", piece_tokens)
+    monkeypatch.setattr(language_model, "TOKENS_IN_STEP", 40)
+    in_pieces = [language_model.log10_likelihoods(*arguments), *language_model.expected_counts(*arguments)]
+    assert all(found == pytest.approx(expected, rel=1e-10) for found, expected in zip(in_pieces, whole, strict=True))
+
+
 def test_training_and_scoring_equal_plain_forward_backward_over_whole_texts(spark):
     texts = [prose(1, 1000), prose(2, 300, "bb"), "", f"{prose(3, 400)} {prose(4, 400, 'bb')}"]
     docs = documents(spark, list(enumerate(texts)))
