@@ -1,5 +1,6 @@
 """Source mixing, and the pipeline that ends with it."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from kinweave.llm import mixing
+from kinweave.llm.words import WORD_PATTERN
 from tests.llm.corpora import documents, odd_rows, prose
 
 
@@ -48,6 +50,34 @@ def test_named_weights_and_odd_rows(spark):
     )
 
 
+def reshared_targets(sizes: dict) -> dict:
+    """Share all words by the weights 1, 2, 3, and share again whatever exceeds three times a source's size."""
+    weights = {source: 1 + n % 3 for n, source in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
+    full = {}
+    while True:
+        rest = {source: weight for source, weight in weights.items() if source not in full}
+        left = sum(sizes.values()) - sum(full.values())
+        targets = {source: left * weight / sum(rest.values()) for source, weight in rest.items()}
+        above = {source: 3 * sizes[source] for source, target in targets.items() if target > 3 * sizes[source]}
+        if not above:
+            return targets | full
+        full |= above
+
+
+def test_the_mix_of_the_corpus_equals_plain_resharing(spark, tiny_dir):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()
+    size_of = {doc.doc_id: len(re.findall(WORD_PATTERN, doc.text or "")) for doc in docs}
+    by_source = {source: [doc.doc_id for doc in docs if doc.source == source] for source in {d.source for d in docs}}
+    sizes = {source: sum(size_of[doc_id] for doc_id in ids) for source, ids in by_source.items()}
+    found = {row.doc_id: row for row in mixing.source_mix(spark, tiny_dir).collect()}
+    assert {doc_id: row.size for doc_id, row in found.items()} == size_of
+    for source, target in reshared_targets(sizes).items():
+        own = [found[doc_id] for doc_id in by_source[source]]
+        assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in own)
+        assert all(row.taken <= 3 * row.size and row.taken % max(row.size, 1) == 0 for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 0.01
+
+
 def run_stages(spark, docs, tmp_path) -> dict[str, list]:
     items = spark.createDataFrame([(1, prose(77, 30)), (2, None)], "item_id long, text string")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -75,6 +105,14 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert ids["source_mix"][9007] == 6 and ids["source_mix"].keys() <= ids["decontamination"].keys()
 
 
+def test_the_whole_pipeline_leaves_no_line_in_two_documents(spark, tiny_dir):
+    given = {row.doc_id: row.text for row in spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()}
+    kept = {row.doc_id: row.text for row in corpus_pipeline.run(spark, tiny_dir).collect()}
+    lines = Counter(line for text in kept.values() for line in text.split("\n") if line.strip())
+    assert len(kept) > len(given) / 3 and max(lines.values()) == 1
+    assert all(set(text.split("\n")) <= set(given[doc_id].split("\n")) for doc_id, text in kept.items())
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
 def test_later_stages_accept_odd_rows(spark, tiny_dir, stage):
     kept = {row.doc_id for row in stage(spark, documents(spark, odd_rows()), tiny_dir).collect()}
