@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import discarding_scratch, materialize
@@ -32,13 +32,16 @@ MIN_FREQUENT_COUNT = 4
 # Every state is taken to have emitted so many more tokens, distributed as in the corpus.
 PRIOR_TOKENS = 2000
 # Pieces of like length advance in step, about so many tokens at a time.
-PIECE_TOKENS, TOKENS_IN_STEP = 1 << 9, 1 << 18
-TOKENISED_BYTES, COUNTED_BLOCK_BYTES, SCORED_BLOCK_BYTES = 2 << 20, 12 << 20, 8 << 20
+PIECE_TOKENS, TOKENS_IN_STEP = 1 << 8, 1 << 19
+# Joining pieces costs more than advancing them, so a sequence is one piece unless it would make more than so many.
+MAX_UNCUT_PIECES = 16
+TOKENISED_BYTES, COUNTED_SYMBOL_BYTES, SCORED_BLOCK_BYTES = 2 << 20, 5 << 20, 8 << 20
 WORDS_IN_BATCH = 1 << 16
 # How a rare word divides among the states is kept in so many steps, one byte for each state.
 AFFINITY_STEPS = 127
 
-# Start, transition (from row to column) and emission (state by symbol) probabilities.
+# Start, transition (from row to column) and emission (state by symbol) probabilities. Emissions are looked up by
+# symbol, which is fastest if they are stored column by column.
 Chain = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -87,14 +90,33 @@ def _word_symbols(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return (slots + FIRST_WORD).astype(np.uint16)
 
 
-def _symbols(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all texts, end to end, and how many each has, its end included."""
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of the values as one row for each run of them; the runs stop at ``ends``."""
+    offsets = (np.append(0, ends) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _unpacked(rows: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows, end to end, and how many each has."""
+    values = np.frombuffer(b"".join(rows.to_pylist()), dtype)
+    return values, pc.binary_length(rows).to_numpy().astype(np.int64) // values.itemsize
+
+
+def _encoded(texts: pa.Array, frequent: np.ndarray) -> pa.RecordBatch:
+    """For each text its ``symbols``, the end included, and the words that its ``rare`` ones stand for."""
     words, places, counts = _tokens(texts)
-    return np.insert(_word_symbols(words, frequent)[places], counts.cumsum(), END), counts + 1
+    symbols, ends = _word_symbols(words, frequent)[places], counts.cumsum()
+    rare = np.flatnonzero(symbols == RARE)
+    return pa.record_batch(
+        {
+            "symbols": _packed(np.insert(symbols, ends, END), (counts + 1).cumsum()),
+            "rare": _packed(words[places[rare]], rare.searchsorted(ends)),
+        }
+    )
 
 
 def _spelt_out(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like ``_symbols``, but each distinct rare word is a further symbol. The third result lists those, sorted."""
+    """The symbols of all texts, with a further one for each rare word; how many each has; and those words, sorted."""
     first_rare, symbols, lengths, rare = FIRST_WORD + len(frequent), [], [], []
     for _, block in byte_blocks(texts, TOKENISED_BYTES):
         words, places, counts = _tokens(block)
@@ -114,7 +136,7 @@ def _spelt_out(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.nd
 def _with_rare_words(chain: Chain, choices: np.ndarray) -> Chain:
     """The chain with further symbols, which each state emits as often as "rare" times its ``choices``."""
     start, transition, emission = chain
-    extended = np.empty((len(emission), emission.shape[1] + choices.shape[1]), emission.dtype)
+    extended = np.empty((len(emission), emission.shape[1] + choices.shape[1]), emission.dtype, order="F")
     extended[:, : emission.shape[1]] = emission
     np.multiply(emission[:, [RARE]], choices, out=extended[:, emission.shape[1] :])
     return start, transition, extended
@@ -131,7 +153,7 @@ def _with_counted_words(chain: Chain, affinity: np.ndarray, counts: np.ndarray,
 
 @dataclass(frozen=True)
 class _Pieces:
-    """Sequences in pieces of at most ``PIECE_TOKENS``, longest first, each with all that its neighbours say about it.
+    """Whole sequences and parts of ``PIECE_TOKENS``, longest first, each with all that its neighbours say about it.
 
     Column p of ``entering`` is the distribution of the piece's first state given all earlier symbols. For a piece that
     ``continues``, column p of ``ahead`` is in proportion to the probability of all later symbols given the next state.
@@ -151,25 +173,32 @@ def _running(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
     return enumerate(np.searchsorted(-lengths, -np.arange(lengths.max(initial=0))).tolist())
 
 
+def _emitted(emission: np.ndarray, observed: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(emission.T.take(observed, axis=0).T)
+
+
 def _crossings(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chain: Chain) -> np.ndarray:
     """For each piece, up to a factor, the probability of its symbols and the next state (row) given its first state."""
     _, transition, emission = chain
     order, states = np.argsort(-lengths), len(transition)
     starts, weights = starts[order], np.repeat(np.eye(states, dtype=emission.dtype)[:, :, None], len(order), axis=2)
     for step, running in _running(lengths[order]):
-        emitted = weights[:, :, :running] * emission.take(symbols[starts[:running] + step], axis=1)[:, None]
-        moved = (transition.T @ emitted.reshape(states, -1)).reshape(emitted.shape)
-        np.divide(moved, moved.sum(axis=(0, 1)), out=weights[:, :, :running])
+        own = weights[:, :, :running]
+        emitted = _emitted(emission, symbols.take(starts[:running] + step))
+        emitted /= (own.sum(axis=1) * emitted).sum(axis=0)
+        own[:] = (transition.T @ (own * emitted[:, None]).reshape(states, -1)).reshape(own.shape)
     return weights.transpose(2, 0, 1)[np.argsort(order)]
 
 
 def _in_pieces(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> _Pieces:
     """Let the parts of a long sequence advance side by side. Their joints are solved exactly, so no result changes."""
-    counts = -(-lengths // PIECE_TOKENS)
+    counts = np.where(lengths > MAX_UNCUT_PIECES * PIECE_TOKENS, -(-lengths // PIECE_TOKENS), 1)
     sequence = np.repeat(np.arange(len(lengths)), counts)
     offsets = (np.arange(len(sequence)) - (counts.cumsum() - counts)[sequence]) * PIECE_TOKENS
     starts, left = (lengths.cumsum() - lengths)[sequence] + offsets, lengths[sequence] - offsets
-    sizes, continues, parts = np.minimum(left, PIECE_TOKENS), left > PIECE_TOKENS, np.flatnonzero(counts[sequence] > 1)
+    is_part = counts[sequence] > 1
+    continues, parts = is_part & (left > PIECE_TOKENS), np.flatnonzero(is_part)
+    sizes = np.where(continues, PIECE_TOKENS, left)
     crossings = dict(zip(parts, _crossings(symbols, starts[parts], sizes[parts], chain), strict=True))
     entering = np.repeat(chain[0][:, None], len(sequence), axis=1)
     ahead = np.ones_like(entering)
@@ -177,7 +206,7 @@ def _in_pieces(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> _Piece
         entering[:, piece + 1] = _normalized(crossings[piece] @ entering[:, piece])
     for piece in np.flatnonzero(continues)[::-1]:
         ahead[:, piece] = _normalized(ahead[:, piece + 1] @ crossings[piece + 1])
-    order = np.argsort(-left, kind="stable")
+    order = np.lexsort((~continues, -sizes))
     return _Pieces(*(part[..., order] for part in (sequence, starts, sizes, offsets == 0, continues, entering, ahead)))
 
 
@@ -190,8 +219,8 @@ def _forward(symbols: np.ndarray, pieces: _Pieces, chosen: slice, chain: Chain)
     _, transition, emission = chain
     starts, predicted = pieces.starts[chosen], pieces.entering[:, chosen]
     for step, running in _running(pieces.lengths[chosen]):
-        observed = symbols[starts[:running] + step]
-        emitted = emission.take(observed, axis=1)
+        observed = symbols.take(starts[:running] + step)
+        emitted = _emitted(emission, observed)
         filtered = predicted[:, :running] * emitted
         scale = filtered.sum(axis=0)
         filtered /= scale
@@ -201,6 +230,7 @@ def _forward(symbols: np.ndarray, pieces: _Pieces, chosen: slice, chain: Chain)
 
 def log10_likelihoods(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> np.ndarray:
     """The exact probability of each whole sequence, summed over all paths of states, as a base 10 logarithm."""
+    chain = (*chain[:2], np.asfortranarray(chain[2]))
     pieces = _in_pieces(symbols, lengths, chain)
     totals = np.zeros(len(pieces.starts))
     for *_, scale in _forward(symbols, pieces, slice(None), chain):
@@ -211,59 +241,62 @@ def log10_likelihoods(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) ->
 def expected_counts(symbols: np.ndarray, lengths: np.ndarray, chain: Chain) -> Chain:
     """The expected number of starts, transitions and emissions in the sequences, by the forward-backward algorithm."""
     start_counts, transition_counts = (np.zeros(part.shape) for part in chain[:2])
-    emission_counts = np.zeros_like(chain[2])
+    emission_counts, chain = np.zeros(chain[2].shape, chain[2].dtype), (*chain[:2], np.asfortranarray(chain[2]))
     transition, pieces = chain[1], _in_pieces(symbols, lengths, chain)
     group_of = (pieces.lengths.cumsum() - pieces.lengths) // TOKENS_IN_STEP
     for first, end in pairwise([0, *np.flatnonzero(np.diff(group_of)) + 1, len(group_of)]):
-        chosen = slice(first, end)
-        steps = list(_forward(symbols, pieces, chosen, chain))
-        # Pieces that continue are the first of their group and run to its last step.
-        onward = pieces.ahead[:, chosen][:, pieces.continues[chosen]]
-        onward /= (onward * (transition.T @ steps[-1][2][:, : onward.shape[1]])).sum(axis=0)
-        for _, emitted, filtered, scale in reversed(steps):
-            continuing = onward.shape[1]
-            transition_counts += transition * (filtered[:, :continuing] @ onward.T)
-            backward = np.ones_like(filtered)
-            backward[:, :continuing] = transition @ onward
-            filtered *= backward
-            onward = emitted * backward / scale
-        start_counts += steps[0][2][:, pieces.opens[chosen]].sum(axis=1)
-        steps = [(observed, posteriors) for observed, _, posteriors, _ in steps]
-        observed, by_state = (np.concatenate(parts, axis=-1) for parts in zip(*steps, strict=True))
-        steps.clear()
-        for state, posteriors in enumerate(by_state):
-            emission_counts[state] += np.bincount(observed, posteriors, emission_counts.shape[1])
-    return start_counts, transition_counts, emission_counts
+        chosen, onward = slice(first, end), pieces.ahead[:, :0]
+        steps, observed, by_state = list(_forward(symbols, pieces, chosen, chain)), [], []
+        while steps:
+            own_symbols, emitted, filtered, scale = steps.pop()
+            if len(steps) == PIECE_TOKENS - 1:
+                # Of the pieces whose last step this is, those that continue come first.
+                joints = pieces.ahead[:, chosen][:, pieces.continues[chosen]]
+                predicted = transition.T @ filtered[:, onward.shape[1] :][:, : joints.shape[1]]
+                onward = np.hstack([onward, joints / (joints * predicted).sum(axis=0)])
+            continuing, backward = onward.shape[1], transition @ onward
+            transition_counts += filtered[:, :continuing] @ onward.T
+            filtered[:, :continuing] *= backward
+            emitted[:, :continuing] *= backward
+            onward = np.divide(emitted, scale, out=emitted)
+            observed.append(own_symbols)
+            by_state.append(filtered)
+        start_counts += by_state[-1][:, pieces.opens[chosen]].sum(axis=1)
+        observed, by_state = np.concatenate(observed, dtype=np.intp), np.concatenate(by_state, axis=1)
+        for counts, posteriors in zip(emission_counts, by_state, strict=True):
+            counts += np.bincount(observed, posteriors, len(counts))
+    return start_counts, transition_counts * transition, emission_counts
 
 
 def _count_partition(batches: Iterator[pa.RecordBatch], shared_chain: Broadcast) -> Iterator[pa.RecordBatch]:
     """A partition's expected counts by state: row 0 for starts, a row for each origin, then one for each symbol."""
     chain, total = tuple(part.astype(np.float32) for part in shared_chain.value), None
     for batch in batches:
-        texts = batch["symbols"].to_pylist()
-        lengths = np.array([len(text) // 2 for text in texts])
-        counts = expected_counts(np.frombuffer(b"".join(texts), "<u2"), lengths, chain)
+        counts = expected_counts(*_unpacked(batch["symbols"], np.uint16), chain)
         total = np.vstack([counts[0], counts[1], counts[2].T]) + (0 if total is None else total)
     if total is not None:
         rows = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch({"row": rows, **{f"state_{n}": column for n, column in enumerate(total[rows].T.copy())}})
 
 
-def _count_rare_words(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    """For each rare word of each block of texts: its count, and its expected count in each state."""
-    frequent, chain = shared.value
-    first_rare, chain = FIRST_WORD + len(frequent), tuple(part.astype(np.float32) for part in chain)
+def _count_rare_words(batches: Iterator[pa.RecordBatch], shared_chain: Broadcast) -> Iterator[pa.RecordBatch]:
+    """For each rare word of each block of encoded texts: its count, and its expected count in each state."""
+    chain = tuple(part.astype(np.float32) for part in shared_chain.value)
+    first_rare = chain[2].shape[1]
 
-    def count_block(texts: pa.Array) -> pa.Table:
-        symbols, lengths, rare = _spelt_out(texts, frequent)
-        counts = np.bincount(symbols, minlength=first_rare)[first_rare:]
-        tied = _with_rare_words(chain, np.ones((1, len(rare)), np.float32))
+    def count_block(block: pa.RecordBatch) -> pa.Table:
+        symbols, lengths = _unpacked(block["symbols"], np.uint16)
+        rare = pa.array(_unpacked(block["rare"], np.int64)[0]).dictionary_encode()
+        symbols, places = symbols.astype(np.int32), rare.indices.to_numpy()
+        symbols[symbols == RARE] = first_rare + places
+        tied = _with_rare_words(chain, np.ones((1, len(rare.dictionary)), np.float32))
         by_state = expected_counts(symbols, lengths, tied)[2][:, first_rare:]
-        return pa.table({"word": rare, "count": counts, **{f"state_{n}": row for n, row in enumerate(by_state)}})
+        states = {f"state_{n}": row for n, row in enumerate(by_state)}
+        return pa.table({"word": rare.dictionary, "count": np.bincount(places), **states})
 
     for batch in batches:
-        for _, texts in byte_blocks(batch["text"], COUNTED_BLOCK_BYTES):
-            yield from count_block(texts).to_batches(WORDS_IN_BATCH)
+        for first, texts in byte_blocks(batch["symbols"], COUNTED_SYMBOL_BYTES):
+            yield from count_block(batch.slice(first, len(texts))).to_batches(WORDS_IN_BATCH)
 
 
 def _affinities(counted: DataFrame, names: list[str]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
@@ -305,11 +338,9 @@ def fit_language_model(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, block in byte_blocks(batch["text"], TOKENISED_BYTES):
-                symbols, lengths = _symbols(block, frequent)
-                parts = np.split(symbols.astype("<u2"), lengths.cumsum()[:-1])
-                yield pa.record_batch({"symbols": pa.array([part.tobytes() for part in parts], pa.binary())})
+                yield _encoded(block, frequent)
 
-    encoded = materialize(texts.mapInArrow(encode, "symbols binary"))
+    encoded = materialize(texts.mapInArrow(encode, "symbols binary, rare binary"))
 
     # States start out sticky and with tastes of their own, so that they part ways within a few iterations.
     background = _normalized(symbol_counts + SMOOTHING)
@@ -319,8 +350,8 @@ def fit_language_model(
     names = [f"state_{state}" for state in range(states)]
     for _ in range(iterations):
         count_partition = partial(_count_partition, shared_chain=context.broadcast(chain))
-        partial_counts = encoded.mapInArrow(count_partition, ", ".join(["row long", *[f"{n} double" for n in names]]))
-        summed = partial_counts.groupBy("row").sum(*names).toArrow()
+        count_type = ", ".join(["row long", *[f"{name} double" for name in names]])
+        summed = encoded.select("symbols").mapInArrow(count_partition, count_type).groupBy("row").sum(*names).toArrow()
         total = np.zeros((1 + states + len(background), states))
         total[summed["row"].to_numpy()] = np.column_stack([column.to_numpy() for column in summed.columns[1:]])
         chain = (
@@ -328,8 +359,8 @@ def fit_language_model(
             _normalized(total[1 : 1 + states] + SMOOTHING),
             _normalized(np.ascontiguousarray(total[1 + states :].T) + PRIOR_TOKENS * background),
         )
-    rare_counts = texts.mapInArrow(
-        partial(_count_rare_words, shared=context.broadcast((frequent, chain))),
+    rare_counts = encoded.mapInArrow(
+        partial(_count_rare_words, shared_chain=context.broadcast(chain)),
         ", ".join(["word long", "count long", *[f"{name} float" for name in names]]),
     )
     sums = [F.sum(name).cast("float").alias(name) for name in names]
@@ -337,6 +368,12 @@ def fit_language_model(
     return LanguageModel(*_affinities(counted, names), distinct_words + (doc_count > 0), frequent, symbol_counts, chain)
 
 
+def _in_longs(affinity: Column, states: int) -> list[Column]:
+    """Eight affinities to a long, which takes a quarter of the room of their array in a shuffle."""
+    shifted = [F.shiftleft(F.get(affinity, state).cast("long"), 8 * (state % 8)) for state in range(states)]
+    return [sum(shifted[first : first + 8]).alias(f"from_state_{first}") for first in range(0, states, 8)]
+
+
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row for each document with the base 10 logarithm of its whole text's probability.
 
@@ -348,7 +385,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     base_total = math.log10(train_tokens + SMOOTHING * (model.distinct_tokens + 1))
     parameters = (model.frequent, model.symbol_counts, model.chain, model.usual_affinity, model.rare_totals)
     shared = docs.sparkSession.sparkContext.broadcast(parameters)
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    id_type, states = docs.schema["doc_id"].dataType.simpleString(), len(model.usual_affinity)
+    rare_words = model.rare_words.select("word", "count", *_in_longs(F.col("affinity"), states))
+    packs = rare_words.columns[2:]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text. A block's rare words are spread over its rows, so that no row is large."""
@@ -363,19 +402,18 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
                         "turn": turns[:-1],
                         "doc_id": batch["doc_id"].slice(first, len(texts)),
                         "rare": pa.ListArray.from_arrays(turns * len(rare) // len(texts), rare),
-                        "symbols": pa.array([own.tobytes() for own in np.split(symbols, lengths.cumsum()[:-1])]),
+                        "symbols": _packed(symbols, lengths.cumsum()),
                     }
                 )
 
     def score_block(block: pa.Table, known: pa.Table) -> pa.Table:
         _, symbol_counts, chain, usual_affinity, rare_totals = shared.value
         rare = block.select(["turn", "rare"]).sort_by("turn")["rare"].combine_chunks().flatten()
-        symbols = np.frombuffer(b"".join(block["symbols"].to_pylist()), np.int32)
-        lengths = pc.binary_length(block["symbols"]).to_numpy().astype(np.int64) // symbols.itemsize
+        symbols, lengths = _unpacked(block["symbols"], np.int32)
         counts, affinity = np.zeros(len(rare), np.int64), np.tile(usual_affinity.astype(np.int8), (len(rare), 1))
-        seen = np.searchsorted(rare.to_numpy(), known["word"].to_numpy())
+        seen = pc.index_in(known["word"], rare).to_numpy()
         counts[seen] = known["count"].to_numpy()
-        affinity[seen] = known["affinity"].combine_chunks().flatten().to_numpy().reshape(-1, len(usual_affinity))
+        affinity[seen] = np.column_stack([known[name].to_numpy() for name in packs]).view(np.int8)[:, :states]
         score = log10_likelihoods(symbols, lengths, _with_counted_words(chain, affinity, counts, rare_totals))
         counts, starts = np.append(symbol_counts, counts), lengths.cumsum() - lengths
         return pa.table(
@@ -393,7 +431,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     blocks = materialize(docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(encode, block_type))
     # A block asks for each rare word once, and for no frequent word at all, so no word skews this join.
     wanted = blocks.select(F.col("block").alias("wanted_by"), F.explode("rare").alias("word"))
-    known, tasks = wanted.join(model.rare_words.hint("shuffle_hash"), "word"), task_count(docs.sparkSession)
+    known, tasks = wanted.join(rare_words.hint("shuffle_hash"), "word"), task_count(docs.sparkSession)
     return (
         blocks.repartition(tasks, "block")
         .groupBy("block")

@@ -109,7 +109,7 @@ def test_forward_and_backward_equal_a_sum_over_all_paths():
 
 @pytest.mark.parametrize("piece_tokens", [1, 3, 16])
 def test_pieces_change_neither_likelihoods_nor_expected_counts(monkeypatch, piece_tokens):
-    random, lengths = np.random.default_rng(0), np.array([1, 48, 3, 200, 17, 16, 4])
+    random, lengths = np.random.default_rng(0), np.array([1, 48, 3, 200, 17, 16, 4, 320, 256, 257])
     chain = tuple(random.dirichlet(np.ones(size), shape) for size, shape in ((3, ()), (3, 3), (9, 3)))
     arguments = (random.integers(9, size=lengths.sum()), lengths, chain)
     whole = [language_model.log10_likelihoods(*arguments), *language_model.expected_counts(*arguments)]
@@ -119,11 +119,13 @@ def test_pieces_change_neither_likelihoods_nor_expected_counts(monkeypatch, piec
     assert all(found == pytest.approx(expected, rel=1e-10) for found, expected in zip(in_pieces, whole, strict=True))
 
 
-def test_training_and_scoring_equal_plain_forward_backward_over_whole_texts(spark):
-    texts = [prose(1, 1000), prose(2, 300, "bb"), "", f"{prose(3, 400)} {prose(4, 400, 'bb')}"]
+@pytest.mark.parametrize(("states", "first_words"), [(3, 1000), (9, 4500)])
+def test_training_and_scoring_equal_plain_forward_backward_over_whole_texts(spark, states, first_words):
+    texts = [prose(1, first_words), prose(2, 300, "bb"), "", f"{prose(3, 400)} {prose(4, 400, 'bb')} once"]
     docs = documents(spark, list(enumerate(texts)))
-    before, after = (language_model.fit_language_model(docs, states=3, iterations=count) for count in (0, 1))
-    symbols, lengths = language_model._symbols(pa.array([text.encode() for text in texts]), before.frequent)
+    before, after = (language_model.fit_language_model(docs, states=states, iterations=count) for count in (0, 1))
+    encoded = language_model._encoded(pa.array([text.encode() for text in texts]), before.frequent)
+    symbols, lengths = language_model._unpacked(encoded["symbols"], np.uint16)
     sequences = np.split(symbols, lengths.cumsum()[:-1])
 
     def forward_logs(own: np.ndarray, chain: tuple) -> np.ndarray:
@@ -133,9 +135,9 @@ def test_training_and_scoring_equal_plain_forward_backward_over_whole_texts(spar
             logs.append(np.logaddexp.reduce(logs[-1][:, None] + transition) + emission[:, symbol])
         return np.array(logs)
 
-    moves = np.zeros((3, 3))
+    moves = np.zeros((states, states))
     for own in sequences:
-        forward, backward = forward_logs(own, before.chain), np.zeros(3)
+        forward, backward = forward_logs(own, before.chain), np.zeros(states)
         for at in range(len(own) - 1, 0, -1):
             onward = np.log(before.chain[1] * before.chain[2][:, own[at]]) + backward
             moves += np.exp(forward[at - 1][:, None] + onward - np.logaddexp.reduce(forward[-1]))
