@@ -4,6 +4,10 @@ This is a segment-partition edit join (Li, Deng, Wang and Feng, 2011). A line is
 may have edits, so a line that close holds one of them unchanged, at nearly the same place. Each line probes those
 places for the lengths within its reach, and what it finds is verified by a banded bit-parallel edit distance (Hyyrö,
 2003).
+
+Lines of one template share a segment without being close. The lines of such a crowded segment are cut again, into many
+short segments, and each is indexed by its rarest ones, which lie where the template is filled in. Any choice of one
+more segment than edits leaves one unchanged, so no pair is lost.
 """
 
 from collections.abc import Callable
@@ -18,7 +22,10 @@ from kinweave.llm.words import text_digest
 # A line may have one edit for every so many characters. Lengths are rounded down to a multiple of this, their class, so
 # that lines of nearly equal length are cut at the same places.
 LENGTH_STEP = 16
-TILE_LINES = 512
+TILE_LINES, CROWDED_LINES = 512, 512
+# The widths of short segments. They grow by as much again with every so many characters, which bounds their number.
+SHORT_WIDTHS, WIDENING_STEP = (4, 8), 128
+LINE_COLUMNS = ("place", "line", "length", "parity")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -48,6 +55,11 @@ def _segment_keys(line: Column, length: Column, length_class: Column, max_edits:
     return F.coalesce(*with_fewer_edits, keys_for(max_edits))
 
 
+def _classes_in_reach(length: Column, step: int, max_edits: int) -> Column:
+    """The classes of ``step`` lengths into which a close line can fall."""
+    return F.sequence(*[F.floor(F.greatest(length + change, F.lit(0)) / step) for change in (-max_edits, max_edits)])
+
+
 def _letter_parity(line: Column) -> Column:
     """One bit for each of 64 classes of characters, set if the line has an odd number. An edit flips two at most."""
     return F.aggregate(
@@ -132,6 +144,55 @@ def _doc_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_key")
 
 
+def _short_segments(lines: DataFrame, max_edits: int) -> DataFrame:
+    """The ``key`` of every short segment that a close line may have. Those that an indexed line has are its ``own``."""
+    length, width, scale = F.col("length"), F.col("width"), F.col("scale")
+    start = (F.col("segment") * width + F.col("shift")).cast("int")
+    is_own = F.col("indexed") & (F.col("shift") == 0) & (scale == F.floor(length / WIDENING_STEP))
+    return (
+        lines.withColumn("scale", F.explode(_classes_in_reach(length, WIDENING_STEP, max_edits)))
+        .withColumn("width", F.explode(F.array(*[((scale + 1) * own).cast("int") for own in SHORT_WIDTHS])))
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.floor((length + max_edits) / width))))
+        .withColumn("shift", F.explode(F.lit(list(range(-max_edits, max_edits + 1)))))
+        .where(start.between(0, length - width))
+        .select(
+            "place",
+            "width",
+            (F.least(F.floor(length / LENGTH_STEP), F.lit(max_edits)) + 1).cast("int").alias("needed"),
+            F.xxhash64("width", "segment", F.substring("line", start + 1, width)).alias("key"),
+            is_own.alias("own"),
+        )
+    )
+
+
+def _by_rarest_segments(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Entries for the lines of crowded segments. Each takes the width whose rarest segments meet the fewest probes."""
+    probes = _short_segments(lines, max_edits)
+    counts = materialize(probes.groupBy("key").count().where(F.col("count") > 1))
+    by_rarity = F.array_sort(F.collect_set(F.struct(F.coalesce("count", F.lit(1)).alias("count"), "key")))
+    cost = F.aggregate("rarest.count", F.lit(0).cast("long"), lambda total, count: total + count)
+    chosen = materialize(
+        lookup_join(probes.where(F.col("own")), counts, ["key"], "left")
+        .groupBy("place", "width", "needed")
+        .agg(F.slice(by_rarity, 1, F.col("needed")).alias("rarest"))
+        .where(F.size("rarest") == F.col("needed"))
+        .groupBy("place")
+        .agg(F.min(F.struct(cost.alias("cost"), "rarest")).alias("best"))
+        .select("place", F.inline("best.rarest"))
+        .where(F.col("count") > 1)
+        .select("place", "key")
+    )
+    chosen_keys = materialize(chosen.select("key").distinct())
+    hits = lookup_join(probes.select("key", "place"), chosen_keys, ["key"], "left_semi")
+    keys = (
+        hits.withColumn("indexed", F.lit(False))
+        .unionByName(chosen.withColumn("indexed", F.lit(True)))
+        .groupBy("place", "key")
+        .agg(F.bool_or("indexed").alias("indexed"))
+    )
+    return materialize(keys.join(lines.select(*LINE_COLUMNS), "place"))
+
+
 def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of every first occurrence that is within ``max_edits`` of an earlier one."""
     probes = firsts.select("place", "index_keys", F.explode("probe_keys").alias("key")).select(
@@ -142,12 +203,12 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
         probes.groupBy("key")
         .agg(F.count("*").alias("lines"), F.bool_or("indexed").alias("indexed"))
         .where((F.col("lines") > 1) & F.col("indexed"))
-        .select("key")
+        .select("key", (F.col("lines") > CROWDED_LINES).alias("crowded"))
     )
     wanted = materialize(
-        lookup_join(probes, shared_keys, ["key"], "left_semi")
+        lookup_join(probes, shared_keys, ["key"])
         .groupBy("place")
-        .agg(F.collect_list(F.struct("key", "indexed")).alias("keys"))
+        .agg(F.collect_list(F.struct("key", "indexed", "crowded")).alias("keys"))
         .groupBy("place.doc_key")
         .agg(F.collect_list(F.struct("place", "keys")).alias("wanted"))
     )
@@ -159,9 +220,13 @@ def _near_repeats(docs: DataFrame, firsts: DataFrame, max_edits: int) -> DataFra
         .withColumns({"length": F.length("line"), "parity": _letter_parity(F.col("line"))})
     )
 
-    entries = candidates.select("place", "line", "length", "parity", F.inline("keys"))
+    entries = candidates.select(*LINE_COLUMNS, F.inline("keys")).where(~F.col("crowded")).drop("crowded")
+    if not shared_keys.where(F.col("crowded")).isEmpty():
+        is_indexed = F.exists("keys", lambda entry: entry["crowded"] & entry["indexed"]).alias("indexed")
+        crowded = candidates.where(F.array_contains("keys.crowded", True)).select(*LINE_COLUMNS, is_indexed)
+        entries = entries.unionByName(_by_rarest_segments(materialize(crowded), max_edits))
     earlier = entries.where(F.col("indexed")).select(
-        "key", *[F.col(name).alias(f"other_{name}") for name in ("place", "line", "length", "parity")]
+        "key", *[F.col(name).alias(f"other_{name}") for name in LINE_COLUMNS]
     )
     plausible = (
         (F.abs(F.col("length") - F.col("other_length")) <= max_edits)
@@ -195,10 +260,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2) -> DataFrame:
         .where(F.trim(line, F.lit(" \t\r\x0b\x0c")) != "")
         .select("*", F.explode(F.array(F.length(line))).alias("length"))
     )
-    own_class, lowest, highest = (
-        F.floor(F.greatest(length + change, F.lit(0)) / LENGTH_STEP) for change in (0, -max_edits, max_edits)
-    )
-    probe_keys = F.transform(F.sequence(lowest, highest), lambda of: _segment_keys(line, length, of, max_edits, True))
+    own_class, reach = F.floor(length / LENGTH_STEP), _classes_in_reach(length, LENGTH_STEP, max_edits)
+    probe_keys = F.transform(reach, lambda of: _segment_keys(line, length, of, max_edits, True))
     lines = materialize(
         split.select(
             text_digest(line).alias("line_hash"),
