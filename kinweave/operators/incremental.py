@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize
+from kinweave.distributed.sieve import sift, sparse_join
 from kinweave.distributed.skew import lookup_join
 from kinweave.operators.blocking import block_entries, count_blocks, is_eligible, place_records
 from kinweave.operators.pairs import candidate_pairs, compare
@@ -45,9 +46,15 @@ def pair_differences(moves: DataFrame, records: DataFrame, pairs: DataFrame, set
     members = lookup_join(entries, touched, ["block_key"], "left_semi")
     affected = materialize(members.select("id").unionAll(moves.select("id")).distinct())
     for end in PAIR_KEY:
-        pairs = pairs.join(affected.toDF(end), end, "left_semi")
-    placed = place_records(records.join(affected, "id", "left_semi"), settings, entries=entries)
-    return differences_between(pairs, candidate_pairs(placed, settings))
+        _, pairs = sift(pairs, affected, [[end]])
+    placed = materialize(place_records(records.join(affected, "id", "left_semi"), settings, entries=entries))
+    found = materialize(differences_between(pairs, candidate_pairs(placed, settings)))
+    # A stored pair that was sifted in although one of its ends is not affected only seems to be removed.
+    is_removed = F.col("difference") == "removed"
+    removed = found.where(is_removed)
+    for end in PAIR_KEY:
+        removed = removed.join(affected.toDF(end), end, "left_semi")
+    return found.where(~is_removed).unionByName(removed)
 
 
 def differences_between(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -64,6 +71,6 @@ def differences_between(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def merge_differences(pairs: DataFrame, differences: DataFrame) -> DataFrame:
     """The pair table with the differences applied. Applying them again changes nothing."""
-    kept = pairs.join(differences.select(*PAIR_KEY), list(PAIR_KEY), "left_anti")
+    kept = sparse_join(pairs, differences.select(*PAIR_KEY), PAIR_KEY, "left_anti")
     renewed = differences.where(F.col("difference") != "removed")
     return kept.select(*PAIR_COLUMNS).unionAll(renewed.select(*PAIR_COLUMNS))

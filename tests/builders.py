@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -104,3 +105,17 @@ def households(count: int, seed: int = 1) -> tuple[list[dict], list[tuple]]:
         labels += [(mother, first, "mother"), (mother, second, "mother")]
         labels += [(first, second, "sibling"), (second, first, "sibling")]
     return persons, labels
+
+
+def rows_shuffled(spark: SparkSession, action) -> int:
+    """The rows that the stages of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

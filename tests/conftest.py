@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from kinweave.distributed import skew
 from kinweave.session import build_session
 from kinweave.sources.namespace import Namespace
 
@@ -55,3 +56,10 @@ def configure(spark):
     yield set_options
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch):
+    """Join small tables the way that large ones are joined."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
