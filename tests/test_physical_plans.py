@@ -10,7 +10,7 @@ from kinweave.distributed import skew
 from kinweave.distributed.scratch import materialize
 from kinweave.operators.blocking import block_entries
 from kinweave.operators.pairs import attach_records, compare_exhaustive
-from kinweave.queries import cleaning, comparison
+from kinweave.queries import changes, cleaning, comparison
 from kinweave.queries.inputs import SETTINGS, read_registry
 from kinweave.settings import TextRange
 
@@ -81,3 +81,8 @@ def test_a_much_labelled_person_is_split_over_tasks(spark, configure, monkeypatc
     tasks = attached.groupBy(F.spark_partition_id()).count().collect()
     assert sum(count for _, count in tasks) == 30_000 and max(count for _, count in tasks) < 30_000 / 4
     assert len(re.findall(r"Exchange hashpartitioning\((?:from|to)_id#\d+, _salt", executed_plan(attached))) == 4
+
+
+def test_exported_pairs_are_counted_before_anything_is_sorted(spark, tiny_dir):
+    before_union = executed_plan(changes.export_tables_job(spark, tiny_dir)).split("Union", 1)[1]
+    assert before_union.count("partial_count") == 2 and "Sort" not in before_union
