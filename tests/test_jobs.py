@@ -39,6 +39,7 @@ from tests.builders import (
     labels_frame,
     person,
     records_frame,
+    rows_shuffled,
 )
 
 CROWD = crowd(120)
@@ -384,3 +385,10 @@ def test_retraining_replaces_the_one_model_even_after_a_stop(spark, namespace, m
     assert report.old.accuracy < report.new.accuracy and report.new.auc > 0.99
     assert namespace.read("metrics_sibling").first().positives == 40
     assert files_under(f"{namespace.root}/{model_name('mother')}") == other_model
+
+
+def test_rows_of_other_persons_are_not_shuffled_by_an_erasure(spark, namespace, no_broadcasts):
+    namespace.replace(tables.PAIRS, spark.range(20_000).selectExpr("string(id) AS from_id", "string(id + 1) AS to_id"))
+    ids = frame(spark, [("7",), ("absent",)], "id string")
+    assert rows_shuffled(spark, lambda: update.erase_persons(namespace, ids)) < 1000
+    assert {int(row.from_id) for row in namespace.read(tables.PAIRS).collect()} == set(range(20_000)) - {6, 7}
