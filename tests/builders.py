@@ -7,6 +7,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -118,4 +119,14 @@ def rows_shuffled(spark: SparkSession, action) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    def written(stage: int) -> int:
+        try:
+            return store.lastStageAttempt(stage).shuffleWriteRecords()
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, and they wrote nothing.
+            if "No stage with id" not in str(error):
+                raise
+            return 0
+
+    return sum(map(written, stages))
