@@ -1,9 +1,12 @@
-"""Labelling candidate pairs moves only those that may carry a label."""
+"""Labelling and splitting candidate pairs moves only the few that need a join."""
 
 from collections import Counter
 
+import pytest
+
+from kinweave.distributed import sieve, skew
 from kinweave.distributed.scratch import materialize
-from kinweave.operators.examples import training_examples
+from kinweave.operators.examples import split_by_family, training_examples
 from tests.builders import bag, rows_shuffled
 
 
@@ -19,3 +22,22 @@ def test_unlabelled_candidates_are_not_shuffled(spark, no_broadcasts):
     ids = list(map(str, range(20_000)))
     twins = [("twins", own, int(own.endswith("00"))) for own in ids]
     assert found == Counter(twins + [("mother", own, 0) for own in ids])
+
+
+def test_a_split_by_family_does_not_shuffle_the_pairs(spark, no_broadcasts):
+    pairs = spark.range(40_000).selectExpr("string(id % 200) AS from_id", "string(id div 200) AS to_id", "0 AS label")
+    examples, families = materialize(pairs), spark.range(200).selectExpr("string(id) AS id", "id div 4 AS family_id")
+    found = Counter()
+    assert rows_shuffled(spark, lambda: found.update(bag(split_by_family(examples, families)))) < 20_000
+    assert found.total() == 40_000
+
+
+@pytest.mark.parametrize("pages", [1, sieve.MAX_PAGES])
+def test_a_split_by_family_is_exact_for_misjudged_unknown_and_repeated_ids(spark, monkeypatch, pages):
+    ends = ["string(nullif(id, 5)) AS from_id", "string(id * 7 % 2100) AS to_id"]
+    examples = materialize(spark.range(2100).selectExpr(*ends, "int(id % 2) AS label"))
+    families = spark.range(2010).selectExpr("string(id % 2000) AS id", "id div 3 AS family_id")
+    joined = bag(split_by_family(examples, families))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sieve, "MAX_PAGES", pages)
+    assert bag(split_by_family(examples, families)) == joined
