@@ -27,3 +27,22 @@ def test_only_rows_outside_the_fullest_leaves_are_walked(monkeypatch):
     assert probabilities == pytest.approx(np.arange(81) / 80)
     assert effects[:, 0] == pytest.approx(probabilities - 0.5) and not effects[:, 1].any()
     assert sum(walked) == 40 * (81 - 64)
+
+
+def test_rows_with_few_combinations_need_one_lookup_and_score_as_they_do_alone(monkeypatch):
+    nodes = [
+        {**node, "feature": node["feature"] and "ab"[tree_no % 2]}
+        for tree_no in range(1, 41)
+        for node in staircase(tree_no, 80)
+    ]
+    packed, kinds = trees.pack_trees(pa.Table.from_pylist(nodes), ("a", "b")), np.array([[3.0, 70], [75, 5], [9, 9]])
+    alone = [trees.walk_trees(kind[None], packed, with_effects=True) for kind in kinds]
+    lookups, find = set(), trees._shortcut_numbers
+    monkeypatch.setattr(trees, "_shortcut_numbers", lambda *args: lookups.add(len(args[0])) or find(*args))
+    values = np.tile(kinds, (6000, 1))
+    probabilities, effects = trees.walk_trees(values, packed, with_effects=True)
+    assert lookups == {1}
+    assert probabilities == pytest.approx(values.mean(axis=1) / 80)
+    assert (probabilities == trees.walk_trees(values, packed)[0]).all()
+    for kind, (probability, effect) in enumerate(alone):
+        assert (probabilities[kind::3] == probability).all() and (effects[kind::3] == effect).all()
