@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kinweave.distributed.scratch import materialize
-from kinweave.operators import forest
+from kinweave.distributed.scratch import materialize, small_row_groups
+from kinweave.operators import forest, predictions
 from kinweave.plans import predict
 from kinweave.plans.compare import store_pairs
-from kinweave.schemas import FEATURES
+from kinweave.schemas import FEATURES, RELATIONSHIPS
 from kinweave.settings import ForestSettings
 from kinweave.sources.models import save_forest
 from tests.builders import SETTINGS
@@ -34,3 +34,17 @@ def test_one_large_pair_file_is_scored_by_more_tasks_than_cores(spark, namespace
     files = namespace.read("predictions_sibling").groupBy(F.input_file_name()).count().collect()
     assert report.pairs_scored == 150_000 and max(count for _, count in files) < 75_000
     assert spark.conf.get("parquet.block.size", None) is spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_the_pairs_behind_families_are_scored_in_short_tasks(spark, stumps, monkeypatch):
+    monkeypatch.setattr(predictions, "spread_scan", lambda rows: rows)
+    with small_row_groups(spark):
+        pairs = materialize(random_examples(spark, 150_000))
+    scored, files = predictions.score_pairs(pairs, dict.fromkeys(RELATIONSHIPS, stumps)), []
+    monkeypatch.setattr(predictions, "assign_families", lambda ids, links: files.extend(links.inputFiles()) or ids)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        predictions.predicted_families(pairs.selectExpr("from_id AS id"), scored)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert len(files) >= 4
