@@ -7,6 +7,7 @@ import pytest
 from kinweave.distributed import sieve, skew
 from kinweave.distributed.scratch import materialize
 from kinweave.operators.examples import split_by_family, training_examples
+from kinweave.queries import examples as queries
 from tests.builders import bag, rows_shuffled
 
 
@@ -41,3 +42,11 @@ def test_a_split_by_family_is_exact_for_misjudged_unknown_and_repeated_ids(spark
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(sieve, "MAX_PAGES", pages)
     assert bag(split_by_family(examples, families)) == joined
+
+
+def test_candidates_with_many_labels_are_not_paired_again_for_each_side_of_the_filter(spark, tiny_dir, monkeypatch):
+    expected = bag(queries.feature_profile(spark, tiny_dir).drop("mean_value"))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    profile = queries.feature_profile(spark, tiny_dir)
+    assert "collect_list" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert bag(profile.drop("mean_value")) == expected
