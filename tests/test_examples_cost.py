@@ -50,3 +50,12 @@ def test_candidates_with_many_labels_are_not_paired_again_for_each_side_of_the_f
     profile = queries.feature_profile(spark, tiny_dir)
     assert "collect_list" not in profile._jdf.queryExecution().optimizedPlan().toString()
     assert bag(profile.drop("mean_value")) == expected
+
+
+@pytest.mark.parametrize("query", [queries.stratified_split, queries.dense_id_map])
+def test_only_the_ids_of_candidates_are_stored_where_no_feature_is_returned(spark, tiny_dir, monkeypatch, query):
+    expected, tables = bag(query(spark, tiny_dir)), []
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(sieve, "materialize", lambda rows: tables.append(rows.columns) or materialize(rows))
+    assert bag(query(spark, tiny_dir)) == expected
+    assert [columns for columns in tables if "from_id" in columns] == [["from_id", "to_id"]]
