@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from kinweave.distributed.scratch import materialize, small_row_groups
 from kinweave.operators import forest, predictions
-from kinweave.plans import predict
+from kinweave.plans import predict, retrain
 from kinweave.plans.compare import store_pairs
 from kinweave.schemas import FEATURES, RELATIONSHIPS
 from kinweave.settings import ForestSettings
-from kinweave.sources.models import save_forest
+from kinweave.sources.models import load_forest, save_forest
 from tests.builders import SETTINGS
 
 STUMPS = ForestSettings(2, 4, 2, max_depth=1)
@@ -48,3 +48,23 @@ def test_the_pairs_behind_families_are_scored_in_short_tasks(spark, stumps, monk
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert len(files) >= 4
+
+
+@pytest.fixture
+def rows_walked(spark, monkeypatch):
+    count, walk = spark.sparkContext.accumulator(0), forest.walk_trees
+    monkeypatch.setattr(forest, "walk_trees", lambda values, trees: count.add(len(values)) or walk(values, trees))
+    return count
+
+
+def test_a_forest_that_was_loaded_twice_is_walked_once(spark, namespace, stumps, rows_walked):
+    save_forest(namespace, "sibling", stumps)
+    halved = forest.Forest(stumps.nodes.withColumn("probability", F.col("probability") / 2), STUMPS.trees, ())
+    forests = {"first": load_forest(namespace, "sibling"), "half": halved, "again": load_forest(namespace, "sibling")}
+    scored = forest.with_probabilities(random_examples(spark, 100), forests).collect()
+    assert all(row["first"] == row.again == 2 * row.half for row in scored) and rows_walked.value == 200
+
+
+def test_retraining_scores_the_held_out_examples_and_counts_all(spark, namespace, rows_walked):
+    new = retrain.replace_model(materialize(random_examples(spark, 100)), namespace, "sibling", STUMPS).new
+    assert (new.positives, new.negatives, new.train_rows, new.test_rows, rows_walked.value) == (50, 50, 70, 30, 30)
