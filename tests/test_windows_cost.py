@@ -7,7 +7,8 @@ import pytest
 
 from kinweave.distributed.scratch import materialize
 from kinweave.operators import windows
-from tests.builders import NARROW_WINDOWS, bag, rows_shuffled
+from kinweave.operators.pairs import compare_blocked
+from tests.builders import NARROW_WINDOWS, bag, crowd, records_frame, rows_shuffled
 
 
 @pytest.mark.parametrize("overlap", [-2, 0, 3, 5])
@@ -18,3 +19,11 @@ def test_overlapping_windows_share_one_shuffled_entry(spark, overlap):
     assert rows_shuffled(spark, lambda: found.update(bag(pairs))) < 400
     each = [range(start, min(start + 6, 301)) for start in range(1, 301, settings.window_step)]
     assert found == Counter({(a, b) for ranks in each for a in ranks for b in ranks if a < b})
+
+
+def test_more_records_are_paired_by_more_tasks(spark, monkeypatch):
+    records = records_frame(spark, crowd(160))
+    expected = bag(compare_blocked(records, NARROW_WINDOWS))
+    monkeypatch.setattr(windows, "RECORDS_PER_TASK", 2)
+    pairs = compare_blocked(records, NARROW_WINDOWS)
+    assert pairs.rdd.getNumPartitions() >= 80 and bag(pairs) == expected
