@@ -7,8 +7,9 @@ import pytest
 
 from kinweave.distributed.scratch import materialize
 from kinweave.operators import windows
+from kinweave.operators.linking import build_block_index, link_records
 from kinweave.operators.pairs import compare_blocked
-from tests.builders import NARROW_WINDOWS, bag, crowd, records_frame, rows_shuffled
+from tests.builders import NARROW_WINDOWS, SETTINGS, bag, crowd, person, records_frame, rows_shuffled
 
 
 @pytest.mark.parametrize("overlap", [-2, 0, 3, 5])
@@ -27,3 +28,15 @@ def test_more_records_are_paired_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(windows, "RECORDS_PER_TASK", 2)
     pairs = compare_blocked(records, NARROW_WINDOWS)
     assert pairs.rdd.getNumPartitions() >= 80 and bag(pairs) == expected
+
+
+def test_linking_shuffles_only_the_wanted_blocks_of_the_index(spark, no_broadcasts):
+    registry = [person(str(number), address=f"{number // 100}ELM") for number in range(2000)]
+    index = materialize(build_block_index(records_frame(spark, registry), SETTINGS))
+    incoming, found = records_frame(spark, [person("new", address="0ELM")]).selectExpr("*", "1 AS line"), Counter()
+
+    def link():
+        found.update(bag(link_records(incoming, index, SETTINGS, ["line"]).select("to_id")))
+
+    assert rows_shuffled(spark, link) < 200
+    assert found == Counter((str(number),) for number in range(100))
